@@ -1,0 +1,23 @@
+"""Working off the files that landed while the ingest was down."""
+
+from pyspark.sql import DataFrame
+
+from fleetgauge import policy
+from fleetgauge.operators import batches, records
+from fleetgauge.plans.scratch import cached
+from fleetgauge.sources.schemas import NUMBERED_BATCHES, QUARANTINED_FILES
+from fleetgauge.sources.tables import Table
+
+
+def catch_up(files: DataFrame, output: str, files_per_batch: int = policy.FILES_PER_TRIGGER) -> Table:
+    """Write ``backlog_history``: the rows that a rate-limited ingest would have written.
+
+    That ingest needs one trigger per batch. Here all batches are done in one parallel pass.
+    Unusable files go to ``backlog_quarantine``.
+    """
+    history = Table(files.sparkSession, f"{output}/backlog_history", NUMBERED_BATCHES)
+    quarantine = Table(files.sparkSession, f"{output}/backlog_quarantine", QUARANTINED_FILES)
+    with cached(records.parse_files(files)) as parsed:
+        quarantine.replace(records.quarantined(parsed))
+        history.replace(batches.backlog_batches(parsed, files_per_batch))
+    return history

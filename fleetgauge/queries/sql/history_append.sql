@@ -1,0 +1,6 @@
+SELECT (SELECT coalesce(max(id), 0) FROM perf_history)
+           + row_number() OVER (ORDER BY batch_start, instance_id, gpu_model NULLS FIRST) AS id,
+       * EXCLUDE (readings)
+FROM ($batch_metrics)
+WHERE instance_id IS NOT NULL
+  AND greatest(length(instance_id), length(gpu_model), length(last_update_time)) <= 50
