@@ -65,32 +65,7 @@ def drift_alarms(
     )
 
 
-def _opening_debts(rows: DataFrame, order: SplitOrder, limit: int) -> DataFrame:
-    """For each block of a hot node, its ``first_id`` and the ``debt`` just before that row."""
-    address = f"instance_id string, {order.block} bigint, first_id bigint"
-
-    def effect(key: tuple, block: pd.DataFrame) -> pd.DataFrame:
-        changes = block.sort_values("id")["change"].tolist()
-        return pd.DataFrame([(*key, block["id"].min(), *_block_effect(changes, limit))])
-
-    def chain(blocks: pd.DataFrame) -> pd.DataFrame:
-        debt, openings = 0, []
-        for *block, total, turns, ends in blocks.sort_values("first_id").itertuples(index=False):
-            openings.append((*block, debt))
-            cleared = (end for turn, end in zip(turns, ends) if not 0 < debt + turn <= limit)
-            debt = next(cleared, debt + total)
-        return pd.DataFrame(openings)
-
-    return (
-        rows.filter(order.hot.matches)
-        .groupBy("instance_id", order.block)
-        .applyInPandas(effect, f"{address}, total bigint, turns array<bigint>, ends array<bigint>")
-        .groupBy("instance_id")
-        .applyInPandas(chain, f"{address}, debt bigint")
-    )
-
-
-def _block_effect(changes: list[int], limit: int) -> tuple[int, list[int], list[int]]:
+def block_effect(changes: list[int], limit: int) -> tuple[int, list[int], list[int]]:
     """What a block does to any opening debt, in linear time.
 
     A debt that never returns to zero grows by the block's total. Any other first does so at a
@@ -120,6 +95,36 @@ def _block_effect(changes: list[int], limit: int) -> tuple[int, list[int], list[
     return sums[-1], [sums[row] for row in turns], [closing[row] for row in turns]
 
 
+def closing_debt(opening: int, total: int, turns: list[int], ends: list[int], limit: int) -> int:
+    """The debt after a block, from the debt before it and its ``block_effect``."""
+    after_zero = (end for turn, end in zip(turns, ends) if not 0 < opening + turn <= limit)
+    return next(after_zero, opening + total)
+
+
+def _opening_debts(rows: DataFrame, order: SplitOrder, limit: int) -> DataFrame:
+    """For each block of a hot node, its ``first_id`` and the ``debt`` just before that row."""
+    address = f"instance_id string, {order.block} bigint, first_id bigint"
+
+    def effect(key: tuple, block: pd.DataFrame) -> pd.DataFrame:
+        changes = block.sort_values("id")["change"].tolist()
+        return pd.DataFrame([(*key, block["id"].min(), *block_effect(changes, limit))])
+
+    def chain(blocks: pd.DataFrame) -> pd.DataFrame:
+        debt, openings = 0, []
+        for *block, total, turns, ends in blocks.sort_values("first_id").itertuples(index=False):
+            openings.append((*block, debt))
+            debt = closing_debt(debt, total, turns, ends, limit)
+        return pd.DataFrame(openings)
+
+    return (
+        rows.filter(order.hot.matches)
+        .groupBy("instance_id", order.block)
+        .applyInPandas(effect, f"{address}, total bigint, turns array<bigint>, ends array<bigint>")
+        .groupBy("instance_id")
+        .applyInPandas(chain, f"{address}, debt bigint")
+    )
+
+
 def _scan(batches: Iterator[pd.DataFrame], limit: int) -> Iterator[pd.DataFrame]:
     """The alarming rows with the debt before them. A ``debt`` of -1 continues the last row's."""
     debt = 0

@@ -53,8 +53,8 @@ def behavior_clusters(history: DataFrame, groups: int = BEHAVIOR_GROUPS, seed: i
     nodes = named(history).groupBy("instance_id").agg(*means).dropna()
     vectors = VectorAssembler(inputCols=BEHAVIOR_FEATURES, outputCol="raw").transform(nodes)
     vectors = materialize(vectors)
-    if vectors.isEmpty():
-        return nodes.withColumn("cluster", F.lit(0))
+    if len(vectors.select(BEHAVIOR_FEATURES).distinct().take(2)) < 2:
+        return vectors.select(*nodes.columns, F.lit(0).alias("cluster"))
     scaler = StandardScaler(withMean=True, inputCol="raw", outputCol="features")
     scaled = scaler.fit(vectors).transform(vectors)
     model = KMeans(k=groups, seed=seed, tol=0.01, predictionCol="cluster").fit(scaled)

@@ -52,6 +52,7 @@ class Table:
         self.version = 0
         self.labels: set[str] = set()
         self._folder = Folder(spark, path)
+        self.path = self._folder.path
         self._divider = partition or _UNDIVIDED
         self._live: dict[str, list[str]] = {}
         self._own: dict[str, OwnFolder] = {}
@@ -66,7 +67,7 @@ class Table:
     def read(self, partitions: Iterable[str] | None = None) -> DataFrame:
         """All rows, or those of the named partitions. A table never written has no rows."""
         folders = [
-            f"{self._folder.path}/commit={commit}/{self._divider}={name}"
+            f"{self.path}/commit={commit}/{self._divider}={name}"
             for name in (self._live if partitions is None else partitions)
             for commit in self._live.get(name, [])
         ]
@@ -74,7 +75,7 @@ class Table:
             nothing = [f"CAST(NULL AS {kind}) AS `{name}`" for name, kind in self.schema.items()]
             return self.spark.range(0).selectExpr(*nothing).limit(0)
         stored = ddl({"commit": "string", self._divider: "string", **self.schema})
-        reader = self.spark.read.schema(stored).option("basePath", self._folder.path)
+        reader = self.spark.read.schema(stored).option("basePath", self.path)
         return reader.parquet(*folders).selectExpr(*[f"`{name}`" for name in self.schema])
 
     def partitions(self, changed_after: int = 0) -> list[str]:
@@ -143,12 +144,15 @@ class Table:
         if not names and not even_if_empty:
             folder.discard()
             return
-        (self._folder / _MARKERS).mark(f"{commit}.{mode}.{quote(label, safe='')}")
-        self._register(commit, mode, label, names)
+        self._commit(commit, mode, label, names)
         self._own[commit] = folder
         if mode != _APPEND:
             self._discard_unused()
 
+    def _commit(self, commit: str, mode: str, label: str, names: Iterable[str]) -> None:
+        (self._folder / _MARKERS).mark(f"{commit}.{mode}.{quote(label, safe='')}")
+        self._register(commit, mode, label, names)
+
     def _laid_out(self, rows: DataFrame) -> DataFrame:
         rows = rows.selectExpr(
             *[f"CAST(`{name}` AS {kind}) AS `{name}`" for name, kind in self.schema.items()]

@@ -5,7 +5,8 @@ import pytest
 
 from fleetgauge.plans.skew import MAX_BROADCAST_BYTES_SETTING, MIN_BLOCK_ROWS_SETTING
 from fleetgauge.session import build_session
-from tests.support import settings
+from tests import awkward
+from tests.support import settings, write_tables
 
 
 @pytest.fixture(scope="session")
@@ -30,14 +31,31 @@ def data_root():
     return Path(os.environ["TEST_DATA_DIR"])
 
 
+@pytest.fixture(scope="session")
+def sample_dir(data_root):
+    return str(data_root / "sf0.01")
+
+
+@pytest.fixture(scope="session")
+def awkward_dir(tmp_path_factory):
+    return write_tables(tmp_path_factory.mktemp("awkward"), **awkward.tables())
+
+
 @pytest.fixture
 def split(spark):
-    """Treat even small groups as hot, and no lookup as small enough to broadcast."""
-    with settings(spark, {MIN_BLOCK_ROWS_SETTING: "3", MAX_BROADCAST_BYTES_SETTING: "0"}):
+    """Small groups count as hot, no lookup is small enough to broadcast, and time has a zone."""
+    changes = {
+        MIN_BLOCK_ROWS_SETTING: "3",
+        MAX_BROADCAST_BYTES_SETTING: "0",
+        "spark.sql.session.timeZone": "America/New_York",
+    }
+    with settings(spark, changes):
         yield
 
 
-@pytest.fixture(params=["whole", "split"])
-def whole_and_split(request):
-    if request.param == "split":
+@pytest.fixture(params=["sample", "awkward"])
+def data_dir(request):
+    """The sample tables under the default settings, then the awkward ones under ``split``."""
+    if request.param == "awkward":
         request.getfixturevalue("split")
+    return request.getfixturevalue(f"{request.param}_dir")

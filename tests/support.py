@@ -79,6 +79,20 @@ def read_rows(data_dir, name):
     return pq.read_table(catalog.path_of(data_dir, name)).to_pylist()
 
 
+def distinct_rows(data_dir):
+    """The telemetry without the copies of files that were loaded twice."""
+    return list({row["file_id"]: row for row in read_rows(data_dir, "telemetry")}.values())
+
+
+def node_series(rows, column):
+    """For each named node of the history rows, its ids and non-null values in id order."""
+    nodes = {}
+    for row in sorted(rows, key=lambda row: row["id"]):
+        if row["instance_id"] and row[column] is not None:
+            nodes.setdefault(row["instance_id"], []).append((row["id"], row[column]))
+    return nodes
+
+
 def rows_of(result):
     return result.toArrow().to_pylist()
 
@@ -106,15 +120,15 @@ def assert_same_rows(actual, expected):
         assert not differing, f"{differing} differ: {got} != {wanted}"
 
 
+def sql_rows(name, data_dir):
+    """The rows of a query's SQL in DuckDB."""
+    return _run_sql(name, data_dir)[1]
+
+
 def assert_matches_sql(result, name, data_dir):
-    """The result has the columns, types and rows of the query's SQL in DuckDB."""
-    with duckdb.connect() as database:
-        for table in catalog.TABLES:
-            database.read_parquet(catalog.path_of(data_dir, table)).create_view(table)
-        expected = database.sql(plain_sql(name))
-        types = [DUCKDB_TYPES.get(str(kind), str(kind).lower()) for kind in expected.types]
-        assert result.dtypes == list(zip(expected.columns, types))
-        rows = [dict(zip(result.columns, row)) for row in expected.fetchall()]
+    """The result has the columns, types and rows of the query's SQL."""
+    columns, rows = _run_sql(name, data_dir)
+    assert result.dtypes == columns
     assert_same_rows(rows_of(result), rows)
 
 
@@ -133,6 +147,16 @@ def settings(spark, changes):
                 spark.conf.set(key, value)
 
 
+def _run_sql(name, data_dir):
+    with duckdb.connect() as database:
+        for table in catalog.TABLES:
+            database.read_parquet(catalog.path_of(data_dir, table)).create_view(table)
+        result = database.sql(plain_sql(name))
+        types = [DUCKDB_TYPES.get(str(kind), str(kind).lower()) for kind in result.types]
+        names = result.columns
+        return list(zip(names, types)), [dict(zip(names, row)) for row in result.fetchall()]
+
+
 def _sort_key(row):
     return [(value is not None, value if value is not None else 0) for value in row]
 
