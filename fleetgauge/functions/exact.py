@@ -1,10 +1,10 @@
 """Sums and means that treat doubles as the decimals they print as.
 
-A plain ``avg`` depends on the order of the rows, so a mean such as 1.005 rounds up in one run
-and down in the next. Decimal columns avoid that at several times the cost. Here each value is
-split into whole thousandths, which doubles add without error, and a rest that is zero for the
-two or three decimals that nodes send. One division at the end gives the double nearest to the
-true result, which ``F.round`` then rounds half away from zero.
+A plain ``avg`` depends on the order of the rows, so a mean such as 1.005 is rounded up in one
+run and down in the next. Decimal columns avoid that, but are slower and can overflow. Here each
+value is split into whole thousandths, which doubles add without error, and a rest that is zero
+for the two or three decimals that nodes send. One division at the end gives the double nearest
+to the true result, and ``F.round`` then takes ties away from zero.
 
 Results are exact for values of up to nine decimals and sums of up to 9e12. Beyond that they
 keep the precision of a double; no value makes them fail.
@@ -12,20 +12,32 @@ keep the precision of a double; no value makes them fail.
 The functions take column names or SQL expressions.
 """
 
-from pyspark.sql import Column, WindowSpec
+from collections.abc import Mapping
+
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 TOTAL_TYPE = "struct<milli:double,rest:double,count:bigint>"
 
 
-def total(value: str, window: WindowSpec | None = None) -> Column:
-    """Aggregate values into a total that can be stored and merged later. Nulls are skipped."""
-    return _aggregate(_parts(value), window)
+def total(value: str) -> dict[str, str]:
+    """The SQL aggregates that make up a total, which can be stored. Nulls are skipped."""
+    milli = f"rint(({value}) * 1000D)"
+    return {
+        "milli": f"sum({milli})",
+        "rest": f"sum(({value}) - {milli} / 1000D)",
+        "count": f"count({value})",
+    }
+
+
+def merged(totals: str) -> dict[str, str]:
+    """The SQL aggregates that merge totals into the total of all their values."""
+    return {name: f"sum({totals}.{name})" for name in ("milli", "rest", "count")}
 
 
-def merged(totals: str, window: WindowSpec | None = None) -> Column:
-    """Aggregate totals into the total of all their values."""
-    return _aggregate({name: f"{totals}.{name}" for name in ("milli", "rest", "count")}, window)
+def as_struct(fields: Mapping[str, str]) -> str:
+    """The aggregates of ``total`` or ``merged`` as one SQL expression."""
+    return f"struct({', '.join(f'{sql} AS {name}' for name, sql in fields.items())})"
 
 
 def sum_of(totals: str) -> Column:
@@ -33,38 +45,20 @@ def sum_of(totals: str) -> Column:
     return F.expr(f"{_thousandths(totals)} / 1000D")
 
 
-def mean_of(totals: str) -> Column:
-    """The mean behind a total; null without values."""
-    return F.expr(f"try_divide({_thousandths(totals)}, 1000D * {totals}.count)")
+def mean_of(totals: str, decimals: int | None = None) -> Column:
+    """The mean behind a total, rounded if ``decimals`` are given; null without values."""
+    mean = f"try_divide({_thousandths(totals)}, 1000D * {totals}.count)"
+    return F.expr(mean if decimals is None else f"round({mean}, {decimals})")
 
 
 def decimal_sum(value: str) -> Column:
     """Aggregate values into their sum."""
-    return sum_of(_summed(_parts(value)))
-
-
-def decimal_mean(value: str) -> Column:
-    """Aggregate values into their mean."""
-    return mean_of(_summed(_parts(value)))
-
-
-def _parts(value: str) -> dict[str, str]:
-    milli = f"rint(({value}) * 1000D)"
-    return {
-        "milli": milli,
-        "rest": f"({value}) - {milli} / 1000D",
-        "count": f"bigint(({value}) IS NOT NULL)",
-    }
-
-
-def _aggregate(fields: dict[str, str], window: WindowSpec | None) -> Column:
-    if window is None:
-        return F.expr(_summed(fields))
-    return F.struct(*[F.sum(F.expr(sql)).over(window).alias(name) for name, sql in fields.items()])
+    return sum_of(as_struct(total(value)))
 
 
-def _summed(fields: dict[str, str]) -> str:
-    return "struct({})".format(", ".join(f"sum({sql}) AS {name}" for name, sql in fields.items()))
+def decimal_mean(value: str, decimals: int | None = None) -> Column:
+    """Aggregate values into their mean, rounded if ``decimals`` are given."""
+    return mean_of(as_struct(total(value)), decimals)
 
 
 def _thousandths(totals: str) -> str:

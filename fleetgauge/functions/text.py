@@ -1,4 +1,7 @@
-"""Names, and numbers as the dashboards show them."""
+"""Names, and numbers as the dashboards show them.
+
+The functions take column names or SQL expressions.
+"""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -11,30 +14,34 @@ _MAGNITUDES = {"B": 10**9, "M": 10**6, "K": 10**3}
 
 def non_empty(text: str) -> Column:
     """A filter for text that is neither null nor empty."""
-    return F.col(text) != ""
+    return F.expr(f"{text} != ''")
 
 
 def or_else(text: str, stand_in: str) -> Column:
     """The text, or ``stand_in`` where it is null or empty."""
-    return F.when(non_empty(text), F.col(text)).otherwise(stand_in)
+    return F.coalesce(F.expr(f"nullif({text}, '')"), F.lit(stand_in))
 
 
-def fixed(number: Column, decimals: int, unit: str = "") -> Column:
-    """The number with exactly so many decimals, followed by ``unit``; null stays null."""
-    digits = F.format_string(f"%.{decimals}f", F.round(number.cast("double"), decimals))
-    return F.when(number.isNotNull(), F.concat(digits, F.lit(unit)))
+def fixed(number: str, decimals: int, unit: str = "", missing: str = DASH) -> Column:
+    """The number with exactly so many decimals and then ``unit``; ``missing`` if it is null."""
+    return F.coalesce(F.expr(_fixed(number, decimals, unit)), F.lit(missing))
 
 
-def rate_as_percent(rate: Column) -> Column:
+def rate_as_percent(rate: str) -> Column:
     """A rate from 0 to 1 as in ``71.0%``, or a dash if it is null."""
     # Rounding comes first: multiplying by 100 could move a tie such as 0.5005 off the line.
-    return F.coalesce(fixed(F.round(rate, 3) * 100, 1, "%"), F.lit(DASH))
+    return fixed(f"round({rate}, 3) * 100", 1, "%")
 
 
-def abbreviated(count: Column) -> Column:
+def abbreviated(count: str) -> Column:
     """A count as in ``12.0M``, or in plain digits below a thousand."""
     scaled = [
-        F.when(count >= size, fixed(count / size, 1, suffix))
+        f"WHEN {count} >= {size} THEN {_fixed(f'{count} / {size}', 1, suffix)}"
         for suffix, size in _MAGNITUDES.items()
     ]
-    return F.coalesce(*scaled, count.cast("string"))
+    return F.expr(f"CASE {' '.join(scaled)} ELSE string({count}) END")
+
+
+def _fixed(number: str, decimals: int, unit: str) -> str:
+    digits = f"format_string('%.{decimals}f', round(double({number}), {decimals}))"
+    return f"IF(({number}) IS NULL, NULL, {digits} || '{unit}')"

@@ -1,72 +1,82 @@
-"""Zoneless times. No result here depends on the session's time zone."""
+"""Zoneless times. No result here depends on the session's time zone.
+
+The functions take column names or SQL expressions.
+"""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 MICROS_PER_SECOND = 1_000_000
 
-_TIME_TEXT = r"^(?!0000)\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(?:\.\d{1,6})?\z"
+_TIME_TEXT = r"r'^(?!0000)\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(?:\.\d{1,6})?\z'"
 _EPOCH = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
 _MICROSECOND = "INTERVAL '0.000001' SECOND"
 
 
 def parse_time(text: str) -> Column:
     """The time in ``YYYY-MM-DDTHH:MM:SS[.ffffff]``; null for any other text or no real time."""
-    column = F.col(text)
-    return F.when(column.rlike(_TIME_TEXT), column.try_cast("timestamp_ntz"))
+    return F.expr(_parsed(text))
 
 
 def clock_label(text: str) -> Column:
     """``HH:MM:SS`` of a valid time text, else the empty string."""
-    return F.when(parse_time(text).isNotNull(), F.substring(text, 12, 8)).otherwise("")
+    return F.expr(f"IF({_parsed(text)} IS NULL, '', substring({text}, 12, 8))")
 
 
-def seconds(count: int) -> Column:
-    """An interval to add to times or to compare their differences with."""
-    return F.expr(f"INTERVAL {count} SECONDS")
+def seconds(count: int) -> str:
+    """An SQL interval to add to times or to compare their differences with."""
+    return f"INTERVAL {count} SECONDS"
 
 
-def micros_between(start: Column | str, end: Column | str) -> Column:
+def micros_between(start: str, end: str) -> Column:
     """Microseconds from ``start`` to ``end``."""
-    return F.call_function("div", _column(end) - _column(start), F.expr(_MICROSECOND))
+    return F.expr(_micros(start, end))
 
 
-def seconds_between(start: Column | str, end: Column | str) -> Column:
+def seconds_between(start: str, end: str) -> Column:
     """Seconds, with fractions, from ``start`` to ``end``."""
-    return micros_between(start, end) / MICROS_PER_SECOND
+    return F.expr(f"{_micros(start, end)} / {MICROS_PER_SECOND}")
 
 
-def epoch_micros(time: Column | str) -> Column:
+def epoch_micros(time: str) -> Column:
     """Microseconds since the start of 1970."""
-    return micros_between(F.expr(_EPOCH), time)
+    return micros_between(_EPOCH, time)
 
 
-def slot_start(time: Column | str, width_s: int) -> Column:
+def slot_start(time: str, width_s: int) -> Column:
     """The last multiple of ``width_s`` seconds at or before ``time``."""
-    excess = F.pmod(epoch_micros(time), F.lit(width_s * MICROS_PER_SECOND))
-    return _column(time) - F.expr(_MICROSECOND) * excess
+    return F.expr(_slot_start(time, width_s))
 
 
-def next_tick(time: Column | str, width_s: int) -> Column:
+def next_tick(time: str, width_s: int) -> Column:
     """The first multiple of ``width_s`` seconds at or after ``time``."""
-    missing = F.pmod(-epoch_micros(time), F.lit(width_s * MICROS_PER_SECOND))
-    return _column(time) + F.expr(_MICROSECOND) * missing
+    missing = f"pmod({_micros(time, _EPOCH)}, {width_s * MICROS_PER_SECOND})"
+    return F.expr(f"({time}) + {_MICROSECOND} * {missing}")
 
 
-def period(time: Column | str, width_s: int) -> Column:
+def period(time: str, width_s: int) -> Column:
     """A folder name for the slot around ``time``, like ``2026-03-17T00-35``. Names sort by time."""
-    return F.translate(F.substring(slot_start(time, width_s).cast("string"), 1, 16), " :", "T-")
+    return F.expr(f"translate(left(string({_slot_start(time, width_s)}), 16), ' :', 'T-')")
 
 
-def to_instant(time: Column | str) -> Column:
+def to_instant(time: str) -> Column:
     """A zoneless time read as UTC, because watermarks only accept instants."""
-    return F.timestamp_micros(epoch_micros(time))
+    return F.expr(f"timestamp_micros({_micros(_EPOCH, time)})")
 
 
-def from_instant(instant: Column | str) -> Column:
+def from_instant(instant: str) -> Column:
     """The UTC time of an instant, without a zone."""
-    return F.expr(_EPOCH) + F.expr(_MICROSECOND) * F.unix_micros(instant)
+    return F.expr(f"{_EPOCH} + {_MICROSECOND} * unix_micros({instant})")
+
+
+def _parsed(text: str) -> str:
+    return f"IF({text} RLIKE {_TIME_TEXT}, try_cast({text} AS timestamp_ntz), NULL)"
+
+
+def _micros(start: str, end: str) -> str:
+    return f"((({end}) - ({start})) div {_MICROSECOND})"
 
 
-def _column(column: Column | str) -> Column:
-    return F.col(column) if isinstance(column, str) else column
+def _slot_start(time: str, width_s: int) -> str:
+    excess = f"pmod({_micros(_EPOCH, time)}, {width_s * MICROS_PER_SECOND})"
+    return f"(({time}) - {_MICROSECOND} * {excess})"

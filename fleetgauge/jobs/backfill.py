@@ -17,12 +17,12 @@ class Backfill:
 
     def __init__(self, spark: SparkSession, output: str) -> None:
         dated = LANDED_FILE | READING | {"arrival_date": "date"}
-        self.records = Table(spark, f"{output}/records", dated, "arrival_date", ["arrived_at"])
+        self.records = Table(spark, f"{output}/records", dated, "arrival_date", _by_arrival)
         self.quarantine = Table(spark, f"{output}/quarantine", QUARANTINED_FILES)
         self.recovered = Table(spark, f"{output}/recovered", _LINE | READING)
 
     def load(self, files: DataFrame) -> None:
-        """Parse each file once, and put it into ``records`` or ``quarantine`` unless it is there."""
+        """Parse each file once, and add it to ``records`` or ``quarantine`` unless it is there."""
         with cached(records.parse_files(files)) as parsed:
             good = records.accepted(parsed).withColumn("arrival_date", F.to_date("arrived_at"))
             self.records.append(self.records.absent(good, _FILE))
@@ -31,3 +31,9 @@ class Backfill:
     def recover(self, files: DataFrame) -> None:
         """Put the further records of files with one object per line into ``recovered``."""
         self.recovered.append(self.recovered.absent(records.later_lines(files), list(_LINE)))
+
+
+def _by_arrival(rows: DataFrame) -> DataFrame:
+    """Files of even size that each cover a stretch of time, however busy a single day is."""
+    ranges = rows.repartitionByRange("arrived_at", "file_path")
+    return ranges.sortWithinPartitions("arrival_date", "arrived_at")

@@ -1,32 +1,49 @@
 """The history table, and the ways in which rows get into it."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from fleetgauge.functions.times import period
+from fleetgauge.functions.times import MICROS_PER_SECOND, epoch_micros, period
 from fleetgauge.operators import batches
 from fleetgauge.operators.batches import BATCH_KEY, BATCH_TOTALS
 from fleetgauge.plans.scratch import cached
+from fleetgauge.plans.skew import shuffle_tasks, without
 from fleetgauge.sources.schemas import BATCH_HISTORY, HISTORY, PERIOD, PERIOD_SECONDS
-from fleetgauge.sources.tables import Table
+from fleetgauge.sources.tables import Delivery, Table, as_given
 
+# The partitions beside the periods: an earlier history, and the newest batches of a stream.
 IMPORTED = "imported"
+OPEN = "open"
+
+# How far behind the newest batch more files are still expected, because uploads take a while.
+OPEN_SECONDS = 15
 
 _REFUSED = {name: kind for name, kind in BATCH_HISTORY.items() if name != "id"}
+_BEFORE_ALL_TIMES = -(2**62)
+
+# monotonically_increasing_id counts a task's rows in this many low bits.
+_ROW_BITS = 33
 
 
 class HistoryTable:
     """``<output>/history``: one row per five-second batch, node and GPU model.
 
-    Rows are divided into periods of a few minutes, and sorted by node within their files so
-    that reading one node skips most of them. Ids rise in the order of writing.
+    Rows are divided into periods of a few minutes. A stream keeps its newest batches apart, in
+    ``OPEN``, and appends them to their period once no more files are expected. So a trigger
+    rewrites only seconds of history, unless a file turns up for a batch that has been closed.
+
+    Ids are unique and rise in the order of writing, with gaps.
     """
 
     def __init__(self, spark: SparkSession, output: str) -> None:
         schema = BATCH_HISTORY | batches.MERGE_STATE | PERIOD
-        self.table = Table(spark, f"{output}/history", schema, "period", ["instance_id"])
+        self.table = Table(spark, f"{output}/history", schema, "period", as_given)
         self.refused = Table(spark, f"{output}/refused_rows", _REFUSED | {"reason": "string"})
-        self._highest_id: int | None = None
+
+    @property
+    def merges(self) -> int:
+        """How many deliveries with readings have been merged, over all runs."""
+        return self.table.note("merges", 0)
 
     def read(self) -> DataFrame:
         """All rows. Imported ones have no ``batch_start`` and no ``readings``."""
@@ -34,15 +51,15 @@ class HistoryTable:
 
     def written(self) -> DataFrame:
         """The rows that were not imported."""
-        periods = set(self.table.partitions()) - {IMPORTED}
-        return self.table.read(sorted(periods)).select(*BATCH_HISTORY, "readings")
+        partitions = [name for name in self.table.partitions() if name != IMPORTED]
+        return self.table.read(partitions).select(*BATCH_HISTORY, "readings")
 
     def start_from(self, earlier: DataFrame) -> None:
         """Import an earlier history under its own ids. Only a new table takes it."""
         if self.table.version == 0:
-            rows = earlier.select(*HISTORY, F.lit(IMPORTED).alias("period"))
-            self.table.append(rows.unionByName(self.table.read(), allowMissingColumns=True))
-            self._highest_id = None
+            rows = earlier.selectExpr(*HISTORY, f"'{IMPORTED}' AS period")
+            rows = rows.unionByName(self.table.read(), allowMissingColumns=True)
+            self.table.append(rows, highest_id=batches.highest_id(earlier))
 
     def append(self, readings: DataFrame) -> None:
         """Append the batches of the readings, leaving every stored row as it is.
@@ -50,34 +67,78 @@ class HistoryTable:
         Rows that are stored already are skipped. Rows that break the table's constraints go to
         ``refused`` with their reason.
         """
-        candidates = batches.with_refusals(batches.with_measures(self._totals(readings)))
-        with cached(candidates):
+        with cached(batches.with_refusals(batches.with_measures(_totals(readings)))) as candidates:
             refused = candidates.filter("reason IS NOT NULL")
             self.refused.append(self.refused.absent(refused, BATCH_KEY))
-            new = self.table.absent(candidates.filter("reason IS NULL"), BATCH_KEY)
-            self.table.append(self._with_ids(new, at_most=candidates.count()))
+            valid = candidates.filter("reason IS NULL")
+            if periods := _periods(valid):
+                stored = self.table.read([OPEN, *(each.period for each in periods)])
+                new = without(valid, stored, BATCH_KEY).repartitionByRange(*BATCH_KEY)
+                rows, highest_id = self._with_ids(new, periods)
+                open_from = max(self._open_from, periods[-1].newest + 1)
+                self.table.append(rows, highest_id=highest_id, open_from=open_from)
 
-    def merge(self, readings: DataFrame, label: str) -> None:
-        """Add acceptable readings to their batches, once per ``label``.
+    def merge(self, readings: DataFrame, delivery: Delivery) -> None:
+        """Add acceptable readings to their batches, once per delivery.
 
         Readings of a batch that is partly stored are merged into its rows, which keep their
-        ids. So the measures are the same however the readings are divided among calls.
+        ids. So the measures are the same however the readings are divided among deliveries.
         """
-        if label in self.table.labels:
+        if self.table.has(delivery):
             return
-        with cached(self._totals(readings)) as totals:
-            if count := totals.count():
-                new = self._with_ids(totals, at_most=count)
-                stored = self.table.read_beside(totals).select(*new.columns)
-                merged = BATCH_TOTALS.merge(stored.union(new), "period", *BATCH_KEY, id=F.min("id"))
-                self.table.replace_partitions(batches.with_measures(merged), label)
-
-    def _totals(self, readings: DataFrame) -> DataFrame:
-        totals = BATCH_TOTALS.of(batches.in_slots(readings), *BATCH_KEY)
-        return totals.withColumn("period", period("batch_start", PERIOD_SECONDS))
-
-    def _with_ids(self, rows: DataFrame, at_most: int) -> DataFrame:
-        if self._highest_id is None:
-            self._highest_id = batches.highest_id(self.table.read()) if self.table.version else 0
-        after, self._highest_id = self._highest_id, self._highest_id + at_most
-        return batches.with_ids(rows, after)
+        with cached(_totals(readings)) as new:
+            if not (periods := _periods(new)):
+                return
+            reopened = [OPEN, *(each.period for each in periods if each.oldest < self._open_from)]
+            both = self.table.read(reopened).select(*new.columns).union(new)
+            merged = BATCH_TOTALS.merge(
+                both.repartitionByRange(*BATCH_KEY), *BATCH_KEY, id=F.min("id")
+            )
+            rows, highest_id = self._with_ids(batches.with_measures(merged), periods)
+
+            open_from = max(self._open_from, periods[-1].newest - OPEN_SECONDS * MICROS_PER_SECOND)
+            is_open = epoch_micros("batch_start") >= open_from
+            partition = F.when(is_open, OPEN).otherwise(period("batch_start", PERIOD_SECONDS))
+            self.table.append(
+                rows.withColumn("period", partition),
+                delivery,
+                cleared=reopened,
+                highest_id=highest_id,
+                open_from=open_from,
+                merges=self.merges + 1,
+            )
+
+    @property
+    def _open_from(self) -> int:
+        """The time, in microseconds, before which all batches in the periods begin."""
+        return self.table.note("open_from", _BEFORE_ALL_TIMES)
+
+    def _with_ids(self, ranged: DataFrame, periods: list[Row]) -> tuple[DataFrame, int]:
+        """Fill in missing ids, for rows in ranges of ``BATCH_KEY``. Also returns a bound on them.
+
+        Each task numbers its rows within a stretch of ids of its own, so no task waits for
+        another, and a repeated task gives its rows the same ids again.
+        """
+        after, stretch = self.table.note("highest_id", 0), sum(each.rows for each in periods)
+        in_task = f"monotonically_increasing_id() % {2**_ROW_BITS}"
+        fresh = f"{after + 1}L + spark_partition_id() * {stretch}L + {in_task}"
+        new_first = ranged.sortWithinPartitions(F.isnotnull("id"), *BATCH_KEY)
+        rows = new_first.withColumn("id", F.expr(f"coalesce(id, {fresh})"))
+        return rows, after + stretch * shuffle_tasks(ranged)
+
+
+def _totals(readings: DataFrame) -> DataFrame:
+    """The readings' ``BATCH_TOTALS`` with their ``period``, and no ``id`` yet."""
+    return BATCH_TOTALS.of(batches.in_slots(readings), *BATCH_KEY).withColumns(
+        {"period": period("batch_start", PERIOD_SECONDS), "id": F.expr("bigint(NULL)")}
+    )
+
+
+def _periods(totals: DataFrame) -> list[Row]:
+    """Each period's number of ``rows`` and its ``oldest`` and ``newest`` batch, in time order."""
+    extents = totals.groupBy("period").agg(
+        F.expr("count(*) AS rows"),
+        epoch_micros("min(batch_start)").alias("oldest"),
+        epoch_micros("max(batch_start)").alias("newest"),
+    )
+    return sorted(extents.collect(), key=lambda each: each.newest)

@@ -50,7 +50,7 @@ class MinuteTable:
         self._write(on_time, self.late.read_beside(on_time))
 
     def repair(self, telemetry: DataFrame) -> None:
-        """Merge the telemetry's late readings in. Hours without any are neither read nor written."""
+        """Merge the telemetry's late readings in. Other hours are neither read nor written."""
         with cached(_readings(telemetry, _is_late())) as late:
             hours = self.late.partitions_of(late)
             self.late.append(self.late.absent(late, ["file_id"]))
@@ -75,7 +75,7 @@ class MinuteTable:
 
 
 def _is_late() -> Column:
-    return F.col("arrived_at") - F.col("reading_at") > seconds(policy.LATE_SECONDS)
+    return F.expr(f"arrived_at - reading_at > {seconds(policy.LATE_SECONDS)}")
 
 
 def _readings(telemetry: DataFrame, wanted: Column) -> DataFrame:

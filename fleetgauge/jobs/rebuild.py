@@ -6,9 +6,9 @@ from pyspark.sql import functions as F
 from fleetgauge.jobs.summary import SummaryTable
 from fleetgauge.operators import batches
 from fleetgauge.operators.readings import with_defects
-from fleetgauge.plans.scratch import cached
+from fleetgauge.plans.scratch import materialize
 from fleetgauge.sources.schemas import BATCH_HISTORY, READING, SET_ASIDE
-from fleetgauge.sources.tables import Table
+from fleetgauge.sources.tables import Table, as_given
 
 
 class Rebuild:
@@ -16,7 +16,7 @@ class Rebuild:
 
     def __init__(self, spark: SparkSession, output: str) -> None:
         by_day = BATCH_HISTORY | {"day": "date"}
-        self.history = Table(spark, f"{output}/rebuilt_history", by_day, "day", ["instance_id"])
+        self.history = Table(spark, f"{output}/rebuilt_history", by_day, "day", as_given)
         self.set_aside = Table(spark, f"{output}/set_aside", SET_ASIDE)
         self.summary = SummaryTable(spark, output)
 
@@ -25,7 +25,8 @@ class Rebuild:
         judged = with_defects(telemetry)
         self.set_aside.replace(judged.filter("reason IS NOT NULL"))
         readings = judged.filter("reason IS NULL").select(*READING, "reading_at").distinct()
-        with cached(batches.measure(batches.in_slots(readings, "reading_at"), "batch_start")) as rows:
-            dated = batches.with_ids(rows, after=0).withColumn("day", F.to_date("batch_start"))
-            self.history.replace(dated)
+        rows = materialize(batches.measure(batches.in_slots(readings, "reading_at"), "batch_start"))
+        # Numbering leaves the rows in even blocks of time, which suits a table divided by day.
+        dated = batches.with_ids(rows, after=0).withColumn("day", F.to_date("batch_start"))
+        self.history.replace(dated)
         self.summary.refresh(self.history.read())

@@ -1,17 +1,25 @@
 """Publishing the node summary, from the whole history or delivery by delivery."""
 
+from itertools import pairwise
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fleetgauge.functions.times import epoch_micros
 from fleetgauge.operators.summary import MERGEABLE_SUMMARY, NODE_TOTALS, with_summary
+from fleetgauge.plans.scratch import materialize
 from fleetgauge.sources.schemas import SUMMARY
-from fleetgauge.sources.tables import Table
+from fleetgauge.sources.tables import Delivery, Table
+
+# Deliveries of this source are numbered by the time, in microseconds, up to which they reach.
+_BY_TIME = "batches"
 
 
 class SummaryTable:
     """``<output>/summary``: one row per node, stamped with ``computed_at``.
 
     Each write replaces the table in one step, so readers see the old or the new summary whole.
+    Beside the published columns a row keeps the totals behind them, to merge more history into.
     """
 
     def __init__(self, spark: SparkSession, output: str) -> None:
@@ -20,22 +28,41 @@ class SummaryTable:
 
     def read(self) -> DataFrame:
         """The published summary."""
-        return self.table.read().select(*SUMMARY)
+        return self.table.read().selectExpr(*SUMMARY)
 
     def refresh(self, history: DataFrame) -> None:
         """Summarise the whole history. If it is empty, the old summary stays."""
         self.publish(NODE_TOTALS.of(history, "instance_id"))
 
-    def apply(self, new_rows: DataFrame, delivery: str) -> None:
+    def apply(self, new_rows: DataFrame, delivery: Delivery) -> None:
         """Upsert the effect of new history rows, without reading any earlier ones.
 
-        A ``delivery`` counts once, however often it is applied.
+        A delivery counts once, however often it is applied.
         """
-        stored = self.table.read().select("instance_id", *NODE_TOTALS.columns)
+        stored = self.table.read().selectExpr("instance_id", *NODE_TOTALS.columns)
         both = stored.unionByName(NODE_TOTALS.of(new_rows, "instance_id"))
         self.publish(NODE_TOTALS.merge(both, "instance_id"), delivery)
 
-    def publish(self, totals: DataFrame, label: str = "") -> None:
+    def catch_up(self, batch_rows: DataFrame, deliveries: int) -> None:
+        """``apply`` the batches later than any caught up on before, in equal stretches of time.
+
+        Each stretch is published on its own, so a run that fails keeps the progress it made.
+        """
+        if deliveries < 1:
+            raise ValueError("There must be at least one delivery")
+        rows = batch_rows.withColumn("start", epoch_micros("batch_start"))
+        if (reached := self.table.last_number(_BY_TIME)) is not None:
+            rows = rows.filter(f"start > {reached}")
+        rows = materialize(rows)
+        first, end = rows.selectExpr("min(start)", "max(start) + 1").first()
+        if first is None:
+            return
+        cuts = [first + (end - first) * number // deliveries for number in range(deliveries + 1)]
+        for since, until in pairwise(cuts):
+            stretch = rows.filter(f"start >= {since} AND start < {until}")
+            self.apply(stretch, Delivery(_BY_TIME, until - 1))
+
+    def publish(self, totals: DataFrame, delivery: Delivery | None = None) -> None:
         """Replace the summary by that of each node's ``NODE_TOTALS``, if there are any."""
         rows = with_summary(totals).withColumn("computed_at", F.current_timestamp())
-        self.table.replace(rows, label, even_if_empty=False)
+        self.table.replace_partitions(rows, delivery)

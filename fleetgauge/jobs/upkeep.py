@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from fleetgauge.operators import estimates, inventory, retention
 from fleetgauge.sources.schemas import INVENTORY, schema_of
-from fleetgauge.sources.tables import Table
+from fleetgauge.sources.tables import Table, in_few_files
 
 
 def clean_replays(history: DataFrame, output: str) -> Table:
@@ -22,9 +22,7 @@ def compact_days(history: DataFrame, output: str, days: Collection[date] | None
     If ``days`` are given, only they are rewritten, and the files of the others stay untouched.
     """
     rows = retention.with_day(history)
-    table = Table(
-        rows.sparkSession, f"{output}/daily_history", schema_of(rows), "day", ["instance_id", "id"]
-    )
+    table = Table(rows.sparkSession, f"{output}/daily_history", schema_of(rows), "day", _by_node)
     if days is None:
         table.replace(rows)
     else:
@@ -48,11 +46,17 @@ def merge_inventory(registered: DataFrame, telemetry: DataFrame, output: str) ->
     A node's ``outcome`` is that of the last merge that changed it.
     """
     table = Table(registered.sparkSession, f"{output}/inventory", INVENTORY | {"outcome": "string"})
-    current = table.read() if table.version else registered.withColumn("outcome", F.lit("unchanged"))
+    at_first = registered.withColumn("outcome", F.lit("unchanged"))
+    current = table.read() if table.version else at_first
     table.replace(inventory.with_reported_hardware(current, telemetry))
     return table
 
 
+def _by_node(rows: DataFrame) -> DataFrame:
+    """Few files per day, sorted so that reading one node's history skips most of each."""
+    return in_few_files(rows, "day").sortWithinPartitions("day", "instance_id", "id")
+
+
 def _replaced(rows: DataFrame, path: str) -> Table:
     table = Table(rows.sparkSession, path, schema_of(rows))
     table.replace(rows)

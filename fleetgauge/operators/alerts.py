@@ -58,8 +58,10 @@ def episodes(history: DataFrame, gap_s: int = EPISODE_GAP_SECONDS) -> DataFrame:
         .selectExpr("id", *NODE, "at", "peak_vram_usage", "kv_evictions_in_batch", *conditions)
     )
     order = SplitOrder.around(HotKeys.find(named(history), NODE), rows, ["at", "id"])
-    adjoins = f"at <= before.at + INTERVAL {gap_s} SECONDS"
-    starts = {kind: f"{kind} AND (before.{kind} AND {adjoins}) IS NOT TRUE" for kind in EPISODE_KINDS}
+    adjoins = f"at <= before.at + {seconds(gap_s)}"
+    starts = {
+        kind: f"{kind} AND (before.{kind} AND {adjoins}) IS NOT TRUE" for kind in EPISODE_KINDS
+    }
     rows = order.previous(rows, before=F.struct("at", *EPISODE_KINDS))
     rows = order.running(
         rows.filter(" OR ".join(EPISODE_KINDS)),
@@ -104,8 +106,11 @@ def lead_ups(telemetry: DataFrame, span_s: int = LEAD_UP_SECONDS) -> DataFrame:
     the work stays linear however many lead-ups overlap.
     """
     readings, order = in_time_order(
-        telemetry.dropna(subset="vram_usage_percent"), *_LEAD_UP_MEANS.values(), "kv_cache_evictions"
+        telemetry.dropna(subset="vram_usage_percent"),
+        *_LEAD_UP_MEANS.values(),
+        "kv_cache_evictions",
     )
+    readings = order.settled(order.in_blocks(readings))
     line = policy.VRAM_CRITICAL
     probes = (
         order.previous(readings, before="vram_usage_percent")
@@ -114,16 +119,17 @@ def lead_ups(telemetry: DataFrame, span_s: int = LEAD_UP_SECONDS) -> DataFrame:
         .selectExpr(
             "instance_id",
             "is_head",
-            f"IF(is_head, reading_at, reading_at - INTERVAL {span_s} SECONDS) AS reading_at",
+            f"IF(is_head, reading_at, reading_at - {seconds(span_s)}) AS reading_at",
             "struct(file_id, instance_id, reading_at AS onset_at, vram_usage_percent) AS onset",
         )
     )
     # A probe has no file_id, so it sorts before the readings of the same moment.
-    events = readings.unionByName(probes, allowMissingColumns=True)
+    events = readings.unionByName(order.settled(order.in_blocks(probes)), allowMissingColumns=True)
     events = events.withColumn("slot", slot_start("reading_at", span_s))
     parts = {"evictions": F.col("kv_cache_evictions")}
     for field in _LEAD_UP_MEANS.values():
-        parts |= {f"{field}_sum": F.col(field), f"{field}_count": F.expr(f"int(isnotnull({field}))")}
+        parts[f"{field}_sum"] = F.col(field)
+        parts[f"{field}_count"] = F.expr(f"int({field} IS NOT NULL)")
 
     in_slot = order.subdivided("slot")
     events = in_slot.running(events, sums={f"head_{name}": part for name, part in parts.items()})

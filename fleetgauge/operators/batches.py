@@ -25,7 +25,10 @@ _MEANS = {
 
 BATCH_TOTALS = Totals(
     counts={"readings": "true"},
-    sums={"kv_evictions_in_batch": "kv_cache_evictions", "requests_completed": "requests_completed"},
+    sums={
+        "kv_evictions_in_batch": "kv_cache_evictions",
+        "requests_completed": "requests_completed",
+    },
     decimals={f"{field}_total": field for field, _ in _MEANS.values()},
     highest={"peak_vram_usage": "vram_usage_percent", "last_update_time": "timestamp"},
 )
@@ -38,7 +41,7 @@ MERGE_STATE = {"readings": "bigint"} | dict.fromkeys(BATCH_TOTALS.decimals, exac
 def with_measures(totals: DataFrame) -> DataFrame:
     """Add the rounded measures to rows of ``BATCH_TOTALS``, which stay mergeable."""
     means = {
-        measure: F.round(exact.mean_of(f"{field}_total"), decimals)
+        measure: exact.mean_of(f"{field}_total", decimals)
         for measure, (field, decimals) in _MEANS.items()
     }
     return totals.withColumns({**means, "peak_vram_usage": F.round("peak_vram_usage", 2)})
@@ -47,7 +50,7 @@ def with_measures(totals: DataFrame) -> DataFrame:
 def measure(readings: DataFrame, batch: str) -> DataFrame:
     """The number of ``readings`` and the ten measures per ``batch`` column, node and model."""
     totals = BATCH_TOTALS.of(readings, batch, *NODE_AND_MODEL)
-    return with_measures(totals).select(batch, *NODE_AND_MODEL, "readings", *MEASURES)
+    return with_measures(totals).selectExpr(batch, *NODE_AND_MODEL, "readings", *MEASURES)
 
 
 def in_slots(readings: DataFrame, time: str = "arrived_at") -> DataFrame:
@@ -77,9 +80,9 @@ def with_refusals(rows: DataFrame) -> DataFrame:
     return rows.withColumn("reason", records.refusal(*NODE_AND_MODEL, "last_update_time"))
 
 
-def with_ids(rows: DataFrame, after: int) -> DataFrame:
+def with_ids(rows: DataFrame, after: int, batch: str = "batch_start") -> DataFrame:
     """Give new history rows the consecutive ids above ``after``, earlier batches first."""
-    return numbered(rows, BATCH_KEY, "id").withColumn("id", F.col("id") + after)
+    return numbered(rows, [batch, *NODE_AND_MODEL], "id").withColumn("id", F.col("id") + after)
 
 
 def highest_id(history: DataFrame) -> int:

@@ -48,27 +48,27 @@ def overview(latest: DataFrame) -> DataFrame:
         "instance_id",
         or_else("instance_id", policy.UNNAMED_LABEL).alias("name"),
         or_else("gpu_model", DASH).alias("gpu"),
-        F.coalesce(fixed(F.col("avg_throughput"), 0), F.lit("NaN")).alias("throughput"),
-        F.coalesce(fixed(F.col("peak_vram_usage"), 1, "%"), F.lit("NaN%")).alias("peak_vram"),
-        rate_as_percent(F.col("avg_kv_hit_rate")).alias("kv_hit"),
-        F.coalesce(fixed(F.col("avg_ttft_ms"), 0), F.lit(DASH)).alias("ttft"),
+        fixed("avg_throughput", 0, missing="NaN").alias("throughput"),
+        fixed("peak_vram_usage", 1, "%", missing="NaN%").alias("peak_vram"),
+        rate_as_percent("avg_kv_hit_rate").alias("kv_hit"),
+        fixed("avg_ttft_ms", 0).alias("ttft"),
         vram_severity("peak_vram_usage").alias("severity"),
     )
 
 
 def memory_alerts(latest: DataFrame) -> DataFrame:
     """An alert for each given row of a named node whose unrounded peak is critical."""
-    peak = F.col("peak_vram_usage")
+    peak = fixed("peak_vram_usage", 1, "%")
     evictions = F.coalesce("kv_evictions_in_batch", F.lit(0))
     return (
         named(latest)
-        .filter(peak >= policy.VRAM_CRITICAL)
+        .filter(f"peak_vram_usage >= {policy.VRAM_CRITICAL}")
         .select(
             "instance_id",
-            peak,
+            "peak_vram_usage",
             evictions.alias("kv_evictions"),
             F.format_string(ALERT_TITLE, "instance_id").alias("title"),
-            F.format_string(ALERT_DETAIL, fixed(peak, 1, "%"), evictions).alias("detail"),
+            F.format_string(ALERT_DETAIL, peak, evictions).alias("detail"),
         )
     )
 
@@ -86,7 +86,7 @@ def detail_trend(history: DataFrame, node: str, limit: int = DETAIL_POINTS) -> D
 def trend_buffer(history: DataFrame, points: int = BUFFER_POINTS) -> DataFrame:
     """Each node's newest trend points, without those that repeat the previous update time."""
     fresh, order = _fresh_rows(history)
-    return order.last(fresh, points).select(
+    return order.last(order.settled(fresh), points).select(
         "instance_id", F.col("position").cast("int"), "id", "last_update_time", *_points(*_SERIES)
     )
 

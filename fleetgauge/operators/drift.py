@@ -22,7 +22,6 @@ from pyspark.sql import functions as F
 from fleetgauge import policy
 from fleetgauge.operators.readings import in_id_order, named
 from fleetgauge.plans.ordering import SplitOrder
-from fleetgauge.plans.scratch import materialize
 
 DEBT_LIMIT_MS = 3000
 
@@ -55,7 +54,7 @@ def drift_alarms(
         .sortWithinPartitions(order.block, "instance_id", "id")
     )
     alarms = placed.mapInPandas(lambda batches: _scan(batches, limit), placed.schema)
-    alarms = order.previous(materialize(alarms) if order.hot else alarms, previous_place="place")
+    alarms = order.previous(order.settled(alarms), previous_place="place")
     return order.number(alarms, "alarm_no").selectExpr(
         "id",
         "instance_id",

@@ -94,14 +94,14 @@ def overload_incidents(telemetry: DataFrame, window_s: int = INCIDENT_WINDOW_SEC
         .filter(f"strain >= {STRAINED_NODES} AND {STRAINED_ONE_IN} * strain >= reporting")
     )
     # Stepping back one window per position leads all windows of a run to the same time.
-    incident = F.col("window_start") - seconds(window_s) * F.col("position")
+    incident = F.expr(f"window_start - {seconds(window_s)} * position")
     strained = numbered(strained, ["window_start"]).withColumn("incident", incident)
     return (
         attach(nodes.filter("overloaded"), strained, ["window_start"])
         .groupBy("incident")
         .agg(
             F.min("window_start").alias("started_at"),
-            (F.max("window_start") + seconds(window_s)).alias("ended_at"),
+            F.expr(f"max(window_start) + {seconds(window_s)} AS ended_at"),
             F.expr("max(position) - min(position) + 1 AS windows"),
             F.max("strain").alias("peak_overloaded_nodes"),
             F.count_distinct("instance_id").alias("affected_nodes"),
@@ -115,7 +115,7 @@ def slowest_nodes(telemetry: DataFrame, count: int = SLOWEST_NODES) -> DataFrame
     keys = ["minute_start", "instance_id"]
     readings = once_per_file(by_minute(telemetry.filter("ttft_ms IS NOT NULL")), *keys, "ttft_ms")
     nodes = readings.groupBy(*keys).agg(
-        F.round(exact.decimal_mean("ttft_ms"), 2).alias("avg_ttft_ms"),
+        exact.decimal_mean("ttft_ms", 2).alias("avg_ttft_ms"),
         F.count("*").alias("readings"),
     )
     # Spark applies the limit in each map task, so a minute's nodes never meet in one task.
@@ -164,7 +164,7 @@ def model_rollup(history: DataFrame) -> DataFrame:
     cube = nodes.cube("gpu_model", "day").agg(
         F.expr("elt(int(grouping_id()) + 1, 'model_day', 'model', 'day', 'total') AS level"),
         F.expr("count(DISTINCT nullif(instance_id, '')) AS nodes"),
-        *[total.alias(name) for name, total in _MODEL_TOTALS.merged_over(None).items()],
+        *_MODEL_TOTALS.merged(),
     )
     return cube.select(
         "level",

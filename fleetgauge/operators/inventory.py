@@ -28,7 +28,8 @@ def reconcile(telemetry: DataFrame, inventory: DataFrame) -> DataFrame:
     )
     return (
         heard.join(listed, "instance_id", "full")
-        .withColumn("silent_s", seconds_between("last_arrived_at", now))
+        .withColumn("now", now)
+        .withColumn("silent_s", seconds_between("last_arrived_at", "now"))
         .select(
             "instance_id",
             status.alias("status"),
@@ -91,7 +92,7 @@ def model_periods(history: DataFrame) -> DataFrame:
             F.expr("max(last_update_time) FILTER (WHERE starts) AS valid_from"),
         )
     )
-    return order.following(periods, next=F.struct("valid_from")).selectExpr(
+    return order.following(order.settled(periods), next=F.struct("valid_from")).selectExpr(
         "instance_id",
         "period_no",
         "gpu_model",

@@ -1,6 +1,6 @@
 """Time to first token beyond the mean: tails, slow peers, spikes and robust baselines."""
 
-from collections.abc import Callable
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -10,7 +10,7 @@ from fleetgauge.functions.text import non_empty
 from fleetgauge.operators.readings import NODE, in_time_order, named, once_per_file
 from fleetgauge.plans.picks import medians, percent_rank, values_at_ranks
 from fleetgauge.plans.scratch import materialize
-from fleetgauge.plans.skew import HotKeys, attach
+from fleetgauge.plans.skew import HotKeys, attach, key_hash
 
 LATENCY_METRICS = ["ttft_ms", "tpot_ms", "cpu_gpu_pipeline_latency_ms"]
 PERCENTILES = (50, 95, 99)
@@ -26,6 +26,7 @@ MAX_CLIP_PASSES = 10
 
 # Keeps a value that lies exactly on a line from crossing it by floating-point noise.
 _ON_THE_LINE = 1 + 1e-11
+_CLIP_REACH = f"{CLIP_DEVIATIONS * _ON_THE_LINE!r}D"
 
 
 def percentiles(telemetry: DataFrame) -> DataFrame:
@@ -49,7 +50,7 @@ def peer_outliers(history: DataFrame) -> DataFrame:
         named(history)
         .filter(non_empty("gpu_model") & F.col("avg_ttft_ms").isNotNull())
         .groupBy("gpu_model", "instance_id")
-        .agg(F.round(exact.decimal_mean("avg_ttft_ms"), 2).alias("avg_ttft_ms"))
+        .agg(exact.decimal_mean("avg_ttft_ms", 2).alias("avg_ttft_ms"))
         .withColumn("hundredths", F.expr("rint(avg_ttft_ms * 100)"))
     )
     centres = medians(nodes, model, "hundredths").toDF("gpu_model", "peers", "centre")
@@ -100,41 +101,65 @@ def robust_baseline(telemetry: DataFrame) -> DataFrame:
     rows = named(telemetry).filter("ttft_ms > 0")
     hot = HotKeys.find(rows, NODE)
     values = once_per_file(rows, "instance_id", "ttft_ms").drop("file_id")
-    clipped = _clip(values.filter(~hot.matches), _moments_by_window)
+    baselines = _clip_by_windows(values.filter(~hot.matches))
     if hot:
-        clipped = clipped.union(_clip(materialize(values.filter(hot.matches)), _moments_by_join))
-    kept = "FILTER (WHERE discarded_in IS NULL)"
-    return clipped.groupBy("instance_id").agg(
-        F.count("*").alias("value_count"),
-        F.expr(f"count(*) {kept} AS kept_count"),
-        F.expr("nvl(max(discarded_in), 0) AS rounds"),
-        F.expr(f"avg(ttft_ms) {kept} AS baseline_ms"),
-        F.expr(
-            f"IF(min(ttft_ms) {kept} = max(ttft_ms) {kept}, 0, stddev_pop(ttft_ms) {kept})"
-        ).alias("spread_ms"),
-    )
+        return baselines.union(_clip_by_joins(materialize(values.filter(hot.matches))))
+    return baselines
 
 
-def _clip(values: DataFrame, with_moments: Callable[[DataFrame], DataFrame]) -> DataFrame:
-    """Add the pass that discards each value; null for the values that stay."""
-    far = f"spread > 0 AND abs(ttft_ms - mean) > {CLIP_DEVIATIONS * _ON_THE_LINE!r}D * spread"
-    values = values.withColumn("discarded_in", F.lit(None).cast("int"))
+def _clip_by_windows(values: DataFrame) -> DataFrame:
+    """Each pass empties ``ttft_ms`` in the rows that it discards, and leaves its number there."""
+    node = Window.partitionBy("hash", *NODE)
+    moments = {"mean": F.avg("ttft_ms").over(node), "spread": F.stddev_pop("ttft_ms").over(node)}
+    far = f"spread > 0 AND abs(ttft_ms - mean) > {_CLIP_REACH} * spread"
+    values = values.withColumns({"hash": key_hash(NODE), "discarded_in": F.lit(0)})
     for number in range(1, MAX_CLIP_PASSES + 1):
-        verdict = F.expr(f"nvl(discarded_in, IF({far}, {number}, NULL))")
-        values = with_moments(values).withColumn("discarded_in", verdict).drop("mean", "spread")
-    return values.select("instance_id", "ttft_ms", "discarded_in")
-
-
-def _moments() -> dict[str, Column]:
-    kept = F.expr("IF(discarded_in IS NULL, ttft_ms, NULL)")
-    return {"mean": F.avg(kept), "spread": F.stddev_pop(kept)}
+        values = values.withColumns(moments).selectExpr(
+            "hash",
+            *NODE,
+            f"IF({far}, NULL, ttft_ms) AS ttft_ms",
+            f"IF({far}, {number}, discarded_in) AS discarded_in",
+        )
+    return values.groupBy(*NODE).agg(
+        F.count("*").alias("value_count"),
+        F.count("ttft_ms").alias("kept_count"),
+        F.max("discarded_in").alias("rounds"),
+        *_baseline(),
+    )
 
 
-def _moments_by_window(values: DataFrame) -> DataFrame:
-    node = Window.partitionBy(*NODE)
-    return values.withColumns({name: moment.over(node) for name, moment in _moments().items()})
+def _clip_by_joins(values: DataFrame) -> DataFrame:
+    """The values that a node keeps always form an interval, so a pass hands on only its ends."""
+    passes, kept = [], values
+    for _ in range(MAX_CLIP_PASSES + 1):
+        extent = [F.min("ttft_ms").alias("low"), F.max("ttft_ms").alias("high")]
+        nodes = kept.groupBy(*NODE).agg(F.count("*").alias("size"), *extent, *_baseline())
+        passes.append(materialize(nodes))
+        reach = f"IF(low < high, {_CLIP_REACH} * spread_ms, NULL)"
+        ends = passes[-1].selectExpr(
+            *NODE,
+            f"greatest(low, baseline_ms - {reach}) AS low",
+            f"least(high, baseline_ms + {reach}) AS high",
+            f"greatest(high - baseline_ms, baseline_ms - low) > {reach} AS narrowed",
+        )
+        if ends.filter("narrowed").isEmpty():
+            break
+        kept = values.join(F.broadcast(ends), NODE).filter("ttft_ms BETWEEN low AND high")
+    return (
+        reduce(DataFrame.union, passes)
+        .groupBy(*NODE)
+        .agg(
+            F.max("size").alias("value_count"),
+            F.min("size").alias("kept_count"),
+            F.expr("int(count(DISTINCT size)) - 1 AS rounds"),
+            F.min_by("baseline_ms", "size").alias("baseline_ms"),
+            F.min_by("spread_ms", "size").alias("spread_ms"),
+        )
+    )
 
 
-def _moments_by_join(values: DataFrame) -> DataFrame:
-    moments = values.groupBy(*NODE).agg(*[value.alias(name) for name, value in _moments().items()])
-    return values.join(F.broadcast(materialize(moments)), NODE)
+def _baseline() -> list[Column]:
+    return [
+        F.avg("ttft_ms").alias("baseline_ms"),
+        F.expr("IF(min(ttft_ms) = max(ttft_ms), 0, stddev_pop(ttft_ms)) AS spread_ms"),
+    ]

@@ -1,20 +1,15 @@
-"""Models learned from the fleet: behaviour groups, latency costs, anomalies and predictions."""
+"""What is normal for the fleet: behaviour groups, latency costs and anomalies."""
 
-from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import StandardScaler, VectorAssembler
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame, WindowSpec
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetgauge import policy
 from fleetgauge.functions import exact
 from fleetgauge.functions.text import non_empty
-from fleetgauge.operators.readings import in_id_order, named, once_per_file
+from fleetgauge.operators.readings import named, once_per_file
 from fleetgauge.plans.linear import least_squares, with_mahalanobis
-from fleetgauge.plans.ordering import SplitOrder
 from fleetgauge.plans.scratch import materialize
-from fleetgauge.plans.skew import attach
 
 MIN_ROWS_PER_MODEL = 100
 
@@ -30,11 +25,6 @@ ANOMALY_METRICS = [
 ]
 ANOMALY_SCORE = 25
 
-# Predictions look one minute of batches ahead.
-HORIZON = policy.BATCHES_PER_MINUTE
-TRAINING_PERCENT = 80
-MIN_FORECAST_VALUES = 3 * HORIZON
-
 _MODEL = ["gpu_model"]
 _LOAD_COSTS = {
     "vram_coef": "vram_usage_percent",
@@ -42,12 +32,10 @@ _LOAD_COSTS = {
     "eviction_coef": "kv_cache_evictions",
 }
 
-# The numbers of most recent rows that the features of the two predictions summarise.
-_OVERLOAD_SPANS = (4, 12, 36)
-_FORECAST_SPANS = (3, 12, 24, 36, 72)
-
 
-def behavior_clusters(history: DataFrame, groups: int = BEHAVIOR_GROUPS, seed: int = 0) -> DataFrame:
+def behavior_clusters(
+    history: DataFrame, groups: int = BEHAVIOR_GROUPS, seed: int = 0
+) -> DataFrame:
     """Group the nodes by k-means over their standardised mean behaviour."""
     means = [exact.decimal_mean(feature).alias(feature) for feature in BEHAVIOR_FEATURES]
     nodes = named(history).groupBy("instance_id").agg(*means).dropna()
@@ -79,104 +67,8 @@ def ttft_load_model(telemetry: DataFrame) -> DataFrame:
 def anomalies(telemetry: DataFrame, min_score: float = ANOMALY_SCORE) -> DataFrame:
     """Readings whose mix of metrics is far from what is normal for their GPU model."""
     complete = telemetry.filter(non_empty("gpu_model")).dropna(subset=ANOMALY_METRICS)
-    readings = once_per_file(complete, "instance_id", "gpu_model", *ANOMALY_METRICS)
-    return (
-        with_mahalanobis(readings, _MODEL, ANOMALY_METRICS, "score", MIN_ROWS_PER_MODEL)
-        .filter(F.col("score") > min_score)
-        .select("file_id", "instance_id", "gpu_model", "score")
-    )
-
-
-def overload_examples(history: DataFrame, horizon: int = HORIZON) -> DataFrame:
-    """The rows below the critical line with ``horizon`` rows after them, as training examples.
-
-    ``label`` is 1 if one of those reaches the line. ``features`` use no row after the example.
-    """
-    rows, order = in_id_order(named(history), "peak_vram_usage")
-    peak = F.expr("IF(peak_vram_usage < 0, 0, IF(peak_vram_usage > 100, 100, peak_vram_usage))")
-    critical = F.expr(f"IF(peak_vram_usage >= {policy.VRAM_CRITICAL}, 1, 0)")
-    summaries = {"peak": (F.max(peak), 1), "critical_share": (F.avg(critical), _OVERLOAD_SPANS[-1])}
-    for span in _OVERLOAD_SPANS:
-        summaries |= {f"mean_{span}": (F.avg(peak), span), f"max_{span}": (F.max(peak), span)}
-
-    def describe(window: WindowSpec) -> dict[str, Column]:
-        return {
-            "label": F.max(critical).over(window.rowsBetween(1, horizon)),
-            "horizon_id": F.lead("id", horizon).over(window),
-            **{
-                name: aggregate.over(window.rowsBetween(1 - span, 0))
-                for name, (aggregate, span) in summaries.items()
-            },
-        }
-
-    examples = order.nearby(rows, describe, before=_OVERLOAD_SPANS[-1] - 1, after=horizon).filter(
-        f"peak_vram_usage < {policy.VRAM_CRITICAL} AND horizon_id IS NOT NULL"
-    )
-    assembler = VectorAssembler(inputCols=list(summaries), outputCol="features")
-    return assembler.transform(examples).select("id", "instance_id", "label", "features")
-
-
-def predict_overload(examples: DataFrame, training_percent: int = TRAINING_PERCENT) -> DataFrame:
-    """Fit a logistic regression to the oldest examples, and give the others a ``probability``."""
-    examples = materialize(examples)
-    labels = examples.select("id", "label")
-    last_id, share = (
-        SplitOrder.fit(labels, [], ["id"])
-        .number(labels, "place", size="size")
-        .filter(f"place <= (size * {training_percent} + 99) div 100")
-        .agg(F.max("id"), F.avg("label"))
-        .first()
-    )
-    is_training = F.col("id") <= F.lit(last_id)
-    held_out = examples.filter(~is_training)
-    if share in (None, 0, 1):
-        scored = held_out.withColumn("probability", F.lit(share).cast("double"))
-    else:
-        learner = LogisticRegression(regParam=1e-3, tol=1e-4, maxIter=50)
-        scored = learner.fit(examples.filter(is_training)).transform(held_out)
-        scored = scored.withColumn("probability", vector_to_array(F.col("probability"))[1])
-    return scored.select("id", "instance_id", "label", "probability")
-
-
-def forecast_throughput(history: DataFrame, horizon: int = HORIZON) -> DataFrame:
-    """Forecast each node's last ``horizon`` throughput values from its earlier ones.
-
-    For each step ahead, one regression over all nodes learns how far the last value moves
-    towards each of several trailing means. Every node weighs the same, however long its series.
-    """
-    rows, order = in_id_order(named(history).dropna(subset="avg_throughput"), "avg_throughput")
-    value = F.col("avg_throughput")
-    pulls = {f"pull_{span}": span for span in _FORECAST_SPANS}
-
-    def describe(window: WindowSpec) -> dict[str, Column]:
-        ahead = [F.lead(F.struct("id", value), step + 1).over(window) for step in range(horizon)]
-        return {
-            "ahead": F.array(*ahead),
-            **{
-                name: F.avg(value).over(window.rowsBetween(1 - span, 0)) - value
-                for name, span in pulls.items()
-            },
-        }
-
-    described = order.nearby(rows, describe, before=_FORECAST_SPANS[-1] - 1, after=horizon)
-    origins = materialize(
-        order.number(described, "place", size="size")
-        .filter(f"size >= {MIN_FORECAST_VALUES} AND place <= size - {horizon}")
-        .drop("id", order.block)
-    )
-    steps = origins.select("*", F.posexplode("ahead").alias("index", "target"))
-    steps = steps.withColumn("step", F.col("index") + 1)
-    training = steps.filter(f"place + step <= size - {horizon}").selectExpr(
-        "step",
-        "(target.avg_throughput - avg_throughput) / sqrt(size) AS change",
-        *[f"{name} / sqrt(size) AS {name}" for name in pulls],
-    )
-    fits = least_squares(training, ["step"], list(pulls), "change")
-    change = " + ".join(f"slopes[{index}] * {name}" for index, name in enumerate(pulls))
-    return attach(steps.filter(f"place = size - {horizon}"), fits, ["step"]).selectExpr(
-        "instance_id",
-        "step",
-        "target.id",
-        "target.avg_throughput AS actual",
-        f"avg_throughput + nvl(nanvl({change}, 0), 0) AS forecast",
-    )
+    readings = once_per_file(complete, "gpu_model", *ANOMALY_METRICS)
+    scored = with_mahalanobis(complete, readings, _MODEL, ANOMALY_METRICS, MIN_ROWS_PER_MODEL)
+    # Copies score alike, so they are dropped from the few flagged rows, not from all.
+    flagged = scored.filter(F.col("score") > min_score)
+    return once_per_file(flagged, "instance_id", "gpu_model", "score")

@@ -5,9 +5,9 @@ from pyspark.sql import functions as F
 
 from fleetgauge import policy
 from fleetgauge.functions.times import seconds_between
-from fleetgauge.operators.readings import ARRIVAL_ORDER, NODE, named, once_per_file, timed
+from fleetgauge.operators.readings import ARRIVAL_ORDER, NODE, once_per_file, timed
 from fleetgauge.plans.ordering import SplitOrder
-from fleetgauge.plans.skew import HotKeys
+from fleetgauge.plans.scratch import materialize
 from fleetgauge.sources.schemas import NUMERIC_FIELDS
 
 # The highest possible value of the bounded fields. No field can be negative.
@@ -29,7 +29,8 @@ def field_profile(telemetry: DataFrame) -> DataFrame:
                 '{field}' AS field,
                 count(*) AS row_count,
                 count(*) - count({field}) AS null_count,
-                count_if({field} < 0 OR {field} > {UPPER_BOUNDS.get(field, "NULL")}) AS out_of_range,
+                count_if({field} < 0 OR {field} > {UPPER_BOUNDS.get(field, "NULL")})
+                    AS out_of_range,
                 double(min({field})) AS min_value,
                 double(max({field})) AS max_value,
                 avg({field}) AS mean_value
@@ -44,11 +45,9 @@ def field_profile(telemetry: DataFrame) -> DataFrame:
 def arrival_lag(telemetry: DataFrame) -> DataFrame:
     """How late and how disordered each node's readings arrive, and whether its clock is off."""
     rows = timed(telemetry).withColumn("lag_s", seconds_between("reading_at", "arrived_at"))
-    hot = HotKeys.find(named(telemetry), NODE)
-    by_arrival = SplitOrder.around(hot, rows, ARRIVAL_ORDER)
-    by_lag = SplitOrder.around(hot, rows, ["lag_s", "file_id"])
-
-    readings = once_per_file(rows, "instance_id", "arrived_at", "reading_at", "lag_s")
+    readings = materialize(once_per_file(rows, "instance_id", "arrived_at", "reading_at", "lag_s"))
+    by_arrival = SplitOrder.fit(readings, NODE, ARRIVAL_ORDER)
+    by_lag = SplitOrder.around(by_arrival.hot, readings, ["lag_s", "file_id"])
     readings = by_arrival.running(readings, maxima={"latest_so_far": "reading_at"})
     return (
         by_lag.number(readings, "rank", size="size")

@@ -62,12 +62,12 @@ def headline_figures(summary: DataFrame) -> DataFrame:
         F.expr("sum(coalesce(total_tokens, 0))").alias("total_tokens"),
         F.sum("vram_exceed_count").alias("vram_alerts"),
         F.sum("kv_eviction_count").alias("kv_eviction_batches"),
-        F.round(exact.decimal_mean("coalesce(avg_ttft_ms, 0)")).alias("avg_ttft_ms"),
+        exact.decimal_mean("coalesce(avg_ttft_ms, 0)", 0).alias("avg_ttft_ms"),
     )
     return totals.filter("nodes > 0").select(
         "nodes",
         "total_tokens",
-        abbreviated(F.col("total_tokens")).alias("total_tokens_text"),
+        abbreviated("total_tokens").alias("total_tokens_text"),
         "vram_alerts",
         "kv_eviction_batches",
         "avg_ttft_ms",
@@ -81,16 +81,16 @@ def behavior_table(summary: DataFrame) -> DataFrame:
         "position",
         "instance_id",
         or_else("gpu_model", DASH).alias("gpu"),
-        abbreviated(F.col("total_tokens")).alias("tokens"),
-        fixed(F.col("avg_ttft_ms"), 0).alias("ttft"),
+        abbreviated("total_tokens").alias("tokens"),
+        fixed("avg_ttft_ms", 0).alias("ttft"),
         "vram_exceed_count",
-        fixed(F.col("vram_high_duration_min"), 1, " min").alias("vram_high"),
+        fixed("vram_high_duration_min", 1, " min").alias("vram_high"),
         "kv_eviction_count",
-        rate_as_percent(F.col("avg_kv_hit_rate")).alias("kv_hit"),
+        rate_as_percent("avg_kv_hit_rate").alias("kv_hit"),
         cache_band("avg_kv_hit_rate").alias("kv_band"),
-        fixed(F.col("idle_duration_min"), 1, " min").alias("idle"),
-        fixed(F.col("avg_gpu_util"), 1, "%").alias("gpu_util"),
-        fixed(F.col("health_score"), 1).alias("score"),
+        fixed("idle_duration_min", 1, " min").alias("idle"),
+        fixed("avg_gpu_util", 1, "%").alias("gpu_util"),
+        fixed("health_score", 1).alias("score"),
         health_band("health_score").alias("health_band"),
     )
 

@@ -58,17 +58,17 @@ def availability(telemetry: DataFrame, outage_s: int = policy.OUTAGE_SECONDS) ->
     No outage fits inside a slot of that length, so only each slot's first and last time are
     shuffled. That is two rows a minute for even the busiest name.
     """
-    clock_error = F.abs(F.col("reading_at") - F.col("arrived_at"))
     spans = (
         timed(telemetry)
-        .filter(clock_error <= seconds(MAX_CLOCK_ERROR_SECONDS))
+        .filter(f"abs(reading_at - arrived_at) <= {seconds(MAX_CLOCK_ERROR_SECONDS)}")
         .groupBy("instance_id", slot_start("reading_at", outage_s))
         .agg(F.min("reading_at").alias("first_at"), F.max("reading_at").alias("last_at"))
     )
     in_order = Window.partitionBy("instance_id").orderBy("first_at")
     outage = f"IF(pause > {outage_s * MICROS_PER_SECOND}, pause, 0)"
     nodes = (
-        spans.withColumn("pause", micros_between(F.lag("last_at").over(in_order), "first_at"))
+        spans.withColumn("quiet_since", F.lag("last_at").over(in_order))
+        .withColumn("pause", micros_between("quiet_since", "first_at"))
         .groupBy("instance_id")
         .agg(
             F.min("first_at").alias("first_at"),
@@ -95,12 +95,13 @@ def resample(
     )
     shown = last_row(rows, ["instance_id", "first_tick"], TIME_ORDER)
     replaced = F.lead("first_tick").over(Window.partitionBy("instance_id").orderBy("first_tick"))
-    ends = F.least(replaced, F.col("reading_at") + seconds(max_age_s))
+    ends = F.least(replaced, F.expr(f"reading_at + {seconds(max_age_s)}"))
     return (
-        shown.withColumn("ticks", F.ceil(seconds_between("first_tick", ends) / step_s))
+        shown.withColumn("ends", ends)
+        .withColumn("ticks", F.ceil(seconds_between("first_tick", "ends") / step_s))
         .filter("ticks > 0")
         .withColumn("step", F.expr("explode(sequence(0, ticks - 1))"))
-        .withColumn("tick", F.col("first_tick") + seconds(step_s) * F.col("step"))
+        .withColumn("tick", F.expr(f"first_tick + {seconds(step_s)} * step"))
         .withColumn("age_s", seconds_between("reading_at", "tick"))
         .select("instance_id", "tick", "file_id", *_GRIDDED, "age_s")
     )

@@ -1,6 +1,6 @@
 """The reads that dashboards make of the history. "Newest" always means the highest ``id``."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetgauge import policy
@@ -9,8 +9,9 @@ from fleetgauge.functions.times import seconds_between
 from fleetgauge.operators.readings import NODE, named, with_time
 from fleetgauge.plans.ordering import SplitOrder
 from fleetgauge.plans.picks import last_row, last_rows, numbered
+from fleetgauge.plans.scratch import materialize
 from fleetgauge.plans.skew import HotKeys
-from fleetgauge.sources.schemas import HISTORY
+from fleetgauge.sources.schemas import HISTORY, MEASURES, NODE_AND_MODEL
 
 FEED_ROWS = 200
 PRELOAD_ROWS = 20
@@ -18,20 +19,26 @@ PRELOAD_ROWS = 20
 # What a call for a node's history returns.
 CALL_COLUMNS = [column for column in HISTORY if column != "requests_completed"]
 
-_ANSWER_PAGE_ROWS = 10_000
+_PAGE_ROWS = 10_000
 
 
 def latest_feed(history: DataFrame, feed_rows: int = FEED_ROWS) -> DataFrame:
     """Each node's newest row among the ``feed_rows`` newest of the table, newest first."""
-    newest = _newest_per_node(history.orderBy(F.desc("id")).limit(feed_rows))
-    position = F.row_number().over(Window.orderBy(F.desc("id")))
-    return newest.select(position.alias("position"), *HISTORY).drop("id")
+    newest_first = F.desc("id")
+    feed = history.filter(_in_feed(history, feed_rows)).orderBy(newest_first).limit(feed_rows)
+    age = F.row_number().over(Window.partitionBy(_feed_name()).orderBy(newest_first))
+    return (
+        feed.withColumn("age", age)
+        .filter("age = 1")
+        .withColumn("position", F.row_number().over(Window.orderBy(newest_first)))
+        .selectExpr("position", *NODE_AND_MODEL, *MEASURES)
+    )
 
 
 def latest_per_node(history: DataFrame, feed_rows: int = FEED_ROWS) -> DataFrame:
     """Every node's newest row, and whether it is recent enough to be ``in_feed``."""
-    oldest_in_feed = history.select("id").orderBy(F.desc("id")).limit(feed_rows).agg(F.min("id"))
-    return _newest_per_node(history).withColumn("in_feed", F.col("id") >= oldest_in_feed.scalar())
+    newest = last_row(history.withColumn("node", _feed_name()), ["node"], ["id"])
+    return newest.selectExpr(*HISTORY).withColumn("in_feed", _in_feed(history, feed_rows))
 
 
 def node_history(history: DataFrame, node: str, limit: int = 0) -> DataFrame:
@@ -42,7 +49,7 @@ def node_history(history: DataFrame, node: str, limit: int = 0) -> DataFrame:
 
 def node_list(history: DataFrame) -> DataFrame:
     """The names of the nodes that have history, numbered in code point order."""
-    return numbered(named(history).select("instance_id").distinct(), NODE)
+    return numbered(materialize(named(history).select("instance_id").distinct()), NODE)
 
 
 def recent_rows(history: DataFrame, limit: int = PRELOAD_ROWS) -> DataFrame:
@@ -59,13 +66,13 @@ def answer_requests(requests: DataFrame, history: DataFrame) -> DataFrame:
     """
     rows = history.select(*CALL_COLUMNS)
     ranked = SplitOrder.fit(rows, NODE, ["id"]).reversed().number(rows, "rank")
-    ranked = ranked.withColumn("page", F.expr(f"(rank - 1) div {_ANSWER_PAGE_ROWS}"))
+    ranked = ranked.withColumn("page", F.expr(f"(rank - 1) div {_PAGE_ROWS}"))
     questions = (
         requests.selectExpr("instance_id", "greatest(row_limit, 0) AS row_limit")
         .distinct()
         .join(history.groupBy("instance_id").count(), NODE)
         .withColumn("answer_rows", F.expr("least(nullif(row_limit, 0), count)"))
-        .withColumn("page", F.expr(f"explode(sequence(0, (answer_rows - 1) div {_ANSWER_PAGE_ROWS}))"))
+        .withColumn("page", F.expr(f"explode(sequence(0, (answer_rows - 1) div {_PAGE_ROWS}))"))
     )
     return (
         ranked.join(questions, ["instance_id", "page"])
@@ -107,6 +114,11 @@ def state_as_of(requests: DataFrame, history: DataFrame) -> DataFrame:
     )
 
 
-def _newest_per_node(history: DataFrame) -> DataFrame:
-    rows = history.withColumn("node", or_else("instance_id", policy.UNNAMED_NODE))
-    return last_row(rows, ["node"], ["id"]).select(*HISTORY)
+def _feed_name() -> Column:
+    return or_else("instance_id", policy.UNNAMED_NODE)
+
+
+def _in_feed(history: DataFrame, feed_rows: int) -> Column:
+    """Whether a row is among the newest. Finding the bound reads only the ids."""
+    newest_ids = history.select("id").orderBy(F.desc("id")).limit(feed_rows)
+    return F.col("id") >= newest_ids.agg(F.min("id")).scalar()

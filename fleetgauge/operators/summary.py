@@ -57,7 +57,7 @@ def node_summary(
     ``series.time_weighted_usage`` for figures that follow elapsed time.
     """
     totals = NODE_TOTALS.of(history, "instance_id")
-    return with_summary(totals, batches_per_minute).select(*SUMMARY)
+    return with_summary(totals, batches_per_minute).selectExpr(*SUMMARY)
 
 
 def with_summary(
@@ -65,7 +65,7 @@ def with_summary(
 ) -> DataFrame:
     """Add the summary's columns to rows of ``NODE_TOTALS``, which stay mergeable."""
     columns = {
-        **{name: F.round(exact.mean_of(f"{name}_total"), n) for name, n in _MEANS.items()},
+        **{name: exact.mean_of(f"{name}_total", decimals) for name, decimals in _MEANS.items()},
         "total_tokens": F.round(exact.sum_of("avg_throughput_total")).try_cast("bigint"),
         "vram_high_duration_min": F.expr(f"round(vram_exceed_count / {batches_per_minute}D, 1)"),
         "idle_duration_min": F.expr(f"round(idle_count / {batches_per_minute}D, 1)"),
@@ -77,5 +77,5 @@ def with_summary(
 
 def with_health(totals: DataFrame) -> DataFrame:
     """Add ``avg_ttft_ms`` and ``health_score`` to rows of ``HEALTH_TOTALS``."""
-    rows = totals.withColumn("avg_ttft_ms", F.round(exact.mean_of("avg_ttft_ms_total"), 2))
+    rows = totals.withColumn("avg_ttft_ms", exact.mean_of("avg_ttft_ms_total", 2))
     return rows.withColumn("health_score", health.health_score())

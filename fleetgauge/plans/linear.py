@@ -39,15 +39,15 @@ def least_squares(
 
 
 def with_mahalanobis(
-    rows: DataFrame, keys: Sequence[str], columns: Sequence[str], name: str, min_rows: int = 2
+    rows: DataFrame, normal: DataFrame, keys: Sequence[str], columns: Sequence[str], min_rows: int
 ) -> DataFrame:
-    """The rows of groups with at least ``min_rows``, with their squared Mahalanobis distance.
+    """Add as ``score`` each row's squared Mahalanobis distance from its group in ``normal``.
 
-    It is measured from the group's mean under its sample covariance matrix, and is null where
-    that has no inverse. The columns must not be null.
+    It is null where the group's sample covariance matrix has no inverse. Rows whose group has
+    fewer than ``min_rows`` there are left out. The columns must not be null.
     """
     size = len(columns)
-    moments = _moments(rows, keys, columns).filter(F.col("row_count") >= min_rows)
+    moments = _moments(normal, keys, columns).filter(F.col("row_count") >= min_rows)
     terms = [
         f"{-1 if i == j else -2} * {_cell(i, j)}"
         f" * ({columns[i]} - mean_{i}) * ({columns[j]} - mean_{j})"
@@ -55,7 +55,7 @@ def with_mahalanobis(
     ]
     distance = f"({' + '.join(terms)}) * (row_count - 1) / row_count"
     return attach(rows, _sweep(moments, size, size), keys).selectExpr(
-        *rows.columns, f"{distance} AS {name}"
+        *rows.columns, f"{distance} AS score"
     )
 
 

@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
+from fleetgauge.plans.scratch import materialize
 from fleetgauge.plans.skew import HotKeys, key_hash
 
 Columns = Mapping[str, Column | str]
@@ -68,6 +69,10 @@ class SplitOrder:
             return rows
         return rows.withColumn(self.block, self.block_of_row)
 
+    def settled(self, rows: DataFrame) -> DataFrame:
+        """Costly rows, computed once if there are hot groups: each step then reads them twice."""
+        return materialize(rows) if self.hot else rows
+
     def number(self, rows: DataFrame, name: str, size: str | None = None) -> DataFrame:
         """Add each row's place in its group, from 1, and if asked the size of the group."""
         return self.running(rows, sums={name: F.lit(1)}, totals={size: F.lit(1)} if size else {})
@@ -239,11 +244,10 @@ def _block_of_row(rows: DataFrame, hot: HotKeys, order: Sequence[str]) -> Column
 
 
 def _sample_cuts(places: DataFrame, hot: HotKeys) -> list[str]:
-    """Evenly spaced places from a hash sample of fixed size, as JSON."""
-    one_in = max(1, hot.block_rows // _SAMPLES_PER_BLOCK)
-    per_block = hot.block_rows // one_in
+    """Evenly spaced places from a sample whose size the number of blocks bounds, as JSON."""
+    per_block = min(_SAMPLES_PER_BLOCK, hot.block_rows)
     sample = (
-        places.filter(F.pmod(F.xxhash64("place"), F.lit(one_in)) == 0)
+        places.sample(per_block / hot.block_rows, seed=0)
         .distinct()
         .orderBy("place")
         .limit(2 * per_block * hot.max_blocks)

@@ -40,7 +40,7 @@ def last_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[str], count:
 
 def numbered(rows: DataFrame, order: Sequence[str], name: str = "position") -> DataFrame:
     """All rows with their place in ``order``, from 1, as the first column."""
-    return SplitOrder.fit(rows, [], order).number(rows, name).select(name, *rows.columns)
+    return SplitOrder.fit(rows, [], order).number(rows, name).selectExpr(name, *rows.columns)
 
 
 def values_at_ranks(
@@ -80,9 +80,9 @@ def _pick(
     order: Sequence[str],
     choose: Callable[[Column, Column], Column],
 ) -> DataFrame:
-    others = F.struct(*[column for column in rows.columns if column not in keys])
+    others = F.expr(f"struct({', '.join(name for name in rows.columns if name not in keys)})")
     return (
         rows.groupBy(key_hash(keys), *keys)
         .agg(choose(others, F.struct(*order)).alias("_picked"))
-        .select(*[column if column in keys else f"_picked.{column}" for column in rows.columns])
+        .selectExpr(*[name if name in keys else f"_picked.{name}" for name in rows.columns])
     )

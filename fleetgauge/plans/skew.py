@@ -10,7 +10,7 @@ from fleetgauge.plans.scratch import materialize
 
 MIN_BLOCK_ROWS_SETTING = "spark.fleetgauge.minBlockRows"
 MAX_BROADCAST_BYTES_SETTING = "spark.fleetgauge.maxBroadcastBytes"
-DEFAULT_MIN_BLOCK_ROWS = 50_000
+DEFAULT_MIN_BLOCK_ROWS = 10_000
 DEFAULT_MAX_BROADCAST_BYTES = 32 * 2**20
 
 
@@ -19,12 +19,19 @@ def key_hash(keys: Sequence[str]) -> Column:
     return F.xxhash64(*keys) if keys else F.lit(0).cast("bigint")
 
 
+def shuffle_tasks(rows: DataFrame) -> int:
+    """Over how many tasks, at most, a shuffle spreads the rows."""
+    settings = rows.sparkSession.conf
+    adaptive = settings.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+    return max(int(settings.get("spark.sql.shuffle.partitions")), int(adaptive or 0))
+
+
 @dataclass(frozen=True)
 class HotKeys:
-    """The keys that fill more than two blocks, known by their hashes.
+    """The keys that alone exceed one task's fair share of the rows, known by their hashes.
 
-    Blocks are sized so that all hot keys together fill at most two per shuffle partition. So
-    the number of hot keys and of blocks depends on the session's settings, never on the data.
+    They are cut into blocks of half a share, or more if that would be tiny. So the number of
+    hot keys and of blocks is bounded by the number of shuffle tasks, however large the data is.
     """
 
     keys: tuple[str, ...]
@@ -37,12 +44,11 @@ class HotKeys:
         """Count the rows per key in one narrow, map-side combined pass."""
         settings = rows.sparkSession.conf
         min_rows = int(settings.get(MIN_BLOCK_ROWS_SETTING, str(DEFAULT_MIN_BLOCK_ROWS)))
-        max_blocks = 2 * int(settings.get("spark.sql.shuffle.partitions"))
-        sizes = rows.select(key_hash(keys).alias("hash")).groupBy("hash").count()
-        large = sizes.filter(f"count > {2 * min_rows}").orderBy(F.desc("count"), "hash")
-        largest = dict(large.limit(max_blocks).collect())
-        block_rows = max(min_rows, sum(largest.values()) // max_blocks)
-        hashes = tuple(key for key, size in largest.items() if size > 2 * block_rows)
+        max_blocks = 2 * shuffle_tasks(rows)
+        sizes = rows.select(key_hash(keys).alias("hash")).rollup("hash").count()
+        largest = dict(sizes.orderBy(F.desc("count")).limit(max_blocks).collect())
+        block_rows = max(min_rows, largest.pop(None, 0) // max_blocks)
+        hashes = tuple(sorted(key for key, size in largest.items() if size > 2 * block_rows))
         return cls(tuple(keys), hashes, block_rows, max_blocks)
 
     def __bool__(self) -> bool:
@@ -78,6 +84,6 @@ def without(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFram
     Null equals null. Spark would move an anti join below an aggregate that made ``rows``, to
     where hot keys are still whole, and it leaves an outer join in place.
     """
-    key = F.struct(*keys).alias("_key")
-    joined = rows.select("*", key).join(others.select(key, F.expr("1 AS _hit")), "_key", "left")
+    key = f"struct({', '.join(f'`{name}`' for name in keys)}) AS _key"
+    joined = rows.selectExpr("*", key).join(others.selectExpr(key, "1 AS _hit"), "_key", "left")
     return joined.filter("_hit IS NULL").drop("_key", "_hit")

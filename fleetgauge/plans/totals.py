@@ -1,6 +1,6 @@
 """Aggregates whose partial results can be stored and merged later."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, WindowSpec
@@ -8,13 +8,17 @@ from pyspark.sql import functions as F
 
 from fleetgauge.functions import exact
 
+# For each output column its aggregate in SQL, or the aggregates of its fields if it is a struct.
+_Aggregates = Mapping[str, str | Mapping[str, str]]
+
 
 @dataclass(frozen=True)
 class Totals:
     """A set of mergeable aggregates, each an output column and the SQL expression it covers.
 
     Merging the totals of any division of the rows gives the totals of all the rows. That lets
-    streams and incremental jobs produce exactly what one batch run would.
+    streams and incremental jobs produce exactly what one batch run would, and lets every map
+    task reduce its share of a hot key to one row.
     """
 
     counts: Mapping[str, str] = field(default_factory=dict)
@@ -26,44 +30,71 @@ class Totals:
     @property
     def columns(self) -> list[str]:
         """The names of all the totals."""
-        return [*self.counts, *self.sums, *self.decimals, *self.lowest, *self.highest]
+        return list(self._of_rows())
 
     def of(self, rows: DataFrame, *keys: Column | str, **others: Column) -> DataFrame:
         """One row of totals per key, with any ``others`` aggregates."""
-        return rows.groupBy(*keys).agg(*_aliased(self.over(None) | others))
+        return self._grouped(rows, keys, _plain(self._of_rows()), others)
 
     def merge(self, partials: DataFrame, *keys: Column | str, **others: Column) -> DataFrame:
         """One row of totals per key from partial totals, with any ``others`` aggregates."""
-        return partials.groupBy(*keys).agg(*_aliased(self.merged_over(None) | others))
+        return self._grouped(partials, keys, self.merged(), others)
+
+    def merged(self) -> list[Column]:
+        """The aggregates that merge partial totals, for use in any grouping."""
+        return _plain(self._of_partials())
+
+    def over(self, window: WindowSpec) -> dict[str, Column]:
+        """The totals of the rows in a window."""
+        return _windowed(self._of_rows(), window)
 
-    def over(self, window: WindowSpec | None) -> dict[str, Column]:
-        """The totals of the rows in a window, or in the group if there is none."""
-        plain = {
+    def merged_over(self, window: WindowSpec) -> dict[str, Column]:
+        """The totals of the partial totals in a window."""
+        return _windowed(self._of_partials(), window)
+
+    def _of_rows(self) -> _Aggregates:
+        return {
             **{name: f"count_if({sql})" for name, sql in self.counts.items()},
             **{name: f"sum({sql})" for name, sql in self.sums.items()},
+            **{name: exact.total(sql) for name, sql in self.decimals.items()},
             **{name: f"min({sql})" for name, sql in self.lowest.items()},
             **{name: f"max({sql})" for name, sql in self.highest.items()},
         }
-        decimals = {name: exact.total(sql, window) for name, sql in self.decimals.items()}
-        return _windowed(plain, window) | decimals
 
-    def merged_over(self, window: WindowSpec | None) -> dict[str, Column]:
-        """The totals of the partial totals in a window, or in the group if there is none."""
-        plain = {
+    def _of_partials(self) -> _Aggregates:
+        return {
             **{name: f"sum({name})" for name in [*self.counts, *self.sums]},
+            **{name: exact.merged(name) for name in self.decimals},
             **{name: f"min({name})" for name in self.lowest},
             **{name: f"max({name})" for name in self.highest},
         }
-        decimals = {name: exact.merged(name, window) for name in self.decimals}
-        return _windowed(plain, window) | decimals
-
 
-def _windowed(aggregates: Mapping[str, str], window: WindowSpec | None) -> dict[str, Column]:
-    return {
-        name: F.expr(sql) if window is None else F.expr(sql).over(window)
+    def _grouped(
+        self,
+        rows: DataFrame,
+        keys: Sequence[Column | str],
+        totals: Sequence[Column],
+        others: Mapping[str, Column],
+    ) -> DataFrame:
+        aggregates = [*totals, *[column.alias(name) for name, column in others.items()]]
+        if not (self.lowest or self.highest):
+            return rows.groupBy(*keys).agg(*aggregates)
+        # Extremes of text make Spark aggregate by sorting. Hashes sort much faster than node
+        # names, which share a long prefix.
+        return rows.groupBy(F.xxhash64(*keys).alias("_hash"), *keys).agg(*aggregates).drop("_hash")
+
+
+def _plain(aggregates: _Aggregates) -> list[Column]:
+    return [
+        F.expr(f"{sql if isinstance(sql, str) else exact.as_struct(sql)} AS {name}")
         for name, sql in aggregates.items()
-    }
+    ]
+
 
+def _windowed(aggregates: _Aggregates, window: WindowSpec) -> dict[str, Column]:
+    def over(sql: str | Mapping[str, str]) -> Column:
+        if isinstance(sql, str):
+            return F.expr(sql).over(window)
+        return F.struct(*[over(part).alias(name) for name, part in sql.items()])
 
-def _aliased(columns: Mapping[str, Column]) -> list[Column]:
-    return [column.alias(name) for name, column in columns.items()]
+    return {name: over(sql) for name, sql in aggregates.items()}

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fleetgauge.operators import models
+from fleetgauge.operators import models, predictions
 from fleetgauge.sources import catalog
 
 
@@ -25,9 +25,10 @@ def telemetry_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def overload_prediction(spark: SparkSession, data_dir: str) -> DataFrame:
     """For the newest fifth of the history, the chance of critical memory use within a minute."""
-    return models.predict_overload(models.overload_examples(catalog.history(spark, data_dir)))
+    examples = predictions.overload_examples(catalog.history(spark, data_dir))
+    return predictions.predict_overload(examples)
 
 
 def throughput_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each node's newest minute of throughput, beside its forecast from the earlier history."""
-    return models.forecast_throughput(catalog.history(spark, data_dir))
+    return predictions.forecast_throughput(catalog.history(spark, data_dir))

@@ -1,13 +1,13 @@
 """The node summary, the page that shows it, and health over time."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from fleetgauge.jobs.summary import SummaryTable
 from fleetgauge.operators import batches, health, reports
 from fleetgauge.operators.summary import node_summary
 from fleetgauge.plans.scratch import new_folder
 from fleetgauge.sources import catalog
+from fleetgauge.sources.tables import Delivery
 
 
 def node_summary_refresh(
@@ -24,11 +24,9 @@ def node_summary_incremental(
 ) -> DataFrame:
     """Summarise the stored history, then upsert the telemetry's batches delivery by delivery."""
     summary = SummaryTable(spark, output or new_folder(spark, "incremental"))
-    summary.apply(catalog.history(spark, data_dir), "history")
-    readings = batches.in_slots(catalog.telemetry(spark, data_dir).dropna(subset="instance_id"))
-    for delivery in range(deliveries):
-        share = readings.filter(F.pmod(F.xxhash64("batch_start"), F.lit(deliveries)) == delivery)
-        summary.apply(batches.measure(share, "batch_start"), f"{delivery + 1} of {deliveries}")
+    summary.apply(catalog.history(spark, data_dir), Delivery("stored history"))
+    readings = catalog.telemetry(spark, data_dir).filter("instance_id IS NOT NULL")
+    summary.catch_up(batches.arrival_batches(readings), deliveries)
     return summary.read()
 
 
@@ -80,4 +78,8 @@ def rolling_health(
 
 
 def _summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The summary that a monitoring job has published in the folder, or else a fresh one."""
+    published = SummaryTable(spark, data_dir)
+    if published.table.version:
+        return published.read()
     return node_summary(catalog.history(spark, data_dir))

@@ -34,11 +34,8 @@ def history(spark: SparkSession, data_dir: str) -> DataFrame:
 
     The output folder of the monitoring job is accepted too, so reports can run on live data.
     """
-    live = f"{data_dir}/history"
-    if Table.exists(spark, live):
-        table = Table(spark, live, schemas.HISTORY | schemas.PERIOD, partition="period")
-        return table.read().drop("period")
-    return _read(spark, data_dir, "perf_history")
+    live = Table(spark, f"{data_dir}/history", schemas.HISTORY | schemas.PERIOD, "period")
+    return live.read().drop("period") if live.version else _read(spark, data_dir, "perf_history")
 
 
 def inventory(spark: SparkSession, data_dir: str) -> DataFrame:

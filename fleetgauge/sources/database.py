@@ -7,7 +7,7 @@ from dataclasses import dataclass, replace
 
 from py4j.java_gateway import JavaObject
 from py4j.protocol import Py4JJavaError
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from fleetgauge import policy
 from fleetgauge.sources.schemas import Schema
@@ -17,7 +17,7 @@ URL_SETTING = "spark.fleetgauge.database.url"
 DEFAULT_CONNECTIONS = 8
 
 _INSERT_ATTEMPTS = 3
-_SQL_TYPES = {"bigint": "BIGINT", "double": "DOUBLE PRECISION"}
+_SQL_TYPES = {"bigint": "BIGINT", "double": "DOUBLE PRECISION", "timestamp": "TIMESTAMP"}
 
 
 @dataclass(frozen=True)
@@ -69,7 +69,7 @@ class Database:
             reader = reader.options(
                 partitionColumn=relation.key, lowerBound=lowest, upperBound=highest
             )
-        return reader.load().select(*relation.schema)
+        return reader.load().selectExpr(*relation.schema)
 
     def key_range(self, relation: Relation) -> tuple[int, int]:
         """The lowest and highest value of a numeric key; zeros for an empty table."""
@@ -80,14 +80,14 @@ class Database:
             result.next()
             return result.getLong(1), result.getLong(2)
 
-    def insert(self, relation: Relation, rows: DataFrame) -> None:
-        """Insert the rows whose keys the table lacks.
+    def insert(self, relation: Relation, rows: DataFrame, among: Column | str = "true") -> None:
+        """Insert the rows whose keys the table lacks. ``among`` narrows where they could be.
 
         Each task commits on its own. If its executor is lost just after that, the repeated task
         runs into the primary key, and the next attempt inserts whatever is still missing.
         """
         for attempts_left in reversed(range(_INSERT_ATTEMPTS)):
-            missing = rows.join(self.read(relation), relation.key, "left_anti")
+            missing = rows.join(self.read(relation).filter(among), relation.key, "left_anti")
             spread = missing.select(*relation.schema).repartition(self._connections, relation.key)
             writer = spread.sortWithinPartitions(relation.key).write.format("jdbc")
             try:

@@ -1,57 +1,83 @@
-"""Folders on any file system that Spark can reach."""
+"""Files and folders on any file system that Spark can reach."""
 
+import uuid
+from contextlib import closing
+
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
-class Folder:
+class Location:
     """A path together with the Hadoop file system that serves it."""
 
-    def __init__(self, spark: SparkSession, path: str) -> None:
-        self.spark = spark
-        self.path = str(path).rstrip("/")
-        self._location = spark._jvm.org.apache.hadoop.fs.Path(self.path)
-        self._files = self._location.getFileSystem(spark._jsc.hadoopConfiguration())
+    def __init__(self, path: str, hadoop_path: JavaObject, file_system: JavaObject) -> None:
+        self.path = path
+        self._hadoop_path = hadoop_path
+        self._file_system = file_system
+        self._made_here = False
+
+    @classmethod
+    def of(cls, spark: SparkSession, path: str) -> "Location":
+        """The location of a path or URL, under the session's Hadoop settings."""
+        path = str(path).rstrip("/")
+        hadoop_path = spark._jvm.org.apache.hadoop.fs.Path(path)
+        return cls(path, hadoop_path, hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration()))
 
-    def __truediv__(self, name: str) -> "Folder":
-        return Folder(self.spark, f"{self.path}/{name}")
+    def __truediv__(self, name: str) -> "Location":
+        inside = self._hadoop_path.suffix(f"/{name}")
+        return Location(f"{self.path}/{name}", inside, self._file_system)
 
     def exists(self) -> bool:
         """Whether anything lies at the path."""
-        return self._files.exists(self._location)
+        return self._file_system.exists(self._hadoop_path)
 
     def names(self) -> list[str]:
         """The sorted names directly inside; none if the folder is missing."""
         if not self.exists():
             return []
-        return sorted(entry.getPath().getName() for entry in self._files.listStatus(self._location))
+        entries = self._file_system.listStatus(self._hadoop_path)
+        return sorted(entry.getPath().getName() for entry in entries)
 
     def size(self) -> int:
         """The bytes of all files at or below the path."""
-        return self._files.getContentSummary(self._location).getLength()
+        return self._file_system.getContentSummary(self._hadoop_path).getLength()
 
-    def create(self) -> None:
-        """Make the folder and any missing parents."""
-        self._files.mkdirs(self._location)
+    def read_text(self) -> str:
+        """The contents of a small file."""
+        with closing(self._file_system.open(self._hadoop_path)) as stream:
+            return bytes(stream.readAllBytes()).decode()
 
-    def mark(self, name: str) -> None:
-        """Put a new, empty file inside."""
-        self._files.create((self / name)._location, False).close()
+    def create_file(self, text: str) -> "Location":
+        """Make a new file, which readers see whole or not at all."""
+        self._require_unused()
+        draft = self._hadoop_path.suffix(f".{uuid.uuid4().hex}.draft")
+        with closing(self._file_system.create(draft, False)) as stream:
+            stream.write(text.encode())
+        self._rename(draft, self._hadoop_path)
+        self._made_here = True
+        return self
 
-    def move_to(self, target: "Folder") -> None:
-        """Rename the folder."""
-        if not self._files.rename(self._location, target._location):
-            raise OSError(f"Could not move {self.path} to {target.path}")
+    def create_folder(self) -> "Location":
+        """Make a new folder and any missing parents."""
+        self._require_unused()
+        self._file_system.mkdirs(self._hadoop_path)
+        self._made_here = True
+        return self
 
+    def move_to(self, target: "Location") -> None:
+        """Rename the file or folder."""
+        self._rename(self._hadoop_path, target._hadoop_path)
 
-class OwnFolder(Folder):
-    """A folder that this run made, and so the only kind from which anything may be removed."""
+    def discard(self) -> None:
+        """Remove what this very object created. Nothing else can be removed."""
+        if not self._made_here:
+            raise PermissionError(f"{self.path} was not created by this run")
+        self._file_system.delete(self._hadoop_path, True)
 
-    def __init__(self, parent: Folder, name: str) -> None:
-        super().__init__(parent.spark, f"{parent.path}/{name}")
+    def _require_unused(self) -> None:
         if self.exists():
             raise FileExistsError(self.path)
-        self.create()
 
-    def discard(self) -> None:
-        """Remove the folder with its contents."""
-        self._files.delete(self._location, True)
+    def _rename(self, source: JavaObject, target: JavaObject) -> None:
+        if not self._file_system.rename(source, target):
+            raise OSError(f"Could not move {source} to {target}")

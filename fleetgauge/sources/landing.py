@@ -1,8 +1,8 @@
 """Landed metric files as rows of ``file_path``, ``arrived_at`` and ``body``.
 
-Two layouts are understood. ``json`` is the folder tree that nodes upload to, one record per
-file. ``bundles`` is Parquet with one such file per row: listing millions of tiny files is what
-limits ingest, so a large fleet lands its files in bundles.
+``json`` is the folder tree that nodes upload to, with one record per file. Listing millions of
+tiny files is what limits ingest, so a large fleet lands them together, in one of two layouts:
+``lines`` has one record per line, and ``bundles`` is Parquet with one file per row.
 """
 
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
@@ -13,7 +13,7 @@ from fleetgauge import policy
 from fleetgauge.functions.times import from_instant
 from fleetgauge.sources.schemas import RAW_LOGS, ddl
 
-LAYOUTS = ("json", "bundles")
+LAYOUTS = ("json", "lines", "bundles")
 
 _BINARY_FILE = "path string, modificationTime timestamp, length bigint, content binary"
 
@@ -29,7 +29,7 @@ def stream_files(
     layout: str = "json",
     files_per_trigger: int = policy.FILES_PER_TRIGGER,
 ) -> DataFrame:
-    """The files as they land, oldest first. A bundle counts as one file towards the limit."""
+    """The files as they land, oldest first. The limit counts the files that are listed."""
     return _load(spark.readStream.option("maxFilesPerTrigger", files_per_trigger), path, layout)
 
 
@@ -39,13 +39,18 @@ def _load(reader: DataFrameReader | DataStreamReader, path: str, layout: str) ->
     reader = reader.option("recursiveFileLookup", True)
     if layout == "bundles":
         return reader.schema(ddl(RAW_LOGS)).parquet(path)
-    return (
-        reader.format("binaryFile")
-        .schema(_BINARY_FILE)
-        .load(path)
-        .select(
-            F.col("path").alias("file_path"),
-            from_instant("modificationTime").alias("arrived_at"),
-            F.make_valid_utf8(F.col("content").cast("string")).alias("body"),
-        )
+    listed = reader.format("binaryFile").schema(_BINARY_FILE).load(path)
+    files = listed.select(
+        F.col("path").alias("file_path"),
+        from_instant("modificationTime").alias("arrived_at"),
+        F.make_valid_utf8(F.col("content").cast("string")).alias("body"),
+    )
+    return _line_by_line(files) if layout == "lines" else files
+
+
+def _line_by_line(files: DataFrame) -> DataFrame:
+    """Each line that is not blank as a file of its own, named ``<path>#<line number>``."""
+    lines = files.select("*", F.posexplode(F.split("body", "\n")).alias("index", "line"))
+    return lines.filter(F.col("line").rlike(r"\S")).selectExpr(
+        "concat(file_path, '#', index + 1) AS file_path", "arrived_at", "line AS body"
     )

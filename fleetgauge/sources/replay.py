@@ -1,16 +1,16 @@
 """A stored table played back as a stream, to run the streaming jobs over past data."""
 
+import hashlib
 import math
+import uuid
 from collections.abc import Iterator
 
-from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetgauge.functions.times import epoch_micros
-from fleetgauge.plans.scratch import new_folder
 from fleetgauge.sources import catalog
-from fleetgauge.sources.files import Folder, OwnFolder
+from fleetgauge.sources.files import Location
 from fleetgauge.sources.schemas import ddl
 
 SLICE_BYTES_SETTING = "spark.fleetgauge.replaySliceBytes"
@@ -21,25 +21,35 @@ class Replay:
     """Releases an input table to a file stream in slices of ``arrived_at``, oldest first.
 
     A slice is about what the cluster scans in one wave of tasks, so micro-batches stay the same
-    size however large the table is. A table that fits one slice is streamed where it lies; a
-    larger one is divided into the shared folder in one pass, until the replay is closed.
+    size however large the table is. A table that fits one slice is streamed where it lies. A
+    larger one is divided in one pass into a copy in ``folder``, which is kept until the replay
+    has ended well: a replay that is opened again goes on where it stopped.
     """
 
-    def __init__(self, spark: SparkSession, data_dir: str, table: str, min_slices: int = 1) -> None:
+    def __init__(
+        self, spark: SparkSession, data_dir: str, table: str, folder: str, min_slices: int = 1
+    ) -> None:
         self._spark = spark
         self._schema = ddl(catalog.TABLES[table])
-        self._source = Folder(spark, catalog.path_of(data_dir, table))
-        default_bytes = DEFAULT_SLICE_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
-        slice_bytes = int(spark.conf.get(SLICE_BYTES_SETTING, str(default_bytes)))
-        slices = max(min_slices, math.ceil(self._source.size() / slice_bytes))
-        self._copy = self._divide(slices) if slices > 1 else None
+        self._source = Location.of(spark, catalog.path_of(data_dir, table))
+        self._own_copy: Location | None = None
+
+        home = Location.of(spark, folder)
+        copy_name = home / f"{hashlib.sha256(self._source.path.encode()).hexdigest()}.txt"
+        if not copy_name.exists():
+            slices = max(min_slices, math.ceil(self._source.size() / self._slice_bytes()))
+            name = uuid.uuid4().hex if slices > 1 else ""
+            if name:
+                self._own_copy = self._divide(slices, (home / name).create_folder())
+            copy_name.create_file(name)
+        self._copy = home / name if (name := copy_name.read_text()) else None
 
     def __enter__(self) -> "Replay":
         return self
 
-    def __exit__(self, *error: object) -> None:
-        if self._copy:
-            self._copy.discard()
+    def __exit__(self, error_type: type | None, *details: object) -> None:
+        if self._own_copy and not error_type:
+            self._own_copy.discard()
 
     def stream(self, files_per_trigger: int | None = None) -> DataFrame:
         """The released rows. Limiting the files gives up the order of arrival within a slice."""
@@ -53,28 +63,34 @@ class Replay:
         return reader.parquet(f"{parent}/{{{name}}}")
 
     def release(self) -> Iterator[str]:
-        """Release one more slice at each step, and yield where it lies."""
+        """Release one more slice at each step, and yield where it lies.
+
+        A replay that was interrupted first yields its last slice again, to have it finished.
+        """
         if not self._copy:
             yield self._source.path
             return
-        waiting = self._copy / "waiting"
+        waiting, released = self._copy / "waiting", self._copy / "released"
+        for name in released.names()[-1:]:
+            yield (released / name).path
         for name in waiting.names():
             if name.startswith("slice="):
-                target = self._copy / "released" / name.removeprefix("slice=")
+                target = released / name.removeprefix("slice=")
                 (waiting / name).move_to(target)
                 yield target.path
 
-    def _divide(self, slices: int) -> OwnFolder:
+    def _slice_bytes(self) -> int:
+        default = DEFAULT_SLICE_BYTES_PER_CORE * self._spark.sparkContext.defaultParallelism
+        return int(self._spark.conf.get(SLICE_BYTES_SETTING, str(default)))
+
+    def _divide(self, slices: int, copy: Location) -> Location:
         rows = self._spark.read.schema(self._schema).parquet(self._source.path)
-        rows = rows.withColumn("arrival", epoch_micros("arrived_at").cast("double"))
+        rows = rows.withColumn("arrival", epoch_micros("arrived_at"))
         shares = [number / slices for number in range(1, slices)]
-        cuts = sorted(set(rows.approxQuantile("arrival", shares, 0.1 / slices))) or [0.0]
-        cutter = Bucketizer(
-            splits=[-math.inf, *cuts, math.inf], inputCol="arrival", outputCol="slice"
-        )
-        name = F.format_string("%08d", F.col("slice").cast("int"))
-        sliced = cutter.transform(rows).withColumn("slice", name).drop("arrival")
-        copy = OwnFolder(Folder(self._spark, new_folder(self._spark, "replay")), "slices")
-        sliced.write.partitionBy("slice").parquet((copy / "waiting").path)
-        (copy / "released").create()
+        cuts = sorted(set(map(int, rows.approxQuantile("arrival", shares, 0.1 / slices)))) or [0]
+        earlier = [f"WHEN arrival < {cut} THEN '{number:08d}'" for number, cut in enumerate(cuts)]
+        name = F.expr(f"CASE {' '.join(earlier)} ELSE '{len(cuts):08d}' END")
+        sliced = rows.withColumn("slice", name).drop("arrival")
+        sliced.write.parquet((copy / "waiting").path, partitionBy="slice")
+        (copy / "released").create_folder()
         return copy

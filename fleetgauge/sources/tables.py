@@ -1,41 +1,82 @@
-"""Parquet tables that can be updated safely while they are being read.
+"""Parquet tables that can be updated while they are being read.
 
 Overwriting Parquet in place shows readers a missing or half-written table, and a crash can
-lose it. Here every write goes to a new folder, and counts only once an empty marker file names
-it::
+lose it. So every write goes to a new folder, and is then published by a small manifest that
+lists the folders in use::
 
-    <table>/commit=<version>-<attempt>/<partition>=<value>/part-*.parquet
-    <table>/_commits/<version>-<attempt>.<mode>.<label>
+    <table>/write=<version>-<attempt>/<partition>=<value>/part-*.parquet
+    <table>/_manifests/<version>.json
 
-A write may carry a label, such as the number of a micro-batch. Writing the same label again
-does nothing, which makes retries harmless. A table has one writer at a time.
+A table has one writer at a time.
 """
 
+import json
+import logging
 import time
 import uuid
-from collections.abc import Iterable, Sequence
-from urllib.parse import quote, unquote
+from collections import deque
+from collections.abc import Callable, Collection, Iterable, Sequence
+from dataclasses import asdict, dataclass, field
+from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from fleetgauge.plans.skew import without
-from fleetgauge.sources.files import Folder, OwnFolder
+from fleetgauge.sources.files import Location
 from fleetgauge.sources.schemas import Schema, ddl
 
 # How long replaced files stay, for the readers that are still scanning them.
 READER_GRACE_SECONDS = 3600
 
+# A stream appends a few small files per trigger. This many appends are rewritten as one.
+APPENDS_PER_FOLDER = 30
+
 # The name under which Spark stores the rows whose partition value is null.
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
-_MARKERS = "_commits"
+_MANIFESTS = "_manifests"
 _UNDIVIDED = "part"
-_APPEND, _REPLACE, _REPLACE_PARTITIONS = "append", "replace", "partitions"
+
+_log = logging.getLogger(__name__)
+
+
+class Delivery(NamedTuple):
+    """What a write stands for, such as a stream and the number of its micro-batch.
+
+    A table takes each source's numbers once, in rising order, which makes retries harmless.
+    """
+
+    source: str
+    number: int = 0
+
+
+def in_few_files(rows: DataFrame, partition: str | None) -> DataFrame:
+    """Arrange rows so that each partition is written in as few files as its size allows."""
+    # Only adaptive execution splits a large partition over several tasks.
+    if partition and rows.sparkSession.conf.get("spark.sql.adaptive.enabled") == "true":
+        return rows.hint("rebalance", partition)
+    return rows
+
+
+def as_given(rows: DataFrame) -> DataFrame:
+    """The arrangement for a table whose writers have already spread their rows well."""
+    return rows
+
+
+@dataclass(frozen=True)
+class _Manifest:
+    version: int = 0
+    folders: dict[str, list[str]] = field(default_factory=dict)
+    delivered: dict[str, int] = field(default_factory=dict)
+    notes: dict[str, int] = field(default_factory=dict)
 
 
 class Table:
-    """A table as it was when opened, plus the writes made through this object."""
+    """A table as it was when opened, plus the writes made through this object.
+
+    ``arrange`` spreads and sorts rows before they are written, by default ``in_few_files``.
+    """
 
     def __init__(
         self,
@@ -43,150 +84,170 @@ class Table:
         path: str,
         schema: Schema,
         partition: str | None = None,
-        sorted_by: Sequence[str] = (),
+        arrange: Callable[[DataFrame], DataFrame] | None = None,
     ) -> None:
         self.spark = spark
         self.schema = schema
         self.partition = partition
-        self.sorted_by = sorted_by
-        self.version = 0
-        self.labels: set[str] = set()
-        self._folder = Folder(spark, path)
-        self.path = self._folder.path
+        self._home = Location.of(spark, path)
+        self.path = self._home.path
         self._divider = partition or _UNDIVIDED
-        self._live: dict[str, list[str]] = {}
-        self._own: dict[str, OwnFolder] = {}
-        self._unused_since: dict[str, float] = {}
-        self._load()
-
-    @staticmethod
-    def exists(spark: SparkSession, path: str) -> bool:
-        """Whether a table has been written at the path."""
-        return Folder(spark, f"{path}/{_MARKERS}").exists()
-
-    def read(self, partitions: Iterable[str] | None = None) -> DataFrame:
-        """All rows, or those of the named partitions. A table never written has no rows."""
-        folders = [
-            f"{self.path}/commit={commit}/{self._divider}={name}"
-            for name in (self._live if partitions is None else partitions)
-            for commit in self._live.get(name, [])
-        ]
-        if not folders:
-            nothing = [f"CAST(NULL AS {kind}) AS `{name}`" for name, kind in self.schema.items()]
-            return self.spark.range(0).selectExpr(*nothing).limit(0)
-        stored = ddl({"commit": "string", self._divider: "string", **self.schema})
-        reader = self.spark.read.schema(stored).option("basePath", self.path)
-        return reader.parquet(*folders).selectExpr(*[f"`{name}`" for name in self.schema])
+        self._arrange = arrange or partial(in_few_files, partition=partition)
+        self._manifest = self._newest_manifest()
+        self._own: dict[str, Location] = {}
+        self._retired: deque[tuple[float, Location]] = deque()
+        self._appended: set[str] = set()
+
+    @property
+    def version(self) -> int:
+        """How many writes have been published; 0 for a table that does not exist yet."""
+        return self._manifest.version
+
+    def note(self, name: str, default: int) -> int:
+        """The value that a write last noted under a name."""
+        return self._manifest.notes.get(name, default)
+
+    def last_number(self, source: str) -> int | None:
+        """The number of the last delivery written from a source, if there is one."""
+        return self._manifest.delivered.get(source)
+
+    def has(self, delivery: Delivery) -> bool:
+        """Whether the delivery, or a later one from its source, has been written."""
+        last = self.last_number(delivery.source)
+        return last is not None and last >= delivery.number
 
     def partitions(self, changed_after: int = 0) -> list[str]:
         """The names of the partitions, or of those written after a version."""
         return sorted(
-            name for name, commits in self._live.items() if _version(commits[-1]) > changed_after
+            name
+            for name, folders in self._manifest.folders.items()
+            if int(folders[-1].partition("-")[0]) > changed_after
         )
 
     def partitions_of(self, rows: DataFrame) -> list[str]:
         """The names of the partitions that the given rows belong to."""
-        name = F.coalesce(F.col(self.partition).cast("string"), F.lit(NULL_PARTITION))
-        return sorted(name for (name,) in rows.select(name).distinct().collect())
+        name = f"coalesce(string({self.partition}), '{NULL_PARTITION}')"
+        return sorted(name for (name,) in rows.selectExpr(name).distinct().collect())
+
+    def read(self, partitions: Iterable[str] | None = None) -> DataFrame:
+        """All rows, or those of the named partitions. A table never written has no rows."""
+        folders = self._manifest.folders
+        if partitions is not None:
+            folders = {name: folders[name] for name in partitions if name in folders}
+        return self._read(folders)
 
     def read_beside(self, rows: DataFrame) -> DataFrame:
         """The stored rows that share a partition with any of the given ones."""
-        return self.read(self.partitions_of(rows) if self.partition and self._live else None)
+        return self.read(self.partitions_of(rows) if self.partition and self.version else None)
 
     def absent(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
         """The given rows whose keys are not stored. The keys must determine the partition."""
-        return without(rows, self.read_beside(rows), keys)
+        return without(rows, self.read_beside(rows), keys) if self.version else rows
 
-    def append(self, rows: DataFrame, label: str = "") -> None:
-        """Add rows. Without any, nothing is written."""
-        self._write(rows, _APPEND, label)
+    def append(
+        self,
+        rows: DataFrame,
+        delivery: Delivery | None = None,
+        cleared: Collection[str] = (),
+        **notes: int,
+    ) -> None:
+        """Add rows, after emptying the partitions named in ``cleared``.
 
-    def replace(self, rows: DataFrame, label: str = "", even_if_empty: bool = True) -> None:
+        ``notes`` are numbers, such as the highest id, that are published together with the rows.
+        """
+        if folder := self._write(rows, delivery, cleared, **notes):
+            self._appended.add(folder)
+            self._gather_appends()
+
+    def replace(self, rows: DataFrame, delivery: Delivery | None = None) -> None:
         """Make the rows the whole table."""
-        self._write(rows, _REPLACE, label, even_if_empty=even_if_empty)
+        self._write(rows, delivery, cleared=self.partitions())
 
     def replace_partitions(
-        self, rows: DataFrame, label: str = "", cleared: Iterable[str] = ()
+        self, rows: DataFrame, delivery: Delivery | None = None, cleared: Collection[str] = ()
     ) -> None:
-        """Replace the partitions that the rows belong to, and those named in ``cleared``."""
-        self._write(rows, _REPLACE_PARTITIONS, label, cleared=cleared)
+        """Replace the partitions that the rows belong to, and empty those named in ``cleared``.
+
+        An undivided table is one partition, so it is replaced unless there are no rows.
+        """
+        self._write(rows, delivery, cleared, kept=slice(0))
 
-    def upsert(self, rows: DataFrame, keys: Sequence[str], label: str = "") -> None:
+    def upsert(
+        self, rows: DataFrame, keys: Sequence[str], delivery: Delivery | None = None
+    ) -> None:
         """Store rows in place of those with their keys, which must determine the partition."""
         kept = without(self.read_beside(rows), rows, keys)
-        self.replace_partitions(kept.unionByName(rows.select(*self.schema)), label)
-
-    def _load(self) -> None:
-        markers = [name.split(".", 2) for name in (self._folder / _MARKERS).names()]
-        present = set(self._folder.names()) if markers else set()
-        for commit, mode, label in markers:
-            folder = f"commit={commit}"
-            names = self._partitions_in(self._folder / folder) if folder in present else []
-            self._register(commit, mode, unquote(label), names)
+        self.replace_partitions(kept.unionByName(rows.select(*self.schema)), delivery)
+
+    def _newest_manifest(self) -> _Manifest:
+        manifests = self._home / _MANIFESTS
+        names = [name for name in manifests.names() if name.endswith(".json")]
+        return _Manifest(**json.loads((manifests / names[-1]).read_text()) if names else {})
+
+    def _read(self, folders: dict[str, list[str]]) -> DataFrame:
+        paths = [
+            f"{self.path}/write={folder}/{self._divider}={name}"
+            for name in folders
+            for folder in folders[name]
+        ]
+        if not paths:
+            nulls = [f"CAST(NULL AS {kind}) AS `{name}`" for name, kind in self.schema.items()]
+            return self.spark.sql(f"SELECT {', '.join(nulls)} WHERE false")
+        stored = ddl({"write": "string", self._divider: "string", **self.schema})
+        reader = self.spark.read.schema(stored).option("basePath", self.path)
+        return reader.parquet(*paths).selectExpr(*[f"`{name}`" for name in self.schema])
 
     def _write(
         self,
         rows: DataFrame,
-        mode: str,
-        label: str,
-        cleared: Iterable[str] = (),
-        even_if_empty: bool = False,
-    ) -> None:
-        if label in self.labels:
-            return
-        commit = f"{self.version + 1:010d}-{uuid.uuid4().hex[:12]}"
-        folder = OwnFolder(self._folder, f"commit={commit}")
-        self._laid_out(rows).write.mode("append").partitionBy(self._divider).parquet(folder.path)
-        names = self._partitions_in(folder)
-        for name in set(cleared) - set(names):
-            (folder / f"{self._divider}={name}").mark("_EMPTY")
-            names.append(name)
-        if not names and not even_if_empty:
-            folder.discard()
-            return
-        self._commit(commit, mode, label, names)
-        self._own[commit] = folder
-        if mode != _APPEND:
-            self._discard_unused()
-
-    def _commit(self, commit: str, mode: str, label: str, names: Iterable[str]) -> None:
-        (self._folder / _MARKERS).mark(f"{commit}.{mode}.{quote(label, safe='')}")
-        self._register(commit, mode, label, names)
-
-    def _laid_out(self, rows: DataFrame) -> DataFrame:
-        rows = rows.selectExpr(
-            *[f"CAST(`{name}` AS {kind}) AS `{name}`" for name, kind in self.schema.items()]
-        )
+        delivery: Delivery | None = None,
+        cleared: Collection[str] = (),
+        kept: slice = slice(None),
+        **notes: int,
+    ) -> str | None:
+        """Write and publish a folder. Its partitions retain the ``kept`` of their old folders."""
+        if delivery and self.has(delivery):
+            return None
+        folder = f"{self.version + 1:010d}-{uuid.uuid4().hex[:8]}"
+        target = (self._home / f"write={folder}").create_folder()
+        columns = [f"CAST(`{name}` AS {kind}) AS `{name}`" for name, kind in self.schema.items()]
         if not self.partition:
-            return rows.withColumn(_UNDIVIDED, F.lit("all"))
-        if rows.sparkSession.conf.get("spark.sql.adaptive.enabled") == "true":
-            # Small partitions end up in one file each, and large ones are split over tasks.
-            rows = rows.hint("rebalance", self.partition)
-        return rows.sortWithinPartitions(self.partition, *self.sorted_by)
-
-    def _partitions_in(self, folder: Folder) -> list[str]:
-        prefix = f"{self._divider}="
-        return [name.removeprefix(prefix) for name in folder.names() if name.startswith(prefix)]
-
-    def _register(self, commit: str, mode: str, label: str, names: Iterable[str]) -> None:
-        if mode == _REPLACE:
-            self._live = {}
-        for name in names:
-            earlier = self._live.get(name, []) if mode == _APPEND else []
-            self._live[name] = [*earlier, commit]
-        if label:
-            self.labels.add(label)
-        self.version = _version(commit)
-
-    def _discard_unused(self) -> None:
-        """Remove the folders that this object wrote, once they have been replaced for a while."""
+            columns.append(f"'all' AS {_UNDIVIDED}")
+        writer = self._arrange(rows.selectExpr(*columns)).write
+        writer.parquet(target.path, mode="append", partitionBy=self._divider)
+
+        written = [name.partition("=")[2] for name in target.names() if "=" in name]
+        folders = {name: old for name, old in self._manifest.folders.items() if name not in cleared}
+        folders |= {name: [*folders.get(name, [])[kept], folder] for name in written}
+        if folders == self._manifest.folders:
+            target.discard()
+            return None
+        self._own[folder] = target
+        delivered = self._manifest.delivered | dict([delivery] if delivery else [])
+        self._publish(_Manifest(self.version + 1, folders, delivered, self._manifest.notes | notes))
+        return folder
+
+    def _publish(self, manifest: _Manifest) -> None:
+        name = f"{manifest.version:010d}.json"
+        self._own[name] = (self._home / _MANIFESTS / name).create_file(json.dumps(asdict(manifest)))
+        self._manifest = manifest
+        _log.info("Published version %d of %s", manifest.version, self.path)
+        self._retire_all_but({name}.union(*manifest.folders.values()))
+
+    def _retire_all_but(self, used: set[str]) -> None:
+        """Remove what this object wrote, once it has been out of use for the grace period."""
         now = time.monotonic()
-        used = {commit for commits in self._live.values() for commit in commits}
-        for commit in self._own.keys() - used:
-            if now - self._unused_since.setdefault(commit, now) >= READER_GRACE_SECONDS:
-                self._own.pop(commit).discard()
-                del self._unused_since[commit]
-
-
-def _version(commit: str) -> int:
-    return int(commit.partition("-")[0])
+        self._appended &= used
+        self._retired.extend((now, self._own.pop(name)) for name in self._own.keys() - used)
+        while self._retired and now - self._retired[0][0] >= READER_GRACE_SECONDS:
+            self._retired.popleft()[1].discard()
+
+    def _gather_appends(self) -> None:
+        """Rewrite each partition's latest appends as one folder. No row is rewritten twice."""
+        crowded = {
+            name: folders[-APPENDS_PER_FOLDER:]
+            for name, folders in self._manifest.folders.items()
+            if len(self._appended.intersection(folders)) >= APPENDS_PER_FOLDER
+        }
+        if crowded:
+            self._write(self._read(crowded), kept=slice(-APPENDS_PER_FOLDER))

@@ -12,8 +12,9 @@ from fleetgauge.functions.text import non_empty
 from fleetgauge.functions.times import period
 from fleetgauge.operators.readings import ARRIVAL_ORDER, with_time
 from fleetgauge.plans.picks import first_row
-from fleetgauge.plans.scratch import cached
+from fleetgauge.plans.skew import without
 from fleetgauge.sources.schemas import PERIOD_SECONDS, READING, TELEMETRY
+from fleetgauge.sources.tables import Delivery
 from fleetgauge.streaming.job import StreamJob
 
 _IDENTITY = [*READING, "lone_file"]
@@ -29,13 +30,19 @@ class DedupeReadings(StreamJob):
         super().__init__(spark, output)
         self.readings = self._table("readings", TELEMETRY | {"lone_file": "bigint"}, by_period=True)
 
-    def write(self, batch: DataFrame, label: str) -> None:
+    def write(self, batch: DataFrame, delivery: Delivery) -> None:
         matchable = non_empty("instance_id") & non_empty("timestamp")
         rows = batch.withColumn("lone_file", F.when(matchable, None).otherwise(F.col("file_id")))
-        firsts = with_time(first_row(rows, _IDENTITY, ARRIVAL_ORDER), "timestamp", "reading_at")
-        shared_time = F.expr("IF(lone_file IS NULL, reading_at, arrived_at)")
-        with cached(firsts.withColumn("period", period(shared_time, PERIOD_SECONDS))) as firsts:
-            self.readings.append(self.readings.absent(firsts, _IDENTITY), label)
+        stored = self.readings.read_beside(_with_period(rows))
+        new = without(first_row(rows, _IDENTITY, ARRIVAL_ORDER), stored, _IDENTITY)
+        self.readings.append(_with_period(new), delivery)
 
     def result(self) -> DataFrame:
         return self.readings.read().select(*TELEMETRY)
+
+
+def _with_period(rows: DataFrame) -> DataFrame:
+    """Add the ``period`` of a time that a row shares with all its copies."""
+    shared_time = "IF(lone_file IS NULL, reading_at, arrived_at)"
+    timed = with_time(rows, "timestamp", "reading_at")
+    return timed.withColumn("period", period(shared_time, PERIOD_SECONDS))

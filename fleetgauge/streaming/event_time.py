@@ -18,6 +18,7 @@ from fleetgauge.operators.readings import once_per_file, with_defects
 from fleetgauge.plans.scratch import cached
 from fleetgauge.plans.totals import Totals
 from fleetgauge.sources.schemas import MEASURES, NODE_AND_MODEL, PERIOD_SECONDS, SET_ASIDE
+from fleetgauge.sources.tables import Delivery
 from fleetgauge.streaming.job import StreamJob
 
 _WINDOW_KEY = {"window_start": "timestamp_ntz"} | NODE_AND_MODEL
@@ -52,18 +53,18 @@ class EventTimeJob(StreamJob):
         self.set_aside = self._table("set_aside", SET_ASIDE)
         self._seen = self._table("seen_files", {"file_id": "bigint"}, by_period=True)
 
-    def write(self, batch: DataFrame, label: str) -> None:
+    def write(self, batch: DataFrame, delivery: Delivery) -> None:
         judged = with_defects(batch, self.allowance_s)
-        self.set_aside.append(judged.filter("reason IS NOT NULL"), label)
+        self.set_aside.append(judged.filter("reason IS NOT NULL"), delivery)
         timely = judged.filter("reason IS NULL")
         readings = once_per_file(timely, "instance_id", "reading_at", *self.fields)
         readings = readings.withColumn("period", period("reading_at", PERIOD_SECONDS))
         with cached(self._seen.absent(readings, ["file_id"])) as unseen:
-            self.merge(unseen, label)
-            self._seen.append(unseen, label)
+            self.merge(unseen, delivery)
+            self._seen.append(unseen, delivery)
 
     @abstractmethod
-    def merge(self, readings: DataFrame, label: str) -> None:
+    def merge(self, readings: DataFrame, delivery: Delivery) -> None:
         """Add new readings, which carry the ``period`` of their time, to the results."""
 
 
@@ -79,12 +80,12 @@ class EventWindows(EventTimeJob):
         schema = _WINDOW_KEY | MEASURES | batches.MERGE_STATE
         self.windows = self._table("windows", schema, by_period=True)
 
-    def merge(self, readings: DataFrame, label: str) -> None:
+    def merge(self, readings: DataFrame, delivery: Delivery) -> None:
         start = slot_start("reading_at", policy.BATCH_SECONDS)
         new = BATCH_TOTALS.of(readings.withColumn("window_start", start), *_WINDOW_KEY, "period")
         stored = self.windows.read_beside(readings).select(*new.columns)
         merged = BATCH_TOTALS.merge(stored.union(new), *_WINDOW_KEY, "period")
-        self.windows.replace_partitions(batches.with_measures(merged), label)
+        self.windows.replace_partitions(batches.with_measures(merged), delivery)
 
     def result(self) -> DataFrame:
         return self.windows.read().select(*_WINDOW_KEY, "readings", *MEASURES)
@@ -109,8 +110,8 @@ class NodeSessions(EventTimeJob):
         self.gap_s = gap_s
         self.sessions = self._table("sessions", SESSIONS, by_period=True)
 
-    def merge(self, readings: DataFrame, label: str) -> None:
-        reach = period(F.min("reading_at") - seconds(self.gap_s), PERIOD_SECONDS)
+    def merge(self, readings: DataFrame, delivery: Delivery) -> None:
+        reach = period(f"min(reading_at) - {seconds(self.gap_s)}", PERIOD_SECONDS)
         (earliest,) = readings.agg(reach).first()
         if earliest is None:
             return
@@ -121,7 +122,7 @@ class NodeSessions(EventTimeJob):
         stored = self.sessions.read(within_reach)
         sessions = self._joined(stored.select(*SESSIONS).union(pieces.select(*SESSIONS)))
         sessions = sessions.withColumn("period", period("ended_at", PERIOD_SECONDS))
-        self.sessions.replace_partitions(sessions, label, cleared=within_reach)
+        self.sessions.replace_partitions(sessions, delivery, cleared=within_reach)
 
     def result(self) -> DataFrame:
         return self.sessions.read().select(*SESSIONS)
@@ -129,6 +130,6 @@ class NodeSessions(EventTimeJob):
     def _joined(self, pieces: DataFrame) -> DataFrame:
         in_order = Window.partitionBy("instance_id").orderBy("started_at")
         reached = F.max("ended_at").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
-        marked = pieces.withColumn("opens", F.col("started_at") > reached + seconds(self.gap_s))
+        marked = pieces.withColumn("opens", F.expr(f"started_at - {seconds(self.gap_s)}") > reached)
         numbered = marked.withColumn("session", F.count_if("opens").over(in_order))
         return _SESSION_TOTALS.merge(numbered, "instance_id", "session")

@@ -10,6 +10,7 @@ from fleetgauge.operators.batches import BATCH_KEY
 from fleetgauge.operators.summary import MERGEABLE_SUMMARY, NODE_TOTALS
 from fleetgauge.plans.scratch import cached
 from fleetgauge.sources.schemas import MEASURES, QUARANTINED_FILES
+from fleetgauge.sources.tables import Delivery
 from fleetgauge.streaming.job import StreamJob
 
 
@@ -27,10 +28,10 @@ class FileIngest(StreamJob):
         self.history = HistoryTable(spark, output)
         self.quarantine = self._table("quarantine", QUARANTINED_FILES)
 
-    def write(self, batch: DataFrame, label: str) -> None:
+    def write(self, batch: DataFrame, delivery: Delivery) -> None:
         with cached(records.parse_files(batch)) as parsed:
-            self.quarantine.append(records.quarantined(parsed), label)
-            self.history.merge(records.accepted(parsed), label)
+            self.quarantine.append(records.quarantined(parsed), delivery)
+            self.history.merge(records.accepted(parsed), delivery)
 
     def result(self) -> DataFrame:
         return self.history.written().select(*BATCH_KEY, *MEASURES)
@@ -52,11 +53,9 @@ class Monitor(FileIngest):
         columns = {name: MERGEABLE_SUMMARY[name] for name in ["instance_id", *NODE_TOTALS.columns]}
         self._totals = self._table("period_totals", columns, by_period=True)
 
-    def write(self, batch: DataFrame, label: str) -> None:
-        super().write(batch, label)
-        # The history holds one label per non-empty micro-batch, so the count survives restarts.
-        written = self.history.table.labels
-        if label in written and len(written) % self.refresh_every == 0:
+    def write(self, batch: DataFrame, delivery: Delivery) -> None:
+        super().write(batch, delivery)
+        if self.history.table.has(delivery) and self.history.merges % self.refresh_every == 0:
             self.refresh()
 
     def finish(self) -> None:
@@ -68,8 +67,9 @@ class Monitor(FileIngest):
     def refresh(self) -> None:
         """Bring the summary up to the history's current version."""
         history = self.history.table
-        version = str(history.version)
-        covered = max(map(int, self._totals.labels), default=0)
-        changed = history.read(history.partitions(changed_after=covered))
-        self._totals.replace_partitions(NODE_TOTALS.of(changed, "period", "instance_id"), version)
-        self.summary.publish(NODE_TOTALS.merge(self._totals.read(), "instance_id"), version)
+        current = Delivery("history", history.version)
+        changed = history.partitions(changed_after=self._totals.last_number(current.source) or 0)
+        emptied = set(self._totals.partitions()).difference(history.partitions())
+        totals = NODE_TOTALS.of(history.read(changed), "period", "instance_id")
+        self._totals.replace_partitions(totals, current, cleared=emptied)
+        self.summary.publish(NODE_TOTALS.merge(self._totals.read(), "instance_id"), current)

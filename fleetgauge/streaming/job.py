@@ -1,5 +1,7 @@
 """What all streaming jobs have in common."""
 
+import logging
+import time
 from abc import ABC, abstractmethod
 
 from pyspark.sql import DataFrame, SparkSession
@@ -7,15 +9,17 @@ from pyspark.sql.streaming import StreamingQuery
 
 from fleetgauge.sources.replay import Replay
 from fleetgauge.sources.schemas import PERIOD, Schema
-from fleetgauge.sources.tables import Table
+from fleetgauge.sources.tables import Delivery, Table
+
+_log = logging.getLogger(__name__)
 
 
 class StreamJob(ABC):
     """A stream that maintains tables in an output folder.
 
     Spark delivers a micro-batch again if the job stops before its checkpoint is written. Every
-    write is therefore labelled with the micro-batch, and tables take each label once. A job
-    that writes several tables writes the one it also reads last, so that a repeated micro-batch
+    write therefore names its micro-batch as a ``Delivery``, which a table takes once. A job that
+    writes several tables writes the one it also reads last, so that a repeated micro-batch
     computes what the first attempt did.
     """
 
@@ -31,7 +35,7 @@ class StreamJob(ABC):
         return stream
 
     @abstractmethod
-    def write(self, batch: DataFrame, label: str) -> None:
+    def write(self, batch: DataFrame, delivery: Delivery) -> None:
         """Apply one micro-batch to the tables."""
 
     def finish(self) -> None:
@@ -66,13 +70,20 @@ class StreamJob(ABC):
         self.finish()
 
     def replay(self, data_dir: str, min_slices: int = 1) -> DataFrame:
-        """Stream the job's input table through it in order of arrival, and return the result."""
-        with Replay(self.spark, data_dir, self.input_table, min_slices) as source:
+        """Stream the job's input table through it in order of arrival, and return the result.
+
+        After a failure, the same call goes on from the checkpoint.
+        """
+        with self.open_replay(data_dir, min_slices) as source:
             for _ in source.release():
                 self.start(source.stream()).awaitTermination()
         self.finish()
         return self.result()
 
+    def open_replay(self, data_dir: str, min_slices: int = 1) -> Replay:
+        """The job's input table as a stream, with its progress kept beside the checkpoint."""
+        return Replay(self.spark, data_dir, self.input_table, f"{self.output}/replay", min_slices)
+
     def _table(self, name: str, schema: Schema, by_period: bool = False) -> Table:
         path = f"{self.output}/{name}"
         if by_period:
@@ -82,9 +93,7 @@ class StreamJob(ABC):
     def _deliver(self, batch: DataFrame, batch_id: int) -> None:
         # Batch numbers start again with a new checkpoint, and so does the query's id.
         query_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
-        self.write(batch, f"{query_id}-{batch_id}")
-
-
-def batch_number(label: str) -> int:
-    """The number of the micro-batch behind a label."""
-    return int(label.rpartition("-")[2])
+        started = time.monotonic()
+        self.write(batch, Delivery(query_id, batch_id))
+        elapsed = time.monotonic() - started
+        _log.info("%s wrote micro-batch %d in %.1f s", type(self).__name__, batch_id, elapsed)

@@ -15,6 +15,7 @@ from fleetgauge.functions.times import from_instant, period, to_instant
 from fleetgauge.operators.readings import named
 from fleetgauge.plans.scratch import cached
 from fleetgauge.sources.schemas import PERIOD_SECONDS, Schema
+from fleetgauge.sources.tables import Delivery
 from fleetgauge.streaming.job import StreamJob
 
 # How far behind the newest arrival a row may still be delivered.
@@ -51,13 +52,13 @@ class ArrivalWindows(StreamJob):
         aggregates = self.aggregate(rows.withWatermark("arrival", self.delay))
         return aggregates.withColumn(self.start_column, from_instant("window.start")).drop("window")
 
-    def write(self, batch: DataFrame, label: str) -> None:
+    def write(self, batch: DataFrame, delivery: Delivery) -> None:
         with cached(batch):
             # The state store commits only when the micro-batch is computed, even a repeated one.
             if batch.count():
                 rows = self.present(batch)
                 rows = rows.withColumn("period", period(self.start_column, PERIOD_SECONDS))
-                self.windows.upsert(rows, ["instance_id", self.start_column], label)
+                self.windows.upsert(rows, ["instance_id", self.start_column], delivery)
 
     def result(self) -> DataFrame:
         return self.windows.read().select(*self.schema)
@@ -118,7 +119,7 @@ class LoadAgainstPlan(ArrivalWindows):
             .groupBy(F.window("arrival", "1 minute"), "instance_id")
             .agg(
                 F.count("*").alias("readings"),
-                F.round(exact.decimal_mean("vram_usage_percent"), 2).alias("avg_vram_usage"),
+                exact.decimal_mean("vram_usage_percent", 2).alias("avg_vram_usage"),
             )
         )
 

@@ -24,6 +24,7 @@ from fleetgauge.plans.ordering import SplitOrder
 from fleetgauge.plans.picks import first_row, last_row
 from fleetgauge.plans.scratch import cached
 from fleetgauge.plans.skew import without
+from fleetgauge.sources.tables import Delivery
 from fleetgauge.streaming.job import StreamJob
 
 _LATEST_READING = {
@@ -70,12 +71,12 @@ class LatestState(StreamJob):
         super().__init__(spark, output)
         self.state = self._table("state", LATEST_STATE)
 
-    def write(self, batch: DataFrame, label: str) -> None:
-        ahead = F.col("reading_at") - F.col("arrived_at")
-        readings = timed(batch).filter(ahead <= seconds(policy.LATE_SECONDS))
+    def write(self, batch: DataFrame, delivery: Delivery) -> None:
+        readings = timed(batch).filter(f"reading_at - arrived_at <= {seconds(policy.LATE_SECONDS)}")
         both = self.state.read().select(*_LATEST_READING).union(readings.select(*_LATEST_READING))
         latest = last_row(both, NODE, TIME_ORDER)
-        self.state.replace(latest.withColumn("severity", vram_severity("vram_usage_percent")), label)
+        rated = latest.withColumn("severity", vram_severity("vram_usage_percent"))
+        self.state.replace(rated, delivery)
 
     def result(self) -> DataFrame:
         return self.state.read()
@@ -93,13 +94,13 @@ class AlertTransitions(StreamJob):
         self.transitions = self._table("transitions", TRANSITIONS)
         self._last = self._table("last_transitions", TRANSITIONS)
 
-    def write(self, batch: DataFrame, label: str) -> None:
-        if label in self._last.labels:
+    def write(self, batch: DataFrame, delivery: Delivery) -> None:
+        if self._last.has(delivery):
             return
         verdict = f"""CASE WHEN vram_usage_percent >= {policy.VRAM_CRITICAL} THEN 'raised'
                            WHEN vram_usage_percent < {policy.VRAM_HIGH} THEN 'cleared' END"""
-        decisive = named(batch).withColumn("transition", F.expr(verdict)).dropna(subset="transition")
-        decisive = decisive.withColumn("is_new", F.lit(True))
+        judged = named(batch).selectExpr("*", f"{verdict} AS transition", "true AS is_new")
+        decisive = judged.filter("transition IS NOT NULL")
         order = SplitOrder.fit(decisive, NODE, ["is_new", *ARRIVAL_ORDER])
         readings = once_per_file(
             decisive, "instance_id", "arrived_at", "vram_usage_percent", "transition", "is_new"
@@ -116,8 +117,8 @@ class AlertTransitions(StreamJob):
         )
         new = counted.filter("is_new").withColumn("alert_no", F.col("alerts"))
         with cached(new.select(*TRANSITIONS)) as new:
-            self.transitions.append(new, label)
-            self._last.replace(last_row(last.union(new), NODE, ARRIVAL_ORDER), label)
+            self.transitions.append(new, delivery)
+            self._last.replace(last_row(last.union(new), NODE, ARRIVAL_ORDER), delivery)
 
     def result(self) -> DataFrame:
         return self.transitions.read()
@@ -137,8 +138,8 @@ class SilenceAlerts(StreamJob):
         self.silences = self._table("silences", SILENCES, by_period=True)
         self._last_heard = self._table("last_heard", _LAST_HEARD)
 
-    def write(self, batch: DataFrame, label: str) -> None:
-        if label in self._last_heard.labels:
+    def write(self, batch: DataFrame, delivery: Delivery) -> None:
+        if self._last_heard.has(delivery):
             return
         # No silence fits inside a slot of its own length, so each slot's ends are enough. Rows
         # without a name stay in, because they too move the time on.
@@ -150,13 +151,13 @@ class SilenceAlerts(StreamJob):
         in_order = Window.partitionBy(*NODE).orderBy("last_heard_at", F.desc("silent"))
         with cached(spans.withColumn("resumed_at", F.lead("first_at").over(in_order))) as spans:
             now = spans.agg(F.max("last_heard_at")).scalar()
-            spans = spans.withColumn("alert_at", F.col("last_heard_at") + seconds(self.silence_s))
+            spans = spans.selectExpr("*", f"last_heard_at + {seconds(self.silence_s)} AS alert_at")
             overdue = F.coalesce("resumed_at", now) > F.col("alert_at")
             news = named(spans).filter(overdue).filter("resumed_at IS NOT NULL OR NOT silent")
             news = news.withColumn("period", period("last_heard_at", 3600))
-            self.silences.upsert(news, ["instance_id", "last_heard_at"], label)
+            self.silences.upsert(news, ["instance_id", "last_heard_at"], delivery)
             latest = spans.filter("resumed_at IS NULL").withColumn("silent", overdue)
-            self._last_heard.replace(latest, label)
+            self._last_heard.replace(latest, delivery)
 
     def result(self) -> DataFrame:
         return self.silences.read().select(*SILENCES)
@@ -169,9 +170,10 @@ class FirstSeenNodes(StreamJob):
         super().__init__(spark, output)
         self.announcements = self._table("announcements", ANNOUNCEMENTS)
         self._known = self._table("known_names", {"name": "string"})
-        self._known.append(named(history).selectExpr("instance_id AS name").distinct(), "history")
+        names = named(history).selectExpr("instance_id AS name").distinct()
+        self._known.append(names, Delivery("history"))
 
-    def write(self, batch: DataFrame, label: str) -> None:
+    def write(self, batch: DataFrame, delivery: Delivery) -> None:
         rows = batch.select(
             or_else("instance_id", policy.UNNAMED_LABEL).alias("name"),
             "file_id",
@@ -180,7 +182,7 @@ class FirstSeenNodes(StreamJob):
         )
         firsts = first_row(rows, ["name"], ["first_seen_at", "file_id"])
         known = self._known.read().union(self.announcements.read().select("name"))
-        self.announcements.append(without(firsts, known, ["name"]), label)
+        self.announcements.append(without(firsts, known, ["name"]), delivery)
 
     def result(self) -> DataFrame:
         return self.announcements.read()

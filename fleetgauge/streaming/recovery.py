@@ -7,23 +7,23 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetgauge.jobs.history import HistoryTable
-from fleetgauge.sources.replay import Replay
 from fleetgauge.sources.schemas import SET_ASIDE
+from fleetgauge.sources.tables import Delivery
 from fleetgauge.streaming.job import StreamJob
 
 
 class TelemetryIngest(StreamJob):
-    """Writes ``history`` rows per five seconds of arrival; rows without a node are ``set_aside``."""
+    """Writes ``history`` rows per five seconds of arrival. Nameless rows are ``set_aside``."""
 
     def __init__(self, spark: SparkSession, output: str) -> None:
         super().__init__(spark, output)
         self.history = HistoryTable(spark, output)
         self.set_aside = self._table("set_aside", SET_ASIDE)
 
-    def write(self, batch: DataFrame, label: str) -> None:
+    def write(self, batch: DataFrame, delivery: Delivery) -> None:
         nameless = batch.filter("instance_id IS NULL").withColumn("reason", F.lit("no_instance"))
-        self.set_aside.append(nameless, label)
-        self.history.merge(batch.filter("instance_id IS NOT NULL"), label)
+        self.set_aside.append(nameless, delivery)
+        self.history.merge(batch.filter("instance_id IS NOT NULL"), delivery)
 
     def result(self) -> DataFrame:
         """A ledger of the written history, in which any loss or repeat would show."""
@@ -43,8 +43,8 @@ class TelemetryIngest(StreamJob):
 class _CrashingIngest(TelemetryIngest):
     """Stops at the worst moment: with the rows written, but the checkpoint not yet."""
 
-    def write(self, batch: DataFrame, label: str) -> None:
-        super().write(batch, label)
+    def write(self, batch: DataFrame, delivery: Delivery) -> None:
+        super().write(batch, delivery)
         raise InterruptedError("The restart drill stops the ingest here on purpose")
 
 
@@ -54,17 +54,14 @@ def restart_drill(spark: SparkSession, data_dir: str, output: str, slices: int =
     Each restart knows only what the checkpoint and the tables hold. A real error in the first
     run is not lost: it happens again after the restart.
     """
-
-    def restart() -> TelemetryIngest:
-        job = TelemetryIngest(spark, output)
-        job.run(source.stream())
-        return job
-
-    with Replay(spark, data_dir, "telemetry", slices) as source:
-        for number, _ in enumerate(source.release()):
-            if number == 0:
-                with suppress(StreamingQueryException):
-                    _CrashingIngest(spark, output).run(source.stream())
-            else:
-                restart()
-        return restart().result()
+    crashing = _CrashingIngest(spark, output)
+    with crashing.open_replay(data_dir, slices) as source:
+        released = source.release()
+        if next(released, None):
+            with suppress(StreamingQueryException):
+                crashing.run(source.stream())
+            for _ in released:
+                TelemetryIngest(spark, output).run(source.stream())
+            # One more restart, now without new input.
+            TelemetryIngest(spark, output).run(source.stream())
+    return TelemetryIngest(spark, output).result()

@@ -1,43 +1,52 @@
-"""Live ingest in which each wall-clock trigger is a batch of its own."""
+"""Live ingest in which each wall-clock trigger is a batch of its own.
+
+No stored row is ever revised, which makes this the ingest with the least delay. In return, the
+rows depend on when the triggers fall.
+"""
+
+from abc import abstractmethod
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
 from fleetgauge import policy
+from fleetgauge.jobs.database_sync import ServingDatabase
 from fleetgauge.operators import batches, records
 from fleetgauge.plans.scratch import cached
-from fleetgauge.sources.replay import Replay
 from fleetgauge.sources.schemas import NUMBERED_BATCHES, QUARANTINED_FILES
-from fleetgauge.streaming.job import StreamJob, batch_number
-
-_POLL_SECONDS = 0.05
+from fleetgauge.sources.tables import Delivery
+from fleetgauge.streaming.job import StreamJob
 
 
-class TriggerBatches(StreamJob):
-    """Appends the measures of whatever each trigger lists to ``batches``, under its number.
-
-    Nothing stored is ever read, which makes this the ingest with the least delay. In return,
-    the rows depend on when the triggers fall.
-    """
+class TriggerIngest(StreamJob):
+    """Measures the files that each trigger lists, and puts unusable ones into ``quarantine``."""
 
     input_table = "raw_logs"
 
     def __init__(self, spark: SparkSession, output: str) -> None:
         super().__init__(spark, output)
-        self.batches = self._table("batches", NUMBERED_BATCHES)
         self.quarantine = self._table("quarantine", QUARANTINED_FILES)
-        self._files_done = 0
-        self._last_batch = -1
 
-    def write(self, batch: DataFrame, label: str) -> None:
-        self._last_batch = batch_number(label)
+    def write(self, batch: DataFrame, delivery: Delivery) -> None:
         with cached(records.parse_files(batch)) as parsed:
-            usable = records.accepted(parsed).withColumn("batch_id", F.lit(self._last_batch))
-            rows = batches.measure(usable, "batch_id").withColumnRenamed("readings", "files")
-            self.batches.append(rows, label)
-            self.quarantine.append(records.quarantined(parsed), label)
-            self._files_done += parsed.count()
+            self.quarantine.append(records.quarantined(parsed), delivery)
+            usable = records.accepted(parsed).withColumn("batch_id", F.lit(delivery.number))
+            self.store(batches.measure(usable, "batch_id"), delivery)
+
+    @abstractmethod
+    def store(self, rows: DataFrame, delivery: Delivery) -> None:
+        """Keep one trigger's history rows, unless they are kept already."""
+
+
+class TriggerBatches(TriggerIngest):
+    """Appends each trigger's rows to ``batches``, under the trigger's number."""
+
+    def __init__(self, spark: SparkSession, output: str) -> None:
+        super().__init__(spark, output)
+        self.batches = self._table("batches", NUMBERED_BATCHES)
+
+    def store(self, rows: DataFrame, delivery: Delivery) -> None:
+        self.batches.append(rows.withColumnRenamed("readings", "files"), delivery)
 
     def result(self) -> DataFrame:
         return self.batches.read()
@@ -49,18 +58,43 @@ class TriggerBatches(StreamJob):
         files_per_trigger: int = policy.FILES_PER_TRIGGER,
     ) -> DataFrame:
         """Run on the wall clock until all stored bundles of landed files are worked off."""
-        with Replay(self.spark, data_dir, self.input_table) as source:
-            waiting = sum(self.spark.read.parquet(path).count() for path in source.release())
-            query = self.start(source.stream(files_per_trigger), interval_s=interval_s)
-            try:
-                while self._files_done < waiting or self._last_batch > _last_finished(query):
-                    if query.awaitTermination(_POLL_SECONDS):
-                        break
-            finally:
-                query.stop()
+        with self.open_replay(data_dir) as source:
+            if list(source.release()):
+                query = self.start(source.stream(files_per_trigger), interval_s=interval_s)
+                try:
+                    query.processAllAvailable()
+                finally:
+                    query.stop()
         return self.result()
 
 
-def _last_finished(query: StreamingQuery) -> int:
-    progress = query.lastProgress
-    return progress.batchId if progress else -1
+class DatabaseMonitor(TriggerIngest):
+    """Feeds dashboards that read a relational database.
+
+    Each trigger's rows are appended to its history. Its summary is replaced after every
+    ``refresh_every`` triggers that list any file, and at the end.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        output: str,
+        database: ServingDatabase,
+        refresh_every: int = policy.BATCHES_PER_REFRESH,
+    ) -> None:
+        super().__init__(spark, output)
+        self.database = database
+        self.refresh_every = refresh_every
+
+    def store(self, rows: DataFrame, delivery: Delivery) -> None:
+        batch_key = f"{delivery.source}-{delivery.number:010d}"
+        with cached(rows.withColumn("batch_key", F.lit(batch_key))) as keyed:
+            self.database.append(keyed)
+        if (delivery.number + 1) % self.refresh_every == 0:
+            self.database.refresh_summary()
+
+    def finish(self) -> None:
+        self.database.refresh_summary()
+
+    def result(self) -> DataFrame:
+        return self.database.summary()
