@@ -1,16 +1,19 @@
-"""Run the monitoring job, a streaming job or any query."""
+"""Monitor a fleet of GPU inference servers: run the ingest, a streaming job or any query."""
 
 import argparse
 import inspect
+import logging
 from collections.abc import Callable, Sequence
+from itertools import groupby
 
 from pyspark.sql import DataFrame, SparkSession
 
 from fleetgauge import policy, queries
 from fleetgauge.jobs.backfill import Backfill
+from fleetgauge.jobs.database_sync import ServingDatabase
+from fleetgauge.operators import records
 from fleetgauge.session import build_session
-from fleetgauge.sources import catalog, landing
-from fleetgauge.sources.schemas import TELEMETRY, ddl
+from fleetgauge.sources import catalog, database, landing
 from fleetgauge.streaming.dedupe import DedupeReadings
 from fleetgauge.streaming.event_time import EventWindows, NodeSessions
 from fleetgauge.streaming.ingest import FileIngest, Monitor
@@ -18,7 +21,7 @@ from fleetgauge.streaming.job import StreamJob
 from fleetgauge.streaming.load import LoadAgainstPlan, OverloadEvictions, SlidingLoad
 from fleetgauge.streaming.nodes import AlertTransitions, FirstSeenNodes, LatestState, SilenceAlerts
 from fleetgauge.streaming.recovery import TelemetryIngest
-from fleetgauge.streaming.triggers import TriggerBatches
+from fleetgauge.streaming.triggers import DatabaseMonitor, TriggerBatches
 
 STREAM_JOBS: dict[str, type[StreamJob]] = {
     "file-ingest": FileIngest,
@@ -39,10 +42,15 @@ STREAM_JOBS: dict[str, type[StreamJob]] = {
 # The stored table that some jobs compare the stream with.
 _SIDE_INPUTS = {LoadAgainstPlan: catalog.inventory, FirstSeenNodes: catalog.history}
 
+# The layout of input that is Parquet with the telemetry's columns, and needs no parsing.
+_PARSED = "telemetry"
+
 
 def main(arguments: Sequence[str] | None = None) -> None:
     """Carry out one command line."""
     options = _parser().parse_args(arguments)
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
+    logging.getLogger("fleetgauge").setLevel(logging.INFO)
     options.command(options)
 
 
@@ -55,39 +63,89 @@ def _parser() -> argparse.ArgumentParser:
         subparser.set_defaults(command=command, fail=subparser.error)
         return subparser
 
-    monitor, stream = add("monitor", _monitor), add("stream", _stream)
-    backfill, run = add("backfill", _backfill), add("run", _run)
-    add("list", _list)
-
-    stream.add_argument("job", choices=STREAM_JOBS)
-    for each in (monitor, stream, backfill):
-        each.add_argument("--input", required=True, help="folder in which the files land")
-        each.add_argument("--output", required=True, help="folder for the job's tables")
-        each.add_argument("--layout", choices=landing.LAYOUTS, default="json")
-    for each in (monitor, stream):
-        each.add_argument("--checkpoint", help="default: the folder 'checkpoint' in the output")
-        each.add_argument("--interval", type=float, default=policy.BATCH_SECONDS, help="seconds")
-        each.add_argument("--files-per-trigger", type=int, default=policy.FILES_PER_TRIGGER)
-        each.add_argument("--once", action="store_true", help="stop when the input is worked off")
-    monitor.add_argument("--refresh-every", type=int, default=policy.BATCHES_PER_REFRESH)
+    monitor = add("monitor", _monitor)
+    _add_folders(monitor, landing.LAYOUTS)
+    _add_triggers(monitor)
     monitor.add_argument("--data", help="data folder whose history a new output starts from")
+    monitor.add_argument(
+        "--refresh-every",
+        type=_positive,
+        default=policy.BATCHES_PER_REFRESH,
+        help="non-empty micro-batches between two summaries (default: %(default)s)",
+    )
+    monitor.add_argument(
+        "--database",
+        action="store_true",
+        help=f"keep history and summary in the database that {database.URL_SETTING} names",
+    )
+
+    stream = add("stream", _stream)
+    stream.add_argument("job", choices=STREAM_JOBS, metavar="job", help="one of %(choices)s")
+    _add_folders(stream, [*landing.LAYOUTS, _PARSED])
+    _add_triggers(stream)
     stream.add_argument("--data", help="data folder, for load-vs-plan and first-seen")
 
-    run.add_argument("query", choices=queries.available(), metavar="query", help="see 'list'")
-    run.add_argument("parameters", nargs="*", metavar="name=value")
+    _add_folders(add("backfill", _backfill), landing.LAYOUTS)
+
+    run = add("run", _run)
+    run.add_argument("query", help="see 'list'")
+    run.add_argument("parameters", nargs="*", metavar="name=value", help="see 'describe'")
     run.add_argument("--data", required=True, help="folder with the input tables")
     run.add_argument("--output", help="folder for the tables that the query maintains")
-    run.add_argument("--save", help="new folder for the whole result, as Parquet")
-    run.add_argument("--show", type=int, default=20, help="rows to print if it is not saved")
+    run.add_argument("--save", help="new folder for the whole result")
+    run.add_argument("--format", choices=["parquet", "json"], default="parquet", help="to save in")
+    run.add_argument("--show", type=_positive, default=20, help="rows to print if it is not saved")
+
+    add("list", _list)
+    add("describe", _describe).add_argument("query", help="see 'list'")
     return parser
 
 
+def _add_folders(parser: argparse.ArgumentParser, layouts: Sequence[str]) -> None:
+    parser.add_argument("--input", required=True, help="folder in which the files land")
+    parser.add_argument("--output", required=True, help="folder for the job's tables")
+    parser.add_argument(
+        "--layout", choices=layouts, default="json", help="of the input (default: %(default)s)"
+    )
+
+
+def _add_triggers(parser: argparse.ArgumentParser) -> None:
+    parser.add_argument("--checkpoint", help="default: the folder 'checkpoint' in the output")
+    parser.add_argument("--once", action="store_true", help="stop when the input is worked off")
+    parser.add_argument(
+        "--interval",
+        type=float,
+        default=policy.BATCH_SECONDS,
+        help="seconds between triggers (default: %(default)s)",
+    )
+    parser.add_argument(
+        "--files-per-trigger",
+        type=_positive,
+        default=policy.FILES_PER_TRIGGER,
+        help="the most files that one trigger takes (default: %(default)s)",
+    )
+
+
+def _positive(text: str) -> int:
+    if not text.isdecimal() or int(text) < 1:
+        raise argparse.ArgumentTypeError(f"{text!r} is not a whole number above 0")
+    return int(text)
+
+
 def _monitor(options: argparse.Namespace) -> None:
     """Stream landed files into the history, and keep the node summary fresh."""
     spark = build_session()
-    job = Monitor(spark, options.output, options.refresh_every)
+    if options.database:
+        if not (configured := database.from_settings(spark)):
+            options.fail(f"--database needs the setting {database.URL_SETTING}")
+        serving = ServingDatabase(configured)
+        job = DatabaseMonitor(spark, options.output, serving, options.refresh_every)
+        start_from = serving.import_history
+    else:
+        job = Monitor(spark, options.output, options.refresh_every)
+        start_from = job.history.start_from
     if options.data:
-        job.history.start_from(catalog.history(spark, options.data))
+        start_from(catalog.history(spark, options.data))
     _follow(spark, job, options)
 
 
@@ -96,6 +154,8 @@ def _stream(options: argparse.Namespace) -> None:
     kind = STREAM_JOBS[options.job]
     if kind in _SIDE_INPUTS and not options.data:
         options.fail(f"{options.job} needs --data")
+    if options.layout == _PARSED and kind.input_table != "telemetry":
+        options.fail(f"{options.job} reads landed files, not parsed telemetry")
     spark = build_session()
     side_inputs = [_SIDE_INPUTS[kind](spark, options.data)] if kind in _SIDE_INPUTS else []
     _follow(spark, kind(spark, options.output, *side_inputs), options)
@@ -112,7 +172,7 @@ def _backfill(options: argparse.Namespace) -> None:
 
 def _run(options: argparse.Namespace) -> None:
     """Run a query on a data folder."""
-    query = queries.available()[options.query]
+    query = _chosen_query(options)
     defaults = _defaults(query)
     given = dict(parameter.partition("=")[::2] for parameter in options.parameters)
     if options.output:
@@ -128,16 +188,32 @@ def _run(options: argparse.Namespace) -> None:
         options.fail(str(error))
     result = query(build_session(), options.data, **parameters)
     if options.save:
-        result.write.parquet(options.save)
+        result.write.save(options.save, options.format)
     else:
-        result.show(options.show, truncate=False)
+        result.orderBy(result.columns).show(options.show, truncate=False)
 
 
 def _list(_: argparse.Namespace) -> None:
-    """List the queries with their parameters."""
-    for name, query in sorted(queries.available().items()):
-        shown = [f" {key}={value}" for key, value in _defaults(query).items() if value is not None]
-        print(f"{name}{''.join(shown)}\n    {inspect.getdoc(query)}")
+    """List the queries by subject."""
+    for module, members in groupby(queries.available().values(), inspect.getmodule):
+        print(inspect.getdoc(module).splitlines()[0])
+        for query in members:
+            print(f"  {query.__name__:30}{inspect.getdoc(query).splitlines()[0]}")
+        print()
+
+
+def _describe(options: argparse.Namespace) -> None:
+    """Explain one query and name its parameters."""
+    query = _chosen_query(options)
+    shown = [f" {name}={value}" for name, value in _defaults(query).items() if value is not None]
+    print(f"{options.query}{''.join(shown)}\n\n{inspect.getdoc(query)}")
+
+
+def _chosen_query(options: argparse.Namespace) -> Callable[..., DataFrame]:
+    known = queries.available()
+    if options.query not in known:
+        options.fail(f"There is no query {options.query!r}; see 'fleetgauge list'")
+    return known[options.query]
 
 
 def _defaults(query: Callable[..., DataFrame]) -> dict[str, object]:
@@ -146,9 +222,10 @@ def _defaults(query: Callable[..., DataFrame]) -> dict[str, object]:
 
 
 def _follow(spark: SparkSession, job: StreamJob, options: argparse.Namespace) -> None:
-    if job.input_table == "raw_logs":
-        rows = landing.stream_files(spark, options.input, options.layout, options.files_per_trigger)
+    if options.layout == _PARSED:
+        rows = landing.stream_telemetry(spark, options.input, options.files_per_trigger)
     else:
-        reader = spark.readStream.option("maxFilesPerTrigger", options.files_per_trigger)
-        rows = reader.schema(ddl(TELEMETRY)).parquet(options.input, recursiveFileLookup=True)
+        rows = landing.stream_files(spark, options.input, options.layout, options.files_per_trigger)
+        if job.input_table == "telemetry":
+            rows = landing.as_telemetry(records.parse_files(rows))
     job.run(rows, options.checkpoint, None if options.once else options.interval)

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from fleetgauge.operators import records
 from fleetgauge.plans.scratch import cached
-from fleetgauge.sources.schemas import LANDED_FILE, QUARANTINED_FILES, READING
+from fleetgauge.sources.schemas import DATED_RECORDS, QUARANTINED_FILES, READING
 from fleetgauge.sources.tables import Table
 
 _FILE = ["file_path"]
@@ -16,8 +16,7 @@ class Backfill:
     """The tables ``records`` (by arrival date), ``quarantine`` and ``recovered`` in a folder."""
 
     def __init__(self, spark: SparkSession, output: str) -> None:
-        dated = LANDED_FILE | READING | {"arrival_date": "date"}
-        self.records = Table(spark, f"{output}/records", dated, "arrival_date", _by_arrival)
+        self.records = Table(spark, f"{output}/records", DATED_RECORDS, "arrival_date", _by_arrival)
         self.quarantine = Table(spark, f"{output}/quarantine", QUARANTINED_FILES)
         self.recovered = Table(spark, f"{output}/recovered", _LINE | READING)
 

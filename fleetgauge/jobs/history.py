@@ -45,6 +45,11 @@ class HistoryTable:
         """How many deliveries with readings have been merged, over all runs."""
         return self.table.note("merges", 0)
 
+    def periods(self) -> list[str]:
+        """The partitions other than ``OPEN``, oldest first."""
+        closed = [name for name in self.table.partitions() if name != OPEN]
+        return sorted(closed, key=lambda name: name != IMPORTED)
+
     def read(self) -> DataFrame:
         """All rows. Imported ones have no ``batch_start`` and no ``readings``."""
         return self.table.read().select(*BATCH_HISTORY, "readings")
@@ -90,11 +95,8 @@ class HistoryTable:
             if not (periods := _periods(new)):
                 return
             reopened = [OPEN, *(each.period for each in periods if each.oldest < self._open_from)]
-            both = self.table.read(reopened).select(*new.columns).union(new)
-            merged = BATCH_TOTALS.merge(
-                both.repartitionByRange(*BATCH_KEY), *BATCH_KEY, id=F.min("id")
-            )
-            rows, highest_id = self._with_ids(batches.with_measures(merged), periods)
+            merged = batches.with_measures(self._merged(new, reopened))
+            rows, highest_id = self._with_ids(merged, periods)
 
             open_from = max(self._open_from, periods[-1].newest - OPEN_SECONDS * MICROS_PER_SECOND)
             is_open = epoch_micros("batch_start") >= open_from
@@ -113,6 +115,13 @@ class HistoryTable:
         """The time, in microseconds, before which all batches in the periods begin."""
         return self.table.note("open_from", _BEFORE_ALL_TIMES)
 
+    def _merged(self, new: DataFrame, partitions: list[str]) -> DataFrame:
+        """New totals together with those stored in the partitions, in ranges of ``BATCH_KEY``."""
+        if set(partitions).isdisjoint(self.table.partitions()):
+            return new.repartitionByRange(*BATCH_KEY)
+        both = self.table.read(partitions).select(*new.columns).union(new)
+        return BATCH_TOTALS.merge(both.repartitionByRange(*BATCH_KEY), *BATCH_KEY, id=F.min("id"))
+
     def _with_ids(self, ranged: DataFrame, periods: list[Row]) -> tuple[DataFrame, int]:
         """Fill in missing ids, for rows in ranges of ``BATCH_KEY``. Also returns a bound on them.
 

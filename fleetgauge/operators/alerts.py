@@ -119,6 +119,7 @@ def lead_ups(telemetry: DataFrame, span_s: int = LEAD_UP_SECONDS) -> DataFrame:
         .selectExpr(
             "instance_id",
             "is_head",
+            "bigint(NULL) AS file_id",
             f"IF(is_head, reading_at, reading_at - {seconds(span_s)}) AS reading_at",
             "struct(file_id, instance_id, reading_at AS onset_at, vram_usage_percent) AS onset",
         )

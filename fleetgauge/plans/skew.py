@@ -46,7 +46,8 @@ class HotKeys:
         min_rows = int(settings.get(MIN_BLOCK_ROWS_SETTING, str(DEFAULT_MIN_BLOCK_ROWS)))
         max_blocks = 2 * shuffle_tasks(rows)
         sizes = rows.select(key_hash(keys).alias("hash")).rollup("hash").count()
-        largest = dict(sizes.orderBy(F.desc("count")).limit(max_blocks).collect())
+        large = sizes.filter(f"count > {2 * min_rows}")
+        largest = dict(large.orderBy(F.desc("count")).limit(max_blocks).collect())
         block_rows = max(min_rows, largest.pop(None, 0) // max_blocks)
         hashes = tuple(sorted(key for key, size in largest.items() if size > 2 * block_rows))
         return cls(tuple(keys), hashes, block_rows, max_blocks)

@@ -1,8 +1,12 @@
-"""The input tables of a data folder, each stored as ``<name>.parquet`` (a file or a folder)."""
+"""The input tables of a data folder, each stored as ``<name>.parquet`` (a file or a folder).
+
+The output folder of the monitoring job or of a backfill is a data folder too, so that every
+report can run on what these jobs have written.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fleetgauge.sources import schemas
+from fleetgauge.sources import landing, schemas
 from fleetgauge.sources.tables import Table
 
 TABLES = {
@@ -21,6 +25,9 @@ def path_of(data_dir: str, name: str) -> str:
 
 def telemetry(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per loaded metric file. Rows with the same ``file_id`` are copies."""
+    loaded = Table(spark, f"{data_dir}/records", schemas.DATED_RECORDS, "arrival_date")
+    if loaded.version:
+        return landing.as_telemetry(loaded.read())
     return _read(spark, data_dir, "telemetry")
 
 
@@ -30,12 +37,11 @@ def raw_logs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One row per node, GPU model and batch; the highest ``id`` is the newest.
-
-    The output folder of the monitoring job is accepted too, so reports can run on live data.
-    """
+    """One row per node, GPU model and batch; the highest ``id`` is the newest."""
     live = Table(spark, f"{data_dir}/history", schemas.HISTORY | schemas.PERIOD, "period")
-    return live.read().drop("period") if live.version else _read(spark, data_dir, "perf_history")
+    if live.version:
+        return live.read().drop("period")
+    return _read(spark, data_dir, "perf_history")
 
 
 def inventory(spark: SparkSession, data_dir: str) -> DataFrame:

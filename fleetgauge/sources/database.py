@@ -155,17 +155,23 @@ class Database:
         }
 
 
+def from_settings(spark: SparkSession) -> Database | None:
+    """The database that ``URL_SETTING`` names, with the ``user`` and ``password`` beside it."""
+    if not (url := spark.conf.get(URL_SETTING, None)):
+        return None
+    prefix = URL_SETTING.removesuffix("url")
+    login = {name: spark.conf.get(prefix + name, None) for name in ("user", "password")}
+    return Database(spark, url, {name: value for name, value in login.items() if value})
+
+
 @contextmanager
-def configured_database(spark: SparkSession) -> Iterator[Database]:
-    """The database that ``URL_SETTING`` names.
+def configured_or_temporary(spark: SparkSession) -> Iterator[Database]:
+    """The database ``from_settings``, or else a throwaway Derby one inside this process.
 
-    Without one, a local session gets a throwaway Derby database inside its own process. That
-    needs no server, but executors elsewhere could not see it.
+    That needs no server, but executors elsewhere could not see it, so it is for local mode only.
     """
-    if url := spark.conf.get(URL_SETTING, None):
-        prefix = URL_SETTING.removesuffix("url")
-        login = {name: spark.conf.get(prefix + name, None) for name in ("user", "password")}
-        yield Database(spark, url, {name: value for name, value in login.items() if value})
+    if configured := from_settings(spark):
+        yield configured
         return
     if spark.sparkContext.master.partition("[")[0] != "local":
         raise ValueError(f"Set {URL_SETTING} to a database that all executors can reach")

@@ -11,7 +11,7 @@ from pyspark.sql.streaming import DataStreamReader
 
 from fleetgauge import policy
 from fleetgauge.functions.times import from_instant
-from fleetgauge.sources.schemas import RAW_LOGS, ddl
+from fleetgauge.sources.schemas import RAW_LOGS, READING, TELEMETRY, ddl
 
 LAYOUTS = ("json", "lines", "bundles")
 
@@ -33,6 +33,19 @@ def stream_files(
     return _load(spark.readStream.option("maxFilesPerTrigger", files_per_trigger), path, layout)
 
 
+def stream_telemetry(
+    spark: SparkSession, path: str, files_per_trigger: int = policy.FILES_PER_TRIGGER
+) -> DataFrame:
+    """The rows of Parquet files in which a loader delivers readings that it has parsed already."""
+    reader = spark.readStream.option("maxFilesPerTrigger", files_per_trigger)
+    return reader.schema(ddl(TELEMETRY)).parquet(path, recursiveFileLookup=True)
+
+
+def as_telemetry(records: DataFrame) -> DataFrame:
+    """Parsed files as telemetry. A file's id is a hash of its path, so a reload repeats it."""
+    return records.select(F.xxhash64("file_path").alias("file_id"), "arrived_at", *READING)
+
+
 def _load(reader: DataFrameReader | DataStreamReader, path: str, layout: str) -> DataFrame:
     if layout not in LAYOUTS:
         raise ValueError(f"Unknown layout {layout!r}; choose from {', '.join(LAYOUTS)}")

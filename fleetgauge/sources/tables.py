@@ -159,9 +159,9 @@ class Table:
             self._appended.add(folder)
             self._gather_appends()
 
-    def replace(self, rows: DataFrame, delivery: Delivery | None = None) -> None:
+    def replace(self, rows: DataFrame, delivery: Delivery | None = None, **notes: int) -> None:
         """Make the rows the whole table."""
-        self._write(rows, delivery, cleared=self.partitions())
+        self._write(rows, delivery, cleared=self.partitions(), **notes)
 
     def replace_partitions(
         self, rows: DataFrame, delivery: Delivery | None = None, cleared: Collection[str] = ()

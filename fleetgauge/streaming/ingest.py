@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from fleetgauge import policy
-from fleetgauge.jobs.history import HistoryTable
+from fleetgauge.jobs.history import OPEN, HistoryTable
 from fleetgauge.jobs.summary import SummaryTable
 from fleetgauge.operators import records
 from fleetgauge.operators.batches import BATCH_KEY
@@ -13,6 +13,9 @@ from fleetgauge.sources.schemas import MEASURES, QUARANTINED_FILES
 from fleetgauge.sources.tables import Delivery
 from fleetgauge.streaming.job import StreamJob
 
+# Deliveries of this source are numbered by the version of the history that they cover.
+_HISTORY = "history"
+
 
 class FileIngest(StreamJob):
     """Writes ``history`` rows per five seconds of arrival, and unusable files to ``quarantine``.
@@ -40,8 +43,9 @@ class FileIngest(StreamJob):
 class Monitor(FileIngest):
     """Also replaces ``summary`` every ``refresh_every`` non-empty micro-batches, and at the end.
 
-    ``period_totals`` holds each node's totals per period of the history. A refresh reads only
-    the periods that changed since the last one, and merges their totals with the stored ones.
+    ``settled_totals`` holds one row per node for all of the history but its newest period. A
+    refresh adds the remaining minutes to that, so it costs the same however old the history is.
+    Only a file that turns up for a settled period makes it read the whole history again.
     """
 
     def __init__(
@@ -51,11 +55,12 @@ class Monitor(FileIngest):
         self.refresh_every = refresh_every
         self.summary = SummaryTable(spark, output)
         columns = {name: MERGEABLE_SUMMARY[name] for name in ["instance_id", *NODE_TOTALS.columns]}
-        self._totals = self._table("period_totals", columns, by_period=True)
+        self._settled = self._table("settled_totals", columns)
 
     def write(self, batch: DataFrame, delivery: Delivery) -> None:
         super().write(batch, delivery)
         if self.history.table.has(delivery) and self.history.merges % self.refresh_every == 0:
+            self._settle()
             self.refresh()
 
     def finish(self) -> None:
@@ -66,10 +71,26 @@ class Monitor(FileIngest):
 
     def refresh(self) -> None:
         """Bring the summary up to the history's current version."""
-        history = self.history.table
-        current = Delivery("history", history.version)
-        changed = history.partitions(changed_after=self._totals.last_number(current.source) or 0)
-        emptied = set(self._totals.partitions()).difference(history.partitions())
-        totals = NODE_TOTALS.of(history.read(changed), "period", "instance_id")
-        self._totals.replace_partitions(totals, current, cleared=emptied)
-        self.summary.publish(NODE_TOTALS.merge(self._totals.read(), "instance_id"), current)
+        self.summary.publish(self._totals([*self.history.periods(), OPEN]), self._history_version())
+
+    def _settle(self) -> None:
+        closed = self.history.periods()[:-1]
+        if len(closed) > self._settled_periods():
+            self._settled.replace(self._totals(closed), self._history_version(), periods=len(closed))
+
+    def _totals(self, oldest_periods: list[str]) -> DataFrame:
+        """Each node's totals over the periods, of which only the unsettled ones are read."""
+        settled = self._settled_periods()
+        rest = NODE_TOTALS.of(self.history.table.read(oldest_periods[settled:]), "instance_id")
+        if not settled:
+            return rest
+        return NODE_TOTALS.merge(self._settled.read().unionByName(rest), "instance_id")
+
+    def _settled_periods(self) -> int:
+        """How many periods ``settled_totals`` covers; none if one of them has changed since."""
+        count = self._settled.note("periods", 0)
+        changed = self.history.table.partitions(self._settled.last_number(_HISTORY) or 0)
+        return count if set(changed).isdisjoint(self.history.periods()[:count]) else 0
+
+    def _history_version(self) -> Delivery:
+        return Delivery(_HISTORY, self.history.table.version)

@@ -1,6 +1,7 @@
 """Building small tables and comparing results."""
 
 import math
+import os
 from contextlib import contextmanager
 from datetime import datetime, timedelta
 from pathlib import Path
@@ -11,6 +12,7 @@ import pyarrow.parquet as pq
 
 from fleetgauge.queries import plain_sql
 from fleetgauge.sources import catalog, schemas
+from fleetgauge.sources.tables import Delivery
 
 START = datetime(2026, 3, 8, 1, 58)
 
@@ -67,6 +69,19 @@ def telemetry(spark, rows):
     return frame(spark, schemas.TELEMETRY, rows)
 
 
+def delivery(number):
+    """The micro-batch with this number of some stream."""
+    return Delivery("stream", number)
+
+
+def land(folder, second, body):
+    """Put a file into a landing folder, as if it had arrived at the given second."""
+    folder.mkdir(parents=True, exist_ok=True)
+    file = folder / f"log_{second}.json"
+    file.write_text(body)
+    os.utime(file, (1_800_000_000 + second,) * 2)
+
+
 def write_tables(folder, **tables):
     """Write a data folder. Tables that are not given are empty."""
     Path(folder).mkdir(exist_ok=True)

@@ -6,7 +6,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from fleetgauge.operators import models
+from fleetgauge.operators import models, predictions
 from fleetgauge.queries import models as queries
 from tests.support import (
     assert_same_rows,
@@ -161,7 +161,7 @@ def test_overload_prediction_beats_the_base_rate(spark, large_dir):
 
 def test_a_fleet_that_never_overloads_is_predicted_not_to(spark):
     rows = history(spark, [{"peak_vram_usage": 40.0 + n % 9} for n in range(62)])
-    scored = models.predict_overload(models.overload_examples(rows))
+    scored = predictions.predict_overload(predictions.overload_examples(rows))
     assert values(scored, "label", "probability") == [(0, 0.0)] * 10
 
 
@@ -187,7 +187,7 @@ def test_held_out_values_do_not_change_the_forecast(spark, awkward_dir, split):
     last = {id_ for points in node_series(rows, "avg_throughput").values() for id_, _ in points[-12:]}
     changed = [row | {"avg_throughput": 1e6} if row["id"] in last else row for row in rows]
     before, after = (
-        rows_of(models.forecast_throughput(history(spark, each)).drop("actual"))
+        rows_of(predictions.forecast_throughput(history(spark, each)).drop("actual"))
         for each in (rows, changed)
     )
     assert before

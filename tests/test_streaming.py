@@ -1,7 +1,7 @@
 """Streams give the same result however they are cut and wherever they crash."""
 
+import itertools
 import json
-import os
 import random
 
 import pyarrow.parquet as pq
@@ -22,8 +22,10 @@ from tests.support import (
     arrow_table,
     assert_matches_sql,
     at,
+    delivery,
     frame,
     history,
+    land,
     read_rows,
     reading,
     telemetry,
@@ -70,8 +72,8 @@ def test_restart_from_the_checkpoint_repeats_nothing(spark, awkward_dir, tmp_pat
         side_inputs = [read(spark, awkward_dir) for read in SIDE_INPUTS.get(JOBS[name], [])]
         return JOBS[name](spark, tmp_path / "output", *side_inputs)
 
-    def write_then_crash(batch, label):
-        new_job().write(batch, label)
+    def write_then_crash(*micro_batch):
+        new_job().write(*micro_batch)
         raise Crash
 
     inbox = tmp_path / "inbox"
@@ -100,24 +102,24 @@ def test_restart_from_the_checkpoint_repeats_nothing(spark, awkward_dir, tmp_pat
 def test_a_crash_between_two_tables_is_repaired(
     spark, awkward_dir, split, tmp_path, monkeypatch, name, last_table
 ):
-    commit = Table._commit
+    publish = Table._publish
 
-    def crash_before_commit(table, *arguments):
+    def crash_before_publishing(table, *arguments):
         if table.path.endswith(last_table):
             raise Crash
-        commit(table, *arguments)
+        publish(table, *arguments)
 
     for number, rows in enumerate(three_cuts(name, awkward_dir)):
         if number == 1:
             with monkeypatch.context() as patch, pytest.raises(Crash):
-                patch.setattr(Table, "_commit", crash_before_commit)
-                JOBS[name](spark, tmp_path).write(telemetry(spark, rows), str(number))
-        JOBS[name](spark, tmp_path).write(telemetry(spark, rows), str(number))
+                patch.setattr(Table, "_publish", crash_before_publishing)
+                JOBS[name](spark, tmp_path).write(telemetry(spark, rows), delivery(number))
+        JOBS[name](spark, tmp_path).write(telemetry(spark, rows), delivery(number))
     assert_matches_sql(JOBS[name](spark, tmp_path).result(), name, awkward_dir)
 
 
-def test_replay_releases_every_row_once_oldest_first(spark, awkward_dir):
-    with Replay(spark, awkward_dir, "telemetry", min_slices=4) as replay:
+def test_replay_releases_every_row_once_oldest_first(spark, awkward_dir, tmp_path):
+    with Replay(spark, awkward_dir, "telemetry", tmp_path, min_slices=4) as replay:
         slices = [values(spark.read.parquet(path), "arrived_at") for path in replay.release()]
     assert len(slices) == 4
     assert sum(slices, []) == values(catalog.telemetry(spark, awkward_dir), "arrived_at")
@@ -128,7 +130,7 @@ def test_silence_is_reported_before_the_node_returns(spark, tmp_path):
     job = SilenceAlerts(spark, tmp_path)
 
     def after(second, node):
-        job.write(telemetry(spark, [reading(second, second, node)]), str(second))
+        job.write(telemetry(spark, [reading(second, second, node)]), delivery(second))
         return values(job.result(), "instance_id", "alert_at", "resumed_at")
 
     assert after(0, "a") == after(60, None) == []
@@ -138,9 +140,9 @@ def test_silence_is_reported_before_the_node_returns(spark, tmp_path):
 
 def test_a_late_reading_joins_two_sessions(spark, tmp_path):
     job = NodeSessions(spark, tmp_path)
-    job.write(telemetry(spark, [reading(1, 100), reading(2, 160)]), "first")
+    job.write(telemetry(spark, [reading(1, 100), reading(2, 160)]), delivery(0))
     assert len(job.sessions.partitions()) == job.result().count() == 2
-    job.write(telemetry(spark, [reading(3, 130, delay=45)]), "second")
+    job.write(telemetry(spark, [reading(3, 130, delay=45)]), delivery(1))
     assert values(job.result(), "started_at", "ended_at", "readings") == [(at(100), at(160), 3)]
 
 
@@ -153,19 +155,12 @@ def test_rows_outside_the_allowance_are_set_aside(spark, tmp_path):
         reading(5, 0) | {"timestamp": "n/a"},
     ]
     job = EventWindows(spark, tmp_path)
-    job.write(telemetry(spark, rows), "only")
+    job.write(telemetry(spark, rows), delivery(0))
     reasons = [(2, "late"), (3, "early"), (4, "no_instance"), (5, "invalid_time")]
     assert values(job.set_aside.read(), "file_id", "reason") == reasons
     assert values(job.result(), "window_start", "readings") == [(at(0), 1)]
 
 
-def land(folder, second, body):
-    folder.mkdir(parents=True, exist_ok=True)
-    file = folder / f"log_{second}.json"
-    file.write_text(body)
-    os.utime(file, (1_800_000_000 + second,) * 2)
-
-
 def record(peak):
     return json.dumps({"instance_id": "a", "vram_usage_percent": peak}, indent=1)
 
@@ -197,11 +192,43 @@ def test_summary_follows_every_nth_non_empty_batch_across_restarts(spark, tmp_pa
     for number, body in enumerate([record(1), "", record(2), record(3), record(4)]):
         job = Monitor(spark, tmp_path, refresh_every=2)
         file = {"file_path": str(number), "arrived_at": at(200 * number), "body": body}
-        job.write(frame(spark, schemas.RAW_LOGS, [file]), str(number))
+        job.write(frame(spark, schemas.RAW_LOGS, [file]), delivery(number))
         published.append(values(job.result(), "record_count"))
     assert published == [[], [], [2], [2], [4]]
 
 
+def test_a_refresh_reads_old_history_only_after_a_file_has_revised_it(spark, tmp_path):
+    job = Monitor(spark, tmp_path, refresh_every=1)
+    job.history.start_from(history(spark, [{"peak_vram_usage": 99.0}]))
+    numbers = itertools.count()
+
+    def after(second, peak):
+        file = {"file_path": f"{second}", "arrived_at": at(second), "body": record(peak)}
+        job.write(frame(spark, schemas.RAW_LOGS, [file]), delivery(next(numbers)))
+        return values(job.result(), "record_count", "vram_exceed_count")
+
+    assert [after(second, 10) for second in (0, 600, 1200)][-1] == [(4, 1)]
+    (imported,) = tmp_path.glob("history/*/period=imported/*.parquet")
+    content = imported.read_bytes()
+    imported.write_bytes(b"made unreadable for the test")
+    assert after(1800, 10) == [(5, 1)]
+    imported.write_bytes(content)
+    assert after(1, 95) == [(5, 2)]
+
+
+def test_an_interrupted_replay_goes_on_where_it_stopped(spark, awkward_dir, tmp_path):
+    class Doomed(AlertTransitions):
+        def write(self, batch, micro_batch):
+            if micro_batch.number == 1:
+                raise Crash
+            super().write(batch, micro_batch)
+
+    with pytest.raises(StreamingQueryException, match="Crash"):
+        Doomed(spark, tmp_path).replay(awkward_dir, min_slices=3)
+    result = AlertTransitions(spark, tmp_path).replay(awkward_dir)
+    assert_matches_sql(result, "stream_alert_transitions", awkward_dir)
+
+
 def test_each_wall_clock_trigger_takes_a_limited_number_of_files(spark, tmp_path):
     for second in range(5):
         land(tmp_path / "landing", second, record(second))
