@@ -14,6 +14,7 @@ from fleetgauge.jobs.database_sync import ServingDatabase
 from fleetgauge.operators import records
 from fleetgauge.session import build_session
 from fleetgauge.sources import catalog, database, landing
+from fleetgauge.sources.tables import Table
 from fleetgauge.streaming.dedupe import DedupeReadings
 from fleetgauge.streaming.event_time import EventWindows, NodeSessions
 from fleetgauge.streaming.ingest import FileIngest, Monitor
@@ -92,9 +93,14 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("parameters", nargs="*", metavar="name=value", help="see 'describe'")
     run.add_argument("--data", required=True, help="folder with the input tables")
     run.add_argument("--output", help="folder for the tables that the query maintains")
-    run.add_argument("--save", help="new folder for the whole result")
-    run.add_argument("--format", choices=["parquet", "json"], default="parquet", help="to save in")
-    run.add_argument("--show", type=_positive, default=20, help="rows to print if it is not saved")
+    _add_destination(run)
+
+    table = add("table", _table)
+    table.add_argument("path", help="for example <output>/quarantine")
+    table.add_argument(
+        "--superseded", action="store_true", help="only list the folders that are no longer in use"
+    )
+    _add_destination(table)
 
     add("list", _list)
     add("describe", _describe).add_argument("query", help="see 'list'")
@@ -126,6 +132,12 @@ def _add_triggers(parser: argparse.ArgumentParser) -> None:
     )
 
 
+def _add_destination(parser: argparse.ArgumentParser) -> None:
+    parser.add_argument("--save", help="new folder for all the rows")
+    parser.add_argument("--format", choices=["parquet", "json"], default="parquet", help="to save")
+    parser.add_argument("--show", type=_positive, default=20, help="rows to print if not saving")
+
+
 def _positive(text: str) -> int:
     if not text.isdecimal() or int(text) < 1:
         raise argparse.ArgumentTypeError(f"{text!r} is not a whole number above 0")
@@ -186,11 +198,18 @@ def _run(options: argparse.Namespace) -> None:
         }
     except ValueError as error:
         options.fail(str(error))
-    result = query(build_session(), options.data, **parameters)
-    if options.save:
-        result.write.save(options.save, options.format)
+    _put_out(query(build_session(), options.data, **parameters), options)
+
+
+def _table(options: argparse.Namespace) -> None:
+    """Print or export a table that a job maintains."""
+    if not (table := Table.published_at(build_session(), options.path)):
+        options.fail(f"No table has been published at {options.path}")
+    if options.superseded:
+        for folder in table.superseded_folders():
+            print(folder)
     else:
-        result.orderBy(result.columns).show(options.show, truncate=False)
+        _put_out(table.read(), options)
 
 
 def _list(_: argparse.Namespace) -> None:
@@ -221,6 +240,13 @@ def _defaults(query: Callable[..., DataFrame]) -> dict[str, object]:
     return {each.name: each.default for each in parameters if each.default is not each.empty}
 
 
+def _put_out(rows: DataFrame, options: argparse.Namespace) -> None:
+    if options.save:
+        rows.write.save(options.save, options.format)
+    else:
+        rows.orderBy(rows.columns).show(options.show, truncate=False)
+
+
 def _follow(spark: SparkSession, job: StreamJob, options: argparse.Namespace) -> None:
     if options.layout == _PARSED:
         rows = landing.stream_telemetry(spark, options.input, options.files_per_trigger)

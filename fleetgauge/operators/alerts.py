@@ -106,9 +106,10 @@ def lead_ups(telemetry: DataFrame, span_s: int = LEAD_UP_SECONDS) -> DataFrame:
     the work stays linear however many lead-ups overlap.
     """
     readings, order = in_time_order(
-        telemetry.dropna(subset="vram_usage_percent"),
+        telemetry.dropna(subset="vram_usage_percent").withColumn("is_reading", F.lit(True)),
         *_LEAD_UP_MEANS.values(),
         "kv_cache_evictions",
+        ties=["is_reading"],
     )
     readings = order.settled(order.in_blocks(readings))
     line = policy.VRAM_CRITICAL
@@ -118,13 +119,14 @@ def lead_ups(telemetry: DataFrame, span_s: int = LEAD_UP_SECONDS) -> DataFrame:
         .withColumn("is_head", F.expr("explode(array(true, false))"))
         .selectExpr(
             "instance_id",
+            "file_id",
             "is_head",
-            "bigint(NULL) AS file_id",
+            "false AS is_reading",
             f"IF(is_head, reading_at, reading_at - {seconds(span_s)}) AS reading_at",
             "struct(file_id, instance_id, reading_at AS onset_at, vram_usage_percent) AS onset",
         )
     )
-    # A probe has no file_id, so it sorts before the readings of the same moment.
+    # A probe sorts before the readings of the same moment.
     events = readings.unionByName(order.settled(order.in_blocks(probes)), allowMissingColumns=True)
     events = events.withColumn("slot", slot_start("reading_at", span_s))
     parts = {"evictions": F.col("kv_cache_evictions")}

@@ -1,5 +1,7 @@
 """Which telemetry rows count as readings."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -51,11 +53,16 @@ def with_defects(telemetry: DataFrame, allowance_s: int | None = None) -> DataFr
     return rows.withColumn("reason", F.expr(f"CASE {cases} END"))
 
 
-def in_time_order(telemetry: DataFrame, *columns: str) -> tuple[DataFrame, SplitOrder]:
-    """The distinct, timed readings with the given columns, and their order within each node."""
-    rows = timed(telemetry)
-    readings = once_per_file(rows, "instance_id", "reading_at", *columns)
-    return readings, SplitOrder.around(HotKeys.find(named(telemetry), NODE), rows, TIME_ORDER)
+def in_time_order(
+    telemetry: DataFrame, *columns: str, ties: Sequence[str] = ()
+) -> tuple[DataFrame, SplitOrder]:
+    """The distinct, timed readings with the given columns, and their order within each node.
+
+    Readings of the same moment are ordered by the columns in ``ties``, and then by file.
+    """
+    rows, hot = timed(telemetry), HotKeys.find(named(telemetry), NODE)
+    readings = once_per_file(rows, "instance_id", "reading_at", *ties, *columns)
+    return readings, SplitOrder.around(hot, rows, ["reading_at", *ties, "file_id"])
 
 
 def in_id_order(history: DataFrame, *columns: str) -> tuple[DataFrame, SplitOrder]:

@@ -15,8 +15,10 @@ from fleetgauge.functions.times import (
     seconds_between,
     slot_start,
 )
-from fleetgauge.operators.readings import TIME_ORDER, in_id_order, in_time_order, named, timed
+from fleetgauge.operators.readings import NODE, TIME_ORDER, in_id_order, named, timed
+from fleetgauge.plans.ordering import SplitOrder
 from fleetgauge.plans.picks import last_row
+from fleetgauge.plans.skew import HotKeys
 
 MAX_HOLD_SECONDS = 5
 MAX_CLOCK_ERROR_SECONDS = 24 * 3600
@@ -31,8 +33,12 @@ _CHUNK_DECADES = 30
 
 
 def time_weighted_usage(telemetry: DataFrame, max_hold_s: int = MAX_HOLD_SECONDS) -> DataFrame:
-    """Tokens served and seconds overloaded or idle, each reading holding until the next one."""
-    readings, order = in_time_order(telemetry, "throughput_tokens_s", "vram_usage_percent")
+    """Tokens served and seconds overloaded or idle, each reading holding until the next one.
+
+    A row that is followed by its own copy holds for no time, so copies need no pass of their own.
+    """
+    rows = timed(telemetry).select(*NODE, *TIME_ORDER, "throughput_tokens_s", "vram_usage_percent")
+    order = SplitOrder.around(HotKeys.find(named(telemetry), NODE), rows, TIME_ORDER)
     gap = F.coalesce(micros_between("reading_at", "next_at"), F.lit(0))
     weights = {
         "covered_s": "1",
@@ -45,10 +51,10 @@ def time_weighted_usage(telemetry: DataFrame, max_hold_s: int = MAX_HOLD_SECONDS
         for name, weight in weights.items()
     ]
     return (
-        order.following(readings, next_at="reading_at")
+        order.following(order.hot.thinned(rows), next_at="reading_at", next_file="file_id")
         .withColumn("hold", F.least(gap, F.lit(max_hold_s * MICROS_PER_SECOND)))
         .groupBy("instance_id")
-        .agg(F.count("*").alias("readings"), *integrals)
+        .agg(F.expr("count_if(NOT file_id <=> next_file) AS readings"), *integrals)
     )
 
 

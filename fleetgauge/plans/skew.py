@@ -60,6 +60,12 @@ class HotKeys:
         """True for the rows of hot keys; never null."""
         return key_hash(self.keys).isin(list(self.hashes))
 
+    def thinned(self, rows: DataFrame) -> DataFrame:
+        """The rows, but those of hot keys without copies, which no cut in an order could part."""
+        if not self:
+            return rows
+        return rows.filter(~self.matches).union(rows.filter(self.matches).distinct())
+
 
 def attach(rows: DataFrame, lookup: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Inner-join ``lookup``, which has one row per key, to rows whose keys may be skewed.

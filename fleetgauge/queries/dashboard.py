@@ -10,19 +10,31 @@ DEFAULT_NODE = "vLLM-Node-pool"
 
 
 def latest_metrics_feed(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The live feed: each node's newest row among the 200 newest history rows."""
+    """The live feed: each node's newest row among the 200 newest.
+
+    Rows are numbered newest first. A node that has no row among those 200 drops out of the feed;
+    ``latest_per_node`` covers the whole fleet.
+    """
     return serving.latest_feed(catalog.history(spark, data_dir))
 
 
 def latest_per_node(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The newest history row of every node, showing which nodes the live feed misses."""
+    """The newest history row of every node, however old.
+
+    ``in_feed`` tells whether the live feed shows the node. In a large fleet it misses most of
+    them.
+    """
     return serving.latest_per_node(catalog.history(spark, data_dir))
 
 
 def node_history_full(
     spark: SparkSession, data_dir: str, node: str = DEFAULT_NODE, limit: int = 0
 ) -> DataFrame:
-    """One node's history, oldest first: its newest ``limit`` rows, or all for 0."""
+    """One node's history, numbered from the oldest row.
+
+    Returns its newest ``limit`` rows, or all of them if the limit is 0 or less. The name must
+    match exactly.
+    """
     return serving.node_history(catalog.history(spark, data_dir), node, limit)
 
 
@@ -32,69 +44,115 @@ def node_detail_trend(
     node: str = DEFAULT_NODE,
     limit: int = dashboard.DETAIL_POINTS,
 ) -> DataFrame:
-    """One node's detail chart of throughput, peak memory use and first-token time."""
+    """One node's detail chart of throughput, peak memory use and latency.
+
+    One point for each of its newest ``limit`` rows, oldest first, labelled with the time of day.
+    Missing measures are drawn as 0.
+    """
     return dashboard.detail_trend(catalog.history(spark, data_dir), node, limit)
 
 
 def node_list(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every node that has any history, in name order."""
+    """Every node that has any history, numbered in name order.
+
+    This fills the dashboards' node selector. Empty names are left out.
+    """
     return serving.node_list(catalog.history(spark, data_dir))
 
 
 def recent_rows_per_node(
     spark: SparkSession, data_dir: str, limit: int = serving.PRELOAD_ROWS
 ) -> DataFrame:
-    """The newest history rows of every node in one run, instead of one call per node."""
+    """The newest ``limit`` history rows of every named node.
+
+    A dashboard preloads its charts from this one result, instead of making a call per node. Each
+    node's rows are numbered from the oldest.
+    """
     return serving.recent_rows(catalog.history(spark, data_dir), limit)
 
 
 def history_request_answers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The answers to all distinct history calls, each with its own node and row limit."""
+    """Answer all distinct history calls together.
+
+    A question is a node and a row limit, where 0 stands for all rows. Returns for each question
+    the rows that ``node_history_full`` would, from one ranking of the history.
+    """
     requests = catalog.history_requests(spark, data_dir)
     return serving.answer_requests(requests, catalog.history(spark, data_dir))
 
 
 def history_request_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each history call, the node's last reported state at that moment and its age."""
+    """The state that each history call could have seen, and its age.
+
+    One row per call, with the node's last history row at or before that moment by update time, or
+    nulls if there was none. The ages show how stale the dashboards were.
+    """
     requests = catalog.history_requests(spark, data_dir)
     return serving.state_as_of(requests, catalog.history(spark, data_dir))
 
 
 def cluster_overview_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every node's newest values as display text, with a memory severity."""
+    """Every node's newest values as display text.
+
+    One row per node, with a memory severity that follows the displayed value: ``CRITICAL`` from
+    95.0 percent, ``HIGH`` from 80.0, else ``Normal``.
+    """
     return dashboard.overview(dashboard.newest_rows(catalog.history(spark, data_dir)))
 
 
 def live_overview_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The overview of only those nodes that are in the live feed."""
+    """The overview table of only the nodes in the live feed.
+
+    This is what a page that polls ``latest_metrics_feed`` shows.
+    """
     return dashboard.overview(latest_metrics_feed(spark, data_dir))
 
 
 def vram_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The memory overflow alert for every node whose newest peak is critical."""
+    """The memory overflow alerts that are due now.
+
+    One row, with title and detail text, for each named node whose newest peak is at least 95
+    percent before rounding. Older rows raise nothing.
+    """
     return dashboard.memory_alerts(dashboard.newest_rows(catalog.history(spark, data_dir)))
 
 
 def trend_buffer(
     spark: SparkSession, data_dir: str, points: int = dashboard.BUFFER_POINTS
 ) -> DataFrame:
-    """Each node's newest trend points, skipping those that repeat the previous update time."""
+    """Each node's newest trend points, without stale repeats.
+
+    A row with the same update time as the row before it brings no news and is skipped. Of the
+    others, the newest ``points`` per node are kept, with missing measures as 0.
+    """
     return dashboard.trend_buffer(catalog.history(spark, data_dir), points)
 
 
 def live_chart_series(
     spark: SparkSession, data_dir: str, slots: int = dashboard.CHART_SLOTS
 ) -> DataFrame:
-    """Every node's start-up chart, padded on the left to a fixed number of slots."""
+    """Every node's start-up chart, padded to a fixed width.
+
+    Takes the node's newest ``slots`` rows, skips stale repeats, and aligns the rest to the right.
+    Unfilled slots hold nulls, so that all charts share one time axis.
+    """
     return dashboard.start_up_charts(catalog.history(spark, data_dir), slots)
 
 
 def node_gauges(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every node's stat cards: its last trend point and the fill of the gauges."""
+    """Every node's stat cards and the fill of its gauges.
+
+    One row per node, from its last trend point. The throughput gauge is full at 2,500 tokens per
+    second and the latency gauge at 600 ms.
+    """
     return dashboard.gauges(catalog.history(spark, data_dir))
 
 
 def new_node_discovery(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The nodes that have history but are not in the inventory."""
+    """The nodes that have history but are not in the inventory.
+
+    One row per such name with the model and update time of its newest row, ready to be
+    registered. An empty name is shown as ``Unknown``.
+    """
     history = catalog.history(spark, data_dir)
     return inventory.unknown_nodes(history, catalog.inventory(spark, data_dir))

@@ -9,24 +9,40 @@ from fleetgauge.sources import catalog
 
 
 def approx_latency_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimates of every node's median and tail time to first token."""
+    """Estimate every node's median and tail time to first token.
+
+    One row per node, from a small sketch instead of a sort. Each estimate is within a thousandth
+    of its true rank.
+    """
     return estimates.ttft_percentiles(catalog.telemetry(spark, data_dir))
 
 
 def approx_active_nodes(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Store hourly sketches, and estimate from them the nodes per hour, per day and overall."""
+    """Estimate the reporting and overloaded nodes per hour, day and overall.
+
+    Distinct counts can't be added up, but sketches can. One sketch per hour is stored, and all
+    longer periods are answered from those without the history.
+    """
     output = output or new_folder(spark, "sketches")
     sketches = upkeep.sketch_hours(catalog.history(spark, data_dir), output)
     return estimates.active_nodes(sketches.read())
 
 
 def approx_eviction_heavy_hitters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The nodes that cause at least a thousandth of the fleet's cache evictions."""
+    """Find the nodes that cause a noticeable share of all cache evictions.
+
+    One row per node with at least a thousandth of the fleet's evictions, beside the fleet's
+    total.
+    """
     return estimates.eviction_heavy_hitters(catalog.telemetry(spark, data_dir))
 
 
 def node_reading_sample(
     spark: SparkSession, data_dir: str, size: int = estimates.SAMPLE_SIZE, seed: int = 0
 ) -> DataFrame:
-    """An equal-sized random sample of raw readings from every node, for inspection."""
+    """Draw the same number of raw readings from every node, for inspection.
+
+    The busiest name can't crowd out the others. Each pick has the ``weight`` of the readings it
+    stands for, and the same ``seed`` gives the same picks in any row order.
+    """
     return estimates.reading_sample(catalog.telemetry(spark, data_dir), size, seed)

@@ -9,26 +9,47 @@ from fleetgauge.sources import catalog
 def node_behavior_clusters(
     spark: SparkSession, data_dir: str, groups: int = models.BEHAVIOR_GROUPS
 ) -> DataFrame:
-    """Groups of nodes that behave alike, as an alternative to the fixed health bands."""
+    """Learn groups of nodes that behave alike.
+
+    One row per node with its mean memory use, throughput, latency and cache hit rate, and its
+    k-means ``cluster`` over those four, standardised. Unlike the fixed health bands, the groups
+    follow the fleet.
+    """
     return models.behavior_clusters(catalog.history(spark, data_dir), groups)
 
 
 def ttft_load_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per GPU model, the first-token time that memory use, queueing and evictions cost."""
+    """Fit what memory use, queueing and evictions cost in first-token time.
+
+    One row per GPU model with at least 100 plausible readings: the least-squares coefficients in
+    milliseconds per unit, and the quality of the fit. They are null if the fit is not unique.
+    """
     return models.ttft_load_model(catalog.telemetry(spark, data_dir))
 
 
 def telemetry_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Readings that don't fit their GPU model's normal mix of metrics."""
+    """Flag readings that don't fit their GPU model's normal mix of metrics.
+
+    One row per reading whose squared Mahalanobis distance over five metrics is above 25. This
+    finds odd combinations, such as high latency on an idle node, that cross no single threshold.
+    """
     return models.anomalies(catalog.telemetry(spark, data_dir))
 
 
 def overload_prediction(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For the newest fifth of the history, the chance of critical memory use within a minute."""
+    """Learn to warn of critical memory use a minute of batches ahead.
+
+    A logistic regression is trained on the oldest four fifths of the history. Returns the newest
+    fifth with the predicted ``probability`` beside the ``label`` of what really happened.
+    """
     examples = predictions.overload_examples(catalog.history(spark, data_dir))
     return predictions.predict_overload(examples)
 
 
 def throughput_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each node's newest minute of throughput, beside its forecast from the earlier history."""
+    """Forecast each node's throughput for its next twelve batches.
+
+    Each node's newest twelve values are held out and predicted from the earlier history. Returns
+    the ``forecast`` beside the ``actual`` value, for nodes with at least 36 values.
+    """
     return predictions.forecast_throughput(catalog.history(spark, data_dir))

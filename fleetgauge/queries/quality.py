@@ -7,21 +7,40 @@ from fleetgauge.sources import catalog
 
 
 def raw_log_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fields that nodes send but the fixed schema ignores or can't read, and since when."""
+    """Find the fields that nodes send but the schema ignores or can't read.
+
+    One row per top-level name and kind of JSON value, over the files that are exactly one object.
+    Its status is ``ok``, ``unknown`` or ``mismatch``, and its first and last arrival point to the
+    rollout that changed the format.
+    """
     return records.schema_drift(catalog.raw_logs(spark, data_dir))
 
 
 def telemetry_field_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Missing values, impossible values and range of every numeric field per GPU model."""
+    """Profile every numeric field per GPU model.
+
+    One row per model and field, with its nulls, impossible values, range and mean over all
+    telemetry rows. It shows which sensors are missing or broken before they distort a report.
+    """
     return quality.field_profile(catalog.telemetry(spark, data_dir))
 
 
 def arrival_lag_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How late and disordered each node's files arrive, and which clocks look wrong."""
+    """Measure how late and how disordered each node's files arrive.
+
+    A reading's lag is its arrival minus its own time. One row per node gives the range and exact
+    median of the lags, and counts late and overtaken readings. A median of more than half a
+    minute either way marks the node's clock as suspect.
+    """
     return quality.arrival_lag(catalog.telemetry(spark, data_dir))
 
 
 def inventory_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The inventory against what really reports: live, silent, never seen and unlisted nodes."""
+    """Compare the inventory with the nodes that really report.
+
+    One row per listed or reporting name, which is ``live``, ``silent``, ``never_reported`` or
+    ``unlisted``. Silence is measured up to the newest arrival in the telemetry, so neither the
+    nodes' clocks nor the time of the run matter.
+    """
     telemetry = catalog.telemetry(spark, data_dir)
     return inventory.reconcile(telemetry, catalog.inventory(spark, data_dir))

@@ -7,59 +7,108 @@ from fleetgauge.sources import catalog
 
 
 def alert_threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many alerts each memory threshold from 80 to 100 percent would have raised."""
+    """Replay the history against other memory alert thresholds.
+
+    One row for each threshold from 80 to 100 percent, with the alerts it would have raised, the
+    nodes affected and the minutes spent alerting. It helps to choose a line that people won't
+    ignore.
+    """
     return alerts.threshold_sweep(catalog.history(spark, data_dir))
 
 
 def pressure_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each node's separate episodes of overload, evictions and idleness."""
+    """Split overload, evictions and idleness into separate episodes.
+
+    The summary only counts such batches. This has one row per unbroken run of them on a node,
+    with its start, end and peak. A pause of over a minute ends a run.
+    """
     return alerts.episodes(catalog.history(spark, data_dir))
 
 
 def alert_lead_up(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The minute before each moment at which a node crosses the critical memory line."""
+    """Summarise the minute before each crossing of the critical memory line.
+
+    One row per reading at which a node reaches 95 percent from below, with its memory use, queue,
+    latency and evictions in the 60 seconds before. It shows whether an overflow could have been
+    seen coming.
+    """
     return alerts.lead_ups(catalog.telemetry(spark, data_dir))
 
 
 def time_weighted_usage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each node's tokens served and seconds overloaded or idle, by elapsed time."""
+    """Tokens served and seconds overloaded or idle, by elapsed time.
+
+    The summary adds rates and counts rows, which assumes evenly spaced reports. Here each reading
+    holds until the node's next one, for at most five seconds. One row per node.
+    """
     return series.time_weighted_usage(catalog.telemetry(spark, data_dir))
 
 
 def node_availability(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each node's reporting outages, and its availability between first and last reading."""
+    """Measure each node's reporting outages and availability.
+
+    An outage is over half a minute between two readings. One row per node, covering its first to
+    its last reading. Readings dated more than a day from their arrival come from a wrong clock
+    and are ignored.
+    """
     return series.availability(catalog.telemetry(spark, data_dir))
 
 
 def series_resample_fill(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every node's readings on a five-second grid, carried across short gaps."""
+    """Put every node's readings on a regular five-second grid.
+
+    Each tick shows the node's latest reading and its age, as long as that is under a minute.
+    Longer gaps stay empty. On the grid, nodes can be compared and added up tick by tick.
+    """
     return series.resample(catalog.telemetry(spark, data_dir))
 
 
 def chart_downsample(
     spark: SparkSession, data_dir: str, points: int = series.CHART_POINTS
 ) -> DataFrame:
-    """Each node's whole history in a few chart points that keep its memory peaks."""
+    """Shrink each node's whole history to at most ``points`` chart points.
+
+    Each point stands for an equal share of the node's rows and keeps their lowest and highest
+    memory peak, so no spike is averaged away.
+    """
     return series.downsample(catalog.history(spark, data_dir), points)
 
 
 def vram_smoothed_trend(
     spark: SparkSession, data_dir: str, weight: float = series.SMOOTHING
 ) -> DataFrame:
-    """Each node's memory use, smoothed exponentially."""
+    """Smooth each node's memory use exponentially.
+
+    One row per history row of a named node that has a value. The new value counts with ``weight``
+    and the previous result with the rest, so the trend shows through the noise.
+    """
     return series.smoothed_vram(catalog.history(spark, data_dir), weight)
 
 
 def ttft_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Readings whose time to first token jumps far above the node's recent level."""
+    """Flag readings whose time to first token jumps far above the usual.
+
+    One row per reading that is over four standard deviations above the node's 30 readings before
+    it. Judging a node by its own level suits fast and slow hardware alike.
+    """
     return latency.spikes(catalog.telemetry(spark, data_dir))
 
 
 def ttft_drift_alarms(spark: SparkSession, data_dir: str) -> DataFrame:
-    """An alarm whenever a node has piled up too much first-token time above the allowance."""
+    """Raise an alarm when a node has been a little too slow for too long.
+
+    First-token time above 200 ms piles up as debt, and faster batches pay it off. One row each
+    time the debt passes 3,000 ms, after which it starts again from zero. This catches slowdowns
+    too mild to be spikes.
+    """
     return drift.drift_alarms(catalog.history(spark, data_dir))
 
 
 def ttft_robust_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each node's normal first-token time and spread, with spikes discarded repeatedly."""
+    """Find each node's normal first-token time and spread.
+
+    Values more than three standard deviations from the mean are discarded, again and again, up to
+    ten times. One row per node describes what is left, as a basis for thresholds that spikes have
+    not inflated.
+    """
     return latency.robust_baseline(catalog.telemetry(spark, data_dir))

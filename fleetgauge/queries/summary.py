@@ -13,7 +13,13 @@ from fleetgauge.sources.tables import Delivery
 def node_summary_refresh(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
-    """Replace the summary table by one row per node, with a health score, and return it."""
+    """Summarise the whole history per node, with a health score.
+
+    The score runs from 0 to 100, and higher is worse: up to 60 points for the share of overloaded
+    batches, up to 30 for the share with cache evictions, and one for every 10 ms of mean
+    first-token time above 200. The summary table is replaced in one step, unless the history is
+    empty, and is returned.
+    """
     summary = SummaryTable(spark, output or new_folder(spark, "summary"))
     summary.refresh(catalog.history(spark, data_dir))
     return summary.read()
@@ -22,7 +28,12 @@ def node_summary_refresh(
 def node_summary_incremental(
     spark: SparkSession, data_dir: str, output: str | None = None, deliveries: int = 2
 ) -> DataFrame:
-    """Summarise the stored history, then upsert the telemetry's batches delivery by delivery."""
+    """Keep the node summary current without reading old history again.
+
+    The stored history is summarised once. The telemetry's batches are then upserted in several
+    ``deliveries``, each of which counts once however often it is applied. Returns the summary,
+    which equals a full refresh over all the rows.
+    """
     summary = SummaryTable(spark, output or new_folder(spark, "incremental"))
     summary.apply(catalog.history(spark, data_dir), Delivery("stored history"))
     readings = catalog.telemetry(spark, data_dir).filter("instance_id IS NOT NULL")
@@ -31,49 +42,85 @@ def node_summary_incremental(
 
 
 def summary_refresh_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What each periodic refresh publishes: every node's cumulative health at that point."""
+    """Show what each periodic summary refresh would have published.
+
+    One row per refresh and node seen so far, with its cumulative counts and health score. A
+    refresh follows every twelfth non-empty batch of the telemetry.
+    """
     return health.refresh_snapshots(catalog.telemetry(spark, data_dir))
 
 
 def summary_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The regular nodes with all their summary columns, worst health first."""
+    """The regular nodes with all their summary columns, worst health first.
+
+    Regular nodes are those whose name starts with ``vLLM-Node-``. Equal scores are ordered by
+    name, so the positions are stable.
+    """
     return reports.report(_summary(spark, data_dir))
 
 
 def ranked_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The report's nodes ranked by each sortable column, in both directions."""
+    """Rank the report's nodes by each sortable column, in both directions.
+
+    Nine rows per node, so a page can re-sort or page through a large fleet by filtering on a
+    rank. Missing values sort as 0, and ties keep the report's order.
+    """
     return reports.rankings(_summary(spark, data_dir))
 
 
 def cluster_cards(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The cluster's headline figures: nodes, tokens, alerts, evictions and first-token time."""
+    """The headline figures of the summary page.
+
+    One row with the regular nodes' number, tokens, overloaded batches, batches with evictions and
+    mean first-token time. A missing value counts as 0, also in the mean.
+    """
     return reports.headline_figures(_summary(spark, data_dir))
 
 
 def behavior_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The report as display text, with cache and health bands."""
+    """The summary page's node table as display text.
+
+    One row per node of ``summary_report``, with abbreviated numbers and with bands for the cache
+    hit rate and the health score.
+    """
     return reports.behavior_table(_summary(spark, data_dir))
 
 
 def health_score_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each node's health band, and whether memory, evictions or latency cause its score."""
+    """Show what drives each node's health score.
+
+    One row per node with its band, its points for memory, evictions and latency, and the cause
+    with the most points, which says where to start fixing it.
+    """
     return health.score_breakdown(catalog.history(spark, data_dir))
 
 
 def vram_severity_mix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many of each node's batches fell into each memory severity."""
+    """Count each node's batches by memory severity.
+
+    It tells a node that is always critical from one that only just became so. ``alert_rows`` can
+    be lower than ``critical_rows``, because severity follows the rounded peak and alerts do not.
+    """
     return health.severity_mix(catalog.history(spark, data_dir))
 
 
 def daily_health_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each node's health per day, and its moves to a better or worse band."""
+    """Score each node's health day by day.
+
+    One row per named node and day of update time, compared with the node's previous day that has
+    rows: its band is ``better``, ``worse`` or the ``same``.
+    """
     return health.daily_changes(catalog.history(spark, data_dir))
 
 
 def rolling_health(
     spark: SparkSession, data_dir: str, span: int = health.ROLLING_ROWS
 ) -> DataFrame:
-    """Health over each node's last five minutes of batches, undiluted by its older history."""
+    """Score health over each node's latest batches only.
+
+    One row per history row of a named node, scored over the ``span`` rows that end with it. Fresh
+    trouble shows at once, where the summary dilutes it in the whole history.
+    """
     return health.rolling_scores(catalog.history(spark, data_dir), span)
 
 

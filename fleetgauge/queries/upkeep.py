@@ -12,7 +12,11 @@ from fleetgauge.sources import catalog
 def history_replay_cleanup(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
-    """Write the history without the duplicates that replayed batches left, and return it."""
+    """Remove the duplicates that replayed batches left in the history.
+
+    Of rows that are equal in all but their id, the first stays, with the number of ``copies``.
+    Rows without an update time are all kept. The cleaned table is written and returned.
+    """
     output = output or new_folder(spark, "cleanup")
     return upkeep.clean_replays(catalog.history(spark, data_dir), output).read()
 
@@ -20,7 +24,12 @@ def history_replay_cleanup(
 def history_day_compaction(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
-    """Rewrite the history in few files per day, and return a manifest of what was written."""
+    """Rewrite the history in few files per day.
+
+    Years of small appends are slow to list and scan. No row changes or is lost, and rows without
+    a valid time go to a day of null. Returns the counts and sums of each day, read from the
+    written table, to be checked against the source.
+    """
     output = output or new_folder(spark, "compaction")
     days = upkeep.compact_days(catalog.history(spark, data_dir), output)
     return retention.day_manifest(days.read())
@@ -29,13 +38,22 @@ def history_day_compaction(
 def history_hourly_rollup(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
-    """Write the history condensed to hours per node and GPU model, and return it."""
+    """Condense the history to hours, for long-term keeping.
+
+    One row per hour, node and GPU model, written and returned. It holds sums and counts instead
+    of means, so any longer period can still be averaged and scored exactly.
+    """
     output = output or new_folder(spark, "rollup")
     return upkeep.roll_up_hours(catalog.history(spark, data_dir), output).read()
 
 
 def late_window_repair(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Publish a per-minute table from on-time readings, merge the late ones in, and return it."""
+    """Publish per-minute figures on time, then merge late readings in.
+
+    A reading is late if it arrives more than a minute after it was taken. Returns one row per
+    node and minute, whose ``outcome`` says if the repair inserted, updated or left it unchanged.
+    Merging the same readings again changes nothing.
+    """
     telemetry = catalog.telemetry(spark, data_dir)
     minutes = MinuteTable(spark, output or new_folder(spark, "minutes"))
     minutes.publish(telemetry)
@@ -46,7 +64,11 @@ def late_window_repair(spark: SparkSession, data_dir: str, output: str | None =
 def node_inventory_upsert(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
-    """Merge the hardware that nodes last reported into the inventory, and return it."""
+    """Merge the hardware that nodes last reported into the inventory.
+
+    Unknown nodes are registered, changed models and memory sizes are updated, and no node is
+    removed. Returns the written inventory with each node's ``outcome``.
+    """
     output = output or new_folder(spark, "inventory")
     registered, telemetry = catalog.inventory(spark, data_dir), catalog.telemetry(spark, data_dir)
     return upkeep.merge_inventory(registered, telemetry, output).read()

@@ -8,6 +8,8 @@ SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # A stream runs the same few dozen plans in every trigger; their code is compiled only once.
+    "spark.sql.codegen.cache.maxEntries": "1000",
     # Recording the Python call site of every column makes planning a micro-batch much slower.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

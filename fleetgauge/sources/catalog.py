@@ -25,8 +25,7 @@ def path_of(data_dir: str, name: str) -> str:
 
 def telemetry(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per loaded metric file. Rows with the same ``file_id`` are copies."""
-    loaded = Table(spark, f"{data_dir}/records", schemas.DATED_RECORDS, "arrival_date")
-    if loaded.version:
+    if loaded := Table.published_at(spark, f"{data_dir}/records"):
         return landing.as_telemetry(loaded.read())
     return _read(spark, data_dir, "telemetry")
 
@@ -38,9 +37,8 @@ def raw_logs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def history(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per node, GPU model and batch; the highest ``id`` is the newest."""
-    live = Table(spark, f"{data_dir}/history", schemas.HISTORY | schemas.PERIOD, "period")
-    if live.version:
-        return live.read().drop("period")
+    if live := Table.published_at(spark, f"{data_dir}/history"):
+        return live.read().select(*schemas.HISTORY)
     return _read(spark, data_dir, "perf_history")
 
 

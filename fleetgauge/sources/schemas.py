@@ -78,7 +78,6 @@ PERIOD_SECONDS = 300
 
 RAW_LOGS = LANDED_FILE | {"body": "string"}
 QUARANTINED_FILES = LANDED_FILE | {"reason": "string", "body": "string"}
-DATED_RECORDS = LANDED_FILE | READING | {"arrival_date": "date"}
 TELEMETRY = {"file_id": "bigint", "arrived_at": "timestamp_ntz"} | READING
 SET_ASIDE = TELEMETRY | {"reason": "string"}
 HISTORY = {"id": "bigint"} | NODE_AND_MODEL | MEASURES

@@ -70,6 +70,14 @@ class _Manifest:
     folders: dict[str, list[str]] = field(default_factory=dict)
     delivered: dict[str, int] = field(default_factory=dict)
     notes: dict[str, int] = field(default_factory=dict)
+    schema: Schema = field(default_factory=dict)
+    partition: str | None = None
+
+    @classmethod
+    def newest(cls, table: Location) -> "_Manifest":
+        manifests = table / _MANIFESTS
+        names = [name for name in manifests.names() if name.endswith(".json")]
+        return cls(**json.loads((manifests / names[-1]).read_text())) if names else cls()
 
 
 class Table:
@@ -93,11 +101,17 @@ class Table:
         self.path = self._home.path
         self._divider = partition or _UNDIVIDED
         self._arrange = arrange or partial(in_few_files, partition=partition)
-        self._manifest = self._newest_manifest()
+        self._manifest = _Manifest.newest(self._home)
         self._own: dict[str, Location] = {}
         self._retired: deque[tuple[float, Location]] = deque()
         self._appended: set[str] = set()
 
+    @classmethod
+    def published_at(cls, spark: SparkSession, path: str) -> "Table | None":
+        """The table that a job has written at a path, or None if there is none."""
+        manifest = _Manifest.newest(Location.of(spark, path))
+        return cls(spark, path, manifest.schema, manifest.partition) if manifest.version else None
+
     @property
     def version(self) -> int:
         """How many writes have been published; 0 for a table that does not exist yet."""
@@ -121,7 +135,7 @@ class Table:
         return sorted(
             name
             for name, folders in self._manifest.folders.items()
-            if int(folders[-1].partition("-")[0]) > changed_after
+            if _version_of(folders[-1]) > changed_after
         )
 
     def partitions_of(self, rows: DataFrame) -> list[str]:
@@ -129,6 +143,16 @@ class Table:
         name = f"coalesce(string({self.partition}), '{NULL_PARTITION}')"
         return sorted(name for (name,) in rows.selectExpr(name).distinct().collect())
 
+    def superseded_folders(self) -> list[str]:
+        """The paths that earlier runs left behind, for the table's owner to clear away."""
+        used = set().union(*self._manifest.folders.values())
+        stored = [name.removeprefix("write=") for name in self._home.names() if "write=" in name]
+        return [
+            f"{self.path}/write={folder}"
+            for folder in stored
+            if folder not in used and _version_of(folder) <= self.version
+        ]
+
     def read(self, partitions: Iterable[str] | None = None) -> DataFrame:
         """All rows, or those of the named partitions. A table never written has no rows."""
         folders = self._manifest.folders
@@ -179,11 +203,6 @@ class Table:
         kept = without(self.read_beside(rows), rows, keys)
         self.replace_partitions(kept.unionByName(rows.select(*self.schema)), delivery)
 
-    def _newest_manifest(self) -> _Manifest:
-        manifests = self._home / _MANIFESTS
-        names = [name for name in manifests.names() if name.endswith(".json")]
-        return _Manifest(**json.loads((manifests / names[-1]).read_text()) if names else {})
-
     def _read(self, folders: dict[str, list[str]]) -> DataFrame:
         paths = [
             f"{self.path}/write={folder}/{self._divider}={name}"
@@ -224,7 +243,10 @@ class Table:
             return None
         self._own[folder] = target
         delivered = self._manifest.delivered | dict([delivery] if delivery else [])
-        self._publish(_Manifest(self.version + 1, folders, delivered, self._manifest.notes | notes))
+        notes = self._manifest.notes | notes
+        self._publish(
+            _Manifest(self.version + 1, folders, delivered, notes, self.schema, self.partition)
+        )
         return folder
 
     def _publish(self, manifest: _Manifest) -> None:
@@ -251,3 +273,7 @@ class Table:
         }
         if crowded:
             self._write(self._read(crowded), kept=slice(-APPENDS_PER_FOLDER))
+
+
+def _version_of(folder: str) -> int:
+    return int(folder.partition("-")[0])

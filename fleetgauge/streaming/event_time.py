@@ -82,10 +82,11 @@ class EventWindows(EventTimeJob):
 
     def merge(self, readings: DataFrame, delivery: Delivery) -> None:
         start = slot_start("reading_at", policy.BATCH_SECONDS)
-        new = BATCH_TOTALS.of(readings.withColumn("window_start", start), *_WINDOW_KEY, "period")
-        stored = self.windows.read_beside(readings).select(*new.columns)
-        merged = BATCH_TOTALS.merge(stored.union(new), *_WINDOW_KEY, "period")
-        self.windows.replace_partitions(batches.with_measures(merged), delivery)
+        totals = BATCH_TOTALS.of(readings.withColumn("window_start", start), *_WINDOW_KEY, "period")
+        if self.windows.version:
+            stored = self.windows.read_beside(readings).select(*totals.columns)
+            totals = BATCH_TOTALS.merge(stored.union(totals), *_WINDOW_KEY, "period")
+        self.windows.replace_partitions(batches.with_measures(totals), delivery)
 
     def result(self) -> DataFrame:
         return self.windows.read().select(*_WINDOW_KEY, "readings", *MEASURES)

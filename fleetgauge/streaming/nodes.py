@@ -12,14 +12,7 @@ from fleetgauge import policy
 from fleetgauge.functions.health import vram_severity
 from fleetgauge.functions.text import or_else
 from fleetgauge.functions.times import period, seconds, slot_start
-from fleetgauge.operators.readings import (
-    ARRIVAL_ORDER,
-    NODE,
-    TIME_ORDER,
-    named,
-    once_per_file,
-    timed,
-)
+from fleetgauge.operators.readings import ARRIVAL_ORDER, NODE, TIME_ORDER, named, timed
 from fleetgauge.plans.ordering import SplitOrder
 from fleetgauge.plans.picks import first_row, last_row
 from fleetgauge.plans.scratch import cached
@@ -99,17 +92,17 @@ class AlertTransitions(StreamJob):
             return
         verdict = f"""CASE WHEN vram_usage_percent >= {policy.VRAM_CRITICAL} THEN 'raised'
                            WHEN vram_usage_percent < {policy.VRAM_HIGH} THEN 'cleared' END"""
-        judged = named(batch).selectExpr("*", f"{verdict} AS transition", "true AS is_new")
+        judged = named(batch).selectExpr(
+            *NODE, *ARRIVAL_ORDER, "vram_usage_percent", f"{verdict} AS transition", "true AS is_new"
+        )
         decisive = judged.filter("transition IS NOT NULL")
         order = SplitOrder.fit(decisive, NODE, ["is_new", *ARRIVAL_ORDER])
-        readings = once_per_file(
-            decisive, "instance_id", "arrived_at", "vram_usage_percent", "transition", "is_new"
-        )
 
         # A node's last transition leads its new readings, and brings its count of alerts along.
+        # A copy repeats the verdict before it, so it drops out like any other repeat.
         last = self._last.read()
         rows = last.withColumn("is_new", F.lit(False))
-        rows = rows.unionByName(readings, allowMissingColumns=True)
+        rows = rows.unionByName(order.hot.thinned(decisive), allowMissingColumns=True)
         rows = order.previous(rows, before="transition")
         rows = rows.filter("NOT is_new OR transition != nvl(before, 'cleared')")
         counted = order.running(

@@ -29,6 +29,8 @@ def test_reports_run_on_what_the_monitor_wrote(spark, folders, tmp_path, capsys)
 
     main(["run", "vram_alerts", "--data", folders[-1]])
     assert "VRAM Overflow Risk on vLLM-Node-1" in capsys.readouterr().out
+    main(["table", f"{folders[-1]}/quarantine"])
+    assert "malformed" in capsys.readouterr().out
     saved = str(tmp_path / "report")
     main(["run", "summary_report", "--data", folders[-1], "--save", saved, "--format", "json"])
     assert values(spark.read.json(saved), "position", "avg_vram_usage") == [(1, 96.0), (2, 55.0)]
@@ -72,6 +74,7 @@ def test_every_query_is_listed_and_can_be_described(capsys):
         ("run nothing --data d", "no query 'nothing'"),
         ("run node_list limit=3 --data d", "takes no limit"),
         ("run node_history_full limit=many --data d", "many"),
+        ("table nowhere", "No table"),
         ("stream first-seen --input i --output o", "needs --data"),
         ("stream file-ingest --input i --output o --layout telemetry", "reads landed files"),
         ("monitor --input i --output o --refresh-every 0", "above 0"),

@@ -30,6 +30,13 @@ def test_a_table_that_was_never_written_is_empty(open_table):
     assert loads(open_table()) == []
 
 
+def test_a_published_table_can_be_opened_by_its_path_alone(spark, open_table, rows):
+    table = open_table()
+    assert Table.published_at(spark, table.path) is None
+    table.append(rows(("a", "east", 1)))
+    assert Table.published_at(spark, table.path).read().collect() == [("a", "east", 1)]
+
+
 def test_a_delivery_is_taken_once_also_after_reopening(open_table, rows):
     for number in (0, 1, 1, 0):
         open_table().append(rows(("a", "east", number)), delivery(number))
@@ -95,7 +102,7 @@ def test_small_appends_are_gathered_and_only_own_files_removed(
 
     table.replace(rows(("a", "east", 5)))
     assert len(list(tmp_path.glob("table/write=*"))) == 2
-    assert of_an_earlier_run.exists()
+    assert table.superseded_folders() == [str(of_an_earlier_run)]
 
 
 def test_a_folder_that_was_merely_named_cannot_be_discarded(spark, tmp_path):
