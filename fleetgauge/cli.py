@@ -214,11 +214,11 @@ def _table(options: argparse.Namespace) -> None:
 
 def _list(_: argparse.Namespace) -> None:
     """List the queries by subject."""
+    sections = []
     for module, members in groupby(queries.available().values(), inspect.getmodule):
-        print(inspect.getdoc(module).splitlines()[0])
-        for query in members:
-            print(f"  {query.__name__:30}{inspect.getdoc(query).splitlines()[0]}")
-        print()
+        lines = [f"  {each.__name__:31}{inspect.getdoc(each).splitlines()[0]}" for each in members]
+        sections.append("\n".join([inspect.getdoc(module), *lines]))
+    print("\n\n".join(sections))
 
 
 def _describe(options: argparse.Namespace) -> None:

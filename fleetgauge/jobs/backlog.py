@@ -9,7 +9,9 @@ from fleetgauge.sources.schemas import NUMBERED_BATCHES, QUARANTINED_FILES
 from fleetgauge.sources.tables import Table
 
 
-def catch_up(files: DataFrame, output: str, files_per_batch: int = policy.FILES_PER_TRIGGER) -> Table:
+def catch_up(
+    files: DataFrame, output: str, files_per_batch: int = policy.FILES_PER_TRIGGER
+) -> Table:
     """Write ``backlog_history``: the rows that a rate-limited ingest would have written.
 
     That ingest needs one trigger per batch. Here all batches are done in one parallel pass.

@@ -9,10 +9,12 @@ would end for every debt it could begin with. Chaining those small tables gives
 opening debts, from which all blocks are then scanned at once.
 """
 
+import math
 import sys
 from collections import deque
-from collections.abc import Iterator
-from itertools import accumulate
+from collections.abc import Iterable, Iterator
+from itertools import chain, groupby
+from operator import itemgetter
 
 import pandas as pd
 from pyspark import cloudpickle
@@ -43,16 +45,12 @@ def drift_alarms(
     bounded = f"greatest(least(avg_ttft_ms - {allowance_ms}, {limit_ms + 1}), -{limit_ms})"
     rows = order.in_blocks(rows).withColumn("change", F.expr(f"bigint(rint({bounded} * {_UNIT}))"))
 
-    placed = order.number(rows, "place")
-    opening = "IF(place = 1, 0, -1)"
+    placed, opening = order.number(rows, "place"), F.lit(0)
     if order.hot:
         placed = order.join_blocks(placed, _opening_debts(rows, order, limit))
-        opening = f"IF(id = first_id, debt, {opening})"
-    placed = (
-        placed.selectExpr(*rows.columns, "place", f"bigint({opening}) AS debt")
-        .repartition(order.block, "instance_id")
-        .sortWithinPartitions(order.block, "instance_id", "id")
-    )
+        opening = F.coalesce("debt", opening)
+    debt = F.when(order.opens_block(), opening).otherwise(-1).cast("bigint")
+    placed = order.arranged(placed.withColumn("debt", debt))
     alarms = placed.mapInPandas(lambda batches: _scan(batches, limit), placed.schema)
     alarms = order.previous(order.settled(alarms), previous_place="place")
     return order.number(alarms, "alarm_no").selectExpr(
@@ -64,34 +62,35 @@ def drift_alarms(
     )
 
 
-def block_effect(changes: list[int], limit: int) -> tuple[int, list[int], list[int]]:
-    """What a block does to any opening debt, in linear time.
+def block_effect(changes: Iterable[int], limit: int) -> tuple[int, list[int], list[int]]:
+    """What a block does to any opening debt, found in one pass that keeps no rows.
 
     A debt that never returns to zero grows by the block's total. Any other first does so at a
     turn, where the running sum sets a new high or low, and after that the opening debt no
     longer matters. Returns the total, the sum at each turn, and the closing debt after each.
     """
-    sums = list(accumulate(changes))
-    zero_again: dict[int, int] = {}
-    waiting: deque[int] = deque()
-    for row, reached in enumerate(sums):
-        while waiting and reached - sums[waiting[0]] > limit:
-            zero_again[waiting.popleft()] = row
-        while waiting and reached <= sums[waiting[-1]]:
-            zero_again[waiting.pop()] = row
-        waiting.append(row)
-    closing = [sums[-1] - reached for reached in sums]
-    for row in reversed(range(len(sums))):
-        closing[row] = closing[zero_again.get(row, row)]
-
-    turns, low, high = [0], sums[0], sums[0]
-    for row, reached in enumerate(sums):
-        if high - low > limit:
-            break
-        if not low <= reached <= high:
-            turns.append(row)
-            low, high = min(low, reached), max(high, reached)
-    return sums[-1], [sums[row] for row in turns], [closing[row] for row in turns]
+    total, low, high = 0, math.inf, -math.inf
+    turns: list[int] = []
+    # The different debts so far, highest first: the sum at which each was last zero, and the
+    # turns that led to it. Debts that return to zero in the same row become one.
+    debts: deque[tuple[int, list[int]]] = deque()
+    for change in changes:
+        total += change
+        at_zero = []
+        while debts and total - debts[0][0] > limit:
+            at_zero.append(debts.popleft()[1])
+        while debts and total <= debts[-1][0]:
+            at_zero.append(debts.pop()[1])
+        if high - low <= limit and not low <= total <= high:
+            low, high = min(low, total), max(high, total)
+            turns.append(total)
+            at_zero.append([total])
+        if at_zero:
+            *smaller, largest = sorted(at_zero, key=len)
+            largest.extend(chain(*smaller))
+            debts.append((total, largest))
+    closing = {turn: total - zero_at for zero_at, origins in debts for turn in origins}
+    return total, turns, [closing[turn] for turn in turns]
 
 
 def closing_debt(opening: int, total: int, turns: list[int], ends: list[int], limit: int) -> int:
@@ -101,26 +100,28 @@ def closing_debt(opening: int, total: int, turns: list[int], ends: list[int], li
 
 
 def _opening_debts(rows: DataFrame, order: SplitOrder, limit: int) -> DataFrame:
-    """For each block of a hot node, its ``first_id`` and the ``debt`` just before that row."""
-    address = f"instance_id string, {order.block} bigint, first_id bigint"
-
-    def effect(key: tuple, block: pd.DataFrame) -> pd.DataFrame:
-        changes = block.sort_values("id")["change"].tolist()
-        return pd.DataFrame([(*key, block["id"].min(), *block_effect(changes, limit))])
-
-    def chain(blocks: pd.DataFrame) -> pd.DataFrame:
-        debt, openings = 0, []
-        for *block, total, turns, ends in blocks.sort_values("first_id").itertuples(index=False):
-            openings.append((*block, debt))
+    """For each block of a hot node, the ``debt`` just before its first row."""
+    block_no = order.block
+    address = f"instance_id string, {block_no} bigint"
+
+    def effects(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        in_order = chain.from_iterable(batch.itertuples(False, None) for batch in batches)
+        for block, members in groupby(in_order, itemgetter(0, 1)):
+            yield pd.DataFrame([(*block, *block_effect(map(itemgetter(2), members), limit))])
+
+    def openings(blocks: pd.DataFrame) -> pd.DataFrame:
+        debt, found = 0, []
+        for *block, total, turns, ends in blocks.sort_values(block_no).itertuples(False, None):
+            found.append((*block, debt))
             debt = closing_debt(debt, total, turns, ends, limit)
-        return pd.DataFrame(openings)
+        return pd.DataFrame(found)
 
+    hot_rows = rows.filter(order.hot.matches).select("instance_id", block_no, "change", "id")
     return (
-        rows.filter(order.hot.matches)
-        .groupBy("instance_id", order.block)
-        .applyInPandas(effect, f"{address}, total bigint, turns array<bigint>, ends array<bigint>")
+        order.arranged(hot_rows)
+        .mapInPandas(effects, f"{address}, total bigint, turns array<bigint>, ends array<bigint>")
         .groupBy("instance_id")
-        .applyInPandas(chain, f"{address}, debt bigint")
+        .applyInPandas(openings, f"{address}, debt bigint")
     )
 
 

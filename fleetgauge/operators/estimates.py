@@ -55,12 +55,10 @@ def hourly_node_sketches(history: DataFrame) -> DataFrame:
 
 def active_nodes(sketches: DataFrame) -> DataFrame:
     """Distinct nodes per hour, per day and overall, from the hourly sketches alone."""
+    periods = "stack(3, 'hour', hour_start, 'day', day_start, 'total', NULL)"
     return (
         sketches.withColumn("day_start", slot_start("hour_start", 24 * 3600))
-        .selectExpr(
-            "*",
-            "stack(3, 'hour', hour_start, 'day', day_start, 'total', NULL) AS (level, period_start)",
-        )
+        .selectExpr("*", f"{periods} AS (level, period_start)")
         .groupBy("level", "period_start")
         .agg(
             F.sum("record_count").alias("record_count"),

@@ -1,6 +1,6 @@
 """The registered fleet against the one that reports."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetgauge import policy
@@ -52,6 +52,18 @@ def unknown_nodes(history: DataFrame, inventory: DataFrame) -> DataFrame:
     return without(newest, inventory.selectExpr("id AS name"), ["name"])
 
 
+def look_alike_names(history: DataFrame) -> DataFrame:
+    """The names that differ from another only in case, accents or surrounding spaces.
+
+    The ``usual_name`` is the spelling with the most rows.
+    """
+    names = named(history).groupBy("instance_id").agg(F.count("*").alias("record_count"))
+    alike = Window.partitionBy(F.collate(F.trim("instance_id"), "UNICODE_CI_AI"))
+    usual = F.min_by("instance_id", F.struct(-F.col("record_count"), "instance_id"))
+    spellings = {"usual_name": usual.over(alike), "spellings": F.count("*").over(alike)}
+    return names.withColumns(spellings).filter("spellings > 1")
+
+
 def with_reported_hardware(inventory: DataFrame, telemetry: DataFrame) -> DataFrame:
     """The inventory with each node's last complete hardware report.
 

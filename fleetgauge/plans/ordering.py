@@ -69,6 +69,15 @@ class SplitOrder:
             return rows
         return rows.withColumn(self.block, self.block_of_row)
 
+    def arranged(self, rows: DataFrame) -> DataFrame:
+        """The rows with each block together and in order, for a task to scan them one by one."""
+        together = self.in_blocks(rows).repartition(self.block, *self.keys)
+        return together.sortWithinPartitions(self.block, *self.keys, *self._sorted(*self.order))
+
+    def opens_block(self) -> Column:
+        """Whether a row is the first of its block."""
+        return F.row_number().over(self._within_block()) == 1
+
     def settled(self, rows: DataFrame) -> DataFrame:
         """Costly rows, computed once if there are hot groups: each step then reads them twice."""
         return materialize(rows) if self.hot else rows

@@ -2,7 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fleetgauge.operators import inventory, quality, records
+from fleetgauge import policy
+from fleetgauge.operators import inventory, quality, records, uploads
 from fleetgauge.sources import catalog
 
 
@@ -44,3 +45,37 @@ def inventory_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     telemetry = catalog.telemetry(spark, data_dir)
     return inventory.reconcile(telemetry, catalog.inventory(spark, data_dir))
+
+
+def node_name_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find node names that are probably one node spelled in several ways.
+
+    Such a node's history and health score are split, and a database that ignores case would
+    refuse the second name as a duplicate. One row per spelling, with the most usual one.
+    """
+    return inventory.look_alike_names(catalog.history(spark, data_dir))
+
+
+def bad_file_sources(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trace the files that end in the quarantine back to who sent them.
+
+    One row per site and node with such files, as named in the file's path, with their number by
+    reason and the first and last arrival. It tells one broken exporter from a broken site.
+    """
+    return uploads.bad_senders(catalog.raw_logs(spark, data_dir))
+
+
+def ingest_backlog(
+    spark: SparkSession,
+    data_dir: str,
+    files_per_trigger: int = policy.FILES_PER_TRIGGER,
+    interval_s: int = policy.BATCH_SECONDS,
+) -> DataFrame:
+    """Show whether the live ingest's limit on files keeps up with the uploads.
+
+    One row per trigger that finds new files, with the files it has to leave waiting and the
+    seconds until the last of them is taken. A delay that keeps growing means that the
+    dashboards fall behind for good, and the limit has to go up.
+    """
+    files = catalog.raw_logs(spark, data_dir)
+    return uploads.backlog_per_trigger(files, files_per_trigger, interval_s)

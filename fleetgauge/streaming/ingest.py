@@ -76,7 +76,8 @@ class Monitor(FileIngest):
     def _settle(self) -> None:
         closed = self.history.periods()[:-1]
         if len(closed) > self._settled_periods():
-            self._settled.replace(self._totals(closed), self._history_version(), periods=len(closed))
+            totals = self._totals(closed)
+            self._settled.replace(totals, self._history_version(), periods=len(closed))
 
     def _totals(self, oldest_periods: list[str]) -> DataFrame:
         """Each node's totals over the periods, of which only the unsettled ones are read."""

@@ -92,9 +92,8 @@ class AlertTransitions(StreamJob):
             return
         verdict = f"""CASE WHEN vram_usage_percent >= {policy.VRAM_CRITICAL} THEN 'raised'
                            WHEN vram_usage_percent < {policy.VRAM_HIGH} THEN 'cleared' END"""
-        judged = named(batch).selectExpr(
-            *NODE, *ARRIVAL_ORDER, "vram_usage_percent", f"{verdict} AS transition", "true AS is_new"
-        )
+        readings = named(batch).select(*NODE, *ARRIVAL_ORDER, "vram_usage_percent")
+        judged = readings.selectExpr("*", f"{verdict} AS transition", "true AS is_new")
         decisive = judged.filter("transition IS NOT NULL")
         order = SplitOrder.fit(decisive, NODE, ["is_new", *ARRIVAL_ORDER])
 

@@ -143,7 +143,11 @@ def _body(draw, second):
 
 def _raw_logs(draw, count):
     return [
-        {"file_path": f"site/log_{name}.json", "arrived_at": at(second), "body": _body(draw, second)}
+        {
+            "file_path": f"site/log_{name}.json",
+            "arrived_at": at(second),
+            "body": _body(draw, second),
+        }
         for name, second in zip(draw.sample(range(count), count), _arrivals(draw, count))
     ]
 

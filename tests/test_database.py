@@ -39,7 +39,8 @@ def test_replacing_the_rows_keeps_keys_and_constraints(spark, database):
     for forbidden in ("(2, 'the key again')", "(3, NULL)"):
         with pytest.raises(Py4JJavaError, match="IntegrityConstraintViolation"):
             database.execute(
-                "INSERT INTO names VALUES (9, 'rolled back')", f"INSERT INTO names VALUES {forbidden}"
+                "INSERT INTO names VALUES (9, 'rolled back')",
+                f"INSERT INTO names VALUES {forbidden}",
             )
     assert values(database.read(NAMES), "id", "name") == [(2, "b")]
 

@@ -166,9 +166,10 @@ def test_a_fleet_that_never_overloads_is_predicted_not_to(spark):
 
 
 def test_forecast_beats_repeating_the_last_value(spark, large_dir):
+    series = node_series(read_rows(large_dir, "perf_history"), "avg_throughput")
     held_out = sorted(
         (node, step, id_, actual, points[-13][1])
-        for node, points in node_series(read_rows(large_dir, "perf_history"), "avg_throughput").items()
+        for node, points in series.items()
         if len(points) >= 36
         for step, (id_, actual) in enumerate(points[-12:], 1)
     )
@@ -184,7 +185,8 @@ def test_forecast_beats_repeating_the_last_value(spark, large_dir):
 
 def test_held_out_values_do_not_change_the_forecast(spark, awkward_dir, split):
     rows = read_rows(awkward_dir, "perf_history")
-    last = {id_ for points in node_series(rows, "avg_throughput").values() for id_, _ in points[-12:]}
+    series = node_series(rows, "avg_throughput")
+    last = {id_ for points in series.values() for id_, _ in points[-12:]}
     changed = [row | {"avg_throughput": 1e6} if row["id"] in last else row for row in rows]
     before, after = (
         rows_of(predictions.forecast_throughput(history(spark, each)).drop("actual"))

@@ -1,12 +1,13 @@
 """Parsing landed files, and the jobs built on it, against Python's own JSON parser."""
 
 import json
-from collections import defaultdict
+import math
+from collections import Counter, defaultdict
 
 import pytest
 
 from fleetgauge.jobs.backfill import Backfill
-from fleetgauge.operators import records
+from fleetgauge.operators import records, uploads
 from fleetgauge.queries import ingest, quality
 from fleetgauge.sources import catalog, landing, schemas
 from tests.support import (
@@ -129,6 +130,42 @@ def test_schema_drift_lists_every_name_and_kind(spark, data_dir, files):
     assert values(result, *result.columns) == sorted(expected)
 
 
+def test_bad_files_are_counted_per_sender(spark, data_dir, files):
+    senders = defaultdict(list)
+    for file in files:
+        site, _, name = file["file_path"].partition("/log_")
+        sender = (site, name.rpartition("_")[0]) if "_" in name else (None, None)
+        senders[sender].append((reason(file["body"]), file["arrived_at"]))
+    expected = [
+        {"site": site, "node": node, "files": len(sent), "bad_files": len(bad)}
+        | {why: sum(why == found for found, _ in sent) for why in records.REASONS}
+        | {"first_bad_at": min(bad), "last_bad_at": max(bad)}
+        for (site, node), sent in senders.items()
+        if (bad := [arrival for why, arrival in sent if why])
+    ]
+    assert_same_rows(rows_of(quality.bad_file_sources(spark, data_dir)), expected)
+
+
+def test_the_sender_is_read_from_the_end_of_the_path(spark):
+    paths = ["file:/in/log_x_1.json/east/log_a_b_17.json#2", "log__17.json", "west/notes.txt"]
+    files = frame(spark, schemas.RAW_LOGS, [{"file_path": path, "body": ""} for path in paths])
+    senders = values(uploads.bad_senders(files), "site", "node")
+    assert senders == [(None, None), ("", ""), ("east", "a_b")]
+
+
+@pytest.mark.parametrize("limit", [4, 21])
+def test_backlog_equals_running_the_triggers_one_by_one(spark, data_dir, files, limit):
+    new = Counter(math.ceil((file["arrived_at"] - at(0)) / (at(5) - at(0))) for file in files)
+    expected, waiting = [], 0
+    for trigger in range(min(new), max(new) + 1):
+        waiting = max(0, waiting + new[trigger] - limit)
+        if new[trigger]:
+            delay = 5 * math.ceil(waiting / limit)
+            expected.append((at(5 * trigger), new[trigger], waiting, delay))
+    result = quality.ingest_backlog(spark, data_dir, limit)
+    assert values(result, *result.columns) == expected
+
+
 def test_streamed_history_equals_one_batch_run(spark, data_dir, loaded_dir):
     expected = sql_rows("batch_metrics", loaded_dir)
     for row in expected:
@@ -168,7 +205,7 @@ def test_backfill_adds_only_new_files(spark, awkward_dir, tmp_path):
         backfill = Backfill(spark, str(tmp_path))
         backfill.load(landed)
         backfill.recover(landed)
-    stored = [values(table.read(), "file_path") for table in (backfill.records, backfill.quarantine)]
+    stored = [values(each.read(), "file_path") for each in (backfill.records, backfill.quarantine)]
     assert sorted(stored[0] + stored[1]) == values(files, "file_path")
     assert backfill.recovered.read().count() == records.later_lines(files).count()
     assert backfill.records.version == 2

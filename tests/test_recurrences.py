@@ -1,6 +1,5 @@
 """Results that are defined step by step, against doing the steps one by one."""
 
-import random
 from collections import defaultdict
 from fractions import Fraction
 from math import sqrt
@@ -83,7 +82,7 @@ def test_block_effect_equals_scanning_the_block(changes, opening):
     debt = opening
     for change in changes:
         debt = debt + change if 0 <= debt + change <= 10 else 0
-    assert drift.closing_debt(opening, *drift.block_effect(changes, 10), 10) == debt
+    assert drift.closing_debt(opening, *drift.block_effect(iter(changes), 10), 10) == debt
 
 
 def test_robust_baseline(spark, data_dir):

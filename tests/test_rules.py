@@ -7,7 +7,7 @@ from random import Random
 import pytest
 
 from fleetgauge.functions import exact, health, text, times
-from fleetgauge.operators import dashboard, reports, serving
+from fleetgauge.operators import dashboard, inventory, reports, serving
 from fleetgauge.operators.summary import node_summary
 from tests.awkward import INVALID_TIMES
 from tests.support import frame, history, values
@@ -34,7 +34,8 @@ def test_health_scores(spark):
         *node("on the lines", (90.0, 0, 200.0)),
     ]
     summary = node_summary(history(spark, rows))
-    assert values(summary, "instance_id", "avg_ttft_ms", "vram_high_duration_min", "health_score") == [
+    columns = ["instance_id", "avg_ttft_ms", "vram_high_duration_min", "health_score"]
+    assert values(summary, *columns) == [
         ("capped", 700.0, 0.6, 100.0),
         ("mixed", 233.33, 0.2, 40.8),
         ("no latency", None, 0.0, 0.0),
@@ -84,13 +85,20 @@ def test_a_quiet_node_drops_out_of_the_feed_but_not_out_of_the_fleet(spark):
     assert values(serving.latest_per_node(rows, 4).filter("NOT in_feed"), "instance_id") == ["q"]
 
 
+def test_names_look_alike_across_case_spaces_and_unicode_forms(spark):
+    names = ["z\u00fcrich-1", "zu\u0308rich-1", " ZURICH-1", " ZURICH-1", "zurich-2", "zurich 2"]
+    found = inventory.look_alike_names(history(spark, [{"instance_id": name} for name in names]))
+    assert values(found, "usual_name", "spellings") == [(" ZURICH-1", 3)] * 3
+
+
 def test_only_the_columns_of_the_node_table_can_be_ranked(spark):
     with pytest.raises(ValueError, match="gpu_model"):
         reports.rankings(node_summary(history(spark, [])), ["gpu_model"])
 
 
 def test_only_real_times_in_the_agreed_form_are_valid(spark):
-    parsed = applied(spark, times.parse_time("x"), "string", ["2024-02-29T23:59:59.5", *INVALID_TIMES])
+    texts = ["2024-02-29T23:59:59.5", *INVALID_TIMES]
+    parsed = applied(spark, times.parse_time("x"), "string", texts)
     assert parsed == [datetime(2024, 2, 29, 23, 59, 59, 500_000)] + [None] * len(INVALID_TIMES)
 
 
@@ -111,5 +119,6 @@ def test_means_equal_decimal_arithmetic_in_any_row_order(spark, partitions):
     rows = [{"group": key, "x": float(x)} for key, group in enumerate(groups) for x in group]
     shuffled = frame(spark, {"group": "int", "x": "double"}, rows).repartition(partitions)
     means = shuffled.groupBy("group").agg(exact.decimal_mean("x", 2).alias("mean"))
-    expected = [(sum(group) / len(group)).quantize(Decimal("0.01"), ROUND_HALF_UP) for group in groups]
+    hundredth = Decimal("0.01")
+    expected = [(sum(group) / len(group)).quantize(hundredth, ROUND_HALF_UP) for group in groups]
     assert values(means, "group", "mean") == list(enumerate(map(float, expected)))

@@ -72,7 +72,7 @@ def test_running_values_equal_those_of_a_plain_window(rows, order):
 @pytest.mark.parametrize("reach", [1, 200])
 def test_neighbours_are_seen_across_any_number_of_blocks(rows, order, reach):
     def around(window):
-        return {"before": F.lag("id", reach).over(window), "after": F.lead("id", reach).over(window)}
+        return {"back": F.lag("id", reach).over(window), "ahead": F.lead("id", reach).over(window)}
 
     split = order.nearby(rows, around, before=reach, after=reach)
     assert_same_columns(split, rows.withColumns(around(plain_window())))

@@ -55,7 +55,8 @@ def test_a_reader_keeps_its_version_while_the_table_is_replaced(open_table, rows
 
 def test_a_failed_write_publishes_nothing(open_table, rows):
     open_table().append(rows(("a", "east", 1)))
-    failing = rows(("b", "east", 2), ("c", "west", 0)).selectExpr("node", "site", "2 / load AS load")
+    with_a_zero = rows(("b", "east", 2), ("c", "west", 0))
+    failing = with_a_zero.selectExpr("node", "site", "2 / load AS load")
     with pytest.raises(PySparkException, match="DIVIDE_BY_ZERO"):
         open_table().replace(failing, delivery(0))
     assert loads(open_table()) == [1]
