@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from fleetgauge.operators import estimates, inventory, retention
 from fleetgauge.sources.schemas import INVENTORY, schema_of
-from fleetgauge.sources.tables import Table, in_few_files
+from fleetgauge.sources.tables import Table
 
 
 def clean_replays(history: DataFrame, output: str) -> Table:
@@ -53,8 +53,9 @@ def merge_inventory(registered: DataFrame, telemetry: DataFrame, output: str) ->
 
 
 def _by_node(rows: DataFrame) -> DataFrame:
-    """Few files per day, sorted so that reading one node's history skips most of each."""
-    return in_few_files(rows, "day").sortWithinPartitions("day", "instance_id", "id")
+    """Files of even size that each hold a range of nodes, so one node's history is in few."""
+    order = ["day", "instance_id", "id"]
+    return rows.repartitionByRange(*order).sortWithinPartitions(*order)
 
 
 def _replaced(rows: DataFrame, path: str) -> Table:

@@ -8,11 +8,15 @@ from pyspark.sql import functions as F
 
 from fleetgauge.plans.scratch import materialize
 
-MIN_BLOCK_ROWS_SETTING = "spark.fleetgauge.minBlockRows"
+MIN_HOT_ROWS_SETTING = "spark.fleetgauge.minHotRows"
 MAX_BROADCAST_BYTES_SETTING = "spark.fleetgauge.maxBroadcastBytes"
-DEFAULT_MIN_BLOCK_ROWS = 10_000
+DEFAULT_MIN_HOT_ROWS = 20_000
 DEFAULT_MAX_BROADCAST_BYTES = 32 * 2**20
 
+# Blocks reach their tasks by hash, which spreads them evenly only if there are enough of them.
+_MIN_BLOCKS = 128
+_BLOCKS_PER_SMALLEST_HOT_KEY = 20
+
 
 def key_hash(keys: Sequence[str]) -> Column:
     """One number per key. Without keys, all rows share it."""
@@ -30,8 +34,8 @@ def shuffle_tasks(rows: DataFrame) -> int:
 class HotKeys:
     """The keys that alone exceed one task's fair share of the rows, known by their hashes.
 
-    They are cut into blocks of half a share, or more if that would be tiny. So the number of
-    hot keys and of blocks is bounded by the number of shuffle tasks, however large the data is.
+    They are cut into blocks of a fraction of that share. So the number of hot keys and of blocks
+    follows the number of shuffle tasks, however large the data is.
     """
 
     keys: tuple[str, ...]
@@ -43,13 +47,15 @@ class HotKeys:
     def find(cls, rows: DataFrame, keys: Sequence[str]) -> "HotKeys":
         """Count the rows per key in one narrow, map-side combined pass."""
         settings = rows.sparkSession.conf
-        min_rows = int(settings.get(MIN_BLOCK_ROWS_SETTING, str(DEFAULT_MIN_BLOCK_ROWS)))
-        max_blocks = 2 * shuffle_tasks(rows)
+        min_rows = int(settings.get(MIN_HOT_ROWS_SETTING, str(DEFAULT_MIN_HOT_ROWS)))
+        tasks = shuffle_tasks(rows)
         sizes = rows.select(key_hash(keys).alias("hash")).rollup("hash").count()
-        large = sizes.filter(f"count > {2 * min_rows}")
-        largest = dict(large.orderBy(F.desc("count")).limit(max_blocks).collect())
-        block_rows = max(min_rows, largest.pop(None, 0) // max_blocks)
-        hashes = tuple(sorted(key for key, size in largest.items() if size > 2 * block_rows))
+        large = sizes.filter(f"count > {min_rows}").orderBy(F.desc("count"))
+        largest = dict(large.limit(tasks + 1).collect())
+        total = largest.pop(None, 0)
+        hashes = tuple(sorted(key for key, size in largest.items() if size * tasks > total))
+        max_blocks = max(_MIN_BLOCKS, 2 * tasks)
+        block_rows = max(total // max_blocks, min_rows // _BLOCKS_PER_SMALLEST_HOT_KEY) + 1
         return cls(tuple(keys), hashes, block_rows, max_blocks)
 
     def __bool__(self) -> bool:

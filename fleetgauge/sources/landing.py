@@ -3,6 +3,8 @@
 ``json`` is the folder tree that nodes upload to, with one record per file. Listing millions of
 tiny files is what limits ingest, so a large fleet lands them together, in one of two layouts:
 ``lines`` has one record per line, and ``bundles`` is Parquet with one file per row.
+
+Spark doesn't list files of zero bytes, so these give no row.
 """
 
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession

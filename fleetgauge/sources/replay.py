@@ -1,6 +1,7 @@
 """A stored table played back as a stream, to run the streaming jobs over past data."""
 
 import hashlib
+import json
 import math
 import uuid
 from collections.abc import Iterator
@@ -33,16 +34,7 @@ class Replay:
         self._schema = ddl(catalog.TABLES[table])
         self._source = Location.of(spark, catalog.path_of(data_dir, table))
         self._own_copy: Location | None = None
-
-        home = Location.of(spark, folder)
-        copy_name = home / f"{hashlib.sha256(self._source.path.encode()).hexdigest()}.txt"
-        if not copy_name.exists():
-            slices = max(min_slices, math.ceil(self._source.size() / self._slice_bytes()))
-            name = uuid.uuid4().hex if slices > 1 else ""
-            if name:
-                self._own_copy = self._divide(slices, (home / name).create_folder())
-            copy_name.create_file(name)
-        self._copy = home / name if (name := copy_name.read_text()) else None
+        self._copy = self._sliced_copy(Location.of(spark, folder), min_slices)
 
     def __enter__(self) -> "Replay":
         return self
@@ -79,6 +71,23 @@ class Replay:
                 (waiting / name).move_to(target)
                 yield target.path
 
+    def _sliced_copy(self, home: Location, min_slices: int) -> Location | None:
+        """Where the slices lie, if there are any. The first run decides that for all later ones."""
+        size = self._source.size()
+        record = home / f"{hashlib.sha256(self._source.path.encode()).hexdigest()}.json"
+        if not record.exists():
+            slices = max(min_slices, math.ceil(size / self._slice_bytes()))
+            name = uuid.uuid4().hex if slices > 1 else None
+            if name:
+                self._own_copy = self._divide(slices, (home / name).create_folder())
+            record.create_file(json.dumps({"copy": name, "size": size}))
+        recorded = json.loads(record.read_text())
+        if not recorded["copy"]:
+            return None
+        if recorded["size"] != size:
+            raise ValueError(f"{self._source.path} has changed; replay it into a new output folder")
+        return home / recorded["copy"]
+
     def _slice_bytes(self) -> int:
         default = DEFAULT_SLICE_BYTES_PER_CORE * self._spark.sparkContext.defaultParallelism
         return int(self._spark.conf.get(SLICE_BYTES_SETTING, str(default)))

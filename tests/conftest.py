@@ -3,7 +3,7 @@ from pathlib import Path
 
 import pytest
 
-from fleetgauge.plans.skew import MAX_BROADCAST_BYTES_SETTING, MIN_BLOCK_ROWS_SETTING
+from fleetgauge.plans.skew import MAX_BROADCAST_BYTES_SETTING, MIN_HOT_ROWS_SETTING
 from fleetgauge.session import build_session
 from tests import awkward
 from tests.support import settings, write_tables
@@ -52,7 +52,7 @@ def awkward_dir(tmp_path_factory):
 def split(spark):
     """Small groups count as hot, no lookup is small enough to broadcast, and time has a zone."""
     changes = {
-        MIN_BLOCK_ROWS_SETTING: "3",
+        MIN_HOT_ROWS_SETTING: "6",
         MAX_BROADCAST_BYTES_SETTING: "0",
         "spark.sql.session.timeZone": "America/New_York",
     }

@@ -30,6 +30,7 @@ from tests.support import (
     reading,
     telemetry,
     values,
+    write_tables,
 )
 
 IN_ANY_ORDER = {
@@ -126,6 +127,16 @@ def test_replay_releases_every_row_once_oldest_first(spark, awkward_dir, tmp_pat
     assert all(earlier[-1] < later[0] for earlier, later in zip(slices, slices[1:]))
 
 
+def test_a_table_that_changed_after_it_was_sliced_is_refused(spark, tmp_path):
+    def open_with(rows):
+        data_dir = write_tables(tmp_path / "data", telemetry=rows)
+        return Replay(spark, data_dir, "telemetry", tmp_path / "replay", min_slices=2)
+
+    open_with([reading(1, 0)])
+    with pytest.raises(ValueError, match="has changed"):
+        open_with([reading(1, 0), reading(2, 9)])
+
+
 def test_silence_is_reported_before_the_node_returns(spark, tmp_path):
     job = SilenceAlerts(spark, tmp_path)
 
