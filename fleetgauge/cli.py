@@ -3,7 +3,9 @@
 import argparse
 import inspect
 import logging
-from collections.abc import Callable, Sequence
+import signal
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from itertools import groupby
 
 from pyspark.sql import DataFrame, SparkSession
@@ -254,4 +256,19 @@ def _follow(spark: SparkSession, job: StreamJob, options: argparse.Namespace) ->
         rows = landing.stream_files(spark, options.input, options.layout, options.files_per_trigger)
         if job.input_table == "telemetry":
             rows = landing.as_telemetry(records.parse_files(rows))
-    job.run(rows, options.checkpoint, None if options.once else options.interval)
+    with _stopped_by_signals(job):
+        job.run(rows, options.checkpoint, None if options.once else options.interval)
+
+
+@contextmanager
+def _stopped_by_signals(job: StreamJob) -> Iterator[None]:
+    """Let Ctrl-C or a service manager end the job in good order, with its results published."""
+    previous = {
+        number: signal.signal(number, lambda *_: job.request_stop())
+        for number in (signal.SIGINT, signal.SIGTERM)
+    }
+    try:
+        yield
+    finally:
+        for number, handler in previous.items():
+            signal.signal(number, handler)

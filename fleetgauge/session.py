@@ -6,19 +6,28 @@ from pyspark.sql import SparkSession
 
 SETTINGS = {
     "spark.ui.enabled": "false",
+    "spark.ui.showConsoleProgress": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Without this, even a tiny cached micro-batch is spread over every shuffle partition.
+    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
     # A stream runs the same few dozen plans in every trigger; their code is compiled only once.
     "spark.sql.codegen.cache.maxEntries": "1000",
     # Recording the Python call site of every column makes planning a micro-batch much slower.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+
 
 def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or reuse a session. The master and its resources are left to ``spark-submit``."""
     builder = SparkSession.builder.appName("fleetgauge")
-    return builder.config(map={**SETTINGS, **(settings or {})}).getOrCreate()
+    spark = builder.config(map={**SETTINGS, **(settings or {})}).getOrCreate()
+    context = spark.sparkContext
+    if runs_on_one_machine(spark) and not context.getConf().contains(_SHUFFLE_PARTITIONS):
+        spark.conf.set(_SHUFFLE_PARTITIONS, context.defaultParallelism)
+    return spark
 
 
 def runs_on_one_machine(spark: SparkSession) -> bool:

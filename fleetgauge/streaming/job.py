@@ -1,6 +1,7 @@
 """What all streaming jobs have in common."""
 
 import logging
+import threading
 import time
 from abc import ABC, abstractmethod
 
@@ -29,6 +30,9 @@ class StreamJob(ABC):
     def __init__(self, spark: SparkSession, output: str) -> None:
         self.spark = spark
         self.output = str(output)
+        self._stop_requested = False
+        self._between_writes = threading.Event()
+        self._between_writes.set()
 
     def transform(self, stream: DataFrame) -> DataFrame:
         """The streaming operators that run before ``write``."""
@@ -61,14 +65,18 @@ class StreamJob(ABC):
     def run(
         self, stream: DataFrame, checkpoint: str | None = None, interval_s: float | None = None
     ) -> None:
-        """``start``, wait until the query ends or is interrupted, and ``finish``."""
+        """``start``, wait until the input ends or a stop is requested, and ``finish``."""
         query = self.start(stream, checkpoint, interval_s)
-        try:
-            query.awaitTermination()
-        except KeyboardInterrupt:
-            query.stop()
+        while not query.awaitTermination(timeout=1):
+            if self._stop_requested:
+                self._between_writes.wait()
+                query.stop()
         self.finish()
 
+    def request_stop(self) -> None:
+        """Have ``run`` end after the current micro-batch. Safe to call from a signal handler."""
+        self._stop_requested = True
+
     def replay(self, data_dir: str, min_slices: int = 1) -> DataFrame:
         """Stream the job's input table through it in order of arrival, and return the result.
 
@@ -94,6 +102,10 @@ class StreamJob(ABC):
         # Batch numbers start again with a new checkpoint, and so does the query's id.
         query_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
         started = time.monotonic()
-        self.write(batch, Delivery(query_id, batch_id))
+        self._between_writes.clear()
+        try:
+            self.write(batch, Delivery(query_id, batch_id))
+        finally:
+            self._between_writes.set()
         elapsed = time.monotonic() - started
         _log.info("%s wrote micro-batch %d in %.1f s", type(self).__name__, batch_id, elapsed)

@@ -40,7 +40,7 @@ INVALID_TIMES = [
     "2026-03-08T02:00:00Z",
     "2026-03-08T02:00:00\n",
 ]
-BROKEN_BODIES = ["", " \r\n\t", "null", "17", "retry later", "{state: down", "{}", "﻿{}"]
+BROKEN_BODIES = ["", " \r\n\t", "null", "17", "retry later", "{state: down", "{}", "\ufeff{}"]
 
 
 def tables(seed=1):

@@ -23,7 +23,6 @@ def spark(tmp_path_factory, shared_dir):
             "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
             "spark.buffer.pageSize": "2m",
             "spark.sql.shuffle.partitions": "8",
-            "spark.ui.showConsoleProgress": "false",
             "spark.checkpoint.dir": str(shared_dir),
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         }

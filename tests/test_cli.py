@@ -1,11 +1,14 @@
 """The command line, from landed files to reports."""
 
 import json
+import os
+import signal
 
 import pytest
 
 from fleetgauge.cli import main
 from fleetgauge.queries import available
+from fleetgauge.streaming.ingest import Monitor
 from fleetgauge.streaming.nodes import LatestState
 from tests.support import assert_matches_sql, land, values
 
@@ -36,6 +39,19 @@ def test_reports_run_on_what_the_monitor_wrote(spark, folders, tmp_path, capsys)
     assert values(spark.read.json(saved), "position", "avg_vram_usage") == [(1, 96.0), (2, 55.0)]
 
 
+def test_ctrl_c_finishes_the_micro_batch_and_publishes_the_summary(spark, folders, monkeypatch):
+    write = Monitor.write
+
+    def interrupted_write(*arguments):
+        os.kill(os.getpid(), signal.SIGINT)
+        write(*arguments)
+
+    monkeypatch.setattr(Monitor, "write", interrupted_write)
+    main(["monitor", *folders])
+    assert not spark.streams.active
+    assert values(Monitor(spark, folders[-1]).result(), "avg_vram_usage") == [55.0, 96.0]
+
+
 def test_reports_run_on_a_backfill_of_json_lines(spark, folders, tmp_path):
     land(tmp_path / "landing", 9, f"{record(3, 1)}\n\n{record(3, 1)}\r\n")
     main(["backfill", *folders, "--layout", "lines"])
