@@ -7,7 +7,7 @@ for the two or three decimals that nodes send. One division at the end gives the
 to the true result, and ``F.round`` then takes ties away from zero.
 
 Results are exact for values of up to nine decimals and sums of up to 9e12. Beyond that they
-keep the precision of a double; no value makes them fail.
+keep the precision of a double, up to sums of 1e305. No value makes a job fail.
 
 The functions take column names or SQL expressions.
 """

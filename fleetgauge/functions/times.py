@@ -7,6 +7,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 MICROS_PER_SECOND = 1_000_000
+PERIOD_MINUTES = 5
 
 _TIME_TEXT = r"r'^(?!0000)\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(?:\.\d{1,6})?\z'"
 _EPOCH = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
@@ -54,9 +55,13 @@ def next_tick(time: str, width_s: int) -> Column:
     return F.expr(f"({time}) + {_MICROSECOND} * {missing}")
 
 
-def period(time: str, width_s: int) -> Column:
-    """A folder name for the slot around ``time``, like ``2026-03-17T00-35``. Names sort by time."""
-    return F.expr(f"translate(left(string({_slot_start(time, width_s)}), 16), ' :', 'T-')")
+def period(time: str, minutes: int = PERIOD_MINUTES) -> Column:
+    """A folder name for the part of an hour around ``time``, like ``202603170035``.
+
+    Names sort by time. They are built as a number, which is far cheaper than formatting a time.
+    """
+    hour = f"((year({time}) * 100L + month({time})) * 100 + day({time})) * 100 + hour({time})"
+    return F.expr(f"lpad(({hour}) * 100 + minute({time}) div {minutes} * {minutes}, 12, '0')")
 
 
 def to_instant(time: str) -> Column:

@@ -8,7 +8,7 @@ from fleetgauge.operators import batches
 from fleetgauge.operators.batches import BATCH_KEY, BATCH_TOTALS
 from fleetgauge.plans.scratch import cached
 from fleetgauge.plans.skew import shuffle_tasks, without
-from fleetgauge.sources.schemas import BATCH_HISTORY, HISTORY, PERIOD, PERIOD_SECONDS
+from fleetgauge.sources.schemas import BATCH_HISTORY, HISTORY, PERIOD
 from fleetgauge.sources.tables import Delivery, Table, as_given
 
 # The partitions beside the periods: an earlier history, and the newest batches of a stream.
@@ -100,7 +100,7 @@ class HistoryTable:
 
             open_from = max(self._open_from, periods[-1].newest - OPEN_SECONDS * MICROS_PER_SECOND)
             is_open = epoch_micros("batch_start") >= open_from
-            partition = F.when(is_open, OPEN).otherwise(period("batch_start", PERIOD_SECONDS))
+            partition = F.when(is_open, OPEN).otherwise(period("batch_start"))
             self.table.append(
                 rows.withColumn("period", partition),
                 delivery,
@@ -139,7 +139,7 @@ class HistoryTable:
 def _totals(readings: DataFrame) -> DataFrame:
     """The readings' ``BATCH_TOTALS`` with their ``period``, and no ``id`` yet."""
     return BATCH_TOTALS.of(batches.in_slots(readings), *BATCH_KEY).withColumns(
-        {"period": period("batch_start", PERIOD_SECONDS), "id": F.expr("bigint(NULL)")}
+        {"period": period("batch_start"), "id": F.expr("bigint(NULL)")}
     )
 
 

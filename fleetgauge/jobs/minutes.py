@@ -45,7 +45,7 @@ class MinuteTable:
         return self.minutes.read().select(*MINUTES)
 
     def publish(self, telemetry: DataFrame) -> None:
-        """Write the hours that the telemetry's on-time readings fall into."""
+        """Write anew the hours that the on-time readings fall into. They must be given whole."""
         on_time = MINUTE_TOTALS.of(_readings(telemetry, ~_is_late()), *_PLACE)
         self._write(on_time, self.late.read_beside(on_time))
 
@@ -80,4 +80,4 @@ def _is_late() -> Column:
 
 def _readings(telemetry: DataFrame, wanted: Column) -> DataFrame:
     readings = once_per_file(by_minute(telemetry).filter(wanted), *_KEY, *MINUTE_FIELDS)
-    return readings.withColumn("period", period("minute_start", 3600))
+    return readings.withColumn("period", period("minute_start", minutes=60))

@@ -1,7 +1,8 @@
 """What is normal for the fleet: behaviour groups, latency costs and anomalies."""
 
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import StandardScaler, VectorAssembler
+from pyspark.ml.feature import StandardScaler
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -25,6 +26,9 @@ ANOMALY_METRICS = [
 ]
 ANOMALY_SCORE = 25
 
+# A feature beyond this would overflow its variance, and so spoil the scaling of every node.
+_HUGE = 1e100
+
 _MODEL = ["gpu_model"]
 _LOAD_COSTS = {
     "vram_coef": "vram_usage_percent",
@@ -38,14 +42,16 @@ def behavior_clusters(
 ) -> DataFrame:
     """Group the nodes by k-means over their standardised mean behaviour."""
     means = [exact.decimal_mean(feature).alias(feature) for feature in BEHAVIOR_FEATURES]
-    nodes = named(history).groupBy("instance_id").agg(*means).dropna()
-    vectors = VectorAssembler(inputCols=BEHAVIOR_FEATURES, outputCol="raw").transform(nodes)
-    vectors = materialize(vectors)
-    if len(vectors.select(BEHAVIOR_FEATURES).distinct().take(2)) < 2:
+    complete = " AND ".join(f"{feature} IS NOT NULL" for feature in BEHAVIOR_FEATURES)
+    nodes = named(history).groupBy("instance_id").agg(*means).filter(complete)
+    bounded = [F.expr(f"greatest(least({name}, {_HUGE}), -{_HUGE})") for name in BEHAVIOR_FEATURES]
+    vectors = materialize(nodes.withColumn("raw", array_to_vector(F.array(*bounded))))
+    if vectors.isEmpty():
         return vectors.select(*nodes.columns, F.lit(0).alias("cluster"))
     scaler = StandardScaler(withMean=True, inputCol="raw", outputCol="features")
     scaled = scaler.fit(vectors).transform(vectors)
-    model = KMeans(k=groups, seed=seed, tol=0.01, predictionCol="cluster").fit(scaled)
+    # The default solver fails on a fleet with fewer different nodes than groups.
+    model = KMeans(k=groups, seed=seed, tol=0.01, solver="row", predictionCol="cluster").fit(scaled)
     return model.transform(scaled).select(*nodes.columns, "cluster")
 
 

@@ -253,7 +253,10 @@ def _block_of_row(rows: DataFrame, hot: HotKeys, order: Sequence[str]) -> Column
 
 
 def _sample_cuts(places: DataFrame, hot: HotKeys) -> list[str]:
-    """Evenly spaced places from a sample whose size the number of blocks bounds, as JSON."""
+    """Evenly spaced places from a sample whose size the number of blocks bounds, as JSON.
+
+    The sample only decides how even the blocks are. Every row falls into one of them.
+    """
     per_block = min(_SAMPLES_PER_BLOCK, hot.block_rows)
     sample = (
         places.sample(per_block / hot.block_rows, seed=0)

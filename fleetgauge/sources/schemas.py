@@ -74,7 +74,6 @@ LANDED_FILE = {"file_path": "string", "arrived_at": "timestamp_ntz"}
 
 # Tables that streams keep changing are divided into periods, so that a change rewrites little.
 PERIOD = {"period": "string"}
-PERIOD_SECONDS = 300
 
 RAW_LOGS = LANDED_FILE | {"body": "string"}
 QUARANTINED_FILES = LANDED_FILE | {"reason": "string", "body": "string"}

@@ -13,7 +13,7 @@ from fleetgauge.functions.times import period
 from fleetgauge.operators.readings import ARRIVAL_ORDER, with_time
 from fleetgauge.plans.picks import first_row
 from fleetgauge.plans.skew import without
-from fleetgauge.sources.schemas import PERIOD_SECONDS, READING, TELEMETRY
+from fleetgauge.sources.schemas import READING, TELEMETRY
 from fleetgauge.sources.tables import Delivery
 from fleetgauge.streaming.job import StreamJob
 
@@ -45,4 +45,4 @@ def _with_period(rows: DataFrame) -> DataFrame:
     """Add the ``period`` of a time that a row shares with all its copies."""
     shared_time = "IF(lone_file IS NULL, reading_at, arrived_at)"
     timed = with_time(rows, "timestamp", "reading_at")
-    return timed.withColumn("period", period(shared_time, PERIOD_SECONDS))
+    return timed.withColumn("period", period(shared_time))

@@ -17,7 +17,7 @@ from fleetgauge.operators.batches import BATCH_TOTALS
 from fleetgauge.operators.readings import once_per_file, with_defects
 from fleetgauge.plans.scratch import cached
 from fleetgauge.plans.totals import Totals
-from fleetgauge.sources.schemas import MEASURES, NODE_AND_MODEL, PERIOD_SECONDS, SET_ASIDE
+from fleetgauge.sources.schemas import MEASURES, NODE_AND_MODEL, SET_ASIDE
 from fleetgauge.sources.tables import Delivery
 from fleetgauge.streaming.job import StreamJob
 
@@ -58,7 +58,7 @@ class EventTimeJob(StreamJob):
         self.set_aside.append(judged.filter("reason IS NOT NULL"), delivery)
         timely = judged.filter("reason IS NULL")
         readings = once_per_file(timely, "instance_id", "reading_at", *self.fields)
-        readings = readings.withColumn("period", period("reading_at", PERIOD_SECONDS))
+        readings = readings.withColumn("period", period("reading_at"))
         with cached(self._seen.absent(readings, ["file_id"])) as unseen:
             self.merge(unseen, delivery)
             self._seen.append(unseen, delivery)
@@ -112,7 +112,7 @@ class NodeSessions(EventTimeJob):
         self.sessions = self._table("sessions", SESSIONS, by_period=True)
 
     def merge(self, readings: DataFrame, delivery: Delivery) -> None:
-        reach = period(f"min(reading_at) - {seconds(self.gap_s)}", PERIOD_SECONDS)
+        reach = period(f"min(reading_at) - {seconds(self.gap_s)}")
         (earliest,) = readings.agg(reach).first()
         if earliest is None:
             return
@@ -122,7 +122,7 @@ class NodeSessions(EventTimeJob):
         pieces = _SESSION_TOTALS.of(readings, "instance_id", slot_start("reading_at", self.gap_s))
         stored = self.sessions.read(within_reach)
         sessions = self._joined(stored.select(*SESSIONS).union(pieces.select(*SESSIONS)))
-        sessions = sessions.withColumn("period", period("ended_at", PERIOD_SECONDS))
+        sessions = sessions.withColumn("period", period("ended_at"))
         self.sessions.replace_partitions(sessions, delivery, cleared=within_reach)
 
     def result(self) -> DataFrame:

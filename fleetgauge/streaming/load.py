@@ -14,7 +14,7 @@ from fleetgauge.functions import exact
 from fleetgauge.functions.times import from_instant, period, to_instant
 from fleetgauge.operators.readings import named
 from fleetgauge.plans.scratch import cached
-from fleetgauge.sources.schemas import PERIOD_SECONDS, Schema
+from fleetgauge.sources.schemas import Schema
 from fleetgauge.sources.tables import Delivery
 from fleetgauge.streaming.job import StreamJob
 
@@ -57,7 +57,7 @@ class ArrivalWindows(StreamJob):
             # The state store commits only when the micro-batch is computed, even a repeated one.
             if batch.count():
                 rows = self.present(batch)
-                rows = rows.withColumn("period", period(self.start_column, PERIOD_SECONDS))
+                rows = rows.withColumn("period", period(self.start_column))
                 self.windows.upsert(rows, ["instance_id", self.start_column], delivery)
 
     def result(self) -> DataFrame:

@@ -146,7 +146,7 @@ class SilenceAlerts(StreamJob):
             spans = spans.selectExpr("*", f"last_heard_at + {seconds(self.silence_s)} AS alert_at")
             overdue = F.coalesce("resumed_at", now) > F.col("alert_at")
             news = named(spans).filter(overdue).filter("resumed_at IS NOT NULL OR NOT silent")
-            news = news.withColumn("period", period("last_heard_at", 3600))
+            news = news.withColumn("period", period("last_heard_at", minutes=60))
             self.silences.upsert(news, ["instance_id", "last_heard_at"], delivery)
             latest = spans.filter("resumed_at IS NULL").withColumn("silent", overdue)
             self._last_heard.replace(latest, delivery)

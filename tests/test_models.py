@@ -126,6 +126,23 @@ def test_equal_nodes_share_a_cluster(spark):
     assert len(clusters) == 3 and len(set(clusters)) == 1
 
 
+@pytest.mark.parametrize("size", [1, 3])
+def test_in_a_tiny_fleet_each_node_is_a_cluster(spark, size):
+    rows = [
+        {"instance_id": f"node-{number}"} | dict.fromkeys(models.BEHAVIOR_FEATURES, number / 10)
+        for number in range(size)
+    ]
+    assert values(models.behavior_clusters(history(spark, rows)), "cluster") == list(range(size))
+
+
+def test_one_absurd_value_does_not_stop_the_clustering(spark):
+    rows = [{"instance_id": node} | dict.fromkeys(models.BEHAVIOR_FEATURES, 0.1) for node in "abc"]
+    rows[2]["avg_ttft_ms"] = 1.7e308
+    nodes = models.behavior_clusters(history(spark, rows))
+    clusters = dict(values(nodes, "instance_id", "cluster"))
+    assert clusters["a"] == clusters["b"] != clusters["c"]
+
+
 def overload_labels(data_dir):
     """The training and the held-out examples as id, node and label."""
     rows = [

@@ -108,6 +108,12 @@ def test_slots_are_aligned_before_1970_too(spark):
     assert starts == [datetime(1969, 12, 31, 23, 59, 55), moments[1]]
 
 
+def test_period_names_sort_by_time(spark):
+    moments = [datetime(999, 1, 2, 3, 4, 59), datetime(2026, 12, 31, 23, 55)]
+    names = applied(spark, times.period("x"), "timestamp_ntz", moments)
+    assert names == ["099901020300", "202612312355"]
+
+
 @pytest.mark.parametrize("partitions", [1, 16])
 def test_means_equal_decimal_arithmetic_in_any_row_order(spark, partitions):
     draw = Random(5)
