@@ -86,7 +86,9 @@ def detail_trend(history: DataFrame, node: str, limit: int = DETAIL_POINTS) -> D
 def trend_buffer(history: DataFrame, points: int = BUFFER_POINTS) -> DataFrame:
     """Each node's newest trend points, without those that repeat the previous update time."""
     fresh, order = _fresh_rows(history)
-    return order.last(order.settled(fresh), points).select(
+    # Whole nodes are in order already. Split ones are thinned before they are brought together.
+    kept = last_rows(fresh, NODE, ["id"], points) if order.hot else order.last(fresh, points)
+    return kept.select(
         "instance_id", F.col("position").cast("int"), "id", "last_update_time", *_points(*_SERIES)
     )
 

@@ -52,5 +52,13 @@ def history_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     return _read(spark, data_dir, "history_requests")
 
 
+def stream(spark: SparkSession, data_dir: str, name: str, **options: int) -> DataFrame:
+    """An input table as a stream of its files, in the order in which they were written."""
+    # Opening the table first reports a missing one, which a pattern would take for empty.
+    reader = spark.readStream.schema(_read(spark, data_dir, name).schema).options(**options)
+    # A file stream refuses the path of a single file, but accepts a pattern that matches it.
+    return reader.parquet(path_of(data_dir, f"{{{name}}}"), recursiveFileLookup=True)
+
+
 def _read(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(schemas.ddl(TABLES[name])).parquet(path_of(data_dir, name))

@@ -31,6 +31,8 @@ class Replay:
         self, spark: SparkSession, data_dir: str, table: str, folder: str, min_slices: int = 1
     ) -> None:
         self._spark = spark
+        self._data_dir = data_dir
+        self._table = table
         self._schema = ddl(catalog.TABLES[table])
         self._source = Location.of(spark, catalog.path_of(data_dir, table))
         self._own_copy: Location | None = None
@@ -43,16 +45,12 @@ class Replay:
         if self._own_copy and not error_type:
             self._own_copy.discard()
 
-    def stream(self, files_per_trigger: int | None = None) -> DataFrame:
-        """The released rows. Limiting the files gives up the order of arrival within a slice."""
-        reader = self._spark.readStream.schema(self._schema).option("recursiveFileLookup", True)
-        if files_per_trigger:
-            reader = reader.option("maxFilesPerTrigger", files_per_trigger)
-        if self._copy:
-            return reader.parquet((self._copy / "released").path)
-        # A file stream refuses the path of a single file, but accepts a pattern that matches it.
-        parent, _, name = self._source.path.rpartition("/")
-        return reader.parquet(f"{parent}/{{{name}}}")
+    def stream(self) -> DataFrame:
+        """The released rows."""
+        if not self._copy:
+            return catalog.stream(self._spark, self._data_dir, self._table)
+        reader = self._spark.readStream.schema(self._schema)
+        return reader.parquet((self._copy / "released").path, recursiveFileLookup=True)
 
     def release(self) -> Iterator[str]:
         """Release one more slice at each step, and yield where it lies.

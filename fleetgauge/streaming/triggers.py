@@ -13,6 +13,7 @@ from fleetgauge import policy
 from fleetgauge.jobs.database_sync import ServingDatabase
 from fleetgauge.operators import batches, records
 from fleetgauge.plans.scratch import cached
+from fleetgauge.sources import catalog
 from fleetgauge.sources.schemas import NUMBERED_BATCHES, QUARANTINED_FILES
 from fleetgauge.sources.tables import Delivery
 from fleetgauge.streaming.job import StreamJob
@@ -58,13 +59,13 @@ class TriggerBatches(TriggerIngest):
         files_per_trigger: int = policy.FILES_PER_TRIGGER,
     ) -> DataFrame:
         """Run on the wall clock until all stored bundles of landed files are worked off."""
-        with self.open_replay(data_dir) as source:
-            if list(source.release()):
-                query = self.start(source.stream(files_per_trigger), interval_s=interval_s)
-                try:
-                    query.processAllAvailable()
-                finally:
-                    query.stop()
+        limit = {"maxFilesPerTrigger": files_per_trigger}
+        files = catalog.stream(self.spark, data_dir, self.input_table, **limit)
+        query = self.start(files, interval_s=interval_s)
+        try:
+            query.processAllAvailable()
+        finally:
+            query.stop()
         return self.result()
 
 

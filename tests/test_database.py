@@ -24,6 +24,12 @@ def names(spark, **ids):
     return frame(spark, NAMES.schema, [{"id": id_, "name": name} for name, id_ in ids.items()])
 
 
+def test_a_cluster_must_name_its_database(spark, monkeypatch):
+    monkeypatch.setattr(spark.sparkContext, "master", "yarn")
+    with pytest.raises(ValueError, match="database.url"), configured_or_temporary(spark):
+        pass
+
+
 def test_an_insert_skips_the_keys_that_are_stored(spark, database):
     database.create(NAMES)
     database.insert(NAMES, names(spark, a=1))
