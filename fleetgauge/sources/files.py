@@ -47,12 +47,12 @@ class Location:
         with closing(self._file_system.open(self._hadoop_path)) as stream:
             return bytes(stream.readAllBytes()).decode()
 
-    def create_file(self, text: str) -> "Location":
+    def create_file(self, content: str | bytes) -> "Location":
         """Make a new file, which readers see whole or not at all."""
         self._require_unused()
         draft = self._hadoop_path.suffix(f".{uuid.uuid4().hex}.draft")
         with closing(self._file_system.create(draft, False)) as stream:
-            stream.write(text.encode())
+            stream.write(content.encode() if isinstance(content, str) else content)
         self._rename(draft, self._hadoop_path)
         self._made_here = True
         return self
