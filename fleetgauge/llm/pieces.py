@@ -12,11 +12,11 @@ gives an empty result.
 
 from collections.abc import Iterable, Sequence
 from functools import lru_cache
+from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -121,22 +121,25 @@ class PieceDecoder:
     def __init__(self, model: PieceModel) -> None:
         self._model = model
         self._surfaces = pa.array([piece.surface for piece in model.pieces], pa.binary())
+        self._is_control = np.array([piece.kind == Kind.CONTROL for piece in model.pieces])
 
     def decode(self, sequences: Sequence[bytes]) -> list[str]:
         """The text of each stored sequence of ids."""
-        ids = [np.frombuffer(sequence, ID_TYPE) for sequence in sequences]
-        bounds = np.cumsum([0, *map(len, ids)], dtype=np.int32)
-        surfaces = pa.ListArray.from_arrays(bounds, self._surfaces.take(np.concatenate(ids)))
-        joined = pc.binary_join(surfaces, b"").to_pylist()
-        return [as_text(text[self._added_space(own) :]) for text, own in zip(joined, ids)]
-
-    def _added_space(self, ids: np.ndarray) -> int:
-        """One if the text opens with the space that encoding puts in front, else zero."""
-        for piece in (self._model.pieces[each] for each in ids):
-            if piece.kind != Kind.CONTROL:
-                marked = piece.kind == Kind.NORMAL and piece.surface.startswith(b" ")
-                return int(marked and self._model.leading_space)
-        return 0
+        return [self._text(np.frombuffer(sequence, ID_TYPE)) for sequence in sequences]
+
+    def _text(self, ids: np.ndarray) -> str:
+        """Control ids give no text, but the bytes on their two sides never form a character."""
+        controls = np.flatnonzero(self._is_control[ids]).tolist()
+        runs = [ids[after + 1 : end] for after, end in pairwise([-1, *controls, len(ids)])]
+        if not (runs := [run for run in runs if len(run)]):
+            return ""
+        text = "".join(as_text(self._bytes(run)) for run in runs)
+        opens_with_piece = self._model.pieces[runs[0][0]].kind == Kind.NORMAL
+        return text.removeprefix(" ") if opens_with_piece and self._model.leading_space else text
+
+    def _bytes(self, ids: np.ndarray) -> bytes:
+        _, offsets, data = self._surfaces.take(ids).buffers()
+        return data[: np.frombuffer(offsets, np.int32)[len(ids)]].to_pybytes()
 
 
 def _read_model(path: str | Path) -> bytes:
