@@ -88,7 +88,7 @@ def prior_strength(children: DataFrame) -> float:
     Each child has ``docs`` and ``good`` documents, and its parent ``parent_docs`` and
     ``parent_good``. What the children's shares vary beyond chance is the prior's own variance.
     """
-    share = F.col("parent_good") / F.col("parent_docs")
+    share = F.try_divide("parent_good", "parent_docs")
     by_chance = share * (1 - share) * (1 - F.col("docs") / F.col("parent_docs"))
     seen = (F.col("good") - F.col("docs") * share) ** 2 / F.col("docs")
     sums = children.agg(F.sum(seen - by_chance), F.sum(by_chance * (F.col("docs") - 1)))
