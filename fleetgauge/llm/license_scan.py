@@ -30,7 +30,7 @@ from fleetgauge.plans.scratch import materialize
 
 MIN_COSINE = 0.75
 # A passage is compared only if it has one of these, in any case. Every template needs one too.
-CUES = ("licen", "copyright", "rights reserved", "released ", "permission", "redistribut", "public")
+CUES = ("copyright", "gnu", "licen", "permission", "public", "redistribut", "released", "reserved")
 
 _LICENSE_FILE = r"(?i)(^|/)((un)?licen[sc]e|copying|copyright)([-._][^/]*)?$"
 _TERM = r"[0-9]+(?:\.[0-9]+)?|[a-z]+"
@@ -173,9 +173,11 @@ def _declared(rows: DataFrame, vectors: _TemplateVectors, min_cosine: float) ->
         .withColumn("cosine", F.round(F.col("product") / F.col("norm"), 6))
         .filter(F.col("cosine") >= min_cosine)
         .groupBy("passage")
-        .agg(F.min(F.struct(-F.col("cosine"), "license", "cosine")).alias("match"))
+        .agg(F.min(F.struct(-F.col("cosine"), "license", "cosine", "product")).alias("match"))
     )
-    first = F.min(F.struct(F.col("match.license") == RESERVED, "place", "match"))["match"]
+    # One licence can open with the whole text of another, so the longer match at a place wins.
+    reserves, lack = F.col("match.license") == RESERVED, -F.round("match.product", 6)
+    first = F.min(F.struct(reserves, "place", lack, "match"))["match"]
     return (
         passages.join(matches, "passage")
         .groupBy("row")
