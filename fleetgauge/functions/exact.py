@@ -3,11 +3,12 @@
 A plain ``avg`` depends on the order of the rows, so a mean such as 1.005 is rounded up in one
 run and down in the next. Decimal columns avoid that, but are slower and can overflow. Here each
 value is split into whole thousandths, which doubles add without error, and a rest that is zero
-for the two or three decimals that nodes send. One division at the end gives the double nearest
-to the true result, and ``F.round`` then takes ties away from zero.
+for the two or three decimals that nodes send. Any other rest is taken from the value's decimal
+digits. One division at the end gives the double nearest to the true result, and ``F.round`` then
+takes ties away from zero.
 
-Results are exact for values of up to nine decimals and sums of up to 9e12. Beyond that they
-keep the precision of a double, up to sums of 1e305. No value makes a job fail.
+Sums of up to 9e12 are exact to the digits of a double. Beyond that they keep the precision of a
+plain sum, up to 1e305. No digit is cut off, and no value makes a job fail.
 
 The functions take column names or SQL expressions.
 """
@@ -22,12 +23,14 @@ TOTAL_TYPE = "struct<milli:double,rest:double,count:bigint>"
 
 def total(value: str) -> dict[str, str]:
     """The SQL aggregates that make up a total, which can be stored. Nulls are skipped."""
-    milli = f"rint(({value}) * 1000D)"
-    return {
-        "milli": f"sum({milli})",
-        "rest": f"sum(({value}) - {milli} / 1000D)",
-        "count": f"count({value})",
-    }
+    number = f"double({value})"
+    milli = f"rint({number} * 1000D)"
+    digits = f"try_cast({number} AS decimal(37, 24)) - try_cast({milli} AS decimal(16, 0)) * 0.001"
+    # The rest counts units of 1e-15, so that it too is a whole number for nearly all values.
+    rest = f"""CASE WHEN {number} = {milli} / 1000D OR abs({number}) >= 9e12 THEN 0D
+                    WHEN abs({number}) < 1e-7 THEN {number} * 1e15
+                    ELSE double(({digits}) * 1000000000000000) END"""
+    return {"milli": f"sum({milli})", "rest": f"sum({rest})", "count": f"count({value})"}
 
 
 def merged(totals: str) -> dict[str, str]:
@@ -62,4 +65,4 @@ def decimal_mean(value: str, decimals: int | None = None) -> Column:
 
 
 def _thousandths(totals: str) -> str:
-    return f"({totals}.milli + rint({totals}.rest * 1e9) / 1e6)"
+    return f"({totals}.milli + {totals}.rest / 1e12)"

@@ -128,3 +128,19 @@ def test_means_equal_decimal_arithmetic_in_any_row_order(spark, partitions):
     hundredth = Decimal("0.01")
     expected = [(sum(group) / len(group)).quantize(hundredth, ROUND_HALF_UP) for group in groups]
     assert values(means, "group", "mean") == list(enumerate(map(float, expected)))
+
+
+@pytest.mark.parametrize(
+    ("numbers", "decimals", "mean"),
+    [
+        ([1.0049999999], 2, 1.0),
+        ([1.00499999999999, 1.00500000000001], 2, 1.01),
+        ([0.0001, 0.0002, 0.0012], 3, 0.001),
+        ([-2.67499999999995], 2, -2.67),
+        ([1e-10], None, 1e-10),
+        ([3e-200, 1e-200], None, 2e-200),
+    ],
+)
+def test_no_decimal_is_cut_off(spark, numbers, decimals, mean):
+    rows = frame(spark, {"x": "double"}, [{"x": number} for number in numbers])
+    assert rows.agg(exact.decimal_mean("x", decimals)).first()[0] == pytest.approx(mean, 1e-15, 0)
