@@ -27,6 +27,9 @@ _FORECAST_SPANS = (3, 12, 36, 72)
 
 _PULLS = [f"pull_{span}" for span in _FORECAST_SPANS]
 
+# Throughputs are 64-bit integers, so differences beyond this come from damaged rows.
+_WILDEST = 1e21
+
 
 def overload_examples(history: DataFrame, horizon: int = HORIZON) -> DataFrame:
     """The rows below the critical line with ``horizon`` rows after them, as training examples.
@@ -129,6 +132,7 @@ def _forecast_slopes(rows: DataFrame, order: SplitOrder, horizon: int) -> np.nda
 
     One pass sums the normal equations of all steps. Every node weighs about the same however
     long its series is, and a row weighs less the wilder its values are, which tames outliers.
+    Only the rows next to a value that no throughput can have are left out.
     """
     changes = [f"change_{step + 1}" for step in range(horizon)]
 
@@ -143,19 +147,17 @@ def _forecast_slopes(rows: DataFrame, order: SplitOrder, horizon: int) -> np.nda
     cells = {f"{a}_{b}": f"{a} * {b}" for a, b in product(_PULLS, [*_PULLS, *changes])}
     sums = (
         order.nearby(rows, describe, before=_FORECAST_SPANS[-1] - 1, after=2 * horizon)
-        .filter("horizon_id IS NOT NULL")
+        .filter(f"horizon_id IS NOT NULL AND {wildness} < {_WILDEST}")
         .withColumn("weight", F.expr(f"1 / (1 + {wildness})"))
         .groupBy(*NODE)
         .agg(
             F.expr(f"count(*) + {2 * horizon} AS size"),
             *[F.expr(f"sum(weight * {sql}) AS {name}") for name, sql in cells.items()],
         )
-        .selectExpr(*[f"sum({name} / size)" for name in cells])
+        .selectExpr(*[f"nvl(sum({name} / size), 0)" for name in cells])
         .first()
     )
     matrix = np.array(sums, dtype=float).reshape(len(_PULLS), -1)
-    if not np.isfinite(matrix).all():
-        return np.zeros((len(_PULLS), horizon))
     slopes, *_ = np.linalg.lstsq(*np.hsplit(matrix, [len(_PULLS)]), rcond=1e-9)
     # The last digits depend on the order in which tasks finish.
     return slopes.round(6)

@@ -211,3 +211,15 @@ def test_held_out_values_do_not_change_the_forecast(spark, awkward_dir, split):
     )
     assert before
     assert_same_rows(after, before)
+
+
+def test_a_damaged_node_does_not_change_the_forecast_of_the_others(spark, awkward_dir):
+    rows = read_rows(awkward_dir, "perf_history")
+    # These throughputs are made up to overflow every sum.
+    extremes = enumerate([1e308, -1e308] * 20)
+    damaged = [{"id": -n, "instance_id": "z", "avg_throughput": value} for n, value in extremes]
+    before, after = (
+        rows_of(predictions.forecast_throughput(history(spark, each)).filter("instance_id != 'z'"))
+        for each in (rows, rows + damaged)
+    )
+    assert_same_rows(after, before)
