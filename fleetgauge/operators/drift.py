@@ -2,58 +2,81 @@
 
 A node's debt grows by its first-token time above the allowance, never falls below zero, and
 starts again from zero after each alarm. Every step depends on the one before, which no window
-function expresses, so a short Python loop scans rows that Spark has partitioned and sorted.
+function expresses, so Spark folds sorted chunks of a node's rows, each of bounded size.
 
-A hot node is still scanned in parallel. Each of its blocks first works out with which debt it
-would end for every debt it could begin with. Chaining those small tables gives the true
-opening debts, from which all blocks are then scanned at once.
+A node with more than one chunk is still folded in parallel. A short Python function first works out
+for each chunk with which debt it would end, for every debt it could begin with. These small tables
+are chained one at a time to give the true opening debts.
 """
 
 import math
 import sys
 from collections import deque
 from collections.abc import Iterable, Iterator
-from itertools import chain, groupby
-from operator import itemgetter
+from itertools import chain
 
-import pandas as pd
+import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetgauge import policy
-from fleetgauge.operators.readings import in_id_order, named
+from fleetgauge.operators.readings import NODE, named
 from fleetgauge.plans.ordering import SplitOrder
+from fleetgauge.plans.scratch import materialize
+from fleetgauge.plans.skew import attach, without
 
 DEBT_LIMIT_MS = 3000
+CHUNK_ROWS = 8192
 
 # Debts are kept exactly, in whole billionths of a millisecond.
 _DECIMALS = 9
 _UNIT = 10**_DECIMALS
 
+_ALARM = "struct<id: bigint, avg_ttft_ms: double, place: bigint, debt: bigint>"
+_STATE = f"struct<place: bigint, debt: bigint, alarms: array<{_ALARM}>>"
+
 # Executors get the functions below with their tasks and need not have this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
 def drift_alarms(
-    history: DataFrame, allowance_ms: int = policy.TTFT_ALLOWANCE_MS, limit_ms: int = DEBT_LIMIT_MS
+    history: DataFrame,
+    allowance_ms: int = policy.TTFT_ALLOWANCE_MS,
+    limit_ms: int = DEBT_LIMIT_MS,
+    chunk_rows: int = CHUNK_ROWS,
 ) -> DataFrame:
     """One row each time a node's debt passes ``limit_ms``, with the rows it took to get there."""
     limit = limit_ms * _UNIT
-    rows, order = in_id_order(named(history).dropna(subset="avg_ttft_ms"), "avg_ttft_ms")
     # Any change larger than the limit has the same effect, so changes always fit an integer.
     bounded = f"greatest(least(avg_ttft_ms - {allowance_ms}, {limit_ms + 1}), -{limit_ms})"
-    rows = order.in_blocks(rows).withColumn("change", F.expr(f"bigint(rint({bounded} * {_UNIT}))"))
-
-    placed, opening = order.number(rows, "place"), F.lit(0)
-    if order.hot:
-        placed = order.join_blocks(placed, _opening_debts(rows, order, limit))
-        opening = F.coalesce("debt", opening)
-    debt = F.when(order.opens_block(), opening).otherwise(-1).cast("bigint")
-    placed = order.arranged(placed.withColumn("debt", debt))
-    alarms = placed.mapInPandas(lambda batches: _scan(batches, limit), placed.schema)
-    alarms = order.previous(order.settled(alarms), previous_place="place")
-    return order.number(alarms, "alarm_no").selectExpr(
+    step = f"struct(id, bigint(rint({bounded} * {_UNIT})) AS change, avg_ttft_ms) AS step"
+    rows = named(history).dropna(subset="avg_ttft_ms").selectExpr("id", "instance_id", step)
+    steps = F.sort_array(F.collect_list("step")).alias("steps")
+
+    long_nodes = materialize(rows.groupBy(NODE).count().filter(F.col("count") > chunk_rows))
+    any_long = not long_nodes.isEmpty()
+    short = without(rows, long_nodes, NODE) if any_long else rows
+    alarms = (
+        short.groupBy(NODE)
+        .agg(steps)
+        .select("instance_id", F.explode(F.array(_alarms(F.lit(0), limit))).alias("alarms"))
+        .select("instance_id", F.posexplode(_with_previous("alarms")).alias("before", "alarm"))
+        .selectExpr("instance_id", "alarm.*", "before + 1L AS alarm_no")
+    )
+    if any_long:
+        long_rows = attach(rows, long_nodes, NODE)
+        order = SplitOrder.fit(long_rows, NODE, ["id"])
+        chunk = F.expr(f"(place - 1) div {chunk_rows} AS chunk")
+        chunks = materialize(order.number(long_rows, "place").groupBy(*NODE, chunk).agg(steps))
+        raised = materialize(
+            chunks.join(_opening_debts(chunks, limit), [*NODE, "chunk"])
+            .select("instance_id", "chunk", F.inline(_alarms(F.col("opening"), limit)))
+            .withColumn("place", F.expr(f"place + chunk * {chunk_rows}"))
+        )
+        counted = order.number(order.previous(raised, previous_place="place"), "alarm_no")
+        alarms = alarms.union(counted.select(*alarms.columns))
+    return alarms.selectExpr(
         "id",
         "instance_id",
         "alarm_no",
@@ -99,41 +122,57 @@ def closing_debt(opening: int, total: int, turns: list[int], ends: list[int], li
     return next(after_zero, opening + total)
 
 
-def _opening_debts(rows: DataFrame, order: SplitOrder, limit: int) -> DataFrame:
-    """For each block of a hot node, the ``debt`` just before its first row."""
-    block_no = order.block
-    address = f"instance_id string, {block_no} bigint"
+def _alarms(opening: Column, limit: int) -> Column:
+    """Fold ``steps`` into those that alarm, each with its ``place`` and the ``debt`` before it."""
 
-    def effects(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        in_order = chain.from_iterable(batch.itertuples(False, None) for batch in batches)
-        for block, members in groupby(in_order, itemgetter(0, 1)):
-            yield pd.DataFrame([(*block, *block_effect(map(itemgetter(2), members), limit))])
+    def advance(state: Column, step: Column) -> Column:
+        place, debt = state["place"] + 1, F.greatest(state["debt"] + step["change"], F.lit(0))
+        alarm = _record(
+            id=step["id"], avg_ttft_ms=step["avg_ttft_ms"], place=place, debt=state["debt"]
+        )
+        more = F.concat(state["alarms"], F.array(alarm))
+        raised = _record(place=place, debt=F.lit(0), alarms=more)
+        quiet = _record(place=place, debt=debt, alarms=state["alarms"])
+        return F.when(debt > limit, raised).otherwise(quiet)
 
-    def openings(blocks: pd.DataFrame) -> pd.DataFrame:
-        debt, found = 0, []
-        for *block, total, turns, ends in blocks.sort_values(block_no).itertuples(False, None):
-            found.append((*block, debt))
-            debt = closing_debt(debt, total, turns, ends, limit)
-        return pd.DataFrame(found)
+    start = F.struct(F.lit(0), opening, F.array()).cast(_STATE)
+    return F.aggregate("steps", start, advance, lambda state: state["alarms"])
 
-    hot_rows = rows.filter(order.hot.matches).select("instance_id", block_no, "change", "id")
-    return (
-        order.arranged(hot_rows)
-        .mapInPandas(effects, f"{address}, total bigint, turns array<bigint>, ends array<bigint>")
-        .groupBy("instance_id")
-        .applyInPandas(openings, f"{address}, debt bigint")
+
+def _record(**fields: Column) -> Column:
+    return F.struct(*[value.alias(name) for name, value in fields.items()])
+
+
+def _with_previous(alarms: str) -> Column:
+    return F.transform(
+        alarms, lambda alarm, at: alarm.withField("previous_place", F.get(alarms, at - 1)["place"])
     )
 
 
-def _scan(batches: Iterator[pd.DataFrame], limit: int) -> Iterator[pd.DataFrame]:
-    """The alarming rows with the debt before them. A ``debt`` of -1 continues the last row's."""
-    debt = 0
-    for batch in batches:
-        alarms = {}
-        for row, (opening, change) in enumerate(zip(batch["debt"], batch["change"])):
-            before = debt if opening < 0 else opening
-            debt = max(0, before + change)
-            if debt > limit:
-                alarms[row], debt = before, 0
-        if alarms:
-            yield batch.iloc[list(alarms)].assign(debt=list(alarms.values()))
+def _opening_debts(chunks: DataFrame, limit: int) -> DataFrame:
+    """For each chunk of a long node, the debt just before its first row."""
+    address = "instance_id string, chunk bigint"
+
+    def effects(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row, changes in enumerate(batch["changes"]):
+                effect = zip(("total", "turns", "ends"), block_effect(changes.as_py(), limit))
+                known = batch.slice(row, 1).drop_columns("changes").to_pydict()
+                yield pa.record_batch(known | {name: [value] for name, value in effect})
+
+    def openings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        debt = 0
+        for batch in batches:
+            found = []
+            for chunk, *effect in zip(*batch.columns[1:]):
+                found.append(debt if chunk.as_py() else 0)
+                debt = closing_debt(found[-1], *[part.as_py() for part in effect], limit)
+            yield batch.select([0, 1]).append_column("opening", pa.array(found, pa.int64()))
+
+    return (
+        chunks.selectExpr("instance_id", "chunk", "steps.change AS changes")
+        .mapInArrow(effects, f"{address}, total bigint, turns array<bigint>, ends array<bigint>")
+        .repartition("instance_id")
+        .sortWithinPartitions("instance_id", "chunk")
+        .mapInArrow(openings, f"{address}, opening bigint")
+    )

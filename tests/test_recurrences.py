@@ -11,6 +11,7 @@ from hypothesis import strategies as st
 from fleetgauge.operators import capacity, drift, latency, series
 from fleetgauge.queries import fleet
 from fleetgauge.queries import series as series_queries
+from fleetgauge.sources import catalog
 from tests.support import (
     assert_same_rows,
     distinct_rows,
@@ -71,6 +72,11 @@ def test_drift_alarms(spark, data_dir):
     assert expected and values(result, *result.columns) == expected
 
 
+def test_drift_alarms_are_the_same_when_long_nodes_are_folded_in_chunks(spark, data_dir):
+    result = drift.drift_alarms(catalog.history(spark, data_dir), chunk_rows=45)
+    assert values(result, *result.columns) == sorted(alarms(read_rows(data_dir, "perf_history")))
+
+
 def test_a_debt_of_exactly_the_limit_is_carried_across_blocks(spark, split):
     rows = [{"avg_ttft_ms": value} for value in [210.0] * 299 + [200.1] * 100 + [200.01, 1e30]]
     result = drift.drift_alarms(history(spark, rows))
