@@ -88,6 +88,12 @@ def _parser() -> argparse.ArgumentParser:
     _add_triggers(stream)
     stream.add_argument("--data", help="data folder, for load-vs-plan and first-seen")
 
+    result = add("result", _result)
+    result.add_argument("job", choices=STREAM_JOBS, metavar="job", help="as for 'stream'")
+    result.add_argument("--output", required=True, help="folder with the job's tables")
+    result.add_argument("--data", help="data folder, for load-vs-plan and first-seen")
+    _add_destination(result)
+
     _add_folders(add("backfill", _backfill), landing.LAYOUTS)
 
     run = add("run", _run)
@@ -165,14 +171,15 @@ def _monitor(options: argparse.Namespace) -> None:
 
 def _stream(options: argparse.Namespace) -> None:
     """Run one of the other streaming jobs."""
-    kind = STREAM_JOBS[options.job]
-    if kind in _SIDE_INPUTS and not options.data:
-        options.fail(f"{options.job} needs --data")
-    if options.layout == _PARSED and kind.input_table != "telemetry":
+    if options.layout == _PARSED and STREAM_JOBS[options.job].input_table != "telemetry":
         options.fail(f"{options.job} reads landed files, not parsed telemetry")
-    spark = build_session()
-    side_inputs = [_SIDE_INPUTS[kind](spark, options.data)] if kind in _SIDE_INPUTS else []
-    _follow(spark, kind(spark, options.output, *side_inputs), options)
+    job = _chosen_job(options)
+    _follow(job.spark, job, options)
+
+
+def _result(options: argparse.Namespace) -> None:
+    """Print or export what a streaming job has produced so far."""
+    _put_out(_chosen_job(options).result(), options)
 
 
 def _backfill(options: argparse.Namespace) -> None:
@@ -230,6 +237,15 @@ def _describe(options: argparse.Namespace) -> None:
     print(f"{options.query}{''.join(shown)}\n\n{inspect.getdoc(query)}")
 
 
+def _chosen_job(options: argparse.Namespace) -> StreamJob:
+    kind = STREAM_JOBS[options.job]
+    if kind in _SIDE_INPUTS and not options.data:
+        options.fail(f"{options.job} needs --data")
+    spark = build_session()
+    side_inputs = [_SIDE_INPUTS[kind](spark, options.data)] if kind in _SIDE_INPUTS else []
+    return kind(spark, options.output, *side_inputs)
+
+
 def _chosen_query(options: argparse.Namespace) -> Callable[..., DataFrame]:
     known = queries.available()
     if options.query not in known:
@@ -258,6 +274,8 @@ def _follow(spark: SparkSession, job: StreamJob, options: argparse.Namespace) ->
             rows = landing.as_telemetry(records.parse_files(rows))
     with _stopped_by_signals(job):
         job.run(rows, options.checkpoint, None if options.once else options.interval)
+    if isinstance(job, FileIngest):
+        job.intake.merge_files(landing.empty_files(spark, options.input, options.layout))
 
 
 @contextmanager

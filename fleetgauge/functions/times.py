@@ -3,6 +3,8 @@
 The functions take column names or SQL expressions.
 """
 
+from datetime import datetime
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -64,14 +66,19 @@ def period(time: str, minutes: int = PERIOD_MINUTES) -> Column:
     return F.expr(f"lpad(({hour}) * 100 + minute({time}) div {minutes} * {minutes}, 12, '0')")
 
 
-def to_instant(time: str) -> Column:
-    """A zoneless time read as UTC, because watermarks only accept instants."""
-    return F.expr(f"timestamp_micros({_micros(_EPOCH, time)})")
+def from_micros(micros: str) -> Column:
+    """The time that lies so many microseconds after the start of 1970."""
+    return F.expr(f"{_EPOCH} + {_MICROSECOND} * ({micros})")
 
 
 def from_instant(instant: str) -> Column:
     """The UTC time of an instant, without a zone."""
-    return F.expr(f"{_EPOCH} + {_MICROSECOND} * unix_micros({instant})")
+    return from_micros(f"unix_micros({instant})")
+
+
+def time_literal(text: str) -> Column:
+    """A time that is given as an ISO text. Anything else is refused with a ValueError."""
+    return F.lit(datetime.fromisoformat(text).isoformat()).cast("timestamp_ntz")
 
 
 def _parsed(text: str) -> str:

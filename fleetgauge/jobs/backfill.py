@@ -4,36 +4,41 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetgauge.operators import records
-from fleetgauge.plans.scratch import cached
-from fleetgauge.sources.schemas import LANDED_FILE, QUARANTINED_FILES, READING
+from fleetgauge.plans.skew import without
+from fleetgauge.sources.schemas import QUARANTINED_FILES, READING
 from fleetgauge.sources.tables import Table
 
-_FILE = ["file_path"]
+QUARANTINE = "quarantine"
+
+_FILES = QUARANTINED_FILES | READING | {"shelf": "string"}
 _LINE = {"file_path": "string", "record_no": "int"}
 
 
 class Backfill:
-    """The tables ``records`` (by arrival date), ``quarantine`` and ``recovered`` in a folder."""
+    """The tables ``files`` and ``recovered`` in a folder.
+
+    ``files`` is divided into one ``shelf`` per arrival date, and one for the quarantine. So a file
+    is parsed once and written once, and is never in both places or in neither.
+    """
 
     def __init__(self, spark: SparkSession, output: str) -> None:
-        dated = LANDED_FILE | READING | {"arrival_date": "date"}
-        self.records = Table(spark, f"{output}/records", dated, "arrival_date", _by_arrival)
-        self.quarantine = Table(spark, f"{output}/quarantine", QUARANTINED_FILES)
+        self.files = Table(spark, f"{output}/files", _FILES, "shelf")
         self.recovered = Table(spark, f"{output}/recovered", _LINE | READING)
 
     def load(self, files: DataFrame) -> None:
-        """Parse each file once, and add it to ``records`` or ``quarantine`` unless it is there."""
-        with cached(records.parse_files(files)) as parsed:
-            good = records.accepted(parsed).withColumn("arrival_date", F.to_date("arrived_at"))
-            self.records.append(self.records.absent(good, _FILE))
-            self.quarantine.append(self.quarantine.absent(records.quarantined(parsed), _FILE))
+        """Parse and add the files that are not loaded yet."""
+        parsed = records.parse_files(without(files, self.files.read(), ["file_path"]))
+        shelf = F.expr(f"IF(reason IS NULL, string(date(arrived_at)), '{QUARANTINE}')")
+        self.files.append(parsed.withColumn("shelf", shelf))
 
     def recover(self, files: DataFrame) -> None:
         """Put the further records of files with one object per line into ``recovered``."""
         self.recovered.append(self.recovered.absent(records.later_lines(files), list(_LINE)))
 
+    def records(self) -> DataFrame:
+        """The records of the usable files."""
+        return records.accepted(self.files.read(set(self.files.partitions()) - {QUARANTINE}))
 
-def _by_arrival(rows: DataFrame) -> DataFrame:
-    """Files of even size that each cover a stretch of time, however busy a single day is."""
-    ranges = rows.repartitionByRange("arrived_at", "file_path")
-    return ranges.sortWithinPartitions("arrival_date", "arrived_at")
+    def quarantine(self) -> DataFrame:
+        """The unusable files, with their reason and original text."""
+        return records.quarantined(self.files.read([QUARANTINE]))

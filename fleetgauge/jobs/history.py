@@ -1,44 +1,59 @@
-"""The history table, and the ways in which rows get into it."""
+"""The one history table that every ingest and upkeep job writes, and every report reads."""
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from collections.abc import Collection
+from datetime import date
+
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from fleetgauge.functions.times import MICROS_PER_SECOND, epoch_micros, period
+from fleetgauge.functions.times import MICROS_PER_SECOND, epoch_micros, parse_time, period
 from fleetgauge.operators import batches
 from fleetgauge.operators.batches import BATCH_KEY, BATCH_TOTALS
 from fleetgauge.plans.scratch import cached
 from fleetgauge.plans.skew import shuffle_tasks, without
-from fleetgauge.sources.schemas import BATCH_HISTORY, HISTORY, PERIOD
+from fleetgauge.sources.schemas import BATCH_HISTORY, NODE_AND_MODEL, PERIOD
 from fleetgauge.sources.tables import Delivery, Table, as_given
 
-# The partitions beside the periods: an earlier history, and the newest batches of a stream.
-IMPORTED = "imported"
-OPEN = "open"
+# The origins of rows that were imported from an earlier history, and of rows that a stream revises.
+STORED, STREAM = "stored", "stream"
+
+# The partitions beside periods and days: a stream's newest batches, and rows without any time.
+OPEN, UNDATED = "open", "undated"
 
 # How far behind the newest batch more files are still expected, because uploads take a while.
 OPEN_SECONDS = 15
 
-_REFUSED = {name: kind for name, kind in BATCH_HISTORY.items() if name != "id"}
+_PROVENANCE = {"origin": "string", "batch_id": "bigint", "copies": "bigint"}
+_SCHEMA = BATCH_HISTORY | _PROVENANCE | batches.MERGE_STATE | PERIOD
+_BY_NODE = ["period", "instance_id", "id"]
 _BEFORE_ALL_TIMES = -(2**62)
 
+# Looking for the start of the newest rows gathers their ids in one task, so it is done for few.
+_MOST_SEARCHED_ROWS = 10_000
+
 # monotonically_increasing_id counts a task's rows in this many low bits.
 _ROW_BITS = 33
 
 
+def day_of(partition: str) -> str:
+    """The day that a period belongs to. Any other partition stands for itself."""
+    return str(date.fromisoformat(partition[:8])) if partition.isdigit() else partition
+
+
 class HistoryTable:
-    """``<output>/history``: one row per five-second batch, node and GPU model.
+    """``<output>/history``: one row per batch, node and GPU model, with its ``origin``.
 
-    Rows are divided into periods of a few minutes. A stream keeps its newest batches apart, in
-    ``OPEN``, and appends them to their period once no more files are expected. So a trigger
-    rewrites only seconds of history, unless a file turns up for a batch that has been closed.
+    Fresh rows are divided into periods of a few minutes, which ``compact`` folds into days sorted
+    by node. A stream keeps its newest batches apart, in ``OPEN``, and appends them to their period
+    once no more files are expected. So a trigger rewrites only seconds of history, unless a file
+    turns up for a batch that has been closed.
 
-    Ids are unique and rise in the order of writing, with gaps.
+    Ids are unique and rise in the order of writing, with gaps. The table notes a ceiling of the
+    ids in each partition, so that a read of the newest rows leaves the old partitions unopened.
     """
 
     def __init__(self, spark: SparkSession, output: str) -> None:
-        schema = BATCH_HISTORY | batches.MERGE_STATE | PERIOD
-        self.table = Table(spark, f"{output}/history", schema, "period", as_given)
-        self.refused = Table(spark, f"{output}/refused_rows", _REFUSED | {"reason": "string"})
+        self.table = Table(spark, f"{output}/history", _SCHEMA, "period", as_given)
 
     @property
     def merges(self) -> int:
@@ -46,94 +61,209 @@ class HistoryTable:
         return self.table.note("merges", 0)
 
     def periods(self) -> list[str]:
-        """The partitions other than ``OPEN``, oldest first."""
-        closed = [name for name in self.table.partitions() if name != OPEN]
-        return sorted(closed, key=lambda name: name != IMPORTED)
+        """The closed partitions that are not folded into days yet, oldest first."""
+        return [name for name in self.table.partitions() if name.isdigit()]
 
     def read(self) -> DataFrame:
         """All rows. Imported ones have no ``batch_start`` and no ``readings``."""
         return self.table.read().select(*BATCH_HISTORY, "readings")
 
-    def written(self) -> DataFrame:
-        """The rows that were not imported."""
-        partitions = [name for name in self.table.partitions() if name != IMPORTED]
-        return self.table.read(partitions).select(*BATCH_HISTORY, "readings")
+    def written_by(self, origin: str) -> DataFrame:
+        """All columns of the rows of one origin."""
+        return self.table.read().filter(_came_from(origin))
+
+    def newest(self, count: int, counted: Column | str = "true") -> DataFrame:
+        """The newest rows, as far back as it takes for ``count`` of them to be ``counted``.
+
+        Partitions are opened from the highest ceiling down, until no other can hold such a row.
+        """
+        ceilings = self._ceilings()
+        names, opened = sorted(ceilings, key=ceilings.get, reverse=True), 2
+        while opened < len(names) and count <= _MOST_SEARCHED_ROWS:
+            rows = self.table.read(names[:opened])
+            ids = rows.filter(counted).select("id").orderBy(F.desc("id")).limit(count)
+            found, lowest = ids.agg(F.count("*"), F.min("id")).first()
+            if found == count and lowest >= ceilings[names[opened]]:
+                return rows.filter(F.col("id") >= lowest)
+            opened *= 2
+        return self.table.read()
 
     def start_from(self, earlier: DataFrame) -> None:
-        """Import an earlier history under its own ids. Only a new table takes it."""
+        """Import an earlier history under its own ids, without a shuffle. Only a new table does."""
         if self.table.version == 0:
-            rows = earlier.selectExpr(*HISTORY, f"'{IMPORTED}' AS period")
-            rows = rows.unionByName(self.table.read(), allowMissingColumns=True)
-            self.table.append(rows, highest_id=batches.highest_id(earlier))
+            self._store_days(_as_stored(earlier), cleared=(), spread=False)
 
-    def append(self, readings: DataFrame) -> None:
-        """Append the batches of the readings, leaving every stored row as it is.
+    def replace(self, rows: DataFrame, origin: str) -> None:
+        """Make numbered rows, which should be spread by time already, the whole history."""
+        rows = rows.withColumn("origin", F.lit(origin))
+        self._store_days(rows, self.table.partitions(), spread=False)
 
-        Rows that are stored already are skipped. Rows that break the table's constraints go to
-        ``refused`` with their reason.
+    def compact(
+        self, days: Collection[date | None] | None = None, earlier: DataFrame | None = None
+    ) -> None:
+        """Rewrite days, by default all, in few files sorted by node. No row and no id changes.
+
+        A row's day is that of its batch, else that of its update time, else None. If ``earlier``
+        is given, the imported rows of these days are taken from it anew.
         """
-        with cached(batches.with_refusals(batches.with_measures(_totals(readings)))) as candidates:
-            refused = candidates.filter("reason IS NOT NULL")
-            self.refused.append(self.refused.absent(refused, BATCH_KEY))
-            valid = candidates.filter("reason IS NULL")
-            if periods := _periods(valid):
-                stored = self.table.read([OPEN, *(each.period for each in periods)])
-                new = without(valid, stored, BATCH_KEY).repartitionByRange(*BATCH_KEY)
-                rows, highest_id = self._with_ids(new, periods)
-                open_from = max(self._open_from, periods[-1].newest + 1)
-                self.table.append(rows, highest_id=highest_id, open_from=open_from)
-
-    def merge(self, readings: DataFrame, delivery: Delivery) -> None:
-        """Add acceptable readings to their batches, once per delivery.
-
-        Readings of a batch that is partly stored are merged into its rows, which keep their
-        ids. So the measures are the same however the readings are divided among deliveries.
+        names = [name for name in self.table.partitions() if name != OPEN]
+        in_days = F.lit(True)
+        if days is not None:
+            wanted = [str(day or UNDATED) for day in days]
+            names, in_days = [name for name in names if day_of(name) in wanted], _day().isin(wanted)
+        rows = self.table.read(names)
+        if earlier is not None:
+            is_own = ~_came_from(STORED)
+            imported = without(_as_stored(earlier), self.table.read().filter(is_own), ["id"])
+            rows = rows.filter(is_own).unionByName(imported.filter(in_days))
+        self._store_days(rows, names)
+
+    def thin(self, partitions: Collection[str], remaining: DataFrame, **notes: object) -> None:
+        """Leave in the partitions only the ``remaining`` ones of their rows."""
+        notes["ceilings_at"] = self.table.version + 1
+        ranged = remaining.repartitionByRange(*_BY_NODE).sortWithinPartitions(*_BY_NODE)
+        self._publish(ranged, cleared=partitions, **notes)
+
+    def append(self, rows: DataFrame, origin: str, batch: str, **notes: object) -> None:
+        """Add final rows, with ids in order of their ``batch`` column, node and model."""
+        order = [batch, *NODE_AND_MODEL]
+        added = {"origin": F.lit(origin), "period": period("batch_start")}
+        with cached(_completed(rows.withColumns(added))) as new:
+            if count := new.count():
+                numbered, highest_id = self._with_ids(new.repartitionByRange(*order), order, count)
+                self._publish(numbered, highest_id=highest_id, **notes)
+
+    def merge(self, readings: DataFrame, delivery: Delivery | None = None, **notes: object) -> None:
+        """Add acceptable readings to their five-second batches, once per delivery.
+
+        Readings of a batch that is partly stored are merged into its rows. Those of a closed batch
+        keep their ids, and an open batch is numbered anew. So neither the measures nor the order of
+        the ids depend on where a stream is cut.
         """
-        if self.table.has(delivery):
+        if delivery and self.table.has(delivery):
             return
         with cached(_totals(readings)) as new:
-            if not (periods := _periods(new)):
+            if not (periods := self._periods_of(new)):
                 return
-            reopened = [OPEN, *(each.period for each in periods if each.oldest < self._open_from)]
-            merged = batches.with_measures(self._merged(new, reopened))
-            rows, highest_id = self._with_ids(merged, periods)
+            reopened = self._reopened(periods)
+            merged = batches.with_measures(self._merged(new, reopened, periods))
+            count = sum(each.rows for each in periods)
+            if OPEN in self.table.partitions():
+                count += self.table.read([OPEN]).count()
+            rows, highest_id = self._with_ids(merged, BATCH_KEY, count)
 
             open_from = max(self._open_from, periods[-1].newest - OPEN_SECONDS * MICROS_PER_SECOND)
-            is_open = epoch_micros("batch_start") >= open_from
-            partition = F.when(is_open, OPEN).otherwise(period("batch_start"))
-            self.table.append(
-                rows.withColumn("period", partition),
+            if_open = F.when(epoch_micros("batch_start") >= open_from, OPEN)
+            placed = {"origin": F.lit(STREAM), "period": F.coalesce(if_open, "period")}
+            others = self.table.read(reopened).filter(~_came_from(STREAM))
+            self._publish(
+                _completed(rows.withColumns(placed)).unionByName(others),
                 delivery,
-                cleared=reopened,
+                reopened,
                 highest_id=highest_id,
                 open_from=open_from,
                 merges=self.merges + 1,
+                **notes,
             )
 
     @property
     def _open_from(self) -> int:
-        """The time, in microseconds, before which all batches in the periods begin."""
+        """The time, in microseconds, before which all of a stream's batches are closed."""
         return self.table.note("open_from", _BEFORE_ALL_TIMES)
 
-    def _merged(self, new: DataFrame, partitions: list[str]) -> DataFrame:
-        """New totals together with those stored in the partitions, in ranges of ``BATCH_KEY``."""
+    def _periods_of(self, totals: DataFrame) -> list[Row]:
+        """Each period's ``rows`` and its ``oldest``, ``newest`` and ``first_open`` batch."""
+        start = epoch_micros("batch_start")
+        extents = totals.groupBy("period").agg(
+            F.count("*").alias("rows"),
+            F.min(start).alias("oldest"),
+            F.max(start).alias("newest"),
+            F.min(F.when(start >= self._open_from, start)).alias("first_open"),
+        )
+        return sorted(extents.collect(), key=lambda each: each.newest)
+
+    def _reopened(self, periods: list[Row]) -> list[str]:
+        """``OPEN``, followed by the partitions that can hold closed batches of the periods."""
+        folded_until = self.table.note("folded_until", _BEFORE_ALL_TIMES)
+        days = {day_of(each.period) for each in periods if each.oldest < folded_until}
+        return [OPEN, *days, *(each.period for each in periods if each.oldest < self._open_from)]
+
+    def _merged(self, new: DataFrame, partitions: list[str], periods: list[Row]) -> DataFrame:
+        """New totals together with a stream's stored ones, in ranges of ``BATCH_KEY``."""
         if set(partitions).isdisjoint(self.table.partitions()):
             return new.repartitionByRange(*BATCH_KEY)
-        both = self.table.read(partitions).select(*new.columns).union(new)
-        return BATCH_TOTALS.merge(both.repartitionByRange(*BATCH_KEY), *BATCH_KEY, id=F.min("id"))
+        first_open = next((p.first_open for p in periods if p.first_open is not None), None)
+        is_renumbered = epoch_micros("batch_start") >= F.lit(first_open)
+        stored = self.table.read(partitions).filter(_came_from(STREAM))
+        stored = stored.withColumn("id", F.when(is_renumbered, None).otherwise(F.col("id")))
+        both = stored.select(*new.columns).union(new).repartitionByRange(*BATCH_KEY)
+        # The name of a day sorts before those of its periods, and these before OPEN.
+        home = F.min(F.least("period", period("batch_start")))
+        return BATCH_TOTALS.merge(both, *BATCH_KEY, id=F.min("id"), period=home)
 
-    def _with_ids(self, ranged: DataFrame, periods: list[Row]) -> tuple[DataFrame, int]:
-        """Fill in missing ids, for rows in ranges of ``BATCH_KEY``. Also returns a bound on them.
+    def _with_ids(self, ranged: DataFrame, order: list[str], count: int) -> tuple[DataFrame, int]:
+        """Fill in up to ``count`` missing ids, for rows in ranges of ``order``, and bound them.
 
         Each task numbers its rows within a stretch of ids of its own, so no task waits for
         another, and a repeated task gives its rows the same ids again.
         """
-        after, stretch = self.table.note("highest_id", 0), sum(each.rows for each in periods)
+        after = self.table.note("highest_id", 0)
         in_task = f"monotonically_increasing_id() % {2**_ROW_BITS}"
-        fresh = f"{after + 1}L + spark_partition_id() * {stretch}L + {in_task}"
-        new_first = ranged.sortWithinPartitions(F.isnotnull("id"), *BATCH_KEY)
+        fresh = f"{after + 1}L + spark_partition_id() * {count}L + {in_task}"
+        new_first = ranged.sortWithinPartitions(F.isnotnull("id"), *order)
         rows = new_first.withColumn("id", F.expr(f"coalesce(id, {fresh})"))
-        return rows, after + stretch * shuffle_tasks(ranged)
+        return rows, after + count * shuffle_tasks(ranged)
+
+    def _store_days(self, rows: DataFrame, cleared: Collection[str], spread: bool = True) -> None:
+        """Write numbered rows into days that are new or ``cleared``."""
+        rows = _completed(rows).withColumn("period", _day())
+        ceilings = dict(rows.groupBy("period").max("id").collect())
+        ranged = rows.repartitionByRange(*_BY_NODE) if spread else rows
+        self._publish(
+            ranged.sortWithinPartitions(*_BY_NODE),
+            cleared=cleared,
+            ceilings=self._ceilings() | ceilings,
+            ceilings_at=self.table.version + 1,
+            highest_id=max([self.table.note("highest_id", 0), *ceilings.values()]),
+            folded_until=self._open_from,
+        )
+
+    def _ceilings(self) -> dict[str, int]:
+        """For each partition an id that none of its rows exceeds."""
+        noted = self.table.note("ceilings", {})
+        written_since = self.table.partitions(self.table.note("ceilings_at", 0))
+        noted = noted | dict.fromkeys(written_since, self.table.note("highest_id", 0))
+        return {name: noted[name] for name in self.table.partitions()}
+
+    def _publish(
+        self,
+        rows: DataFrame,
+        delivery: Delivery | None = None,
+        cleared: Collection[str] = (),
+        **notes: object,
+    ) -> None:
+        so_far = {"ceilings": self._ceilings(), "ceilings_at": self.table.version}
+        self.table.append(rows, delivery, cleared, **(so_far | notes))
+
+
+def _completed(rows: DataFrame) -> DataFrame:
+    """The table's columns, null where the rows lack them."""
+    given = set(rows.columns)
+    columns = [n if n in given else f"CAST(NULL AS {kind}) AS {n}" for n, kind in _SCHEMA.items()]
+    return rows.selectExpr(*columns)
+
+
+def _came_from(origin: str) -> Column:
+    return F.col("origin").eqNullSafe(origin)
+
+
+def _as_stored(earlier: DataFrame) -> DataFrame:
+    return _completed(earlier.withColumn("origin", F.lit(STORED)))
+
+
+def _day() -> Column:
+    day = F.coalesce("batch_start", parse_time("last_update_time")).cast("date")
+    return F.coalesce(day.cast("string"), F.lit(UNDATED))
 
 
 def _totals(readings: DataFrame) -> DataFrame:
@@ -141,13 +271,3 @@ def _totals(readings: DataFrame) -> DataFrame:
     return BATCH_TOTALS.of(batches.in_slots(readings), *BATCH_KEY).withColumns(
         {"period": period("batch_start"), "id": F.expr("bigint(NULL)")}
     )
-
-
-def _periods(totals: DataFrame) -> list[Row]:
-    """Each period's number of ``rows`` and its ``oldest`` and ``newest`` batch, in time order."""
-    extents = totals.groupBy("period").agg(
-        F.expr("count(*) AS rows"),
-        epoch_micros("min(batch_start)").alias("oldest"),
-        epoch_micros("max(batch_start)").alias("newest"),
-    )
-    return sorted(extents.collect(), key=lambda each: each.newest)

@@ -45,9 +45,10 @@ class MinuteTable:
         return self.minutes.read().select(*MINUTES)
 
     def publish(self, telemetry: DataFrame) -> None:
-        """Write anew the hours that the on-time readings fall into. They must be given whole."""
-        on_time = MINUTE_TOTALS.of(_readings(telemetry, ~_is_late()), *_PLACE)
-        self._write(on_time, self.late.read_beside(on_time))
+        """Write anew each node's minutes that have on-time readings here. All others stay."""
+        with cached(MINUTE_TOTALS.of(_readings(telemetry, ~_is_late()), *_PLACE)) as on_time:
+            late = self.late.read_beside(on_time).join(on_time, _PLACE, "left_semi")
+            self.minutes.upsert(_minutes(on_time, late), _PLACE)
 
     def repair(self, telemetry: DataFrame) -> None:
         """Merge the telemetry's late readings in. Other hours are neither read nor written."""
@@ -55,23 +56,25 @@ class MinuteTable:
             hours = self.late.partitions_of(late)
             self.late.append(self.late.absent(late, ["file_id"]))
         published = self.minutes.read(hours).filter("on_time IS NOT NULL")
-        self._write(published.select(*_PLACE, "on_time.*"), self.late.read(hours))
-
-    def _write(self, on_time: DataFrame, late: DataFrame) -> None:
-        both = on_time.withColumn("on_time", F.struct(*_TOTALS)).unionByName(
-            MINUTE_TOTALS.of(late, *_PLACE), allowMissingColumns=True
-        )
-        merged = MINUTE_TOTALS.merge(both, *_PLACE, on_time=F.any_value("on_time", True))
-        outcome = """CASE WHEN on_time IS NULL THEN 'inserted'
-                          WHEN readings > on_time.readings THEN 'updated'
-                          ELSE 'unchanged' END"""
-        columns = {
-            "late_readings": F.expr("readings - nvl(on_time.readings, 0)"),
-            "avg_throughput": exact.mean_of("throughput_total"),
-            "avg_ttft_ms": exact.mean_of("ttft_total"),
-            "outcome": F.expr(outcome),
-        }
-        self.minutes.replace_partitions(merged.withColumns(columns))
+        on_time = published.select(*_PLACE, "on_time.*")
+        self.minutes.replace_partitions(_minutes(on_time, self.late.read(hours)))
+
+
+def _minutes(on_time: DataFrame, late: DataFrame) -> DataFrame:
+    both = on_time.withColumn("on_time", F.struct(*_TOTALS)).unionByName(
+        MINUTE_TOTALS.of(late, *_PLACE), allowMissingColumns=True
+    )
+    merged = MINUTE_TOTALS.merge(both, *_PLACE, on_time=F.any_value("on_time", True))
+    outcome = """CASE WHEN on_time IS NULL THEN 'inserted'
+                      WHEN readings > on_time.readings THEN 'updated'
+                      ELSE 'unchanged' END"""
+    columns = {
+        "late_readings": F.expr("readings - nvl(on_time.readings, 0)"),
+        "avg_throughput": exact.mean_of("throughput_total"),
+        "avg_ttft_ms": exact.mean_of("ttft_total"),
+        "outcome": F.expr(outcome),
+    }
+    return merged.withColumns(columns)
 
 
 def _is_late() -> Column:

@@ -1,22 +1,21 @@
 """Rebuilding history and summary from loaded telemetry, by the readings' own times."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
+from fleetgauge.jobs.history import HistoryTable
 from fleetgauge.jobs.summary import SummaryTable
 from fleetgauge.operators import batches
 from fleetgauge.operators.readings import with_defects
 from fleetgauge.plans.scratch import materialize
-from fleetgauge.sources.schemas import BATCH_HISTORY, READING, SET_ASIDE
-from fleetgauge.sources.tables import Table, as_given
+from fleetgauge.sources.schemas import READING, SET_ASIDE
+from fleetgauge.sources.tables import Table
 
 
 class Rebuild:
-    """The tables ``rebuilt_history`` (by day), ``summary`` and ``set_aside`` in a folder."""
+    """The tables ``history``, ``summary`` and ``set_aside`` in a folder."""
 
     def __init__(self, spark: SparkSession, output: str) -> None:
-        by_day = BATCH_HISTORY | {"day": "date"}
-        self.history = Table(spark, f"{output}/rebuilt_history", by_day, "day", as_given)
+        self.history = HistoryTable(spark, output)
         self.set_aside = Table(spark, f"{output}/set_aside", SET_ASIDE)
         self.summary = SummaryTable(spark, output)
 
@@ -26,7 +25,5 @@ class Rebuild:
         self.set_aside.replace(judged.filter("reason IS NOT NULL"))
         readings = judged.filter("reason IS NULL").select(*READING, "reading_at").distinct()
         rows = materialize(batches.measure(batches.in_slots(readings, "reading_at"), "batch_start"))
-        # Numbering leaves the rows in even blocks of time, which suits a table divided by day.
-        dated = batches.with_ids(rows, after=0).withColumn("day", F.to_date("batch_start"))
-        self.history.replace(dated)
+        self.history.replace(batches.with_ids(rows, after=0), origin="rebuild")
         self.summary.refresh(self.history.read())

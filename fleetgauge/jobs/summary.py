@@ -1,18 +1,20 @@
-"""Publishing the node summary, from the whole history or delivery by delivery."""
+"""Publishing the node summary: from the whole history, day by day, or delivery by delivery."""
 
 from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetgauge.functions.times import epoch_micros
-from fleetgauge.operators.summary import MERGEABLE_SUMMARY, NODE_TOTALS, with_summary
+from fleetgauge.jobs.archive import Archive
+from fleetgauge.jobs.history import OPEN, HistoryTable, day_of
+from fleetgauge.operators.summary import MERGEABLE_SUMMARY, NODE_TOTALS, STORED_TOTALS, with_summary
 from fleetgauge.plans.scratch import materialize
-from fleetgauge.sources.schemas import SUMMARY
+from fleetgauge.sources.logs import Ledger, extents_of, stamped
+from fleetgauge.sources.schemas import MEASURES, NODE_AND_MODEL, SUMMARY
 from fleetgauge.sources.tables import Delivery, Table
 
-# Deliveries of this source are numbered by the time, in microseconds, up to which they reach.
-_BY_TIME = "batches"
+# Deliveries of this source are numbered by the version of the history that they cover.
+_HISTORY = "history"
 
 
 class SummaryTable:
@@ -23,6 +25,7 @@ class SummaryTable:
     """
 
     def __init__(self, spark: SparkSession, output: str) -> None:
+        self._output = output
         schema = MERGEABLE_SUMMARY | {"computed_at": "timestamp"}
         self.table = Table(spark, f"{output}/summary", schema)
 
@@ -30,39 +33,121 @@ class SummaryTable:
         """The published summary."""
         return self.table.read().selectExpr(*SUMMARY)
 
-    def refresh(self, history: DataFrame) -> None:
-        """Summarise the whole history. If it is empty, the old summary stays."""
-        self.publish(NODE_TOTALS.of(history, "instance_id"))
+    def refresh(self, history: DataFrame, archived: DataFrame | None = None) -> None:
+        """Summarise a whole history and its ``archived`` totals. Without rows, nothing changes."""
+        totals = NODE_TOTALS.of(history, "instance_id")
+        self.publish(totals if archived is None else _merged(totals, archived))
 
     def apply(self, new_rows: DataFrame, delivery: Delivery) -> None:
         """Upsert the effect of new history rows, without reading any earlier ones.
 
-        A delivery counts once, however often it is applied.
+        Deliveries may come in any order, and each counts once however often it is applied.
         """
-        stored = self.table.read().selectExpr("instance_id", *NODE_TOTALS.columns)
-        both = stored.unionByName(NODE_TOTALS.of(new_rows, "instance_id"))
-        self.publish(NODE_TOTALS.merge(both, "instance_id"), delivery)
+        applied = self.table.note("applied", {})
+        ranges = applied.get(delivery.source, [])
+        if not any(low <= delivery.number <= high for low, high in ranges):
+            applied = applied | {delivery.source: _including(ranges, delivery.number)}
+            self._upsert(new_rows, applied=applied)
 
     def catch_up(self, batch_rows: DataFrame, deliveries: int) -> None:
-        """``apply`` the batches later than any caught up on before, in equal stretches of time.
+        """Upsert those batch rows that were never caught up on, in equal stretches of time.
 
-        Each stretch is published on its own, so a run that fails keeps the progress it made.
+        Rows may come in any order and division. Each stretch is published on its own, so a run
+        that fails keeps the progress it made.
         """
         if deliveries < 1:
             raise ValueError("There must be at least one delivery")
-        rows = batch_rows.withColumn("start", epoch_micros("batch_start"))
-        if (reached := self.table.last_number(_BY_TIME)) is not None:
-            rows = rows.filter(f"start > {reached}")
-        rows = materialize(rows)
-        first, end = rows.selectExpr("min(start)", "max(start) + 1").first()
-        if first is None:
+        identity = F.xxhash64(F.to_json(F.struct(*NODE_AND_MODEL, *MEASURES)))
+        ledger = Ledger(f"{self._output}/summarised_rows", self.table, identity)
+        rows = materialize(stamped(batch_rows, "batch_start"))
+        if not (extents := extents_of(rows)):
             return
+        new = ledger.uncounted(rows, extents)
+        first, end = min(each.first for each in extents), max(each.last for each in extents) + 1
         cuts = [first + (end - first) * number // deliveries for number in range(deliveries + 1)]
         for since, until in pairwise(cuts):
-            stretch = rows.filter(f"start >= {since} AND start < {until}")
-            self.apply(stretch, Delivery(_BY_TIME, until - 1))
+            stretch = new.filter(f"micros >= {since} AND micros < {until}")
+            if not stretch.isEmpty():
+                self._upsert(stretch, **ledger.enter(stretch, extents))
 
-    def publish(self, totals: DataFrame, delivery: Delivery | None = None) -> None:
+    def publish(self, totals: DataFrame, delivery: Delivery | None = None, **notes: object) -> None:
         """Replace the summary by that of each node's ``NODE_TOTALS``, if there are any."""
         rows = with_summary(totals).withColumn("computed_at", F.current_timestamp())
-        self.table.replace_partitions(rows, delivery)
+        self.table.replace_partitions(rows, delivery, **notes)
+
+    def _upsert(self, new_rows: DataFrame, **notes: object) -> None:
+        self.publish(_merged(self.table.read(), NODE_TOTALS.of(new_rows, "instance_id")), **notes)
+
+
+class LiveSummary(SummaryTable):
+    """The summary of a maintained history and its archive, refreshed without reading all of it.
+
+    ``settled_totals`` holds one row per day and node. A refresh adds the partitions that these do
+    not cover yet, and reads a whole day again only if a late file or upkeep has changed it.
+    """
+
+    def __init__(self, history: HistoryTable, output: str) -> None:
+        super().__init__(history.table.spark, output)
+        self._history = history
+        by_day = STORED_TOTALS | {"day": "string"}
+        self._settled = Table(self.table.spark, f"{output}/settled_totals", by_day, "day")
+
+    def bring_up_to_date(self) -> None:
+        """Publish the summary of the history's current version."""
+        unread, outdated = self._unsettled()
+        parts = [
+            NODE_TOTALS.of(self._history.table.read(unread), "instance_id"),
+            self._settled.read(set(self._settled.partitions()) - outdated),
+            Archive(self._history, self._output).totals(),
+        ]
+        self.publish(_merged(*parts), self._history_version())
+
+    def settle(self) -> None:
+        """Add all but the newest minutes of the history to the totals of their days."""
+        unread, outdated = self._unsettled()
+        unread = set(unread) - {OPEN, *self._history.periods()[-1:]}
+        if not (unread or outdated):
+            return
+        covered = {name for name in self._covered() if day_of(name) not in outdated}
+        day = F.regexp_replace("period", r"^(\d{4})(\d\d)(\d\d)\d{4}$", "$1-$2-$3")
+        rows = self._history.table.read(unread).withColumn("day", day)
+        earlier = self._settled.read(set(map(day_of, unread)) - outdated)
+        both = earlier.unionByName(NODE_TOTALS.of(rows, "day", "instance_id"))
+        self._settled.replace_partitions(
+            NODE_TOTALS.merge(both, "day", "instance_id"),
+            self._history_version(),
+            cleared=outdated,
+            covered=sorted(covered | unread),
+        )
+
+    def _covered(self) -> set[str]:
+        return set(self._settled.note("covered", []))
+
+    def _unsettled(self) -> tuple[list[str], set[str]]:
+        """The partitions that no valid totals cover, and the days whose totals are outdated."""
+        covered, current = self._covered(), self._history.table.partitions()
+        changed = self._history.table.partitions(self._settled.last_number(_HISTORY) or 0)
+        outdated = set(map(day_of, covered - set(current).difference(changed)))
+        unread = [name for name in current if name not in covered or day_of(name) in outdated]
+        return unread, outdated
+
+    def _history_version(self) -> Delivery:
+        return Delivery(_HISTORY, self._history.table.version)
+
+
+def _merged(first: DataFrame, *others: DataFrame) -> DataFrame:
+    totals = first.select(*STORED_TOTALS)
+    for other in others:
+        totals = totals.unionByName(other.select(*STORED_TOTALS))
+    return NODE_TOTALS.merge(totals, "instance_id")
+
+
+def _including(ranges: list[list[int]], number: int) -> list[list[int]]:
+    """Sorted ranges of whole numbers with one more number, joined where they touch."""
+    joined: list[list[int]] = []
+    for low, high in sorted([*ranges, [number, number]]):
+        if joined and low == joined[-1][1] + 1:
+            joined[-1][1] = high
+        else:
+            joined.append([low, high])
+    return joined

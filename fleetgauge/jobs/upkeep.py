@@ -1,4 +1,4 @@
-"""Periodic upkeep. Each job replaces one table in the output folder and returns it."""
+"""Periodic upkeep. Each job rewrites a table in the output folder and returns it."""
 
 from collections.abc import Collection
 from datetime import date
@@ -6,28 +6,44 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetgauge.operators import estimates, inventory, retention
+from fleetgauge.jobs.history import HistoryTable
+from fleetgauge.operators import estimates, inventory, repair, retention
+from fleetgauge.plans.scratch import materialize
 from fleetgauge.sources.schemas import INVENTORY, schema_of
 from fleetgauge.sources.tables import Table
 
 
-def clean_replays(history: DataFrame, output: str) -> Table:
-    """Write ``clean_history``: the history without the copies that replayed batches left."""
-    return _replaced(retention.without_replays(history), f"{output}/clean_history")
+def clean_replays(history: DataFrame, output: str) -> HistoryTable:
+    """Remove from ``<output>/history`` the copies that replayed batches left.
+
+    If there is no such table yet, it starts as the given history.
+    """
+    kept = HistoryTable(history.sparkSession, output)
+    if kept.table.version:
+        kept.thin(kept.table.partitions(), retention.without_replays(kept.table.read()))
+    else:
+        kept.compact(earlier=materialize(retention.without_replays(history)))
+    return kept
 
 
-def compact_days(history: DataFrame, output: str, days: Collection[date] | None = None) -> Table:
-    """Write ``daily_history``: all rows unchanged, in few files per day.
+def compact_days(
+    history: DataFrame, output: str, days: Collection[date | None] | None = None
+) -> HistoryTable:
+    """Write the history's rows, unchanged, into ``<output>/history`` in few files per day.
 
     If ``days`` are given, only they are rewritten, and the files of the others stay untouched.
+    None stands for the rows without a valid time. The history may be that very table.
     """
-    rows = retention.with_day(history)
-    table = Table(rows.sparkSession, f"{output}/daily_history", schema_of(rows), "day", _by_node)
-    if days is None:
-        table.replace(rows)
-    else:
-        table.replace_partitions(rows.filter(F.col("day").isin(*days)), cleared=map(str, days))
-    return table
+    compacted = HistoryTable(history.sparkSession, output)
+    compacted.compact(days, earlier=history)
+    return compacted
+
+
+def repair_telemetry(telemetry: DataFrame, registered: DataFrame, output: str) -> Table:
+    """Write ``repaired_telemetry``, and the rows without a node to ``nameless_rows``."""
+    nameless = telemetry.filter("nvl(instance_id, '') = ''").distinct()
+    _replaced(nameless.withColumn("reason", F.lit("no_instance")), f"{output}/nameless_rows")
+    return _replaced(repair.repaired(telemetry, registered), f"{output}/repaired_telemetry")
 
 
 def roll_up_hours(history: DataFrame, output: str) -> Table:
@@ -52,12 +68,6 @@ def merge_inventory(registered: DataFrame, telemetry: DataFrame, output: str) ->
     return table
 
 
-def _by_node(rows: DataFrame) -> DataFrame:
-    """Files of even size that each hold a range of nodes, so one node's history is in few."""
-    order = ["day", "instance_id", "id"]
-    return rows.repartitionByRange(*order).sortWithinPartitions(*order)
-
-
 def _replaced(rows: DataFrame, path: str) -> Table:
     table = Table(rows.sparkSession, path, schema_of(rows))
     table.replace(rows)

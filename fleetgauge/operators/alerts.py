@@ -1,6 +1,7 @@
 """Memory trouble in hindsight: episodes, what led up to alerts, and other thresholds."""
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -8,7 +9,7 @@ from pyspark.sql import functions as F
 from fleetgauge import policy
 from fleetgauge.functions import health
 from fleetgauge.functions.times import seconds, slot_start
-from fleetgauge.operators.readings import NODE, in_id_order, in_time_order, named, with_time
+from fleetgauge.operators.readings import NODE, TIME_ORDER, in_id_order, named, timed, with_time
 from fleetgauge.plans.ordering import SplitOrder
 from fleetgauge.plans.skew import HotKeys
 
@@ -23,6 +24,7 @@ _LEAD_UP_MEANS = {
     "avg_queue_len": "request_queue_len",
     "avg_ttft_ms": "ttft_ms",
 }
+_LEAD_UP_FIELDS = [*_LEAD_UP_MEANS.values(), "kv_cache_evictions"]
 
 
 def threshold_sweep(history: DataFrame, thresholds: Sequence[int] = SWEPT_THRESHOLDS) -> DataFrame:
@@ -105,29 +107,33 @@ def lead_ups(telemetry: DataFrame, span_s: int = LEAD_UP_SECONDS) -> DataFrame:
     the next. Two probes per onset pick these up from sums that run backwards and forwards, so
     the work stays linear however many lead-ups overlap.
     """
-    readings, order = in_time_order(
-        telemetry.dropna(subset="vram_usage_percent").withColumn("is_reading", F.lit(True)),
-        *_LEAD_UP_MEANS.values(),
-        "kv_cache_evictions",
-        ties=["is_reading"],
-    )
-    readings = order.settled(order.in_blocks(readings))
+    measured = named(telemetry).dropna(subset="vram_usage_percent")
+    rows = timed(measured).select("instance_id", *TIME_ORDER, *_LEAD_UP_FIELDS)
+    parts = HotKeys.find(measured, NODE).divide(rows.withColumn("is_reading", F.lit(True)))
+    return reduce(DataFrame.union, [_lead_ups(*part, span_s) for part in parts])
+
+
+def _lead_ups(rows: DataFrame, hot: HotKeys, span_s: int) -> DataFrame:
+    # A probe sorts before the readings of the same moment.
+    order = SplitOrder.around(hot, rows, ["reading_at", "is_reading", "file_id"])
     line = policy.VRAM_CRITICAL
-    probes = (
-        order.previous(readings, before="vram_usage_percent")
-        .filter(f"vram_usage_percent >= {line} AND (before >= {line}) IS NOT TRUE")
-        .withColumn("is_head", F.expr("explode(array(true, false))"))
+    is_onset = f"vram_usage_percent >= {line} AND (before >= {line}) IS NOT TRUE"
+    roles = f"IF({is_onset}, array('reading', 'head', 'tail'), array('reading'))"
+    onset = "struct(file_id, instance_id, reading_at AS onset_at, vram_usage_percent)"
+    events = (
+        order.previous(rows.distinct(), before="vram_usage_percent")
+        .withColumn("role", F.explode(F.expr(roles)))
         .selectExpr(
             "instance_id",
             "file_id",
-            "is_head",
-            "false AS is_reading",
-            f"IF(is_head, reading_at, reading_at - {seconds(span_s)}) AS reading_at",
-            "struct(file_id, instance_id, reading_at AS onset_at, vram_usage_percent) AS onset",
+            "role = 'head' AS is_head",
+            "role = 'reading' AS is_reading",
+            f"IF(role = 'tail', reading_at - {seconds(span_s)}, reading_at) AS reading_at",
+            f"IF(role = 'reading', NULL, {onset}) AS onset",
+            *[f"IF(role = 'reading', {field}, NULL) AS {field}" for field in _LEAD_UP_FIELDS],
         )
     )
-    # A probe sorts before the readings of the same moment.
-    events = readings.unionByName(order.settled(order.in_blocks(probes)), allowMissingColumns=True)
+    events = order.settled(order.in_blocks(events))
     events = events.withColumn("slot", slot_start("reading_at", span_s))
     parts = {"evictions": F.col("kv_cache_evictions")}
     for field in _LEAD_UP_MEANS.values():
@@ -141,7 +147,7 @@ def lead_ups(telemetry: DataFrame, span_s: int = LEAD_UP_SECONDS) -> DataFrame:
     )
     totals = (
         events.filter("onset IS NOT NULL")
-        .groupBy("onset")
+        .groupBy("instance_id", "onset")
         .agg(*[F.expr(f"sum(IF(is_head, head_{name}, tail_{name})) AS {name}") for name in parts])
     )
     return totals.selectExpr(

@@ -7,6 +7,7 @@ from fleetgauge import policy
 from fleetgauge.functions import exact
 from fleetgauge.functions.times import slot_start
 from fleetgauge.operators import records
+from fleetgauge.plans.ordering import SplitOrder
 from fleetgauge.plans.picks import numbered
 from fleetgauge.plans.totals import Totals
 from fleetgauge.sources.schemas import LANDED_FILE, MEASURES, NODE_AND_MODEL
@@ -63,16 +64,29 @@ def arrival_batches(readings: DataFrame) -> DataFrame:
     return measure(in_slots(readings), "batch_start")
 
 
-def backlog_batches(parsed: DataFrame, files_per_batch: int) -> DataFrame:
-    """History rows for parsed files, cut oldest first into numbered batches of equal size.
+def numbered_batches(parsed: DataFrame) -> DataFrame:
+    """History rows per ``batch_id`` of parsed files. Each starts when its first file arrived."""
+    usable = parsed.filter("reason IS NULL")
+    started = F.min("arrived_at")
+    return with_measures(BATCH_TOTALS.of(usable, "batch_id", *NODE_AND_MODEL, batch_start=started))
 
-    Unusable files take up a place but give no row.
+
+def backlog_batches(
+    files: DataFrame, parsed: DataFrame, files_per_batch: int, first: int = 0
+) -> DataFrame:
+    """History rows for the ``parsed`` ones of some files, cut oldest first into equal batches.
+
+    Unusable files take up a place but give no row. The queue is planned without parsing a file.
     """
-    files = parsed.select(*LANDED_FILE, "reason", *NODE_AND_MODEL, *MEASURED_FIELDS)
-    queue = numbered(files, ["arrived_at", "file_path"])
-    queue = queue.withColumn("batch_id", F.expr(f"(position - 1) div {files_per_batch}"))
-    usable = queue.filter("reason IS NULL")
-    return measure(usable, "batch_id").withColumnRenamed("readings", "files")
+    order = SplitOrder.fit(files, [], ["arrived_at", "file_path"])
+    measured = parsed.select(*LANDED_FILE, "reason", *NODE_AND_MODEL, *MEASURED_FIELDS)
+    batch_id = F.expr(f"{first} + (position - 1) div {files_per_batch}")
+    return numbered_batches(order.number(measured, "position").withColumn("batch_id", batch_id))
+
+
+def as_numbered(history: DataFrame) -> DataFrame:
+    """Stored rows of numbered batches, with the number of ``files`` behind each."""
+    return history.selectExpr("batch_id", *NODE_AND_MODEL, "readings AS files", *MEASURES)
 
 
 def with_refusals(rows: DataFrame) -> DataFrame:
@@ -83,8 +97,3 @@ def with_refusals(rows: DataFrame) -> DataFrame:
 def with_ids(rows: DataFrame, after: int, batch: str = "batch_start") -> DataFrame:
     """Give new history rows the consecutive ids above ``after``, earlier batches first."""
     return numbered(rows, [batch, *NODE_AND_MODEL], "id").withColumn("id", F.col("id") + after)
-
-
-def highest_id(history: DataFrame) -> int:
-    """The id of the newest row, or 0 without rows."""
-    return history.agg(F.max("id")).first()[0] or 0

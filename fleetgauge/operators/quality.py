@@ -1,13 +1,16 @@
 """Checks on the telemetry itself: missing and impossible values, delays and wrong clocks."""
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetgauge import policy
-from fleetgauge.functions.times import seconds_between
-from fleetgauge.operators.readings import ARRIVAL_ORDER, NODE, once_per_file, timed
+from fleetgauge.functions.times import MICROS_PER_SECOND, micros_between
+from fleetgauge.operators.readings import ARRIVAL_ORDER, NODE, named, timed
 from fleetgauge.plans.ordering import SplitOrder
 from fleetgauge.plans.scratch import materialize
+from fleetgauge.plans.skew import HotKeys
 from fleetgauge.sources.schemas import NUMERIC_FIELDS
 
 # The highest possible value of the bounded fields. No field can be negative.
@@ -21,6 +24,11 @@ UPPER_BOUNDS = {
 SUSPECT_CLOCK_SECONDS = 30
 
 
+def out_of_range(field: str) -> str:
+    """The SQL condition under which a numeric field holds an impossible value."""
+    return f"({field} < 0 OR {field} > {UPPER_BOUNDS.get(field, 'NULL')})"
+
+
 def field_profile(telemetry: DataFrame) -> DataFrame:
     """Nulls, impossible values and range of each numeric field per GPU model, in one pass."""
     profiles = [
@@ -29,8 +37,7 @@ def field_profile(telemetry: DataFrame) -> DataFrame:
                 '{field}' AS field,
                 count(*) AS row_count,
                 count(*) - count({field}) AS null_count,
-                count_if({field} < 0 OR {field} > {UPPER_BOUNDS.get(field, "NULL")})
-                    AS out_of_range,
+                count_if({out_of_range(field)}) AS out_of_range,
                 double(min({field})) AS min_value,
                 double(max({field})) AS max_value,
                 avg({field}) AS mean_value
@@ -44,21 +51,37 @@ def field_profile(telemetry: DataFrame) -> DataFrame:
 
 def arrival_lag(telemetry: DataFrame) -> DataFrame:
     """How late and how disordered each node's readings arrive, and whether its clock is off."""
-    rows = timed(telemetry).withColumn("lag_s", seconds_between("reading_at", "arrived_at"))
-    readings = materialize(once_per_file(rows, "instance_id", "arrived_at", "reading_at", "lag_s"))
-    by_arrival = SplitOrder.fit(readings, NODE, ARRIVAL_ORDER)
-    by_lag = SplitOrder.around(by_arrival.hot, readings, ["lag_s", "file_id"])
+    names = ("min_lag", "median_lag", "max_lag")
+    lags = [f"{name} / {MICROS_PER_SECOND} AS {name}_s" for name in names]
+    return arrival_lag_micros(telemetry).selectExpr(
+        "instance_id", "readings", *lags, "late_readings", "out_of_order", "clock_suspect"
+    )
+
+
+def arrival_lag_micros(telemetry: DataFrame) -> DataFrame:
+    """``arrival_lag`` with ``min_lag``, ``median_lag`` and ``max_lag`` in whole microseconds."""
+    rows = timed(telemetry).select("instance_id", "reading_at", *ARRIVAL_ORDER)
+    parts = HotKeys.find(named(telemetry), NODE).divide(rows)
+    lags = reduce(DataFrame.union, [_lags(*part) for part in parts])
+    tolerance = SUSPECT_CLOCK_SECONDS * MICROS_PER_SECOND
+    return lags.withColumn("clock_suspect", F.abs("median_lag") > tolerance)
+
+
+def _lags(rows: DataFrame, hot: HotKeys) -> DataFrame:
+    readings = rows.distinct().withColumn("lag", micros_between("reading_at", "arrived_at"))
+    readings = materialize(readings) if hot else readings
+    by_arrival = SplitOrder.around(hot, readings, ARRIVAL_ORDER)
+    by_lag = SplitOrder.around(hot, readings, ["lag", "file_id"])
     readings = by_arrival.running(readings, maxima={"latest_so_far": "reading_at"})
     return (
         by_lag.number(readings, "rank", size="size")
         .groupBy("instance_id")
         .agg(
             F.count("*").alias("readings"),
-            F.min("lag_s").alias("min_lag_s"),
-            F.expr("max(lag_s) FILTER (WHERE rank = (size + 1) div 2) AS median_lag_s"),
-            F.max("lag_s").alias("max_lag_s"),
-            F.expr(f"count_if(lag_s > {policy.LATE_SECONDS}) AS late_readings"),
+            F.min("lag").alias("min_lag"),
+            F.expr("max(lag) FILTER (WHERE rank = (size + 1) div 2) AS median_lag"),
+            F.max("lag").alias("max_lag"),
+            F.expr(f"count_if(lag > {policy.LATE_SECONDS * MICROS_PER_SECOND}) AS late_readings"),
             F.expr("count_if(reading_at < latest_so_far) AS out_of_order"),
         )
-        .withColumn("clock_suspect", F.abs("median_lag_s") > SUSPECT_CLOCK_SECONDS)
     )

@@ -1,14 +1,14 @@
 """Which telemetry rows count as readings."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetgauge.functions.text import non_empty
 from fleetgauge.functions.times import parse_time
 from fleetgauge.plans.ordering import SplitOrder
+from fleetgauge.plans.picks import first_row
 from fleetgauge.plans.skew import HotKeys
+from fleetgauge.sources.schemas import READING
 
 NODE = ["instance_id"]
 ARRIVAL_ORDER = ["arrived_at", "file_id"]
@@ -28,6 +28,19 @@ def once_per_file(telemetry: DataFrame, *columns: str) -> DataFrame:
     return telemetry.select("file_id", *columns).distinct()
 
 
+def first_arrivals(telemetry: DataFrame) -> DataFrame:
+    """The first arrival of each reading, with the ``digest`` that it shares with its copies.
+
+    Rows without a node or a timestamp can't be matched, and count once per file.
+    """
+    is_matchable = non_empty("instance_id") & non_empty("timestamp")
+    lone_file = F.when(is_matchable, None).otherwise(F.col("file_id")).alias("lone_file")
+    # Adding zero turns a negative zero into the plain one, which it equals.
+    fields = [F.col(name) + 0 if kind == "double" else name for name, kind in READING.items()]
+    digest = F.unhex(F.sha1(F.to_json(F.struct(*fields, lone_file))))
+    return first_row(telemetry.withColumn("digest", digest), ["digest"], ARRIVAL_ORDER)
+
+
 def with_time(rows: DataFrame, text: str, name: str) -> DataFrame:
     """Add the time that a text column states, null where it is not valid."""
     # As a generated column it is parsed once; a plain one is parsed again in every filter.
@@ -53,16 +66,11 @@ def with_defects(telemetry: DataFrame, allowance_s: int | None = None) -> DataFr
     return rows.withColumn("reason", F.expr(f"CASE {cases} END"))
 
 
-def in_time_order(
-    telemetry: DataFrame, *columns: str, ties: Sequence[str] = ()
-) -> tuple[DataFrame, SplitOrder]:
-    """The distinct, timed readings with the given columns, and their order within each node.
-
-    Readings of the same moment are ordered by the columns in ``ties``, and then by file.
-    """
+def in_time_order(telemetry: DataFrame, *columns: str) -> tuple[DataFrame, SplitOrder]:
+    """The distinct, timed readings with the given columns, and their order within each node."""
     rows, hot = timed(telemetry), HotKeys.find(named(telemetry), NODE)
-    readings = once_per_file(rows, "instance_id", "reading_at", *ties, *columns)
-    return readings, SplitOrder.around(hot, rows, ["reading_at", *ties, "file_id"])
+    readings = once_per_file(rows, "instance_id", "reading_at", *columns)
+    return readings, SplitOrder.around(hot, rows, TIME_ORDER)
 
 
 def in_id_order(history: DataFrame, *columns: str) -> tuple[DataFrame, SplitOrder]:

@@ -4,8 +4,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetgauge.functions import exact, health
-from fleetgauge.functions.times import parse_time, slot_start
-from fleetgauge.operators.readings import with_time
+from fleetgauge.functions.times import parse_time, slot_start, time_literal
+from fleetgauge.operators.readings import NODE, with_time
+from fleetgauge.plans.picks import last_rows
+from fleetgauge.plans.skew import attach
 from fleetgauge.sources.schemas import HISTORY, MEASURES, NODE_AND_MODEL
 
 
@@ -15,10 +17,39 @@ def without_replays(history: DataFrame) -> DataFrame:
     Rows without an update time can't be told from their look-alikes, so they all stay.
     """
     apart = F.expr("IF(last_update_time != '', NULL, id)")
+    compared = [*NODE_AND_MODEL, *MEASURES]
+    others = [name for name in history.columns if name not in [*HISTORY, "copies"]]
+    copies = "nvl(copies, 1)" if "copies" in history.columns else "1"
     return (
-        history.groupBy(*NODE_AND_MODEL, *MEASURES, apart)
-        .agg(F.min("id").alias("id"), F.count("*").alias("copies"))
-        .select(*HISTORY, "copies")
+        history.groupBy(*compared, apart)
+        .agg(
+            F.min("id").alias("id"),
+            F.expr(f"sum({copies}) AS copies"),
+            *[F.min_by(name, "id").alias(name) for name in others],
+        )
+        .select(*HISTORY, "copies", *others)
+    )
+
+
+def expired(history: DataFrame, cutoff: str, spared_rows: int) -> DataFrame:
+    """The rows with a valid update time before the cutoff, but for each node's newest ones."""
+    newest = last_rows(history.select("instance_id", "id"), NODE, ["id"], spared_rows)
+    spared = newest.filter("position = 1").selectExpr("instance_id", "id AS first_spared")
+    old = history.filter(parse_time("last_update_time") < time_literal(cutoff))
+    return attach(old, spared, NODE).filter("id < first_spared").select(*history.columns)
+
+
+def whereabouts(history: DataFrame, archive: DataFrame) -> DataFrame:
+    """How many of each node's rows are kept and archived, and where the kept ones begin."""
+    kept = history.select("instance_id", "id")
+    return (
+        kept.unionByName(archive.select("instance_id"), allowMissingColumns=True)
+        .groupBy("instance_id")
+        .agg(
+            F.count("id").alias("kept_rows"),
+            F.expr("count_if(id IS NULL) AS archived_rows"),
+            F.min("id").alias("oldest_kept_id"),
+        )
     )
 
 

@@ -25,7 +25,7 @@ _PAGE_ROWS = 10_000
 def latest_feed(history: DataFrame, feed_rows: int = FEED_ROWS) -> DataFrame:
     """Each node's newest row among the ``feed_rows`` newest of the table, newest first."""
     newest_first = F.desc("id")
-    feed = history.filter(_in_feed(history, feed_rows)).orderBy(newest_first).limit(feed_rows)
+    feed = history.orderBy(newest_first).limit(feed_rows)
     age = F.row_number().over(Window.partitionBy(_feed_name()).orderBy(newest_first))
     return (
         feed.withColumn("age", age)
@@ -38,7 +38,7 @@ def latest_feed(history: DataFrame, feed_rows: int = FEED_ROWS) -> DataFrame:
 def latest_per_node(history: DataFrame, feed_rows: int = FEED_ROWS) -> DataFrame:
     """Every node's newest row, and whether it is recent enough to be ``in_feed``."""
     newest = last_row(history.withColumn("node", _feed_name()), ["node"], ["id"])
-    return newest.selectExpr(*HISTORY).withColumn("in_feed", _in_feed(history, feed_rows))
+    return newest.selectExpr(*HISTORY).withColumn("in_feed", in_feed(history, feed_rows))
 
 
 def node_history(history: DataFrame, node: str, limit: int = 0) -> DataFrame:
@@ -114,11 +114,30 @@ def state_as_of(requests: DataFrame, history: DataFrame) -> DataFrame:
     )
 
 
-def _feed_name() -> Column:
-    return or_else("instance_id", policy.UNNAMED_NODE)
+def newest_per_poll(history: DataFrame, start: Column, polls: list[int], count: int) -> DataFrame:
+    """For each ``poll``, the ``count`` newest rows that ``start`` before it, oldest first.
+
+    The rows between two polls are thinned to that many before they are shown to later polls.
+    """
+    first_poll = F.array_min(F.filter(F.lit(polls), lambda poll: poll > start))
+    rows = history.select(*HISTORY, first_poll.alias("first_poll"))
+    thinned = last_rows(rows, ["first_poll"], ["id"], count)
+    seen_by = F.explode(F.filter(F.lit(polls), lambda poll: poll >= F.col("first_poll")))
+    return last_rows(thinned.select(*HISTORY, seen_by.alias("poll")), ["poll"], ["id"], count)
+
 
+def feed_per_poll(newest: DataFrame) -> DataFrame:
+    """``latest_feed`` for each poll, from the result of ``newest_per_poll``."""
+    latest = last_row(newest.withColumn("node", _feed_name()), ["poll", "node"], ["id"])
+    position = F.row_number().over(Window.partitionBy("poll").orderBy(F.desc("id")))
+    return latest.withColumn("position", position).drop("node")
 
-def _in_feed(history: DataFrame, feed_rows: int) -> Column:
+
+def in_feed(history: DataFrame, feed_rows: int = FEED_ROWS) -> Column:
     """Whether a row is among the newest. Finding the bound reads only the ids."""
     newest_ids = history.select("id").orderBy(F.desc("id")).limit(feed_rows)
     return F.col("id") >= newest_ids.agg(F.min("id")).scalar()
+
+
+def _feed_name() -> Column:
+    return or_else("instance_id", policy.UNNAMED_NODE)

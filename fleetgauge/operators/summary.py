@@ -46,6 +46,7 @@ NODE_TOTALS = Totals(
 MERGEABLE_SUMMARY = (
     SUMMARY | {"idle_count": "bigint"} | dict.fromkeys(NODE_TOTALS.decimals, exact.TOTAL_TYPE)
 )
+STORED_TOTALS = {name: MERGEABLE_SUMMARY[name] for name in ["instance_id", *NODE_TOTALS.columns]}
 
 
 def node_summary(

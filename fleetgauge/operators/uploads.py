@@ -8,6 +8,7 @@ from fleetgauge.functions.times import MICROS_PER_SECOND, epoch_micros, next_tic
 from fleetgauge.operators import records
 from fleetgauge.plans.ordering import SplitOrder
 from fleetgauge.plans.scratch import materialize
+from fleetgauge.sources.schemas import NUMERIC_FIELDS, TEXT_FIELDS
 
 # Nodes upload to <site>/log_<node>_<epoch milliseconds>.json. A line of a file adds #<number>.
 UPLOAD_PATH = r"(?s)(?:^|([^/]*)/)log_([^/]*)_\d+\.json(?:#\d+)?\z"
@@ -60,3 +61,19 @@ def bad_senders(files: DataFrame) -> DataFrame:
         )
         .filter("bad_files > 0")
     )
+
+
+def named_by_path(quarantined: DataFrame) -> DataFrame:
+    """The records of quarantined files that lack only a node, with the one that their path names.
+
+    A file qualifies if the history accepts it under that name, and it has any numeric field.
+    """
+    from_upload = F.col("file_path").rlike(UPLOAD_PATH)
+    nameless = quarantined.filter((F.col("reason") == "no_instance") & from_upload)
+    return (
+        records.parse_files(nameless)
+        .withColumn("instance_id", F.regexp_extract("file_path", UPLOAD_PATH, 2))
+        .filter(records.refusal(*TEXT_FIELDS).isNull())
+        .dropna(how="all", subset=NUMERIC_FIELDS)
+        .drop("reason", "body")
+    )

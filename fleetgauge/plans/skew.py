@@ -1,7 +1,7 @@
 """Finding the keys that are too large for one task, and joining around them."""
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -66,6 +66,14 @@ class HotKeys:
         """True for the rows of hot keys; never null."""
         return key_hash(self.keys).isin(list(self.hashes))
 
+    def divide(self, rows: DataFrame) -> list[tuple[DataFrame, "HotKeys"]]:
+        """The ordinary rows and any hot ones, each with the hot keys among them.
+
+        The ordinary rows come partitioned by key, so no later step on a key shuffles them again.
+        """
+        ordinary = rows.filter(~self.matches).repartition(*self.keys), replace(self, hashes=())
+        return [ordinary, (rows.filter(self.matches), self)] if self else [ordinary]
+
     def thinned(self, rows: DataFrame) -> DataFrame:
         """The rows, but those of hot keys without copies, which no cut in an order could part."""
         if not self:

@@ -6,6 +6,9 @@ BATCHES_PER_MINUTE = 60 // BATCH_SECONDS
 BATCHES_PER_REFRESH = 12
 FILES_PER_TRIGGER = 100
 
+# Seconds between two reads of a dashboard.
+POLL_SECONDS = 30
+
 # Longest node name, GPU model or time text that the history table accepts, in characters.
 MAX_TEXT_LENGTH = 50
 

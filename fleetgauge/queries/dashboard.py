@@ -1,9 +1,12 @@
 """The data behind the live dashboard and the history calls."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from fleetgauge.jobs.history import HistoryTable
 from fleetgauge.operators import dashboard, inventory, serving
 from fleetgauge.sources import catalog
+from fleetgauge.sources.schemas import HISTORY
 
 # The name that the machines of the shared pool report under.
 DEFAULT_NODE = "vLLM-Node-pool"
@@ -15,7 +18,7 @@ def latest_metrics_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     Rows are numbered newest first. A node that has no row among those 200 drops out of the feed;
     ``latest_per_node`` covers the whole fleet.
     """
-    return serving.latest_feed(catalog.history(spark, data_dir))
+    return serving.latest_feed(_newest(spark, data_dir, serving.FEED_ROWS))
 
 
 def latest_per_node(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -35,7 +38,7 @@ def node_history_full(
     Returns its newest ``limit`` rows, or all of them if the limit is 0 or less. The name must
     match exactly.
     """
-    return serving.node_history(catalog.history(spark, data_dir), node, limit)
+    return serving.node_history(_newest(spark, data_dir, limit, node), node, limit)
 
 
 def node_detail_trend(
@@ -49,7 +52,7 @@ def node_detail_trend(
     One point for each of its newest ``limit`` rows, oldest first, labelled with the time of day.
     Missing measures are drawn as 0.
     """
-    return dashboard.detail_trend(catalog.history(spark, data_dir), node, limit)
+    return dashboard.detail_trend(_newest(spark, data_dir, limit, node), node, limit)
 
 
 def node_list(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -156,3 +159,12 @@ def new_node_discovery(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     history = catalog.history(spark, data_dir)
     return inventory.unknown_nodes(history, catalog.inventory(spark, data_dir))
+
+
+def _newest(spark: SparkSession, data_dir: str, count: int, node: str | None = None) -> DataFrame:
+    """The history, of a maintained one only as much as holds the ``count`` newest rows wanted."""
+    live = HistoryTable(spark, data_dir)
+    if count < 1 or not live.table.version:
+        return catalog.history(spark, data_dir)
+    wanted = F.lit(True) if node is None else F.col("instance_id") == node
+    return live.newest(count, wanted).select(*HISTORY)

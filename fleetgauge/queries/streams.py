@@ -1,4 +1,4 @@
-"""The streaming jobs over telemetry, each run on the stored table played back as a stream."""
+"""The streaming jobs over telemetry, each run on the stored table in so many micro-batches."""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -11,7 +11,7 @@ from fleetgauge.streaming.nodes import AlertTransitions, FirstSeenNodes, LatestS
 
 
 def stream_event_windows(
-    spark: SparkSession, data_dir: str, output: str | None = None
+    spark: SparkSession, data_dir: str, output: str | None = None, micro_batches: int = 1
 ) -> DataFrame:
     """The batch measures over five-second windows of the readings' own time.
 
@@ -19,95 +19,110 @@ def stream_event_windows(
     unusable rows go to a side table, so one wrong clock never harms another node. Returns one row
     per window, node and GPU model.
     """
-    return EventWindows(spark, output or new_folder(spark, "windows")).replay(data_dir)
+    job = EventWindows(spark, output or new_folder(spark, "windows"))
+    return job.replay(data_dir, micro_batches)
 
 
 def stream_node_sessions(
-    spark: SparkSession, data_dir: str, output: str | None = None
+    spark: SparkSession, data_dir: str, output: str | None = None, micro_batches: int = 1
 ) -> DataFrame:
     """Cut each node's readings into sessions of continuous activity.
 
     A pause of over half a minute ends a session, and a reading that arrives out of order can join
     two. Returns one row per session, open ones included, with the work done in it.
     """
-    return NodeSessions(spark, output or new_folder(spark, "sessions")).replay(data_dir)
+    job = NodeSessions(spark, output or new_folder(spark, "sessions"))
+    return job.replay(data_dir, micro_batches)
 
 
-def stream_sliding_load(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def stream_sliding_load(
+    spark: SparkSession, data_dir: str, output: str | None = None, micro_batches: int = 1
+) -> DataFrame:
     """A five-minute view of each node's load, advanced every minute.
 
     Returns one row per node and window of arrival time. Overload is ``sustained`` if more than
     half of the window's readings are above 90 percent.
     """
-    return SlidingLoad(spark, output or new_folder(spark, "load")).replay(data_dir)
+    job = SlidingLoad(spark, output or new_folder(spark, "load"))
+    return job.replay(data_dir, micro_batches)
 
 
-def stream_load_vs_plan(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def stream_load_vs_plan(
+    spark: SparkSession, data_dir: str, output: str | None = None, micro_batches: int = 1
+) -> DataFrame:
     """Compare each node's memory use with the load planned for it.
 
     Returns one row per node and minute of arrival. It is ``over`` or ``under`` if its mean is
     more than ten points from the inventory's plan, and ``unplanned`` if there is none.
     """
     inventory = catalog.inventory(spark, data_dir)
-    return LoadAgainstPlan(spark, output or new_folder(spark, "plan"), inventory).replay(data_dir)
+    job = LoadAgainstPlan(spark, output or new_folder(spark, "plan"), inventory)
+    return job.replay(data_dir, micro_batches)
 
 
 def stream_overload_evictions(
-    spark: SparkSession, data_dir: str, output: str | None = None
+    spark: SparkSession, data_dir: str, output: str | None = None, micro_batches: int = 1
 ) -> DataFrame:
     """Match each overloaded batch with the cache evictions that follow it.
 
     Returns one row per node and five seconds above 90 percent memory use, with the node's
     evictions in the next half minute, if any. It shows what overload really costs.
     """
-    return OverloadEvictions(spark, output or new_folder(spark, "evictions")).replay(data_dir)
+    job = OverloadEvictions(spark, output or new_folder(spark, "evictions"))
+    return job.replay(data_dir, micro_batches)
 
 
 def stream_dedupe_readings(
-    spark: SparkSession, data_dir: str, output: str | None = None
+    spark: SparkSession, data_dir: str, output: str | None = None, micro_batches: int = 1
 ) -> DataFrame:
     """Drop files loaded twice and readings sent twice from the stream.
 
     Of readings equal in all 18 fields, only the first to arrive passes, however much later the
     others come. Rows without a node or a timestamp pass once per file. Returns the passing rows.
     """
-    return DedupeReadings(spark, output or new_folder(spark, "dedupe")).replay(data_dir)
+    job = DedupeReadings(spark, output or new_folder(spark, "dedupe"))
+    return job.replay(data_dir, micro_batches)
 
 
-def stream_latest_state(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def stream_latest_state(
+    spark: SparkSession, data_dir: str, output: str | None = None, micro_batches: int = 1
+) -> DataFrame:
     """Maintain a table of each node's current state.
 
     The reading with the latest time wins, so a late file can't set a node back. Readings dated
     more than a minute ahead of their arrival are ignored. Returns one row per node, with its
     severity.
     """
-    return LatestState(spark, output or new_folder(spark, "state")).replay(data_dir)
+    job = LatestState(spark, output or new_folder(spark, "state"))
+    return job.replay(data_dir, micro_batches)
 
 
 def stream_alert_transitions(
-    spark: SparkSession, data_dir: str, output: str | None = None
+    spark: SparkSession, data_dir: str, output: str | None = None, micro_batches: int = 1
 ) -> DataFrame:
     """Emit one event when a memory alert is raised, and one when it clears.
 
     An alert is raised at 95 percent and stays until memory use falls below 80, so people are
     paged once and not for every reading. Open alerts survive a restart. Returns all the events.
     """
-    return AlertTransitions(spark, output or new_folder(spark, "alerts")).replay(data_dir)
+    job = AlertTransitions(spark, output or new_folder(spark, "alerts"))
+    return job.replay(data_dir, micro_batches)
 
 
 def stream_silence_alerts(
-    spark: SparkSession, data_dir: str, output: str | None = None
+    spark: SparkSession, data_dir: str, output: str | None = None, micro_batches: int = 1
 ) -> DataFrame:
     """Alert when a node sends nothing for more than a minute.
 
     The alert is written as soon as the stream has moved on that far, and is completed when the
     node is back. Returns one row per silence.
     """
-    return SilenceAlerts(spark, output or new_folder(spark, "silences")).replay(data_dir)
+    job = SilenceAlerts(spark, output or new_folder(spark, "silences"))
+    return job.replay(data_dir, micro_batches)
 
 
 def stream_first_seen_nodes(
-    spark: SparkSession, data_dir: str, output: str | None = None
+    spark: SparkSession, data_dir: str, output: str | None = None, micro_batches: int = 1
 ) -> DataFrame:
     """Announce each node that appears in the stream without any history.
 
@@ -115,4 +130,5 @@ def stream_first_seen_nodes(
     after a restart.
     """
     history = catalog.history(spark, data_dir)
-    return FirstSeenNodes(spark, output or new_folder(spark, "new"), history).replay(data_dir)
+    job = FirstSeenNodes(spark, output or new_folder(spark, "new"), history)
+    return job.replay(data_dir, micro_batches)

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from fleetgauge.jobs.archive import archived_totals
 from fleetgauge.jobs.summary import SummaryTable
 from fleetgauge.operators import batches, health, reports
 from fleetgauge.operators.summary import node_summary
@@ -18,10 +19,10 @@ def node_summary_refresh(
     The score runs from 0 to 100, and higher is worse: up to 60 points for the share of overloaded
     batches, up to 30 for the share with cache evictions, and one for every 10 ms of mean
     first-token time above 200. The summary table is replaced in one step, unless the history is
-    empty, and is returned.
+    empty, and is returned. Rows that have moved to an archive still count.
     """
     summary = SummaryTable(spark, output or new_folder(spark, "summary"))
-    summary.refresh(catalog.history(spark, data_dir))
+    summary.refresh(catalog.history(spark, data_dir), archived_totals(spark, data_dir))
     return summary.read()
 
 

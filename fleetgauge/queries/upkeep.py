@@ -1,5 +1,7 @@
 """Keeping the stored tables clean, compact and current."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
 from fleetgauge.jobs import upkeep
@@ -7,6 +9,7 @@ from fleetgauge.jobs.minutes import MinuteTable
 from fleetgauge.operators import retention
 from fleetgauge.plans.scratch import new_folder
 from fleetgauge.sources import catalog
+from fleetgauge.sources.schemas import HISTORY
 
 
 def history_replay_cleanup(
@@ -15,24 +18,29 @@ def history_replay_cleanup(
     """Remove the duplicates that replayed batches left in the history.
 
     Of rows that are equal in all but their id, the first stays, with the number of ``copies``.
-    Rows without an update time are all kept. The cleaned table is written and returned.
+    Rows without an update time are all kept. The history in ``output`` is cleaned and returned;
+    a new one starts as that of the data folder.
     """
     output = output or new_folder(spark, "cleanup")
-    return upkeep.clean_replays(catalog.history(spark, data_dir), output).read()
+    cleaned = upkeep.clean_replays(catalog.history(spark, data_dir), output)
+    return cleaned.table.read().select(*HISTORY, "copies")
 
 
 def history_day_compaction(
-    spark: SparkSession, data_dir: str, output: str | None = None
+    spark: SparkSession, data_dir: str, output: str | None = None, days: str | None = None
 ) -> DataFrame:
     """Rewrite the history in few files per day.
 
     Years of small appends are slow to list and scan. No row changes or is lost, and rows without
     a valid time go to a day of null. Returns the counts and sums of each day, read from the
-    written table, to be checked against the source.
+    written table, to be checked against the source. ``days``, such as ``2026-03-12,none``, limits
+    the rewrite to these. With the data folder as ``output``, its history is compacted in place.
     """
+    listed = days.split(",") if days else []
+    chosen = [None if day == "none" else date.fromisoformat(day) for day in listed]
     output = output or new_folder(spark, "compaction")
-    days = upkeep.compact_days(catalog.history(spark, data_dir), output)
-    return retention.day_manifest(days.read())
+    history = upkeep.compact_days(catalog.history(spark, data_dir), output, chosen or None)
+    return retention.day_manifest(retention.with_day(history.read()))
 
 
 def history_hourly_rollup(
@@ -72,3 +80,16 @@ def node_inventory_upsert(
     output = output or new_folder(spark, "inventory")
     registered, telemetry = catalog.inventory(spark, data_dir), catalog.telemetry(spark, data_dir)
     return upkeep.merge_inventory(registered, telemetry, output).read()
+
+
+def telemetry_repair(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Turn the loaded telemetry into a table fit for analysis.
+
+    Each reading appears once. A node whose clock is off has its times shifted by its median lag,
+    and a time that stays implausible gives way to the arrival. Missing GPU models come from the
+    inventory, and impossible values become null. Rows without a node are set aside. Returns the
+    written table, in which every row says what was done to it.
+    """
+    output = output or new_folder(spark, "repair")
+    telemetry, registered = catalog.telemetry(spark, data_dir), catalog.inventory(spark, data_dir)
+    return upkeep.repair_telemetry(telemetry, registered, output).read()

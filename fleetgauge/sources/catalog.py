@@ -25,8 +25,8 @@ def path_of(data_dir: str, name: str) -> str:
 
 def telemetry(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per loaded metric file. Rows with the same ``file_id`` are copies."""
-    if loaded := Table.published_at(spark, f"{data_dir}/records"):
-        return landing.as_telemetry(loaded.read())
+    if loaded := Table.published_at(spark, f"{data_dir}/files"):
+        return landing.as_telemetry(loaded.read().filter("reason IS NULL"))
     return _read(spark, data_dir, "telemetry")
 
 
@@ -52,10 +52,10 @@ def history_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     return _read(spark, data_dir, "history_requests")
 
 
-def stream(spark: SparkSession, data_dir: str, name: str, **options: int) -> DataFrame:
+def stream(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """An input table as a stream of its files, in the order in which they were written."""
     # Opening the table first reports a missing one, which a pattern would take for empty.
-    reader = spark.readStream.schema(_read(spark, data_dir, name).schema).options(**options)
+    reader = landing.stream_reader(spark).schema(_read(spark, data_dir, name).schema)
     # A file stream refuses the path of a single file, but accepts a pattern that matches it.
     return reader.parquet(path_of(data_dir, f"{{{name}}}"), recursiveFileLookup=True)
 

@@ -42,6 +42,21 @@ class Location:
         """The bytes of all files at or below the path."""
         return self._file_system.getContentSummary(self._hadoop_path).getLength()
 
+    def empty_files(self) -> list[tuple[str, int]]:
+        """Path and modification time, in milliseconds, of the visible files of zero bytes below."""
+        found, entries = [], list(self._file_system.globStatus(self._hadoop_path) or [])
+        while entries:
+            entry = entries.pop()
+            is_folder = entry.isDirectory()
+            has_content = not is_folder and entry.getLen()
+            if has_content or entry.getPath().getName().startswith(("_", ".")):
+                continue
+            if is_folder:
+                entries.extend(self._file_system.listStatus(entry.getPath()))
+            else:
+                found.append((entry.getPath().toString(), entry.getModificationTime()))
+        return found
+
     def read_text(self) -> str:
         """The contents of a small file."""
         with closing(self._file_system.open(self._hadoop_path)) as stream:

@@ -4,7 +4,7 @@
 tiny files is what limits ingest, so a large fleet lands them together, in one of two layouts:
 ``lines`` has one record per line, and ``bundles`` is Parquet with one file per row.
 
-Spark doesn't list files of zero bytes, so these give no row.
+Spark's readers pass over files of zero bytes, so ``empty_files`` finds those.
 """
 
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
@@ -12,17 +12,36 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from fleetgauge import policy
-from fleetgauge.functions.times import from_instant
-from fleetgauge.sources.schemas import RAW_LOGS, READING, TELEMETRY, ddl
+from fleetgauge.functions.times import from_instant, from_micros
+from fleetgauge.sources.files import Location
+from fleetgauge.sources.schemas import RAW_LOGS, TELEMETRY, ddl
 
 LAYOUTS = ("json", "lines", "bundles")
 
 _BINARY_FILE = "path string, modificationTime timestamp, length bigint, content binary"
+# By default, a stream skips any file that is dated over a week before the newest.
+_ANY_AGE = "100000d"
 
 
 def read_files(spark: SparkSession, path: str, layout: str = "json") -> DataFrame:
     """The files that have landed so far."""
-    return _load(spark.read, path, layout)
+    return _load(spark.read, path, layout).union(empty_files(spark, path, layout))
+
+
+def empty_files(spark: SparkSession, path: str, layout: str = "json") -> DataFrame:
+    """The uploads of zero bytes. In the other layouts, an empty file just holds no uploads."""
+    found = Location.of(spark, path).empty_files() if layout == "json" else []
+    if not found:
+        return spark.sql("SELECT '' file_path, localtimestamp() arrived_at, '' body WHERE false")
+    listed = spark.createDataFrame(found, "file_path string, millis bigint")
+    arrival = from_micros("millis * 1000").alias("arrived_at")
+    return listed.select("file_path", arrival, F.lit("").alias("body"))
+
+
+def stream_reader(spark: SparkSession, files_per_trigger: int | None = None) -> DataStreamReader:
+    """A reader of file streams that skips no file, however old it is when it lands."""
+    reader = spark.readStream.option("maxFileAge", _ANY_AGE)
+    return reader.option("maxFilesPerTrigger", files_per_trigger) if files_per_trigger else reader
 
 
 def stream_files(
@@ -32,20 +51,25 @@ def stream_files(
     files_per_trigger: int = policy.FILES_PER_TRIGGER,
 ) -> DataFrame:
     """The files as they land, oldest first. The limit counts the files that are listed."""
-    return _load(spark.readStream.option("maxFilesPerTrigger", files_per_trigger), path, layout)
+    return _load(stream_reader(spark, files_per_trigger), path, layout)
 
 
 def stream_telemetry(
     spark: SparkSession, path: str, files_per_trigger: int = policy.FILES_PER_TRIGGER
 ) -> DataFrame:
     """The rows of Parquet files in which a loader delivers readings that it has parsed already."""
-    reader = spark.readStream.option("maxFilesPerTrigger", files_per_trigger)
+    reader = stream_reader(spark, files_per_trigger)
     return reader.schema(ddl(TELEMETRY)).parquet(path, recursiveFileLookup=True)
 
 
+def with_file_id(files: DataFrame) -> DataFrame:
+    """Add ``file_id``, a hash of the path, which a file therefore has in every load."""
+    return files.withColumn("file_id", F.xxhash64("file_path"))
+
+
 def as_telemetry(records: DataFrame) -> DataFrame:
-    """Parsed files as telemetry. A file's id is a hash of its path, so a reload repeats it."""
-    return records.select(F.xxhash64("file_path").alias("file_id"), "arrived_at", *READING)
+    """Parsed files as telemetry."""
+    return with_file_id(records).select(*TELEMETRY)
 
 
 def _load(reader: DataFrameReader | DataStreamReader, path: str, layout: str) -> DataFrame:

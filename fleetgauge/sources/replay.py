@@ -2,7 +2,6 @@
 
 import hashlib
 import json
-import math
 import uuid
 from collections.abc import Iterator
 
@@ -10,33 +9,40 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetgauge.functions.times import epoch_micros
+from fleetgauge.plans.picks import numbered
 from fleetgauge.sources import catalog
 from fleetgauge.sources.files import Location
 from fleetgauge.sources.schemas import ddl
 
-SLICE_BYTES_SETTING = "spark.fleetgauge.replaySliceBytes"
-DEFAULT_SLICE_BYTES_PER_CORE = 128 * 2**20
-
 
 class Replay:
     """Releases an input table to a file stream in slices of ``arrived_at``, oldest first.
 
-    A slice is about what the cluster scans in one wave of tasks, so micro-batches stay the same
-    size however large the table is. A table that fits one slice is streamed where it lies. A
-    larger one is divided in one pass into a copy in ``folder``, which is kept until the replay
-    has ended well: a replay that is opened again goes on where it stopped.
+    The caller chooses the cut, whatever the size of the table: at most ``slices`` stretches of time
+    with about equal rows, or, if ``rows_per_slice`` is positive, as many slices of that size as
+    it takes. A single slice is streamed where the table lies. For more, the table is divided into a
+    copy in ``folder``, which is kept until the replay has ended well: a replay that is opened again
+    goes on where it stopped.
     """
 
     def __init__(
-        self, spark: SparkSession, data_dir: str, table: str, folder: str, min_slices: int = 1
+        self,
+        spark: SparkSession,
+        data_dir: str,
+        table: str,
+        folder: str,
+        slices: int = 1,
+        rows_per_slice: int = 0,
     ) -> None:
+        if slices < 1 or rows_per_slice < 0:
+            raise ValueError("A replay needs at least one slice, and no negative number of rows")
         self._spark = spark
         self._data_dir = data_dir
         self._table = table
         self._schema = ddl(catalog.TABLES[table])
         self._source = Location.of(spark, catalog.path_of(data_dir, table))
         self._own_copy: Location | None = None
-        self._copy = self._sliced_copy(Location.of(spark, folder), min_slices)
+        self._copy = self._sliced_copy(Location.of(spark, folder), slices, rows_per_slice)
 
     def __enter__(self) -> "Replay":
         return self
@@ -69,15 +75,16 @@ class Replay:
                 (waiting / name).move_to(target)
                 yield target.path
 
-    def _sliced_copy(self, home: Location, min_slices: int) -> Location | None:
+    def _sliced_copy(self, home: Location, slices: int, rows_per_slice: int) -> Location | None:
         """Where the slices lie, if there are any. The first run decides that for all later ones."""
         size = self._source.size()
         record = home / f"{hashlib.sha256(self._source.path.encode()).hexdigest()}.json"
         if not record.exists():
-            slices = max(min_slices, math.ceil(size / self._slice_bytes()))
-            name = uuid.uuid4().hex if slices > 1 else None
+            name = uuid.uuid4().hex if slices > 1 or rows_per_slice else None
             if name:
-                self._own_copy = self._divide(slices, (home / name).create_folder())
+                rows = self._spark.read.schema(self._schema).parquet(self._source.path)
+                cut = _by_count(rows, rows_per_slice) if rows_per_slice else _by_time(rows, slices)
+                self._own_copy = _write_slices(cut, (home / name).create_folder())
             record.create_file(json.dumps({"copy": name, "size": size}))
         recorded = json.loads(record.read_text())
         if not recorded["copy"]:
@@ -86,18 +93,24 @@ class Replay:
             raise ValueError(f"{self._source.path} has changed; replay it into a new output folder")
         return home / recorded["copy"]
 
-    def _slice_bytes(self) -> int:
-        default = DEFAULT_SLICE_BYTES_PER_CORE * self._spark.sparkContext.defaultParallelism
-        return int(self._spark.conf.get(SLICE_BYTES_SETTING, str(default)))
-
-    def _divide(self, slices: int, copy: Location) -> Location:
-        rows = self._spark.read.schema(self._schema).parquet(self._source.path)
-        rows = rows.withColumn("arrival", epoch_micros("arrived_at"))
-        shares = [number / slices for number in range(1, slices)]
-        cuts = sorted(set(map(int, rows.approxQuantile("arrival", shares, 0.1 / slices)))) or [0]
-        earlier = [f"WHEN arrival < {cut} THEN '{number:08d}'" for number, cut in enumerate(cuts)]
-        name = F.expr(f"CASE {' '.join(earlier)} ELSE '{len(cuts):08d}' END")
-        sliced = rows.withColumn("slice", name).drop("arrival")
-        sliced.write.parquet((copy / "waiting").path, partitionBy="slice")
-        (copy / "released").create_folder()
-        return copy
+
+def _by_time(rows: DataFrame, slices: int) -> DataFrame:
+    rows = rows.withColumn("arrival", epoch_micros("arrived_at"))
+    shares = [number / slices for number in range(1, slices)]
+    cuts = sorted(set(map(int, rows.approxQuantile("arrival", shares, 0.1 / slices)))) or [0]
+    passed = F.filter(F.lit(cuts), lambda cut: cut <= F.col("arrival"))
+    return rows.withColumn("slice", F.size(passed)).drop("arrival")
+
+
+def _by_count(rows: DataFrame, rows_per_slice: int) -> DataFrame:
+    """Rows of the same arrival are ordered by the table's first column, which names their file."""
+    queue = numbered(rows, ["arrived_at", rows.columns[0]])
+    number = F.expr(f"(position - 1) div {rows_per_slice}")
+    return queue.withColumn("slice", number).drop("position")
+
+
+def _write_slices(rows: DataFrame, copy: Location) -> Location:
+    named = rows.withColumn("slice", F.format_string("%012d", "slice"))
+    named.write.parquet((copy / "waiting").path, partitionBy="slice")
+    (copy / "released").create_folder()
+    return copy

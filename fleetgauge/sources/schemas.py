@@ -81,7 +81,6 @@ TELEMETRY = {"file_id": "bigint", "arrived_at": "timestamp_ntz"} | READING
 SET_ASIDE = TELEMETRY | {"reason": "string"}
 HISTORY = {"id": "bigint"} | NODE_AND_MODEL | MEASURES
 BATCH_HISTORY = {"id": "bigint", "batch_start": "timestamp_ntz"} | NODE_AND_MODEL | MEASURES
-NUMBERED_BATCHES = {"batch_id": "bigint"} | NODE_AND_MODEL | {"files": "bigint"} | MEASURES
 EXPORTED_HISTORY = HISTORY | {"kv_evictions_in_batch": "int"}
 INVENTORY = {"id": "string", "gpu": "string", "vram_total": "double", "base_load": "double"}
 HISTORY_REQUESTS = {

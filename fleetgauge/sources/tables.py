@@ -18,7 +18,7 @@ from collections import deque
 from collections.abc import Callable, Collection, Iterable, Sequence
 from dataclasses import asdict, dataclass, field
 from functools import partial
-from typing import NamedTuple
+from typing import Any, NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -69,7 +69,7 @@ class _Manifest:
     version: int = 0
     folders: dict[str, list[str]] = field(default_factory=dict)
     delivered: dict[str, int] = field(default_factory=dict)
-    notes: dict[str, int] = field(default_factory=dict)
+    notes: dict[str, Any] = field(default_factory=dict)
     schema: Schema = field(default_factory=dict)
     partition: str | None = None
 
@@ -117,7 +117,7 @@ class Table:
         """How many writes have been published; 0 for a table that does not exist yet."""
         return self._manifest.version
 
-    def note(self, name: str, default: int) -> int:
+    def note(self, name: str, default: Any) -> Any:
         """The value that a write last noted under a name."""
         return self._manifest.notes.get(name, default)
 
@@ -138,6 +138,10 @@ class Table:
             if _version_of(folders[-1]) > changed_after
         )
 
+    def writes_in(self, partition: str) -> int:
+        """From how many writes the rows of a partition stem."""
+        return len(self._manifest.folders.get(partition, ()))
+
     def partitions_of(self, rows: DataFrame) -> list[str]:
         """The names of the partitions that the given rows belong to."""
         name = f"coalesce(string({self.partition}), '{NULL_PARTITION}')"
@@ -173,28 +177,32 @@ class Table:
         rows: DataFrame,
         delivery: Delivery | None = None,
         cleared: Collection[str] = (),
-        **notes: int,
+        **notes: object,
     ) -> None:
         """Add rows, after emptying the partitions named in ``cleared``.
 
-        ``notes`` are numbers, such as the highest id, that are published together with the rows.
+        ``notes`` are small values, such as the highest id, that are published with the rows.
         """
         if folder := self._write(rows, delivery, cleared, **notes):
             self._appended.add(folder)
             self._gather_appends()
 
-    def replace(self, rows: DataFrame, delivery: Delivery | None = None, **notes: int) -> None:
+    def replace(self, rows: DataFrame, delivery: Delivery | None = None, **notes: object) -> None:
         """Make the rows the whole table."""
         self._write(rows, delivery, cleared=self.partitions(), **notes)
 
     def replace_partitions(
-        self, rows: DataFrame, delivery: Delivery | None = None, cleared: Collection[str] = ()
+        self,
+        rows: DataFrame,
+        delivery: Delivery | None = None,
+        cleared: Collection[str] = (),
+        **notes: object,
     ) -> None:
         """Replace the partitions that the rows belong to, and empty those named in ``cleared``.
 
         An undivided table is one partition, so it is replaced unless there are no rows.
         """
-        self._write(rows, delivery, cleared, kept=slice(0))
+        self._write(rows, delivery, cleared, kept=slice(0), **notes)
 
     def upsert(
         self, rows: DataFrame, keys: Sequence[str], delivery: Delivery | None = None
@@ -222,7 +230,7 @@ class Table:
         delivery: Delivery | None = None,
         cleared: Collection[str] = (),
         kept: slice = slice(None),
-        **notes: int,
+        **notes: object,
     ) -> str | None:
         """Write and publish a folder. Its partitions retain the ``kept`` of their old folders."""
         if delivery and self.has(delivery):

@@ -1,23 +1,26 @@
 """Dropping repeats from the stream, however much later they come.
 
 Spark's own deduplication forgets keys behind its watermark and sends all copies of a row to
-one task. Here copies are thinned map-side and then checked against a table. A copy always
-falls into the same period as its original, so only a micro-batch's own periods are read.
+one task. Here copies are thinned map-side and then checked against a table. A copy has the time of
+its original, so only the stored digests of a micro-batch's own times are read.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetgauge.functions.text import non_empty
-from fleetgauge.functions.times import period
-from fleetgauge.operators.readings import ARRIVAL_ORDER, with_time
-from fleetgauge.plans.picks import first_row
-from fleetgauge.plans.skew import without
-from fleetgauge.sources.schemas import READING, TELEMETRY
+from fleetgauge.functions.times import MICROS_PER_SECOND, PERIOD_MINUTES, epoch_micros
+from fleetgauge.operators.readings import first_arrivals, with_time
+from fleetgauge.plans.scratch import cached
+from fleetgauge.sources.logs import TimedLog, extents_of
+from fleetgauge.sources.schemas import TELEMETRY
 from fleetgauge.sources.tables import Delivery
 from fleetgauge.streaming.job import StreamJob
 
-_IDENTITY = [*READING, "lone_file"]
+# Nodes' clocks can name any time, so the partitions are used in turn, a week's worth of them.
+_PERIODS = 7 * 24 * 60 // PERIOD_MINUTES
+_PERIOD_MICROS = PERIOD_MINUTES * 60 * MICROS_PER_SECOND
+# Readings without a valid time are spread over this many further partitions by their digest.
+_UNTIMED_PARTITIONS = 16
 
 
 class DedupeReadings(StreamJob):
@@ -28,21 +31,26 @@ class DedupeReadings(StreamJob):
 
     def __init__(self, spark: SparkSession, output: str) -> None:
         super().__init__(spark, output)
-        self.readings = self._table("readings", TELEMETRY | {"lone_file": "bigint"}, by_period=True)
+        self.readings = TimedLog(spark, f"{output}/readings", TELEMETRY | {"digest": "binary"})
 
     def write(self, batch: DataFrame, delivery: Delivery) -> None:
-        matchable = non_empty("instance_id") & non_empty("timestamp")
-        rows = batch.withColumn("lone_file", F.when(matchable, None).otherwise(F.col("file_id")))
-        stored = self.readings.read_beside(_with_period(rows))
-        new = without(first_row(rows, _IDENTITY, ARRIVAL_ORDER), stored, _IDENTITY)
-        self.readings.append(_with_period(new), delivery)
+        with cached(_stamped(first_arrivals(batch))) as firsts:
+            extents = extents_of(firsts)
+            new = self.readings.unseen(firsts, ["digest"], extents)
+            self.readings.append(new, extents, delivery)
 
     def result(self) -> DataFrame:
-        return self.readings.read().select(*TELEMETRY)
-
-
-def _with_period(rows: DataFrame) -> DataFrame:
-    """Add the ``period`` of a time that a row shares with all its copies."""
-    shared_time = "IF(lone_file IS NULL, reading_at, arrived_at)"
-    timed = with_time(rows, "timestamp", "reading_at")
-    return timed.withColumn("period", period(shared_time))
+        return self.readings.read().drop("digest")
+
+
+def _stamped(rows: DataFrame) -> DataFrame:
+    """Add the ``micros`` and ``period`` that a row shares with all its copies."""
+    is_matchable = "instance_id != '' AND timestamp != ''"
+    micros = epoch_micros(f"IF({is_matchable}, reading_at, arrived_at)")
+    place = f"""nvl(string(pmod(micros div {_PERIOD_MICROS}, {_PERIODS})),
+                    concat('untimed-', pmod(hash(digest), {_UNTIMED_PARTITIONS})))"""
+    return (
+        with_time(rows, "timestamp", "reading_at")
+        .withColumn("micros", micros)
+        .withColumns({"period": F.expr(place), "micros": F.expr("nvl(micros, hash(digest))")})
+    )

@@ -17,6 +17,7 @@ from fleetgauge.operators.batches import BATCH_TOTALS
 from fleetgauge.operators.readings import once_per_file, with_defects
 from fleetgauge.plans.scratch import cached
 from fleetgauge.plans.totals import Totals
+from fleetgauge.sources.logs import TimedLog, TotalsLog, extents_of, stamped
 from fleetgauge.sources.schemas import MEASURES, NODE_AND_MODEL, SET_ASIDE
 from fleetgauge.sources.tables import Delivery
 from fleetgauge.streaming.job import StreamJob
@@ -51,21 +52,22 @@ class EventTimeJob(StreamJob):
         super().__init__(spark, output)
         self.allowance_s = allowance_s
         self.set_aside = self._table("set_aside", SET_ASIDE)
-        self._seen = self._table("seen_files", {"file_id": "bigint"}, by_period=True)
+        self._seen = TimedLog(spark, f"{output}/seen_files", {"file_id": "bigint"})
 
     def write(self, batch: DataFrame, delivery: Delivery) -> None:
         judged = with_defects(batch, self.allowance_s)
         self.set_aside.append(judged.filter("reason IS NOT NULL"), delivery)
         timely = judged.filter("reason IS NULL")
-        readings = once_per_file(timely, "instance_id", "reading_at", *self.fields)
-        readings = readings.withColumn("period", period("reading_at"))
-        with cached(self._seen.absent(readings, ["file_id"])) as unseen:
+        readings = once_per_file(timely, "instance_id", "arrived_at", "reading_at", *self.fields)
+        # The copies of a file arrive together, so only the files of these arrivals are looked at.
+        extents = extents_of(stamped(batch, "arrived_at"))
+        with cached(self._seen.unseen(readings, ["file_id"], extents)) as unseen:
             self.merge(unseen, delivery)
-            self._seen.append(unseen, delivery)
+            self._seen.append(stamped(unseen, "arrived_at"), extents, delivery)
 
     @abstractmethod
     def merge(self, readings: DataFrame, delivery: Delivery) -> None:
-        """Add new readings, which carry the ``period`` of their time, to the results."""
+        """Add new readings to the results."""
 
 
 class EventWindows(EventTimeJob):
@@ -77,19 +79,16 @@ class EventWindows(EventTimeJob):
         self, spark: SparkSession, output: str, allowance_s: int = policy.LATE_SECONDS
     ) -> None:
         super().__init__(spark, output, allowance_s)
-        schema = _WINDOW_KEY | MEASURES | batches.MERGE_STATE
-        self.windows = self._table("windows", schema, by_period=True)
+        types = MEASURES | batches.MERGE_STATE
+        self.windows = TotalsLog(spark, f"{output}/windows", _WINDOW_KEY, BATCH_TOTALS, types)
 
     def merge(self, readings: DataFrame, delivery: Delivery) -> None:
         start = slot_start("reading_at", policy.BATCH_SECONDS)
-        totals = BATCH_TOTALS.of(readings.withColumn("window_start", start), *_WINDOW_KEY, "period")
-        if self.windows.version:
-            stored = self.windows.read_beside(readings).select(*totals.columns)
-            totals = BATCH_TOTALS.merge(stored.union(totals), *_WINDOW_KEY, "period")
-        self.windows.replace_partitions(batches.with_measures(totals), delivery)
+        self.windows.add(readings.withColumn("window_start", start), delivery)
 
     def result(self) -> DataFrame:
-        return self.windows.read().select(*_WINDOW_KEY, "readings", *MEASURES)
+        windows = batches.with_measures(self.windows.read())
+        return windows.select(*_WINDOW_KEY, "readings", *MEASURES)
 
 
 class NodeSessions(EventTimeJob):

@@ -1,51 +1,45 @@
 """The monitoring job: from landed files to the history, and on to the node summary."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
 from fleetgauge import policy
-from fleetgauge.jobs.history import OPEN, HistoryTable
-from fleetgauge.jobs.summary import SummaryTable
-from fleetgauge.operators import records
+from fleetgauge.jobs.history import STREAM, day_of
+from fleetgauge.jobs.intake import Intake
+from fleetgauge.jobs.summary import LiveSummary
 from fleetgauge.operators.batches import BATCH_KEY
-from fleetgauge.operators.summary import MERGEABLE_SUMMARY, NODE_TOTALS
-from fleetgauge.plans.scratch import cached
-from fleetgauge.sources.schemas import MEASURES, QUARANTINED_FILES
+from fleetgauge.sources.schemas import MEASURES
 from fleetgauge.sources.tables import Delivery
 from fleetgauge.streaming.job import StreamJob
 
-# Deliveries of this source are numbered by the version of the history that they cover.
-_HISTORY = "history"
-
 
 class FileIngest(StreamJob):
     """Writes ``history`` rows per five seconds of arrival, and unusable files to ``quarantine``.
 
     Batches follow the files' arrival times, not the triggers, so catching up after downtime
-    gives the same history as running live.
+    gives the same history as running live. Files that another job has taken in are skipped.
     """
 
     input_table = "raw_logs"
 
     def __init__(self, spark: SparkSession, output: str) -> None:
         super().__init__(spark, output)
-        self.history = HistoryTable(spark, output)
-        self.quarantine = self._table("quarantine", QUARANTINED_FILES)
+        self.intake = Intake(spark, output)
+        self.history, self.quarantine = self.intake.history, self.intake.quarantine
 
     def write(self, batch: DataFrame, delivery: Delivery) -> None:
-        with cached(records.parse_files(batch)) as parsed:
-            self.quarantine.append(records.quarantined(parsed), delivery)
-            self.history.merge(records.accepted(parsed), delivery)
+        self.intake.merge_files(batch, delivery)
 
     def result(self) -> DataFrame:
-        return self.history.written().select(*BATCH_KEY, *MEASURES)
+        return self.history.written_by(STREAM).select(*BATCH_KEY, *MEASURES)
 
 
 class Monitor(FileIngest):
     """Also replaces ``summary`` every ``refresh_every`` non-empty micro-batches, and at the end.
 
-    ``settled_totals`` holds one row per node for all of the history but its newest period. A
-    refresh adds the remaining minutes to that, so it costs the same however old the history is.
-    Only a file that turns up for a settled period makes it read the whole history again.
+    The first refresh of a day folds the periods of earlier days, so that neither refreshes nor
+    dashboard reads get slower as the history ages.
     """
 
     def __init__(
@@ -53,45 +47,18 @@ class Monitor(FileIngest):
     ) -> None:
         super().__init__(spark, output)
         self.refresh_every = refresh_every
-        self.summary = SummaryTable(spark, output)
-        columns = {name: MERGEABLE_SUMMARY[name] for name in ["instance_id", *NODE_TOTALS.columns]}
-        self._settled = self._table("settled_totals", columns)
+        self.summary = LiveSummary(self.history, output)
 
     def write(self, batch: DataFrame, delivery: Delivery) -> None:
         super().write(batch, delivery)
         if self.history.table.has(delivery) and self.history.merges % self.refresh_every == 0:
-            self._settle()
-            self.refresh()
+            if past_days := sorted(set(map(day_of, self.history.periods())))[:-1]:
+                self.history.compact([date.fromisoformat(day) for day in past_days])
+            self.summary.settle()
+            self.summary.bring_up_to_date()
 
     def finish(self) -> None:
-        self.refresh()
+        self.summary.bring_up_to_date()
 
     def result(self) -> DataFrame:
         return self.summary.read()
-
-    def refresh(self) -> None:
-        """Bring the summary up to the history's current version."""
-        self.summary.publish(self._totals([*self.history.periods(), OPEN]), self._history_version())
-
-    def _settle(self) -> None:
-        closed = self.history.periods()[:-1]
-        if len(closed) > self._settled_periods():
-            totals = self._totals(closed)
-            self._settled.replace(totals, self._history_version(), periods=len(closed))
-
-    def _totals(self, oldest_periods: list[str]) -> DataFrame:
-        """Each node's totals over the periods, of which only the unsettled ones are read."""
-        settled = self._settled_periods()
-        rest = NODE_TOTALS.of(self.history.table.read(oldest_periods[settled:]), "instance_id")
-        if not settled:
-            return rest
-        return NODE_TOTALS.merge(self._settled.read().unionByName(rest), "instance_id")
-
-    def _settled_periods(self) -> int:
-        """How many periods ``settled_totals`` covers; none if one of them has changed since."""
-        count = self._settled.note("periods", 0)
-        changed = self.history.table.partitions(self._settled.last_number(_HISTORY) or 0)
-        return count if set(changed).isdisjoint(self.history.periods()[:count]) else 0
-
-    def _history_version(self) -> Delivery:
-        return Delivery(_HISTORY, self.history.table.version)

@@ -25,7 +25,6 @@ class StreamJob(ABC):
     """
 
     input_table = "telemetry"
-    output_mode = "append"
 
     def __init__(self, spark: SparkSession, output: str) -> None:
         self.spark = spark
@@ -53,7 +52,7 @@ class StreamJob(ABC):
         self, stream: DataFrame, checkpoint: str | None = None, interval_s: float | None = None
     ) -> StreamingQuery:
         """Trigger every ``interval_s`` seconds, or without one, work off what is there and stop."""
-        writer = self.transform(stream).writeStream.outputMode(self.output_mode)
+        writer = self.transform(stream).writeStream
         if interval_s is None:
             writer = writer.trigger(availableNow=True)
         else:
@@ -77,20 +76,27 @@ class StreamJob(ABC):
         """Have ``run`` end after the current micro-batch. Safe to call from a signal handler."""
         self._stop_requested = True
 
-    def replay(self, data_dir: str, min_slices: int = 1) -> DataFrame:
+    def replay(
+        self, data_dir: str, micro_batches: int = 1, rows_per_batch: int = 0, interval_s: float = 0
+    ) -> DataFrame:
         """Stream the job's input table through it in order of arrival, and return the result.
 
-        After a failure, the same call goes on from the checkpoint.
+        The table is cut as ``Replay`` describes, and a micro-batch starts at most every
+        ``interval_s`` seconds. After a failure, the same call goes on from the checkpoint.
         """
-        with self.open_replay(data_dir, min_slices) as source:
+        with self.open_replay(data_dir, micro_batches, rows_per_batch) as source:
+            due = time.monotonic()
             for _ in source.release():
+                time.sleep(max(due - time.monotonic(), 0))
+                due = time.monotonic() + interval_s
                 self.start(source.stream()).awaitTermination()
         self.finish()
         return self.result()
 
-    def open_replay(self, data_dir: str, min_slices: int = 1) -> Replay:
+    def open_replay(self, data_dir: str, slices: int = 1, rows_per_slice: int = 0) -> Replay:
         """The job's input table as a stream, with its progress kept beside the checkpoint."""
-        return Replay(self.spark, data_dir, self.input_table, f"{self.output}/replay", min_slices)
+        folder = f"{self.output}/replay"
+        return Replay(self.spark, data_dir, self.input_table, folder, slices, rows_per_slice)
 
     def _table(self, name: str, schema: Schema, by_period: bool = False) -> Table:
         path = f"{self.output}/{name}"

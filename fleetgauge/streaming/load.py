@@ -1,129 +1,101 @@
 """Live views of each node's load, over windows of arrival time.
 
-Arrival times come from one clock and rise with the stream, so a watermark suits them: Spark's
-state store keeps the open windows, and each trigger upserts those that changed into a table.
+Each trigger appends mergeable totals per node and slot, and the windows are put together from the
+slots when they are read. No window ever closes, so rows count in whatever order they are delivered.
 """
 
-from abc import abstractmethod
-
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetgauge import policy
 from fleetgauge.functions import exact
-from fleetgauge.functions.times import from_instant, period, to_instant
+from fleetgauge.functions.times import seconds, slot_start
 from fleetgauge.operators.readings import named
-from fleetgauge.plans.scratch import cached
-from fleetgauge.sources.schemas import Schema
+from fleetgauge.plans.totals import Totals
+from fleetgauge.sources.logs import TotalsLog
 from fleetgauge.sources.tables import Delivery
 from fleetgauge.streaming.job import StreamJob
 
-# How far behind the newest arrival a row may still be delivered.
-LISTING_DELAY = "20 minutes"
-
+WINDOW_MINUTES = 5
 PLAN_TOLERANCE_PERCENT = 10
 FOLLOWING_BATCHES = 6
 
 _OVERLOADED = f"vram_usage_percent > {policy.VRAM_OVERLOAD}"
+_EVICTING = "kv_cache_evictions > 0"
+_SLOT_KEY = {"slot_start": "timestamp_ntz", "instance_id": "string"}
+_EXTREMES = {"peak_vram_usage": "double", "first_eviction_at": "timestamp_ntz"}
 
 
-class ArrivalWindows(StreamJob):
-    """Keeps the table ``windows``, with one row per node and ``start_column``."""
+class ArrivalSlots(StreamJob):
+    """Keeps ``slots``: the ``totals`` of each node's ``wanted`` rows per ``slot_s`` seconds."""
 
-    output_mode = "update"
-    schema: Schema
-    start_column: str
+    slot_s = 60
+    wanted = "true"
+    totals: Totals
 
-    def __init__(self, spark: SparkSession, output: str, delay: str = LISTING_DELAY) -> None:
+    def __init__(self, spark: SparkSession, output: str) -> None:
         super().__init__(spark, output)
-        self.delay = delay
-        self.windows = self._table("windows", self.schema, by_period=True)
-
-    @abstractmethod
-    def aggregate(self, rows: DataFrame) -> DataFrame:
-        """Aggregate by ``instance_id`` and a ``window`` over the column ``arrival``."""
-
-    def present(self, changed: DataFrame) -> DataFrame:
-        """Turn changed aggregates into rows of the table."""
-        return changed
+        types = dict.fromkeys([*self.totals.counts, *self.totals.sums], "bigint")
+        types |= dict.fromkeys(self.totals.decimals, exact.TOTAL_TYPE) | _EXTREMES
+        self.slots = TotalsLog(spark, f"{output}/slots", _SLOT_KEY, self.totals, types)
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        rows = named(stream).withColumn("arrival", to_instant("arrived_at"))
-        aggregates = self.aggregate(rows.withWatermark("arrival", self.delay))
-        return aggregates.withColumn(self.start_column, from_instant("window.start")).drop("window")
+        rows = named(stream).filter(self.wanted)
+        return rows.withColumn("slot_start", slot_start("arrived_at", self.slot_s))
 
     def write(self, batch: DataFrame, delivery: Delivery) -> None:
-        with cached(batch):
-            # The state store commits only when the micro-batch is computed, even a repeated one.
-            if batch.count():
-                rows = self.present(batch)
-                rows = rows.withColumn("period", period(self.start_column))
-                self.windows.upsert(rows, ["instance_id", self.start_column], delivery)
+        self.slots.add(batch, delivery)
 
-    def result(self) -> DataFrame:
-        return self.windows.read().select(*self.schema)
+    def _windows(self, start: str, nearest: int, farthest: int) -> DataFrame:
+        """For each ``start``, the totals of the slots that lie so many slots after it."""
+        steps = f"explode(sequence({nearest}, {farthest}))"
+        spread = self.slots.table.read().withColumn("steps", F.expr(steps))
+        spread = spread.withColumn(start, F.expr(f"slot_start - steps * {seconds(self.slot_s)}"))
+        return self.totals.merge(spread, start, "instance_id")
 
 
-class SlidingLoad(ArrivalWindows):
+class SlidingLoad(ArrivalSlots):
     """Five minutes of each node's load, advanced every minute, with sustained overload marked."""
 
-    start_column = "window_start"
-    schema = {
-        "window_start": "timestamp_ntz",
-        "instance_id": "string",
-        "readings": "bigint",
-        "avg_vram_usage": "double",
-        "avg_queue_len": "double",
-        "avg_ttft_ms": "double",
-        "kv_evictions": "bigint",
-        "overloaded_readings": "bigint",
-        "sustained": "boolean",
-    }
-
-    def aggregate(self, rows: DataFrame) -> DataFrame:
-        return rows.groupBy(F.window("arrival", "5 minutes", "1 minute"), "instance_id").agg(
-            F.count("*").alias("readings"),
-            F.avg("vram_usage_percent").alias("avg_vram_usage"),
-            F.avg("request_queue_len").alias("avg_queue_len"),
-            F.avg("ttft_ms").alias("avg_ttft_ms"),
-            F.sum("kv_cache_evictions").alias("kv_evictions"),
-            F.expr(f"count_if({_OVERLOADED}) AS overloaded_readings"),
-            F.expr(f"2 * count_if({_OVERLOADED}) > count(*) AS sustained"),
+    totals = Totals(
+        counts={"readings": "true", "overloaded_readings": _OVERLOADED},
+        sums={"kv_evictions": "kv_cache_evictions"},
+        decimals={"vram": "vram_usage_percent", "queue": "request_queue_len", "ttft": "ttft_ms"},
+    )
+
+    def result(self) -> DataFrame:
+        return self._windows("window_start", 0, WINDOW_MINUTES - 1).select(
+            "window_start",
+            "instance_id",
+            "readings",
+            exact.mean_of("vram").alias("avg_vram_usage"),
+            exact.mean_of("queue").alias("avg_queue_len"),
+            exact.mean_of("ttft").alias("avg_ttft_ms"),
+            "kv_evictions",
+            "overloaded_readings",
+            F.expr("2 * overloaded_readings > readings AS sustained"),
         )
 
 
-class LoadAgainstPlan(ArrivalWindows):
+class LoadAgainstPlan(ArrivalSlots):
     """Each node's memory use per minute, against the load that the inventory plans for it."""
 
-    start_column = "minute_start"
-    schema = {
-        "instance_id": "string",
-        "minute_start": "timestamp_ntz",
-        "readings": "bigint",
-        "avg_vram_usage": "double",
-        "planned_percent": "double",
-        "status": "string",
-    }
-
-    def __init__(
-        self, spark: SparkSession, output: str, inventory: DataFrame, delay: str = LISTING_DELAY
-    ) -> None:
-        super().__init__(spark, output, delay)
+    wanted = "vram_usage_percent IS NOT NULL"
+    totals = Totals(counts={"readings": "true"}, decimals={"vram": "vram_usage_percent"})
+
+    def __init__(self, spark: SparkSession, output: str, inventory: DataFrame) -> None:
+        super().__init__(spark, output)
         self._plans = inventory.selectExpr(
             "id AS instance_id", "round(100 * round(base_load, 4), 2) AS planned_percent"
         )
 
-    def aggregate(self, rows: DataFrame) -> DataFrame:
-        return (
-            rows.filter("vram_usage_percent IS NOT NULL")
-            .groupBy(F.window("arrival", "1 minute"), "instance_id")
-            .agg(
-                F.count("*").alias("readings"),
-                exact.decimal_mean("vram_usage_percent", 2).alias("avg_vram_usage"),
-            )
+    def result(self) -> DataFrame:
+        minutes = self.slots.read().select(
+            "instance_id",
+            F.col("slot_start").alias("minute_start"),
+            "readings",
+            exact.mean_of("vram", 2).alias("avg_vram_usage"),
         )
-
-    def present(self, changed: DataFrame) -> DataFrame:
         above = F.round(F.col("avg_vram_usage") - F.col("planned_percent"), 2)
         status = (
             F.when(above.isNull(), "unplanned")
@@ -131,45 +103,27 @@ class LoadAgainstPlan(ArrivalWindows):
             .when(above < -PLAN_TOLERANCE_PERCENT, "under")
             .otherwise("on_plan")
         )
-        return changed.join(self._plans, "instance_id", "left").withColumn("status", status)
-
-
-class OverloadEvictions(ArrivalWindows):
-    """Each overloaded batch of a node, with the evictions in the batches that follow it.
-
-    One sliding window spans a batch and its followers, so no stream is joined with itself and
-    no reading is kept as state.
-    """
-
-    start_column = "batch_start"
-    schema = {
-        "instance_id": "string",
-        "batch_start": "timestamp_ntz",
-        "peak_vram_usage": "double",
-        "evicting_readings": "bigint",
-        "kv_evictions": "bigint",
-        "first_eviction_at": "timestamp_ntz",
-    }
-
-    def aggregate(self, rows: DataFrame) -> DataFrame:
-        step = policy.BATCH_SECONDS
-        span = F.window("arrival", f"{(1 + FOLLOWING_BATCHES) * step} seconds", f"{step} seconds")
-        follows = f"unix_seconds(arrival) >= unix_seconds(window.start) + {step}"
-
-        def of_followers(aggregate: str) -> Column:
-            return F.expr(f"{aggregate} FILTER (WHERE {follows} AND kv_cache_evictions > 0)")
-
-        return (
-            rows.filter(f"{_OVERLOADED} OR kv_cache_evictions > 0")
-            .withColumn("window", span)
-            .groupBy("window", "instance_id")
-            .agg(
-                F.expr(f"max(vram_usage_percent) FILTER (WHERE NOT {follows}) AS peak_vram_usage"),
-                of_followers("count(*)").alias("evicting_readings"),
-                F.coalesce(of_followers("sum(kv_cache_evictions)"), F.lit(0)).alias("kv_evictions"),
-                of_followers("min(arrived_at)").alias("first_eviction_at"),
-            )
-        )
+        return minutes.join(self._plans, "instance_id", "left").withColumn("status", status)
+
 
-    def present(self, changed: DataFrame) -> DataFrame:
-        return changed.filter(F.col("peak_vram_usage") > policy.VRAM_OVERLOAD)
+class OverloadEvictions(ArrivalSlots):
+    """Each overloaded batch of a node, with the evictions in the batches that follow it."""
+
+    slot_s = policy.BATCH_SECONDS
+    wanted = f"{_OVERLOADED} OR {_EVICTING}"
+    totals = Totals(
+        counts={"evicting_readings": _EVICTING},
+        sums={"kv_evictions": f"IF({_EVICTING}, kv_cache_evictions, 0)"},
+        lowest={"first_eviction_at": f"IF({_EVICTING}, arrived_at, NULL)"},
+        highest={"peak_vram_usage": "vram_usage_percent"},
+    )
+
+    def result(self) -> DataFrame:
+        overloaded = (
+            self.slots.read()
+            .filter(F.col("peak_vram_usage") > policy.VRAM_OVERLOAD)
+            .selectExpr("instance_id", "slot_start AS batch_start", "peak_vram_usage")
+        )
+        followers = self._windows("batch_start", 1, FOLLOWING_BATCHES).drop("peak_vram_usage")
+        matched = overloaded.join(followers, ["instance_id", "batch_start"], "left")
+        return matched.fillna({"evicting_readings": 0, "kv_evictions": 0})

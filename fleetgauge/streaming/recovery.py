@@ -6,7 +6,7 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetgauge.jobs.history import HistoryTable
+from fleetgauge.jobs.history import STREAM, HistoryTable
 from fleetgauge.sources.schemas import SET_ASIDE
 from fleetgauge.sources.tables import Delivery
 from fleetgauge.streaming.job import StreamJob
@@ -28,7 +28,7 @@ class TelemetryIngest(StreamJob):
     def result(self) -> DataFrame:
         """A ledger of the written history, in which any loss or repeat would show."""
         return (
-            self.history.written()
+            self.history.written_by(STREAM)
             .groupBy("batch_start")
             .agg(
                 F.count("*").alias("history_rows"),

@@ -4,72 +4,30 @@ No stored row is ever revised, which makes this the ingest with the least delay.
 rows depend on when the triggers fall.
 """
 
-from abc import abstractmethod
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetgauge import policy
 from fleetgauge.jobs.database_sync import ServingDatabase
+from fleetgauge.jobs.intake import TRIGGER
 from fleetgauge.operators import batches, records
 from fleetgauge.plans.scratch import cached
-from fleetgauge.sources import catalog
-from fleetgauge.sources.schemas import NUMBERED_BATCHES, QUARANTINED_FILES
+from fleetgauge.sources.logs import extents_of, stamped
 from fleetgauge.sources.tables import Delivery
-from fleetgauge.streaming.job import StreamJob
-
+from fleetgauge.streaming.ingest import FileIngest
 
-class TriggerIngest(StreamJob):
-    """Measures the files that each trigger lists, and puts unusable ones into ``quarantine``."""
 
-    input_table = "raw_logs"
-
-    def __init__(self, spark: SparkSession, output: str) -> None:
-        super().__init__(spark, output)
-        self.quarantine = self._table("quarantine", QUARANTINED_FILES)
+class TriggerBatches(FileIngest):
+    """Appends the files that each trigger lists to ``history``, under the trigger's number."""
 
     def write(self, batch: DataFrame, delivery: Delivery) -> None:
-        with cached(records.parse_files(batch)) as parsed:
-            self.quarantine.append(records.quarantined(parsed), delivery)
-            usable = records.accepted(parsed).withColumn("batch_id", F.lit(delivery.number))
-            self.store(batches.measure(usable, "batch_id"), delivery)
-
-    @abstractmethod
-    def store(self, rows: DataFrame, delivery: Delivery) -> None:
-        """Keep one trigger's history rows, unless they are kept already."""
-
-
-class TriggerBatches(TriggerIngest):
-    """Appends each trigger's rows to ``batches``, under the trigger's number."""
-
-    def __init__(self, spark: SparkSession, output: str) -> None:
-        super().__init__(spark, output)
-        self.batches = self._table("batches", NUMBERED_BATCHES)
-
-    def store(self, rows: DataFrame, delivery: Delivery) -> None:
-        self.batches.append(rows.withColumnRenamed("readings", "files"), delivery)
+        self.intake.append_trigger(batch, delivery.number)
 
     def result(self) -> DataFrame:
-        return self.batches.read()
+        return batches.as_numbered(self.history.written_by(TRIGGER))
 
-    def replay_live(
-        self,
-        data_dir: str,
-        interval_s: float = policy.BATCH_SECONDS,
-        files_per_trigger: int = policy.FILES_PER_TRIGGER,
-    ) -> DataFrame:
-        """Run on the wall clock until all stored bundles of landed files are worked off."""
-        limit = {"maxFilesPerTrigger": files_per_trigger}
-        files = catalog.stream(self.spark, data_dir, self.input_table, **limit)
-        query = self.start(files, interval_s=interval_s)
-        try:
-            query.processAllAvailable()
-        finally:
-            query.stop()
-        return self.result()
 
-
-class DatabaseMonitor(TriggerIngest):
+class DatabaseMonitor(FileIngest):
     """Feeds dashboards that read a relational database.
 
     Each trigger's rows are appended to its history. Its summary is replaced after every
@@ -87,10 +45,14 @@ class DatabaseMonitor(TriggerIngest):
         self.database = database
         self.refresh_every = refresh_every
 
-    def store(self, rows: DataFrame, delivery: Delivery) -> None:
-        batch_key = f"{delivery.source}-{delivery.number:010d}"
-        with cached(rows.withColumn("batch_key", F.lit(batch_key))) as keyed:
-            self.database.append(keyed)
+    def write(self, batch: DataFrame, delivery: Delivery) -> None:
+        batch_key = F.lit(f"{delivery.source}-{delivery.number:010d}")
+        with cached(records.parse_files(batch)) as parsed:
+            unusable = stamped(records.quarantined(parsed), "arrived_at")
+            self.quarantine.append(unusable, extents_of(unusable), delivery)
+            usable = records.accepted(parsed).withColumn("batch_key", batch_key)
+            with cached(batches.measure(usable, "batch_key")) as rows:
+                self.database.append(rows)
         if (delivery.number + 1) % self.refresh_every == 0:
             self.database.refresh_summary()
 

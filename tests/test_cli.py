@@ -7,6 +7,7 @@ import signal
 import pytest
 
 from fleetgauge.cli import main
+from fleetgauge.jobs.backfill import Backfill
 from fleetgauge.queries import available
 from fleetgauge.streaming.ingest import Monitor
 from fleetgauge.streaming.nodes import LatestState
@@ -65,6 +66,21 @@ def test_a_telemetry_job_follows_landed_files(spark, folders):
     assert values(LatestState(spark, folders[-1]).result(), "severity") == ["CRITICAL", "Normal"]
 
 
+def test_an_upload_of_zero_bytes_is_quarantined_once(spark, folders, tmp_path):
+    land(tmp_path / "landing", 9, "")
+    for _ in range(2):
+        main(["monitor", *folders, "--once"])
+    assert values(Monitor(spark, folders[-1]).quarantine.read(), "reason") == ["empty", "malformed"]
+    main(["backfill", *folders])
+    assert values(Backfill(spark, folders[-1]).quarantine(), "reason") == ["empty", "malformed"]
+
+
+def test_the_result_of_a_stream_can_be_exported(spark, folders, tmp_path):
+    main(["stream", "overload-evictions", *folders, "--once"])
+    main(["result", "overload-evictions", *folders[2:], "--save", str(tmp_path / "saved")])
+    assert values(spark.read.parquet(str(tmp_path / "saved")), "peak_vram_usage") == [96.0]
+
+
 def test_a_telemetry_job_follows_parsed_telemetry(spark, awkward_dir, tmp_path):
     folders = ["--input", f"{awkward_dir}/telemetry*", "--output", str(tmp_path)]
     main(["stream", "latest-state", *folders, "--layout", "telemetry", "--once"])

@@ -7,9 +7,11 @@ from pyspark.sql import functions as F
 
 from fleetgauge.jobs import upkeep
 from fleetgauge.jobs.history import OPEN, HistoryTable
+from fleetgauge.jobs.intake import APPEND, Intake
 from fleetgauge.jobs.minutes import MinuteTable
 from fleetgauge.jobs.rebuild import Rebuild
 from fleetgauge.jobs.summary import SummaryTable
+from fleetgauge.operators.batches import arrival_batches
 from fleetgauge.queries import ingest, summary
 from fleetgauge.sources import catalog
 from tests.support import (
@@ -39,14 +41,15 @@ def test_appended_rows_get_rising_ids_above_the_stored_ones(spark, data_dir):
 def test_appending_again_changes_nothing_and_refused_rows_are_kept(spark, awkward_dir, tmp_path):
     for _ in range(2):
         ingest.history_append(spark, awkward_dir, tmp_path)
-    table = HistoryTable(spark, tmp_path)
-    assert (table.table.version, table.refused.version) == (2, 1)
+    table, refused = HistoryTable(spark, tmp_path), Intake(spark, tmp_path).refused
+    assert (table.table.version, refused.version) == (2, 1)
 
     imported = table.read().filter("batch_start IS NULL").drop("batch_start", "readings")
     assert_same_rows(rows_of(imported), read_rows(awkward_dir, "perf_history"))
-    reasons = values(table.refused.read(), "reason")
+    reasons = values(refused.read(), "reason")
     assert set(reasons) == {"no_instance", "too_long"}
-    assert len(reasons) + table.written().count() == len(sql_rows("batch_metrics", awkward_dir))
+    appended = table.written_by(APPEND).count()
+    assert len(reasons) + appended == len(sql_rows("batch_metrics", awkward_dir))
 
 
 def test_a_reading_for_a_closed_batch_revises_its_row_under_the_same_id(spark, tmp_path):
@@ -95,7 +98,7 @@ def test_a_rebuild_from_doubled_telemetry_gives_the_same_tables(spark, awkward_d
     for again, at_first in zip(rebuilt(loaded.union(loaded)), rebuilt(loaded)):
         assert_same_rows(again, at_first)
     rebuild = Rebuild(spark, tmp_path)
-    assert {"1969-12-31", "2026-03-08"} <= set(rebuild.history.partitions())
+    assert {"1969-12-31", "2026-03-08"} <= set(rebuild.history.table.partitions())
     assert set(values(rebuild.set_aside.read(), "reason")) == {"no_instance", "invalid_time"}
 
 
@@ -104,11 +107,11 @@ def test_compacting_one_day_leaves_the_files_of_the_others(spark, tmp_path):
         return {day: table.read([day]).inputFiles() for day in table.partitions()}
 
     rows = [{"last_update_time": text} for text in (time_text(0), time_text(86400), "n/a")] * 10
-    before = files(upkeep.compact_days(history(spark, rows).repartition(5), tmp_path))
-    table = upkeep.compact_days(history(spark, rows * 2), tmp_path, days=[date(2026, 3, 9)])
+    before = files(upkeep.compact_days(history(spark, rows).repartition(5), tmp_path).table)
+    table = upkeep.compact_days(history(spark, rows * 2), tmp_path, days=[date(2026, 3, 9)]).table
     assert [len(paths) for paths in before.values()] == [1, 1, 1]
     assert [day for day, paths in files(table).items() if paths != before[day]] == ["2026-03-09"]
-    assert values(table.read().groupBy("day").count(), "count") == [10, 10, 20]
+    assert values(table.read().groupBy("period").count(), "count") == [10, 10, 20]
 
 
 def test_late_readings_count_once_however_they_are_merged(spark, awkward_dir, tmp_path):
@@ -124,3 +127,37 @@ def test_merging_the_inventory_again_changes_no_value(spark, awkward_dir, tmp_pa
     upkeep.merge_inventory(*inputs, tmp_path)
     merged = upkeep.merge_inventory(*inputs, tmp_path)
     assert_matches_sql(merged.read(), "node_inventory_upsert", awkward_dir)
+
+
+def test_deliveries_count_in_any_order(spark, tmp_path):
+    for number in (3, 1, 3, 0, 2, 1):
+        SummaryTable(spark, tmp_path).apply(history(spark, [{}]), delivery(number))
+    stored = SummaryTable(spark, tmp_path)
+    assert values(stored.read(), "record_count") == [4]
+    assert stored.table.note("applied", None) == {"stream": [[0, 3]]}
+
+
+def test_batches_are_caught_up_on_in_any_order_and_division(spark, awkward_dir, tmp_path):
+    rows = arrival_batches(catalog.telemetry(spark, awkward_dir).dropna(subset="instance_id"))
+    SummaryTable(spark, tmp_path).refresh(catalog.history(spark, awkward_dir))
+    later, of_the_pool = F.col("batch_start") > at(900), F.col("instance_id").endswith("pool")
+    for part in (later, of_the_pool, F.lit(True)):
+        SummaryTable(spark, tmp_path).catch_up(rows.filter(part), deliveries=1)
+    result = SummaryTable(spark, tmp_path).read()
+    assert_matches_sql(result, "node_summary_incremental", awkward_dir)
+
+
+def test_an_emptied_day_and_the_undated_rows_can_be_rewritten(spark, tmp_path):
+    rows = [{"last_update_time": time_text(86400 * day)} for day in range(3)] + [{}]
+    upkeep.compact_days(history(spark, rows), tmp_path)
+    rewritten = upkeep.compact_days(history(spark, [{}, {}]), tmp_path, [date(2026, 3, 9), None])
+    counts = values(rewritten.table.read().groupBy("period").count(), "period", "count")
+    assert counts == [("2026-03-08", 1), ("2026-03-10", 1), ("undated", 2)]
+
+
+def test_publishing_a_minute_leaves_the_others_of_its_hour(spark, tmp_path):
+    MinuteTable(spark, tmp_path).publish(telemetry(spark, [reading(1, 180)]))
+    MinuteTable(spark, tmp_path).repair(telemetry(spark, [reading(2, 181, delay=90)]))
+    MinuteTable(spark, tmp_path).publish(telemetry(spark, [reading(3, 300)]))
+    minutes = values(MinuteTable(spark, tmp_path).read(), "minute_start", "readings", "outcome")
+    assert minutes == [(at(180), 2, "updated"), (at(300), 1, "unchanged")]

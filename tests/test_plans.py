@@ -6,7 +6,7 @@ import pytest
 
 from fleetgauge.operators.summary import node_summary
 from fleetgauge.plans import scratch
-from fleetgauge.queries import dashboard, ingest, quality, summary
+from fleetgauge.queries import dashboard, ingest, quality, series, summary
 from fleetgauge.sources import catalog
 from tests.support import settings
 
@@ -67,3 +67,12 @@ def test_lineage_is_cut_in_the_folder_that_the_cluster_names(spark, shared_dir):
     assert set(shared_dir.rglob("rdd-*")) - before
     assert rows.count() == 3
     assert scratch.new_folder(spark, "trial").startswith(f"{shared_dir}/")
+
+
+@pytest.mark.parametrize(
+    "query", [series.alert_lead_up, quality.arrival_lag_report, series.ttft_drift_alarms]
+)
+def test_ordinary_nodes_take_one_shuffle_and_no_checkpoint_or_python(plan_of, query):
+    plan = plan_of(query)
+    assert plan.count("FileScan") == plan.count("Exchange") == 1
+    assert not re.search("ExistingRDD|Python|Pandas|Arrow", plan)

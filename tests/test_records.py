@@ -1,6 +1,5 @@
 """Parsing landed files, and the jobs built on it, against Python's own JSON parser."""
 
-import json
 import math
 from collections import Counter, defaultdict
 
@@ -10,6 +9,7 @@ from fleetgauge.jobs.backfill import Backfill
 from fleetgauge.operators import records, uploads
 from fleetgauge.queries import ingest, quality
 from fleetgauge.sources import catalog, landing, schemas
+from tests.landed import WHITE_SPACE, accepted, numbered_batches, reason, sole_object, typed
 from tests.support import (
     assert_matches_sql,
     assert_same_rows,
@@ -22,58 +22,6 @@ from tests.support import (
     write_tables,
 )
 
-WHITE_SPACE = " \t\r\n"
-INTEGER_BITS = {"int": 32, "bigint": 64}
-
-
-def first_object(text):
-    """The object that starts the text and what follows it, or None and None."""
-    text = text.strip(WHITE_SPACE)
-    try:
-        value, end = json.JSONDecoder().raw_decode(text)
-    except ValueError:
-        return None, None
-    return (value, text[end:]) if isinstance(value, dict) else (None, None)
-
-
-def sole_object(text):
-    value, rest = first_object(text)
-    return value if rest == "" else None
-
-
-def typed(record):
-    def convert(value, kind):
-        if kind == "string":
-            return value
-        if kind == "double":
-            return float(value) if type(value) in (int, float) else None
-        limit = 2 ** (INTEGER_BITS[kind] - 1)
-        return value if type(value) is int and -limit <= value < limit else None
-
-    return {name: convert(record.get(name), kind) for name, kind in schemas.READING.items()}
-
-
-def reason(body):
-    record, _ = first_object(body)
-    if not body.strip(WHITE_SPACE):
-        return "empty"
-    if record is None:
-        return "malformed"
-    if record.get("instance_id") is None:
-        return "no_instance"
-    if any(len(record.get(name) or "") > 50 for name in schemas.TEXT_FIELDS):
-        return "too_long"
-    return None
-
-
-def accepted(files):
-    return [
-        {"file_path": file["file_path"], "arrived_at": file["arrived_at"]}
-        | typed(first_object(file["body"])[0])
-        for file in files
-        if not reason(file["body"])
-    ]
-
 
 @pytest.fixture
 def files(data_dir):
@@ -178,25 +126,15 @@ def test_monitor_summarises_old_and_new_history(spark, data_dir, loaded_dir):
     assert_matches_sql(summary, "node_summary_incremental", loaded_dir)
 
 
-def numbered_batches(files, size, folder):
-    """The expected rows for batches of ``size`` files, each batch given a slot of its own."""
-    queue = sorted(files, key=lambda file: (file["arrived_at"], file["file_path"]))
-    moved = [file | {"arrived_at": at(5 * (place // size))} for place, file in enumerate(queue)]
-    rows = sql_rows("batch_metrics", write_tables(folder, telemetry=accepted(moved)))
-    for row in rows:
-        row["batch_id"] = (row.pop("batch_start") - at(0)).seconds // 5
-        row["files"] = row.pop("readings")
-    return rows
-
-
 def test_backlog_is_cut_into_batches_of_100_files(spark, data_dir, files, tmp_path):
     expected = numbered_batches(files, 100, tmp_path)
     assert_same_rows(rows_of(ingest.backlog_catch_up(spark, data_dir)), expected)
 
 
-def test_live_ingest_takes_one_bundle_in_one_trigger(spark, data_dir, files, tmp_path):
-    expected = numbered_batches(files, len(files), tmp_path)
-    assert_same_rows(rows_of(ingest.live_trigger_batches(spark, data_dir)), expected)
+def test_each_live_trigger_takes_the_next_files_up_to_its_limit(spark, data_dir, files, tmp_path):
+    limit = len(files) // 3 + 1
+    result = ingest.live_trigger_batches(spark, data_dir, files_per_trigger=limit)
+    assert_same_rows(rows_of(result), numbered_batches(files, limit, tmp_path))
 
 
 def test_backfill_adds_only_new_files(spark, awkward_dir, tmp_path):
@@ -205,11 +143,11 @@ def test_backfill_adds_only_new_files(spark, awkward_dir, tmp_path):
         backfill = Backfill(spark, str(tmp_path))
         backfill.load(landed)
         backfill.recover(landed)
-    stored = [values(each.read(), "file_path") for each in (backfill.records, backfill.quarantine)]
+    stored = [values(each, "file_path") for each in (backfill.records(), backfill.quarantine())]
     assert sorted(stored[0] + stored[1]) == values(files, "file_path")
     assert backfill.recovered.read().count() == records.later_lines(files).count()
-    assert backfill.records.version == 2
-    assert backfill.records.partitions() == ["2026-03-08"]
+    assert backfill.files.version == 2
+    assert backfill.files.partitions() == ["2026-03-08", "quarantine"]
 
 
 def test_a_number_too_large_for_a_double_is_null(spark):

@@ -8,6 +8,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from fleetgauge.queries.ingest import monitor_stream_job
 from fleetgauge.sources import catalog, landing, schemas
 from fleetgauge.sources.replay import Replay
 from fleetgauge.sources.tables import Table
@@ -38,17 +39,18 @@ IN_ANY_ORDER = {
     "stream_event_windows": EventWindows,
     "stream_node_sessions": NodeSessions,
     "stream_latest_state": LatestState,
+    "stream_sliding_load": SlidingLoad,
+    "stream_load_vs_plan": LoadAgainstPlan,
+    "stream_overload_evictions": OverloadEvictions,
 }
 JOBS = IN_ANY_ORDER | {
     "stream_dedupe_readings": DedupeReadings,
     "stream_alert_transitions": AlertTransitions,
     "stream_silence_alerts": SilenceAlerts,
     "stream_first_seen_nodes": FirstSeenNodes,
-    "stream_sliding_load": SlidingLoad,
-    "stream_load_vs_plan": LoadAgainstPlan,
-    "stream_overload_evictions": OverloadEvictions,
 }
 SIDE_INPUTS = {FirstSeenNodes: [catalog.history], LoadAgainstPlan: [catalog.inventory]}
+DAY = 86_400
 
 
 class Crash(Exception):
@@ -120,7 +122,7 @@ def test_a_crash_between_two_tables_is_repaired(
 
 
 def test_replay_releases_every_row_once_oldest_first(spark, awkward_dir, tmp_path):
-    with Replay(spark, awkward_dir, "telemetry", tmp_path, min_slices=4) as replay:
+    with Replay(spark, awkward_dir, "telemetry", tmp_path, slices=4) as replay:
         slices = [values(spark.read.parquet(path), "arrived_at") for path in replay.release()]
     assert len(slices) == 4
     assert sum(slices, []) == values(catalog.telemetry(spark, awkward_dir), "arrived_at")
@@ -130,7 +132,7 @@ def test_replay_releases_every_row_once_oldest_first(spark, awkward_dir, tmp_pat
 def test_a_table_that_changed_after_it_was_sliced_is_refused(spark, tmp_path):
     def open_with(rows):
         data_dir = write_tables(tmp_path / "data", telemetry=rows)
-        return Replay(spark, data_dir, "telemetry", tmp_path / "replay", min_slices=2)
+        return Replay(spark, data_dir, "telemetry", tmp_path / "replay", slices=2)
 
     open_with([reading(1, 0)])
     with pytest.raises(ValueError, match="has changed"):
@@ -208,7 +210,7 @@ def test_summary_follows_every_nth_non_empty_batch_across_restarts(spark, tmp_pa
     assert published == [[], [], [2], [2], [4]]
 
 
-def test_a_refresh_reads_old_history_only_after_a_file_has_revised_it(spark, tmp_path):
+def test_a_refresh_reads_an_old_day_only_after_a_file_has_revised_it(spark, tmp_path):
     job = Monitor(spark, tmp_path, refresh_every=1)
     job.history.start_from(history(spark, [{"peak_vram_usage": 99.0}]))
     numbers = itertools.count()
@@ -218,13 +220,12 @@ def test_a_refresh_reads_old_history_only_after_a_file_has_revised_it(spark, tmp
         job.write(frame(spark, schemas.RAW_LOGS, [file]), delivery(next(numbers)))
         return values(job.result(), "record_count", "vram_exceed_count")
 
-    assert [after(second, 10) for second in (0, 600, 1200)][-1] == [(4, 1)]
-    (imported,) = tmp_path.glob("history/*/period=imported/*.parquet")
-    content = imported.read_bytes()
+    assert [after(second, 10) for second in (0, 600, DAY, DAY + 600)][-1] == [(5, 1)]
+    assert job.history.table.partitions() == ["2026-03-08", "202603090155", "open", "undated"]
+    (imported,) = tmp_path.glob("history/*/period=undated/*.parquet")
     imported.write_bytes(b"made unreadable for the test")
-    assert after(1800, 10) == [(5, 1)]
-    imported.write_bytes(content)
-    assert after(1, 95) == [(5, 2)]
+    assert after(DAY + 1200, 10) == [(6, 1)]
+    assert after(1, 95) == [(6, 2)]
 
 
 def test_an_interrupted_replay_goes_on_where_it_stopped(spark, awkward_dir, tmp_path):
@@ -235,7 +236,7 @@ def test_an_interrupted_replay_goes_on_where_it_stopped(spark, awkward_dir, tmp_
             super().write(batch, micro_batch)
 
     with pytest.raises(StreamingQueryException, match="Crash"):
-        Doomed(spark, tmp_path).replay(awkward_dir, min_slices=3)
+        Doomed(spark, tmp_path).replay(awkward_dir, micro_batches=3)
     result = AlertTransitions(spark, tmp_path).replay(awkward_dir)
     assert_matches_sql(result, "stream_alert_transitions", awkward_dir)
 
@@ -250,3 +251,48 @@ def test_each_wall_clock_trigger_takes_a_limited_number_of_files(spark, tmp_path
     query.stop()
     expected = [(0, 2, 0.5), (1, 2, 2.5), (2, 1, 4.0)]
     assert values(job.result(), "batch_id", "files", "avg_vram_usage") == expected
+
+
+def test_rows_hours_behind_the_stream_still_count_and_old_periods_are_folded(spark, tmp_path):
+    job = SlidingLoad(spark, tmp_path)
+    for number, seconds in enumerate([[0], [1, 600], [3 * 3600], [2]]):
+        rows = telemetry(spark, [reading(second, second) for second in seconds])
+        job.write(job.transform(rows), delivery(number))
+    assert values(job.result(), "window_start", "readings")[4] == (at(0), 3)
+    assert values(job.slots.table.read(["202603080155"]), "readings") == [1, 2]
+
+
+def test_a_trigger_writes_only_its_own_windows(spark, tmp_path):
+    job = EventWindows(spark, tmp_path)
+    for second in (0, 1, 5):
+        before = set(job.windows.table.read().inputFiles())
+        job.write(telemetry(spark, [reading(second, second)]), delivery(second))
+        after = set(job.windows.table.read().inputFiles())
+        assert before < after and spark.read.parquet(*(after - before)).count() == 1
+    assert values(job.result(), "window_start", "readings") == [(at(0), 2), (at(5), 1)]
+
+
+def test_readings_without_a_valid_time_are_spread_and_still_matched(spark, tmp_path):
+    job = DedupeReadings(spark, tmp_path)
+    for number in (0, 1):
+        rows = [reading(n + 100 * number, number) | {"timestamp": f"n/a {n}"} for n in range(30)]
+        job.write(telemetry(spark, rows), delivery(number))
+    assert values(job.result(), "file_id") == list(range(30))
+    assert len(job.readings.table.partitions()) > 8
+
+
+def test_a_file_dated_weeks_before_the_newest_is_still_taken(spark, tmp_path):
+    for second in (30 * DAY, 0):
+        land(tmp_path / "landing", second, record(50))
+        job = Monitor(spark, tmp_path / "output")
+        job.run(landing.stream_files(spark, str(tmp_path / "landing")))
+    assert values(job.result(), "record_count") == [2]
+
+
+def test_the_replayed_monitor_refreshes_after_its_twelfth_trigger(spark, tmp_path):
+    files = [{"file_path": f"{n}", "arrived_at": at(5 * n), "body": record(n)} for n in range(13)]
+    data_dir = write_tables(tmp_path / "data", raw_logs=files)
+    summary = monitor_stream_job(spark, data_dir, str(tmp_path / "output"), files_per_trigger=1)
+    assert values(summary, "record_count") == [13]
+    published = sorted(tmp_path.glob("output/summary/write=*"))
+    assert [values(spark.read.parquet(str(p)), "record_count") for p in published] == [[12], [13]]
