@@ -3,13 +3,13 @@
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from fleetgauge.jobs import upkeep
 from fleetgauge.jobs.minutes import MinuteTable
 from fleetgauge.operators import retention
 from fleetgauge.plans.scratch import new_folder
 from fleetgauge.sources import catalog
-from fleetgauge.sources.schemas import HISTORY
 
 
 def history_replay_cleanup(
@@ -22,8 +22,9 @@ def history_replay_cleanup(
     a new one starts as that of the data folder.
     """
     output = output or new_folder(spark, "cleanup")
-    cleaned = upkeep.clean_replays(catalog.history(spark, data_dir), output)
-    return cleaned.table.read().select(*HISTORY, "copies")
+    history = catalog.history(spark, data_dir)
+    as_stored = [F.col(name).cast(kind) for name, kind in history.dtypes]
+    return upkeep.clean_replays(history, output).table.read().select(*as_stored, "copies")
 
 
 def history_day_compaction(
