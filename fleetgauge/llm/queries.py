@@ -90,13 +90,9 @@ def packed_sequences(
     spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
 ) -> DataFrame:
     """Where each piece of each document lies in training sequences of 2,048 related tokens."""
-    return packing_manifest(tables.documents(spark, data_dir), tokenizer_dir)
-
-
-def packing_manifest(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
-    """The pieces of ``packing.pack``, with a CRC-32 in place of their ids."""
     tokenizer = tables.tokenizer_file(PACKING_TOKENIZER, tokenizer_dir)
-    return pack(docs, tokenizer, SEQUENCE_TOKENS, END_OF_DOCUMENT_ID).select(
+    packed = pack(tables.documents(spark, data_dir), tokenizer, SEQUENCE_TOKENS, END_OF_DOCUMENT_ID)
+    return packed.select(
         "doc_id",
         "start",
         "length",

@@ -59,12 +59,14 @@ def find_secrets(
 def redact_secrets(
     docs: DataFrame,
     text_column: str = "text",
+    length_column: str | None = None,
     placeholder: str = PLACEHOLDER,
     false_discovery_rate: float = FALSE_DISCOVERY_RATE,
 ) -> DataFrame:
     """All rows and columns, with one placeholder for each stretch of text that spans cover.
 
-    A text without secrets stays as it is, even a null one.
+    A row without secrets stays as it is, even with a null text. In the others, a ``length_column``
+    gets the new number of characters.
     """
     text = text_of(docs, text_column)
 
@@ -74,9 +76,11 @@ def redact_secrets(
 
     changed = let(secret_spans(text, false_discovery_rate), redacted)
     rows = docs.select(F.struct("*").alias("row"), fields_of(F.struct(changed.alias("changed"))))
-    row = F.col("row")
-    updated = row.withField(f"`{text_column}`", F.coalesce("changed", row[text_column]))
-    return rows.select(updated.alias("row")).select("row.*")
+    updated = F.col("row").withField(f"`{text_column}`", F.col("changed"))
+    if length_column:
+        length = F.length("changed").cast(docs.schema[length_column].dataType)
+        updated = updated.withField(f"`{length_column}`", length)
+    return rows.select(F.nvl2("changed", updated, "row").alias("row")).select("row.*")
 
 
 def secret_spans(text: Column, false_discovery_rate: float = FALSE_DISCOVERY_RATE) -> Column:
