@@ -12,8 +12,8 @@ import numpy as np
 
 from fleetgauge.llm.arrays import eight_bytes, mix, ranges
 
-# A chunk is cached if it has at most this many bytes and ids. 2**21 slots take 69 MB.
-_KEY_BYTES, _CACHED_IDS, _SLOT_BITS = 15, 8, 21
+# A chunk is cached if it has at most this many bytes and ids. 2**20 slots take 35 MB.
+_KEY_BYTES, _CACHED_IDS, _SLOT_BITS = 15, 8, 20
 
 _ESCAPED_BYTES = dict.fromkeys(range(0xDC80, 0xDD00), "\N{REPLACEMENT CHARACTER}")
 

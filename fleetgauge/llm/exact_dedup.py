@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetgauge.llm.columns import text_of
-from fleetgauge.llm.tasks import Batches, map_batches, ship_library
+from fleetgauge.llm.tasks import Batches, map_batches, prepare_workers
 from fleetgauge.plans.scratch import materialize
 from fleetgauge.plans.skew import shuffle_tasks
 
@@ -117,7 +117,7 @@ def _summarise(batches: Batches, counters: int) -> Batches:
 
 
 def _digest(docs: DataFrame, text_column: str) -> Column:
-    ship_library(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
     utf8 = text_of(docs, text_column).cast("binary")
     return F.arrow_udf(_digests, "binary")(utf8).alias("digest")
 

@@ -34,15 +34,17 @@ from fleetgauge.llm.parity import Sets, Threshold, shingle_sets
 from fleetgauge.llm.staging import Store, sized, staging, without_keys
 from fleetgauge.llm.tasks import map_texts
 from fleetgauge.plans.scratch import materialize
+from fleetgauge.plans.skew import shuffle_tasks
 
 SHINGLE_WORDS = 5
 SIMILARITY_PERCENT = 80
 CHUNK_SHINGLES = 2**18
 
 # What a set weighs in a chunk beyond its shingles, which bounds the pairs of a tile.
-_SET_WEIGHT = 1024
+_SET_WEIGHT = 2048
 # A set votes for a family with this many of its signatures, and joins if a fifth of them agree.
 _VOTES, _VOTES_PER_AGREEMENT = 32, 5
+_GUEST = ("node", "copies", "elsewhere", "shingles")
 
 
 def near_duplicate_groups(
@@ -229,7 +231,7 @@ class _Join:
         marks = sized(cores.selectExpr("node", "true AS in_core"))
         tiles = self._tiles(guests.join(marks, "node", "left").fillna({"in_core": False}))
         compare = partial(_compare_tile, self._threshold)
-        compared = tiles.groupBy("host", "low", "high").applyInArrow(
+        compared = tiles.groupBy("task", "host", "low", "high").applyInArrow(
             lambda tile: compare(tile), "node bigint, links bigint, root bigint"
         )
         return self._store(compared.unionByName(within_cores).filter("links > 0"))
@@ -260,12 +262,17 @@ class _Join:
             .select("host", "inners", "outers")
         )
         chunk = "if(inner, ~pmod(hash(node), inners), pmod(hash(node), outers))"
+        # A host's tiles are dealt to the tasks in turn, so that even the largest loads all alike.
+        turn = "hash(host) + high * (high + 1L) div 2 + bigint(high) * inners + low"
+        tasks = shuffle_tasks(seats)
         return (
             seats.join(sized(layouts), "host")
             .withColumn("chunk", F.expr(chunk))
             .withColumn("other", F.expr("explode(sequence(if(inner, 0, -inners), outers - 1))"))
             .withColumns({"low": F.least("chunk", "other"), "high": F.greatest("chunk", "other")})
-            .select("host", "low", "high", "chunk", "node", "copies", "elsewhere", "shingles")
+            .withColumn("task", F.expr(f"int(pmod({turn}, {tasks}))"))
+            .select("task", "host", "low", "high", "chunk", *_GUEST)
+            .repartitionById(tasks, "task")
         )
 
     def _spread(self, rows: DataFrame, verified: DataFrame) -> DataFrame:

@@ -29,6 +29,7 @@ from fleetgauge.llm.bm25 import CorpusStatistics, Index, index_bytes
 from fleetgauge.llm.byte_pairs import BytePairEncoder, require_byte_level
 from fleetgauge.llm.columns import text_of
 from fleetgauge.llm.tasks import BATCH_BYTES, Batches, map_batches, map_texts
+from fleetgauge.plans.skew import shuffle_tasks
 
 SHARD_BYTES = 4 * 2**20
 
@@ -69,9 +70,11 @@ def pack(
         "topic_start bigint, topic_bytes bigint, text binary",
     )
     shard = F.expr(f"(topic_start + pmod(draw, greatest(topic_bytes, 1))) div {shard_bytes}")
+    # Shards are of equal size, so dealing them out in turn loads tasks more evenly than a hash.
+    tasks = shuffle_tasks(placed)
     arranged = (
         placed.select(shard.alias("shard"), "doc_id", "text")
-        .repartition("shard")
+        .repartitionById(tasks, F.expr(f"int(shard % {tasks})"))
         .sortWithinPartitions("shard", "doc_id", "text")
     )
     fill = partial(

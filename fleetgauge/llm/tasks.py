@@ -22,12 +22,14 @@ BATCH_BYTES = 2**20
 
 Batches = Iterator[pa.RecordBatch]
 
+_ARROW_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 _prepared_applications: set[str] = set()
 
 
 def map_batches(rows: DataFrame, function: Callable[[Batches], Batches], schema: str) -> DataFrame:
     """``mapInArrow`` for a function of this library."""
-    ship_library(rows.sparkSession)
+    prepare_workers(rows.sparkSession)
     return rows.mapInArrow(function, schema)
 
 
@@ -55,7 +57,7 @@ def map_texts(
             arrays = [pa.array(values, kind) for values, kind in zip(columns, types)]
             yield pa.RecordBatch.from_arrays([*kept, *arrays], schema.names)
 
-    ship_library(rows.sparkSession)
+    prepare_workers(rows.sparkSession)
     return source.mapInArrow(derive, schema)
 
 
@@ -68,8 +70,14 @@ def small_parts(batches: Batches) -> Batches:
             yield batch.slice(first, end - first)
 
 
-def ship_library(spark: SparkSession) -> None:
-    """Send this library's code to the executors, unless they can import it already."""
+def prepare_workers(spark: SparkSession) -> None:
+    """Make sure that Python workers can import this library, and get their rows in small batches.
+
+    By default a worker gets up to 64 MB at once, and both it and the executor hold on to such
+    buffers. A batch size that the session sets itself is respected.
+    """
+    if spark.conf.get(_ARROW_BYTES_SETTING, None) is None:
+        spark.conf.set(_ARROW_BYTES_SETTING, 2 * BATCH_BYTES)
     context = spark.sparkContext
     if context.applicationId in _prepared_applications:
         return
