@@ -4,14 +4,16 @@
 2. Block signatures are counted per size band over the whole corpus. A set with more signatures of
    its own than it may differ from a partner has none. Most sets end here.
 3. The others gather in families around the most typical set with which they share many signatures.
-   Where a signature still joins families, its holders also visit the first of these. Each set may
-   skip its commonest such signatures, which keeps boilerplate from bringing strangers together.
+   Where a signature still joins families, its holders also visit the largest of these, so a loose
+   group that fell into many families meets in one place. Each set may skip its commonest such
+   signatures, which keeps boilerplate from bringing strangers together.
 4. Each family is verified together with its visitors, in tiles of bounded size. Tiles report link
    counts and a spanning forest, never pairs. Sets very close to the centre of a large family are
    all linked by the triangle inequality, and are not compared with each other at all.
 
-How sets fall into families affects only the cost; every link is found and counted once. Shingles
-are compared by their 64-bit hashes.
+How sets fall into families affects only the cost; every link is found and counted once. In a group
+whose similarities lie around the threshold, that cost grows with the square of its size, spread
+evenly over all tasks. Shingles are compared by their 64-bit hashes.
 
 Words are runs of anything but ASCII white space, with A-Z lower-cased. A text with fewer words than
 a shingle is one shingle. A null, empty or blank text has none and links with nothing. Texts of any
@@ -168,18 +170,25 @@ class _Join:
     def _visits(self, candidates: DataFrame) -> DataFrame:
         """Each node's ``family``, and the ``hosts`` among whose guests all its partners are."""
         families = self._families(candidates)
-        held = candidates.join(sized(families), "node").selectExpr(
+        sizes = self._store(families.groupBy("family").agg(F.count("*").alias("members")))
+        placed = candidates.join(sized(families), "node").join(sized(sizes), "family")
+        held = placed.selectExpr(
             "node",
             "band",
             "family",
+            "members",
             "size(signatures) - reach - 1 AS spare",
             "explode(signatures) AS signature",
         )
         joining = self._store(
             held.groupBy("signature")
-            .agg(F.count("*").alias("n"), F.min("family").alias("host"), F.max("family").alias("z"))
-            .filter("host != z")
-            .drop("z")
+            .agg(
+                F.count("*").alias("n"),
+                F.max(F.struct("members", "family"))["family"].alias("host"),
+                (F.min("family") != F.max("family")).alias("joins"),
+            )
+            .filter("joins")
+            .drop("joins")
         )
         visited = (
             held.join(sized(joining), "signature")
