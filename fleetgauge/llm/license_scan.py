@@ -66,7 +66,7 @@ def scan_licenses(
                 _passages(text, is_license_file, cues).alias("passages"),
             )
         )
-        declared = store(_declared(rows, _TemplateVectors(templates), min_cosine))
+        declared = store(_declared(rows, _TemplateVectors(templates), min_cosine, store))
         own = F.struct("license", "cosine", F.col("path").alias("declared_in"))
         rows = rows.drop("passages").join(sized(declared), "row", "left")
         rows = rows.withColumn("own", F.when(F.col("license").isNotNull(), own))
@@ -147,10 +147,13 @@ def _passages(text: Column, whole: Column, cues: Sequence[str]) -> Column:
     )
 
 
-def _declared(rows: DataFrame, vectors: _TemplateVectors, min_cosine: float) -> DataFrame:
+def _declared(
+    rows: DataFrame, vectors: _TemplateVectors, min_cosine: float, store: Store
+) -> DataFrame:
     """The ``license`` and ``cosine`` of each ``row`` that declares one.
 
-    The same notice stands in very many files, so each distinct passage is scored only once.
+    The same notice stands in very many files, so each distinct passage is scored only once. The
+    matches are stored, which lets the join back to the files split such a notice over many tasks.
     """
     passages = rows.select("row", F.inline("passages"))
     passages = passages.withColumn("passage", F.unhex(F.md5("words")))
@@ -179,7 +182,7 @@ def _declared(rows: DataFrame, vectors: _TemplateVectors, min_cosine: float) ->
     reserves, lack = F.col("match.license") == RESERVED, -F.round("match.product", 6)
     first = F.min(F.struct(reserves, "place", lack, "match"))["match"]
     return (
-        passages.join(matches, "passage")
+        passages.join(sized(store(matches)), "passage")
         .groupBy("row")
         .agg(first["license"].alias("license"), first["cosine"].alias("cosine"))
     )
