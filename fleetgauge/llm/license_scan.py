@@ -5,10 +5,11 @@ what follows it, and as part of the block of such lines that it belongs to. A li
 taken as a whole. These passages are compared with the templates by the cosine of sparse TF-IDF
 vectors, as a join on their terms. Terms weigh by how few licences use them, so a file's result
 never depends on the rest of the corpus. A file without a licence of its own inherits that of the
-nearest directory above it that has a recognised licence file.
+nearest directory above it that has a licence file. Terms that match no template still govern their
+directory, so a vendored proprietary folder never gets the licence of the project around it.
 
-A file's licence is the first that it declares. The first licence file of a directory, by path,
-speaks for it. Equal cosines go to the first identifier in the alphabet. A null or empty text
+A file's licence is the first that it declares. The first recognised licence file of a directory, by
+path, speaks for it. Equal cosines go to the first identifier in the alphabet. A null or blank text
 declares nothing, and texts of any length are searched whole. A file with a null path inherits
 nothing. Every input row gives one result row, also with a null or repeated id or path; other
 columns are ignored. An empty table gives an empty result.
@@ -33,6 +34,8 @@ MIN_COSINE = 0.75
 CUES = ("copyright", "gnu", "licen", "permission", "public", "redistribut", "released", "reserved")
 
 _LICENSE_FILE = r"(?i)(^|/)((un)?licen[sc]e|copying|copyright)([-._][^/]*)?$"
+# Tells LICENSE.txt, which states terms whatever it says, from a program such as license.py.
+_PLAIN_TEXT_FILE = r"(?i)(^|/)[^./]+(\.[0-9]+)*(\.(md|rst|txt))?$"
 _TERM = r"[0-9]+(?:\.[0-9]+)?|[a-z]+"
 _SEGMENT_END = r"\n\s*|(?<=[.!?])\x20+(?=[^0-9\x20])"
 # Cued segments that are at most this far apart belong to one block.
@@ -50,11 +53,13 @@ def scan_licenses(
 ) -> DataFrame:
     """``doc_id``, ``path``, ``license``, its ``cosine``, its ``origin`` and ``declared_in``.
 
-    The origin is ``own``, ``inherited`` or ``none``, and ``declared_in`` is the path of the file
-    that names the licence. ``templates`` are pairs of a licence's identifier and a wording.
+    The origin is ``own``, ``inherited``, ``none``, or ``unrecognised`` if the nearest licence file
+    matches no template; the last two have no licence. ``declared_in`` is the path of the file that
+    states the terms. ``templates`` are pairs of a licence's identifier and a wording.
     """
     path, text = files[path_column].cast("string"), text_of(files, text_column)
     is_license_file = F.coalesce(path.rlike(_LICENSE_FILE), F.lit(False))
+    states_terms = is_license_file & path.rlike(_PLAIN_TEXT_FILE) & text.rlike(r"\S")
     with staging(files.sparkSession) as store:
         rows = store(
             files.select(
@@ -63,15 +68,20 @@ def scan_licenses(
                 path.alias("path"),
                 _directory(path).alias("directory"),
                 is_license_file.alias("is_license_file"),
+                states_terms.alias("states_terms"),
                 _passages(text, is_license_file, cues).alias("passages"),
             )
         )
         declared = store(_declared(rows, _TemplateVectors(templates), min_cosine, store))
-        own = F.struct("license", "cosine", F.col("path").alias("declared_in"))
         rows = rows.drop("passages").join(sized(declared), "row", "left")
-        rows = rows.withColumn("own", F.when(F.col("license").isNotNull(), own))
+        rows = rows.withColumn("own", F.when(F.col("license").isNotNull(), _declaration()))
         found = F.coalesce("own", "inherited")
-        origin = F.expr("nvl2(own, 'own', nvl2(inherited, 'inherited', 'none'))")
+        origin = (
+            F.when(F.isnotnull("own"), "own")
+            .when(F.isnotnull("inherited.license"), "inherited")
+            .when(F.isnotnull("inherited"), "unrecognised")
+            .otherwise("none")
+        )
         return materialize(
             rows.join(sized(_inherited(rows, store)), "directory", "left").select(
                 "doc_id",
@@ -195,12 +205,17 @@ def _directory(path: Column) -> Column:
     return folders.substr(F.lit(2), F.length(folders) - name_length - 1)
 
 
+def _declaration() -> Column:
+    return F.struct("license", "cosine", F.col("path").alias("declared_in"))
+
+
 def _inherited(rows: DataFrame, store: Store) -> DataFrame:
     """What each ``directory`` has ``inherited`` from the nearest licence file in or above it."""
+    recognised_first = F.struct(F.isnull("own"), "path", _declaration().alias("terms"))
     licensed = store(
-        rows.filter("is_license_file AND own IS NOT NULL")
+        rows.filter("states_terms OR (is_license_file AND own IS NOT NULL)")
         .groupBy(F.col("directory").alias("ancestor"))
-        .agg(F.min(F.struct("path", "own"))["own"].alias("offered"))
+        .agg(F.min(recognised_first)["terms"].alias("offered"))
     )
     directory = F.col("directory")
     ancestors = F.transform(

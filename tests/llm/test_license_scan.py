@@ -45,13 +45,14 @@ def test_the_cosine_on_a_case_worked_out_by_hand(spark):
     assert values(result, "license", "cosine") == [("A", pytest.approx(cosine, abs=1e-6))]
 
 
-def test_files_inherit_from_the_nearest_recognised_licence_file(spark, split):
+def test_files_inherit_from_the_nearest_licence_file(spark, split):
     files = {
         "LICENSE": (NOTICES["ISC"], "ISC", "LICENSE"),
         "top.txt": ("", "ISC", "LICENSE"),
         "a/COPYING": (NOTICES["GPL-3.0"], "GPL-3.0", "a/COPYING"),
         "a/LICENSE-MIT": (NOTICES["MIT"], "MIT", "a/LICENSE-MIT"),
-        "a/b/license.md": ("Ask us.", "GPL-3.0", "a/COPYING"),
+        "a/b/license.md": (" \n", "GPL-3.0", "a/COPYING"),
+        "a/b/license.py": ("import os", "GPL-3.0", "a/COPYING"),
         "a/b/own.py": (as_header(NOTICES["Apache-2.0"]), "Apache-2.0", "a/b/own.py"),
         "./a//b/c/deep.py": (None, "GPL-3.0", "a/COPYING"),
         "ab/other.py": ("x", "ISC", "LICENSE"),
@@ -65,6 +66,24 @@ def test_files_inherit_from_the_nearest_recognised_licence_file(spark, split):
     assert values(result, "path", "license", "declared_in", "origin") == in_order(expected)
 
 
+def test_unrecognised_terms_shield_their_directory_from_the_licence_above(spark):
+    files = {
+        "LICENSE": NOTICES["MIT"],
+        "vendor/LICENSE-1.0.txt": "Ask us.",
+        "vendor/lib/closed.py": "x",
+        "vendor/open/COPYRIGHT": "See the other file.",
+        "vendor/open/LICENSE": NOTICES["ISC"],
+        "vendor/open/free.py": "x",
+        "vendor/own.py": as_header(NOTICES["Apache-2.0"]),
+    }
+    programs = scanned(spark, files.items()).filter("path LIKE '%.py'")
+    assert values(programs, "path", "license", "origin", "declared_in") == [
+        ("vendor/lib/closed.py", None, "unrecognised", "vendor/LICENSE-1.0.txt"),
+        ("vendor/open/free.py", "ISC", "inherited", "vendor/open/LICENSE"),
+        ("vendor/own.py", "Apache-2.0", "own", "vendor/own.py"),
+    ]
+
+
 @pytest.mark.parametrize("rows", [odd_rows(), []], ids=["odd", "empty"])
 def test_every_row_gives_one_result(spark, rows):
     result = scan_licenses(documents(spark, rows), path_column="key")
