@@ -3,19 +3,25 @@
 import string
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from itertools import pairwise
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from fleetgauge.llm.arrays import WHITE_SPACE, distinct, ranges, run_starts, word_hashes
+from fleetgauge.llm.arrays import WHITE_SPACE, ranges, run_starts, word_hashes
 from fleetgauge.llm.tasks import Batches, map_batches, small_parts
 
 SATURATION, LENGTH_WEIGHT = 1.2, 0.75
 
 _SEPARATORS = WHITE_SPACE + string.punctuation.encode()
-# Terms and topics are counted by hash bucket, so the statistics take 5 MB for a corpus of any size.
-_TERM_BUCKETS, _TOPICS, _COUNTERS_PER_ROW = 2**20, 2**16, 2**11
+# Terms are counted by hash bucket, so the statistics take 4 MB for a corpus of any size.
+_TERM_BUCKETS, _COUNTERS_PER_ROW = 2**20, 2**11
+# What a term adds to a score is a multiple of this, so sums are exact in whatever order.
+_SCORE_STEP = 2.0**-28
+# A term that joins this share of all pairs of a query and a text is cheaper in a matrix product.
+_DENSE_SHARE = 1 / 300
 # What a document costs an index beyond its text, which bounds the documents of a shard.
 _DOCUMENT_BYTES = 512
 # A posting is a term's hash with the document's number in place of its lowest bits.
@@ -43,26 +49,13 @@ class Terms:
         terms, documents = entries[starts] >> _DOCUMENT_BITS, entries[starts] % 2**_DOCUMENT_BITS
         return terms.view(np.int64), documents.view(np.int64), np.diff(starts, append=len(entries))
 
-    def of(self, document: int) -> np.ndarray:
-        """The distinct terms of one text."""
-        hashes = self.hashes[self.bounds[document] : self.bounds[document + 1]]
-        return distinct(hashes >> _DOCUMENT_BITS).view(np.int64)
-
-    def topics(self) -> np.ndarray:
-        """A min-hash of each text: the more of their terms two share, the likelier it is equal."""
-        smallest = np.zeros(len(self.lengths), np.uint64)
-        filled = np.flatnonzero(self.lengths)
-        smallest[filled] = np.minimum.reduceat(self.hashes, self.bounds[filled])
-        return (smallest % _TOPICS).view(np.int64)
-
 
 @dataclass(frozen=True)
 class CorpusStatistics:
-    """What all shards share: term weights, the mean length, and where each topic's bytes begin."""
+    """What all shards share: term weights and the mean length."""
 
     term_weights: np.ndarray
     mean_length: float
-    topic_starts: np.ndarray
 
     @classmethod
     def gather(cls, texts: DataFrame) -> "CorpusStatistics":
@@ -72,60 +65,119 @@ class CorpusStatistics:
         counters, found = _new_counters(), blocks.toArrow()
         for block, counts in zip(found["block"].to_pylist(), found["counts"]):
             counters[block] = counts.values.to_numpy()
-        holders, topic_bytes, (documents, terms) = _sections(counters)
+        holders, (documents, terms) = _sections(counters)
         holders = np.minimum(holders, documents)
         weights = np.log1p((documents - holders + 0.5) / (holders + 0.5)).astype(np.float32)
-        topic_starts = np.concatenate([[0], topic_bytes.cumsum()])
-        return cls(weights, max(terms / max(documents, 1), 1.0), topic_starts)
-
-    def topic_ranges(self, texts: Sequence[bytes]) -> tuple[list[int], list[int]]:
-        """Start and size of each text's topic, if the corpus were laid out in order of topic."""
-        topics = Terms(texts).topics()
-        starts = self.topic_starts[topics]
-        return starts.tolist(), (self.topic_starts[topics + 1] - starts).tolist()
-
-
-class Index:
-    """An inverted index over the texts of one shard, weighted by the corpus's statistics."""
-
-    def __init__(self, texts: Sequence[bytes], statistics: CorpusStatistics) -> None:
-        self._texts = Terms(texts)
-        terms, self._documents, frequencies = self._texts.postings()
-        self._starts = run_starts(terms)
-        self._sizes = np.diff(self._starts, append=len(terms))
-        self._terms = terms[self._starts]
-        relative_lengths = self._texts.lengths / statistics.mean_length
-        damping = SATURATION * (1 - LENGTH_WEIGHT + LENGTH_WEIGHT * relative_lengths)
-        weights = np.repeat(statistics.term_weights[self._terms % _TERM_BUCKETS], self._sizes)
-        saturated = frequencies * (SATURATION + 1) / (frequencies + damping[self._documents])
-        self._impacts = weights * saturated
-
-    def scores(self, document: int) -> np.ndarray:
-        """The BM25 score of every text for the query made of all terms of one of them."""
-        lists = self._terms.searchsorted(self._texts.of(document))
-        postings = ranges(self._starts[lists], self._sizes[lists])
-        count = len(self._texts.lengths)
-        return np.bincount(self._documents[postings], self._impacts[postings], minlength=count)
+        return cls(weights, max(terms / max(documents, 1), 1.0))
+
+    def weights_of(self, terms: np.ndarray) -> np.ndarray:
+        """The inverse document frequency of each term."""
+        return self.term_weights[terms % _TERM_BUCKETS]
+
+
+class Shard(NamedTuple):
+    """An inverted index over some documents, which have ``numbers`` and ``lengths``.
+
+    Each of the ascending ``terms`` has one of the ``weights``, and as many postings as it has
+    ``holders`` here. A posting is a document's place in ``numbers`` and the term's frequency in it.
+    """
+
+    numbers: np.ndarray
+    lengths: np.ndarray
+    terms: np.ndarray
+    weights: np.ndarray
+    holders: np.ndarray
+    slots: np.ndarray
+    frequencies: np.ndarray
+
+
+class Queries:
+    """Some sets of terms, their ``vocabulary``, and the ``shares`` of them that have each term."""
+
+    def __init__(self, queries: Sequence[np.ndarray]) -> None:
+        encoded = pa.array(np.concatenate(queries)).dictionary_encode()
+        self.vocabulary, places = np.unique(encoded.dictionary.to_numpy(), return_inverse=True)
+        self._terms = places.astype(np.int32)[encoded.indices.to_numpy()]
+        self._bounds = np.cumsum([0, *map(len, queries)])
+        self.shares = np.bincount(self._terms) / len(queries)
+
+    def __len__(self) -> int:
+        return len(self._bounds) - 1
+
+    def block(self, first: int, end: int) -> tuple[np.ndarray, np.ndarray]:
+        """The terms of a run of queries, as places in the vocabulary, and each query's bounds."""
+        bounds = self._bounds[first : end + 1]
+        return self._terms[bounds[0] : bounds[-1]].astype(np.intp), bounds - bounds[0]
+
+
+class Scorer:
+    """Scores the eligible documents of a shard, which have ``numbers``, for some queries."""
+
+    def __init__(
+        self, shard: Shard, eligible: np.ndarray, queries: Queries, mean_length: float
+    ) -> None:
+        self.numbers = shard.numbers[eligible]
+        places = queries.vocabulary.searchsorted(shard.terms)
+        asked = places < len(queries.vocabulary)
+        asked[asked] = queries.vocabulary[places[asked]] == shard.terms[asked]
+        terms = np.repeat(np.arange(len(shard.terms)), shard.holders)
+        kept = np.flatnonzero(asked[terms] & eligible[shard.slots])
+        terms, slots, frequencies = terms[kept], shard.slots[kept], shard.frequencies[kept]
+
+        damping = SATURATION * (1 - LENGTH_WEIGHT + LENGTH_WEIGHT * shard.lengths / mean_length)
+        saturated = frequencies * (SATURATION + 1) / (frequencies + damping[slots])
+        self._impacts = np.rint(shard.weights[terms] * saturated / _SCORE_STEP) * _SCORE_STEP
+        self._columns = (eligible.cumsum() - 1)[slots]
+
+        starts = run_starts(terms)
+        sizes, places = np.diff(starts, append=len(terms)), places[terms[starts]]
+        dense = queries.shares[places] * sizes > _DENSE_SHARE * len(self.numbers)
+        # A row of the matrix must also be worth its memory.
+        dense &= sizes * 64 > len(self.numbers)
+        rows, postings = np.arange(dense.sum()), ranges(starts[dense], sizes[dense])
+        self._matrix = np.zeros((len(rows), len(self.numbers)))
+        self._matrix[rows.repeat(sizes[dense]), self._columns[postings]] = self._impacts[postings]
+        self._starts, self._sizes = starts[~dense], sizes[~dense]
+        # For each term of the vocabulary: n + 1 for list n, -n - 1 for matrix row n, or else 0.
+        self._homes = np.zeros(len(queries.vocabulary), np.int32)
+        self._homes[places[~dense]] = np.arange(len(self._starts)) + 1
+        self._homes[places[dense]] = -rows - 1
+
+    def scores(self, terms: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+        """The BM25 score of every document, in a row for each query of a block."""
+        homes, count = self._homes.take(terms), len(bounds) - 1
+        dense = np.flatnonzero(homes < 0)
+        asks = np.zeros((count, len(self._matrix)))
+        asks[np.arange(count).repeat(np.diff(dense.searchsorted(bounds))), -homes[dense] - 1] = 1
+        scores = asks @ self._matrix
+
+        sparse = np.flatnonzero(homes > 0)
+        lists = homes.take(sparse) - 1
+        starts, sizes = self._starts.take(lists), self._sizes.take(lists)
+        for own, (first, end) in zip(scores, pairwise(sparse.searchsorted(bounds).tolist())):
+            if first < end:
+                postings = ranges(starts[first:end], sizes[first:end])
+                np.add.at(own, self._columns.take(postings), self._impacts.take(postings))
+        return scores
 
 
 def _new_counters() -> np.ndarray:
-    rows = (_TERM_BUCKETS + _TOPICS) // _COUNTERS_PER_ROW + 1
+    rows = _TERM_BUCKETS // _COUNTERS_PER_ROW + 1
     return np.zeros((rows, _COUNTERS_PER_ROW), np.int64)
 
 
 def _sections(counters: np.ndarray) -> list[np.ndarray]:
-    """Documents per term, bytes per topic, and the totals of documents and terms."""
-    return np.split(counters.ravel(), np.cumsum([_TERM_BUCKETS, _TOPICS, 2]))[:3]
+    """Documents per term, and the totals of documents and terms."""
+    return np.split(counters.ravel(), np.cumsum([_TERM_BUCKETS, 2]))[:2]
 
 
 def _count(batches: Batches) -> Batches:
     counters = _new_counters()
-    holders, topic_bytes, totals = _sections(counters)
+    holders, totals = _sections(counters)
     for part in small_parts(batches):
         texts = part.column(0).to_pylist()
         terms = Terms(texts)
         np.add.at(holders, terms.postings()[0] % _TERM_BUCKETS, 1)
-        np.add.at(topic_bytes, terms.topics(), list(map(index_bytes, texts)))
         totals += len(texts), len(terms.hashes)
     blocks = np.flatnonzero(counters.any(axis=1))
     yield _counter_rows(blocks, list(counters[blocks]))

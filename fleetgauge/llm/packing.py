@@ -1,11 +1,16 @@
 """Packing documents into training sequences in which neighbours are about the same things.
 
-1. One pass counts, over all documents, the BM25 statistics and the bytes of each topic.
-2. Documents are dealt to index shards of equal size in order of topic, so that those with much
-   vocabulary in common tend to meet. A hot topic is spread over as many shards as it fills.
-3. Each shard builds its inverted index. A seed document opens a sequence, and the unused documents
-   that score highest for its terms fill it. The one that overflows is cut, and its rest seeds the
-   next sequence. So only the last sequence of a shard needs any padding.
+1. The corpus is indexed for BM25 in shards, whose size has no bearing on the result.
+2. A block of seed documents queries every shard with all their terms, and the answers are merged
+   into one ranking per seed. The work grows with the number of seeds times that of documents.
+3. Each seed in turn opens a sequence, and the unused documents of the whole corpus that score
+   highest for it fill the sequence. The one that overflows is cut, and its rest seeds another. A
+   seed whose ranking has been used up by earlier seeds takes nothing and searches again.
+4. When few documents are left, the rests that still wait count as unused too, and fill each
+   other's sequences. So only the very last sequence needs any padding.
+
+The turns are taken in the calling process, which holds a few numbers per document and the terms
+and rankings of one block, but no texts or token ids.
 
 A null text counts as empty and is packed as the end id alone. A text of any length is packed
 whole, over as many sequences as it takes. Every input row is packed once, also with a null or
@@ -14,26 +19,30 @@ depend on how the input is partitioned, and an empty table gives an empty result
 """
 
 from collections.abc import Callable, Iterator, Sequence
-from functools import lru_cache, partial
-from itertools import groupby
-from operator import itemgetter
+from functools import lru_cache, partial, reduce
+from itertools import islice
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetgauge.llm.bm25 import CorpusStatistics, Index, index_bytes
 from fleetgauge.llm.byte_pairs import BytePairEncoder, require_byte_level
 from fleetgauge.llm.columns import text_of
-from fleetgauge.llm.tasks import BATCH_BYTES, Batches, map_batches, map_texts
-from fleetgauge.plans.skew import shuffle_tasks
+from fleetgauge.llm.corpus_index import CorpusIndex, Ranking, limited, text_digest
+from fleetgauge.llm.staging import Store, staging
+from fleetgauge.llm.tasks import BATCH_BYTES, Batches, map_batches, small_parts
+from fleetgauge.plans.scratch import materialize
 
 SHARD_BYTES = 4 * 2**20
+# How many entries the rankings of one block of seeds have together.
+BLOCK_ENTRIES = 2**21
 
-_SEQUENCES_PER_SHARD = 2**32
+# Document, start, length and score.
+Piece = tuple[int, int, int, float | None]
+
+_BLOCK_SEEDS, _PIECES_PER_TABLE = 2**12, 2**18
 _PLACEMENT = ("start", "length", "doc_tokens", "sequence_id", "offset")
 
 
@@ -45,135 +54,144 @@ def pack(
     id_column: str = "doc_id",
     text_column: str = "text",
     shard_bytes: int = SHARD_BYTES,
+    block_entries: int = BLOCK_ENTRIES,
 ) -> DataFrame:
     """One row per piece of a document, in sequences of at most ``window`` ids.
 
     A piece holds ``length`` of the ``doc_tokens`` ids of ``doc_id``, from ``start``, and lies at
     ``offset`` in ``sequence_id``. ``score`` is its BM25 score for the sequence's seed, and null
-    for the seed. ``ids`` are little-endian unsigned 32-bit integers. Sequence ids have gaps.
+    for the seed. ``ids`` are little-endian unsigned 32-bit integers. Sequence ids count from 0.
     """
-    if window < 1 or shard_bytes < 1:
-        raise ValueError("The window and the size of an index shard must be positive")
+    if min(window, shard_bytes, block_entries) < 1:
+        raise ValueError("The window and the sizes of a shard and of a block must be positive")
     definition = Path(tokenizer_path).read_text(encoding="utf-8")
     require_byte_level(definition)
     rows = docs.select(
         docs[id_column].alias("doc_id"), text_of(docs, text_column).cast("binary").alias("text")
     )
-    statistics = CorpusStatistics.gather(rows.select("text"))
-    shared = docs.sparkSession.sparkContext.broadcast(statistics)
-
-    placed = map_texts(
-        rows,
-        [F.col("doc_id"), F.xxhash64("doc_id", "text").alias("draw")],
-        F.col("text"),
-        lambda texts: zip(*shared.value.topic_ranges(texts), texts),
-        "topic_start bigint, topic_bytes bigint, text binary",
-    )
-    shard = F.expr(f"(topic_start + pmod(draw, greatest(topic_bytes, 1))) div {shard_bytes}")
-    # Shards are of equal size, so dealing them out in turn loads tasks more evenly than a hash.
-    tasks = shuffle_tasks(placed)
-    arranged = (
-        placed.select(shard.alias("shard"), "doc_id", "text")
-        .repartitionById(tasks, F.expr(f"int(shard % {tasks})"))
-        .sortWithinPartitions("shard", "doc_id", "text")
-    )
-    fill = partial(
-        _pack_shards,
-        definition=definition,
-        statistics=shared,
-        window=window,
-        end_id=end_id,
-        most_bytes=2 * shard_bytes,
-    )
+    tokenize = partial(_tokenized, definition=definition, end_id=end_id)
+    with staging(docs.sparkSession) as store:
+        index = CorpusIndex(rows, lambda texts: list(map(len, tokenize(texts))), shard_bytes, store)
+        sizes = index.documents.select("number", "size").toArrow().sort_by("number")["size"]
+        pieces = fill_windows(sizes.to_numpy(), index.search, window, block_entries)
+        plan = materialize(
+            _stored(docs.sparkSession, pieces, store)
+            .groupBy("number")
+            .agg(F.collect_list(F.struct("start", "length", "position", "score")).alias("pieces"))
+            .join(index.documents, "number")
+            .select(F.struct("doc_id", "digest").alias("key"), "pieces")
+        )
+    texts = rows.select(F.struct("doc_id", text_digest()).alias("key"), "text")
+    planned = plan.hint("merge").join(texts.dropDuplicates(["key"]), "key")
     placement = ", ".join(f"{name} bigint" for name in _PLACEMENT)
     id_type = rows.schema["doc_id"].dataType.simpleString()
-    return map_batches(arranged, fill, f"doc_id {id_type}, {placement}, score double, ids binary")
+    return map_batches(
+        planned.select("key.doc_id", "pieces", "text"),
+        partial(_cut, tokenize=tokenize, window=window),
+        f"doc_id {id_type}, {placement}, score double, ids binary",
+    )
 
 
 def fill_windows(
-    sizes: Sequence[int], scores_for: Callable[[int], np.ndarray], window: int
-) -> Iterator[tuple[int, int, int, float | None]]:
-    """Document, start, length and score of each piece, in the order in which they fill windows."""
-    used = np.zeros(len(sizes), bool)
-    position, seed, scores = 0, 0, None
-    for _ in sizes:
-        if position % window == 0:
-            document, score = int(used.argmin()), None
-        else:
-            if scores is None:
-                scores = np.where(used, -1.0, scores_for(seed))
-            document = int(scores.argmax())
-            score, scores[document] = float(scores[document]), -1.0
-        used[document], start = True, 0
-        while start < sizes[document]:
-            if position % window == 0:
-                seed, scores, score = document, None, None
-            length = min(sizes[document] - start, window - position % window)
-            yield document, start, length, score
-            start, position = start + length, position + length
-
-
-def _pack_shards(
-    batches: Batches,
-    definition: str,
-    statistics: Broadcast,
+    sizes: Sequence[int],
+    search: Callable[[list[int], np.ndarray, int], list[Ranking]],
     window: int,
-    end_id: int,
-    most_bytes: int,
-) -> Batches:
-    rows = (
-        (shard.as_py(), doc_id, text.as_py())
-        for batch in batches
-        for shard, doc_id, text in zip(*batch.columns)
-    )
-    for shard, members in groupby(rows, itemgetter(0)):
-        first_sequence = shard * _SEQUENCES_PER_SHARD
-        # Only many repeats of one row make a shard too large for one index.
-        for part in _limited(members, most_bytes):
-            _, doc_ids, texts = zip(*part)
-            tokens = _tokenized(part, _encoder(definition), end_id)
-            sizes = list(map(len, tokens))
-            pieces = list(fill_windows(sizes, Index(texts, statistics.value).scores, window))
-            documents, starts, lengths, scores = zip(*pieces)
-            sequences, offsets = np.divmod(np.cumsum(lengths) - lengths, window)
-            ids = [tokens[at][start : start + length].tobytes() for at, start, length, _ in pieces]
-            yield pa.record_batch(
-                {
-                    "doc_id": pa.array(doc_ids).take(list(documents)),
-                    "start": starts,
-                    "length": lengths,
-                    "doc_tokens": np.take(sizes, documents),
-                    "sequence_id": first_sequence + sequences,
-                    "offset": offsets,
-                    "score": pa.array(scores, pa.float64()),
-                    "ids": ids,
-                }
-            )
-            first_sequence += int(sequences[-1]) + 1
-
-
-def _tokenized(rows: Sequence[tuple], encoder: BytePairEncoder, end_id: int) -> list[np.ndarray]:
+    block_entries: int = BLOCK_ENTRIES,
+) -> Iterator[Piece]:
+    """The pieces in the order in which they fill windows. ``search`` is as in ``CorpusIndex``."""
+    left, unused = np.array(sizes, np.int64), np.ones(len(sizes), bool)
+    waiting: list[int] = []
+    remaining = len(sizes)
+    depth = least_depth = max(block_entries // _BLOCK_SEEDS // 4, 1)
+    while remaining:
+        is_last = remaining**2 <= block_entries
+        if is_last or left.sum(where=unused) < window:
+            unused[waiting[1:]], waiting = True, waiting[:1]
+        if is_last:
+            width = depth = remaining
+        else:
+            width = max(min(block_entries // depth, remaining // 4, _BLOCK_SEEDS), 1)
+        seeds = [*waiting, *np.flatnonzero(unused)[:width].tolist()][:width]
+        rankings, unserved = dict(zip(seeds, search(seeds, unused, depth))), 0
+        for seed in seeds:
+            while left[seed] and seed in rankings:
+                documents, scores = rankings.pop(seed)
+                free = unused[documents] & (documents != seed)
+                documents, scores, room = documents[free], scores[free], -left[seed] % window
+                if left[documents].sum() < room and len(documents) < remaining - 1:
+                    unserved += 1
+                    break
+                while left[seed] > window:
+                    yield seed, int(sizes[seed] - left[seed]), window, None
+                    left[seed] -= window
+                room = window
+                for document, score in [(seed, None), *zip(documents.tolist(), scores.tolist())]:
+                    length = int(min(left[document], room))
+                    yield document, int(sizes[document] - left[document]), length, score
+                    left[document] -= length
+                    unused[document], room = False, room - length
+                    if left[document]:
+                        waiting.append(seed := document)
+                    else:
+                        remaining -= 1
+                    if not room:
+                        break
+        waiting = [document for document in waiting if left[document]]
+        if 4 * unserved > len(seeds):
+            depth = min(2 * depth, remaining)
+        elif 32 * unserved < len(seeds):
+            depth = max(depth // 2, least_depth)
+
+
+def _stored(spark: SparkSession, pieces: Iterator[Piece], store: Store) -> DataFrame:
+    """The pieces as a table, each with the ``position`` of its first id among all ids."""
+    schema = "number bigint, start bigint, length bigint, position bigint, score double"
+    tables, position = [spark.createDataFrame([], schema).limit(0)], 0
+    while part := list(islice(pieces, _PIECES_PER_TABLE)):
+        numbers, starts, lengths, scores = zip(*part)
+        columns = {
+            "number": numbers,
+            "start": starts,
+            "length": lengths,
+            "position": position + np.cumsum(lengths) - lengths,
+            "score": pa.array(scores, pa.float64()),
+        }
+        tables.append(store(spark.createDataFrame(pa.table(columns))))
+        position += sum(lengths)
+    return reduce(lambda first, second: first.union(second), tables)
+
+
+def _cut(batches: Batches, tokenize: Callable, window: int) -> Batches:
+    for part in small_parts(batches):
+        doc_ids, pieces, texts = part.columns
+        tokens = tokenize(texts.to_pylist())
+        owners = np.repeat(np.arange(len(part)), pieces.value_lengths().to_numpy())
+        starts, lengths, positions, scores = pieces.flatten().flatten()
+        sequences, offsets = np.divmod(positions.to_numpy(), window)
+        spans = zip(owners, starts.to_pylist(), lengths.to_pylist())
+        yield pa.record_batch(
+            {
+                "doc_id": doc_ids.take(owners),
+                "start": starts,
+                "length": lengths,
+                "doc_tokens": [len(tokens[at]) for at in owners],
+                "sequence_id": sequences,
+                "offset": offsets,
+                "score": scores,
+                "ids": [tokens[at][start:][:length].tobytes() for at, start, length in spans],
+            }
+        )
+
+
+def _tokenized(texts: Sequence[bytes], definition: str, end_id: int) -> list[np.ndarray]:
     end = np.array([end_id], "<u4")
     return [
         np.concatenate([ids, end])
-        for batch in _limited(iter(rows), BATCH_BYTES)
-        for ids in encoder.encode([row[-1] for row in batch])
+        for batch in limited(zip(texts), BATCH_BYTES)
+        for ids in _encoder(definition).encode([text for (text,) in batch])
     ]
 
 
-def _limited(rows: Iterator[tuple], most_bytes: int) -> Iterator[list[tuple]]:
-    """Gather rows, which end in a text, until they reach ``most_bytes``."""
-    part, size = [], 0
-    for row in rows:
-        part.append(row)
-        size += index_bytes(row[-1])
-        if size >= most_bytes:
-            yield part
-            part, size = [], 0
-    if part:
-        yield part
-
-
 @lru_cache(maxsize=1)
 def _encoder(definition: str) -> BytePairEncoder:
     return BytePairEncoder(definition)

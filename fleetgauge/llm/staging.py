@@ -11,7 +11,7 @@ from fleetgauge.plans.scratch import new_folder
 from fleetgauge.plans.skew import DEFAULT_MAX_BROADCAST_BYTES, MAX_BROADCAST_BYTES_SETTING
 from fleetgauge.sources.files import Location
 
-Store = Callable[[DataFrame], DataFrame]
+Store = Callable[..., DataFrame]
 
 _WRITE_SETTINGS = {
     # A stored table never needs the shuffles that made it again, so their files go at once.
@@ -19,6 +19,13 @@ _WRITE_SETTINGS = {
     # Hot join keys are split even where that costs the next step a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
 }
+# Readers hold a whole row group, and by default a group has a hundred rows at least.
+_WIDE_ROW_OPTIONS = {
+    "parquet.block.size": str(8 * 2**20),
+    "parquet.page.size.row.check.min": "1",
+    "parquet.page.size.row.check.max": "1",
+    "parquet.enable.dictionary": "false",
+}
 _HASH_ENTRY_BYTES = 32
 
 
@@ -28,14 +35,15 @@ def staging(spark: SparkSession) -> Iterator[Store]:
 
     Stored tables survive lost executors, and later steps read only the columns that they need.
     They are removed when the block ends, so its result has to be materialized inside it.
+    ``wide_rows`` is for tables whose rows take megabytes.
     """
     folder = Location.of(spark, new_folder(spark, "staging")).create_folder()
     numbers = itertools.count()
 
-    def store(rows: DataFrame) -> DataFrame:
+    def store(rows: DataFrame, wide_rows: bool = False) -> DataFrame:
         path = f"{folder.path}/{next(numbers)}"
         with _write_settings(spark):
-            rows.write.parquet(path)
+            rows.write.options(**(_WIDE_ROW_OPTIONS if wide_rows else {})).parquet(path)
         return spark.read.schema(rows.schema).parquet(path)
 
     try:

@@ -9,8 +9,9 @@ import pytest
 from tokenizers import Tokenizer
 
 from fleetgauge.llm import queries, tables
-from fleetgauge.llm.bm25 import CorpusStatistics, Index
+from fleetgauge.llm.corpus_index import CorpusIndex
 from fleetgauge.llm.packing import fill_windows, pack
+from fleetgauge.llm.staging import staging
 from tests.llm.corpus import documents, odd_rows, prose, stored
 from tests.support import values
 
@@ -35,9 +36,37 @@ def sequence_lengths(pieces):
     return list(filled.values())
 
 
+def search_in(scores):
+    def search(seeds, eligible, depth):
+        pool = np.flatnonzero(eligible)
+        best = [pool[np.argsort(-scores[seed, pool], kind="stable")[:depth]] for seed in seeds]
+        return [(found, scores[seed, found]) for seed, found in zip(seeds, best)]
+
+    return search
+
+
+def plain_scores(texts):
+    """The BM25 score of every text, in a row for each text as the query."""
+    counts = [Counter(re.findall(r"[^\s.,]+", text)) for text in texts]
+    vocabulary = sorted(set().union(*counts))
+    found = np.array([[each[term] for term in vocabulary] for each in counts])
+    holders, lengths = (found > 0).sum(axis=0), found.sum(axis=1, keepdims=True)
+    weights = np.log(1 + (len(texts) - holders + 0.5) / (holders + 0.5))
+    return (found > 0) @ (weights * found * 2.2 / (found + 0.3 + 0.9 * lengths / lengths.mean())).T
+
+
+def indexed_scores(spark, texts, seed, shard_bytes):
+    """The score that the index gives every text for one of them."""
+    rows = documents(spark, enumerate(texts)).selectExpr("doc_id", "binary(text) AS text")
+    with staging(spark) as store:
+        index = CorpusIndex(rows, lambda part: list(map(len, part)), shard_bytes, store)
+        ((numbers, scores),) = index.search([seed], np.ones(len(texts), bool), len(texts))
+    return list(scores[numbers.argsort()])
+
+
 def test_the_best_unused_neighbour_follows_and_an_overflow_seeds_the_next_window():
     scores = np.array([[9, 1, 5, 5], [1, 9, 0, 0], [5, 0, 9, 0], [0, 2, 7, 9]], float)
-    assert list(fill_windows([3, 2, 4, 15], scores.__getitem__, window=10)) == [
+    assert list(fill_windows([3, 2, 4, 15], search_in(scores), window=10)) == [
         (0, 0, 3, None),
         (2, 0, 4, 5.0),
         (3, 0, 3, 5.0),
@@ -57,10 +86,39 @@ def test_a_shard_scores_by_the_statistics_of_the_whole_corpus(spark):
         weight = math.log(1 + (len(counts) - holders + 0.5) / (holders + 0.5))
         return weight * terms[term] * 2.2 / (terms[term] + 0.3 + 0.9 * terms.total() / mean)
 
-    corpus = documents(spark, enumerate(texts)).selectExpr("binary(text)")
-    index = Index([text.encode() for text in texts[20:]], CorpusStatistics.gather(corpus))
     expected = [sum(impact(term, terms) for term in counts[22]) for terms in counts[20:]]
-    assert list(index.scores(2)) == pytest.approx(expected)
+    assert indexed_scores(spark, texts, 22, shard_bytes=4000)[20:] == pytest.approx(expected)
+
+
+@pytest.mark.parametrize("options", [{}, {"block_entries": 900}], ids=["one block", "many blocks"])
+def test_each_neighbour_is_the_best_unused_one_of_all_shards(spark, tokenizer_path, options):
+    texts = [prose(n % 50, 20 + n % 50) for n in range(60)]
+    docs, scores = documents(spark, enumerate(texts)), plain_scores(texts)
+    pieces = pack(docs, tokenizer_path, 512, 1, shard_bytes=4000, **options).collect()
+    unused = set(range(len(texts)))
+    for piece in sorted(pieces, key=lambda piece: (piece.sequence_id, piece.offset)):
+        if piece.offset == 0:
+            own = scores[piece.doc_id]
+        else:
+            assert piece.score == pytest.approx(own[piece.doc_id])
+            assert all(own[other] <= own[piece.doc_id] + 1e-5 for other in unused)
+            assert piece.doc_id - 50 not in unused
+        unused.discard(piece.doc_id)
+    assert not unused and sum(length < 512 for length in sequence_lengths(pieces)) <= 1
+
+
+@pytest.mark.parametrize("block_entries", [1, 50, 2000])
+def test_seeds_that_all_want_the_same_neighbours_are_all_served(block_entries):
+    sizes = random.Random(1).choices([1, 1, 2, 7, 20, 45], k=200)
+    position, taken = 0, [0] * len(sizes)
+    for document, start, length, score in fill_windows(
+        sizes, search_in(np.ones((200, 200))), 20, block_entries
+    ):
+        assert start == taken[document] and 0 < length <= 20 - position % 20
+        assert (score is None) == (position % 20 == 0)
+        assert score is None or all(taken[:document])
+        taken[document], position = start + length, position + length
+    assert taken == sizes
 
 
 @pytest.mark.parametrize("rows", [odd_rows() + [(11, prose(11))] * 40, []], ids=["odd", "empty"])
