@@ -1,31 +1,24 @@
-"""BM25 retrieval: statistics of the whole corpus, and the inverted index of one shard of it."""
+"""BM25 retrieval: terms, their weights, and scoring against one shard of an inverted index."""
 
 import string
-from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
+from collections.abc import Sequence
 from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
 
 from fleetgauge.llm.arrays import WHITE_SPACE, ranges, run_starts, word_hashes
-from fleetgauge.llm.tasks import Batches, map_batches, small_parts
 
 SATURATION, LENGTH_WEIGHT = 1.2, 0.75
 
 _SEPARATORS = WHITE_SPACE + string.punctuation.encode()
-# Terms are counted by hash bucket, so the statistics take 4 MB for a corpus of any size.
-_TERM_BUCKETS, _COUNTERS_PER_ROW = 2**20, 2**11
 # What a term adds to a score is a multiple of this, so sums are exact in whatever order.
 _SCORE_STEP = 2.0**-28
 # A term that joins this share of all pairs of a query and a text is cheaper in a matrix product.
 _DENSE_SHARE = 1 / 300
 # What a document costs an index beyond its text, which bounds the documents of a shard.
 _DOCUMENT_BYTES = 512
-# A posting is a term's hash with the document's number in place of its lowest bits.
-_DOCUMENT_BITS = 24
 
 
 def index_bytes(text: bytes) -> int:
@@ -33,6 +26,11 @@ def index_bytes(text: bytes) -> int:
     return len(text) + _DOCUMENT_BYTES
 
 
+def term_weights(holders: np.ndarray, documents: int) -> np.ndarray:
+    """The inverse document frequency of terms that so many ``holders`` of all documents have."""
+    return np.log1p((documents - holders.astype(np.int64) + 0.5) / (holders + 0.5))
+
+
 class Terms:
     """The hashed terms of some texts: words between white space or punctuation, in lower case."""
 
@@ -42,50 +40,33 @@ class Terms:
 
     def postings(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Term, document and frequency of each term in each text, ordered by term."""
-        documents = np.repeat(np.arange(len(self.lengths), dtype=np.uint64), self.lengths)
-        entries = self.hashes >> _DOCUMENT_BITS << _DOCUMENT_BITS | documents
+        count = len(self.lengths)
+        vocabulary, places = _vocabulary(self.hashes.view(np.int64))
+        entries = places.astype(np.int64) * count + np.repeat(np.arange(count), self.lengths)
         entries.sort()
         starts = run_starts(entries)
-        terms, documents = entries[starts] >> _DOCUMENT_BITS, entries[starts] % 2**_DOCUMENT_BITS
-        return terms.view(np.int64), documents.view(np.int64), np.diff(starts, append=len(entries))
+        places, documents = np.divmod(entries[starts], count)
+        return vocabulary[places], documents, np.diff(starts, append=len(entries))
 
 
-@dataclass(frozen=True)
-class CorpusStatistics:
-    """What all shards share: term weights and the mean length."""
+class CorpusStatistics(NamedTuple):
+    """How many documents the whole corpus has, and their mean number of terms."""
 
-    term_weights: np.ndarray
+    documents: int
     mean_length: float
 
-    @classmethod
-    def gather(cls, texts: DataFrame) -> "CorpusStatistics":
-        """Count over all rows of a table whose only column holds texts as binary."""
-        schema = "block int, counts array<bigint>"
-        blocks = map_batches(texts, _count, schema).groupBy("block").applyInArrow(_add_up, schema)
-        counters, found = _new_counters(), blocks.toArrow()
-        for block, counts in zip(found["block"].to_pylist(), found["counts"]):
-            counters[block] = counts.values.to_numpy()
-        holders, (documents, terms) = _sections(counters)
-        holders = np.minimum(holders, documents)
-        weights = np.log1p((documents - holders + 0.5) / (holders + 0.5)).astype(np.float32)
-        return cls(weights, max(terms / max(documents, 1), 1.0))
-
-    def weights_of(self, terms: np.ndarray) -> np.ndarray:
-        """The inverse document frequency of each term."""
-        return self.term_weights[terms % _TERM_BUCKETS]
-
 
 class Shard(NamedTuple):
     """An inverted index over some documents, which have ``numbers`` and ``lengths``.
 
-    Each of the ascending ``terms`` has one of the ``weights``, and as many postings as it has
-    ``holders`` here. A posting is a document's place in ``numbers`` and the term's frequency in it.
+    Each of the ascending ``terms`` is in ``corpus_holders`` documents of the corpus, and has a
+    posting for each of its ``holders`` here: the document's slot in ``numbers``, and a frequency.
     """
 
     numbers: np.ndarray
     lengths: np.ndarray
     terms: np.ndarray
-    weights: np.ndarray
+    corpus_holders: np.ndarray
     holders: np.ndarray
     slots: np.ndarray
     frequencies: np.ndarray
@@ -95,9 +76,7 @@ class Queries:
     """Some sets of terms, their ``vocabulary``, and the ``shares`` of them that have each term."""
 
     def __init__(self, queries: Sequence[np.ndarray]) -> None:
-        encoded = pa.array(np.concatenate(queries)).dictionary_encode()
-        self.vocabulary, places = np.unique(encoded.dictionary.to_numpy(), return_inverse=True)
-        self._terms = places.astype(np.int32)[encoded.indices.to_numpy()]
+        self.vocabulary, self._terms = _vocabulary(np.concatenate(queries))
         self._bounds = np.cumsum([0, *map(len, queries)])
         self.shares = np.bincount(self._terms) / len(queries)
 
@@ -114,7 +93,7 @@ class Scorer:
     """Scores the eligible documents of a shard, which have ``numbers``, for some queries."""
 
     def __init__(
-        self, shard: Shard, eligible: np.ndarray, queries: Queries, mean_length: float
+        self, shard: Shard, eligible: np.ndarray, queries: Queries, corpus: CorpusStatistics
     ) -> None:
         self.numbers = shard.numbers[eligible]
         places = queries.vocabulary.searchsorted(shard.terms)
@@ -124,9 +103,11 @@ class Scorer:
         kept = np.flatnonzero(asked[terms] & eligible[shard.slots])
         terms, slots, frequencies = terms[kept], shard.slots[kept], shard.frequencies[kept]
 
-        damping = SATURATION * (1 - LENGTH_WEIGHT + LENGTH_WEIGHT * shard.lengths / mean_length)
+        weights = term_weights(shard.corpus_holders, corpus.documents)
+        relative_lengths = shard.lengths / corpus.mean_length
+        damping = SATURATION * (1 - LENGTH_WEIGHT + LENGTH_WEIGHT * relative_lengths)
         saturated = frequencies * (SATURATION + 1) / (frequencies + damping[slots])
-        self._impacts = np.rint(shard.weights[terms] * saturated / _SCORE_STEP) * _SCORE_STEP
+        self._impacts = np.rint(weights[terms] * saturated / _SCORE_STEP) * _SCORE_STEP
         self._columns = (eligible.cumsum() - 1)[slots]
 
         starts = run_starts(terms)
@@ -161,35 +142,8 @@ class Scorer:
         return scores
 
 
-def _new_counters() -> np.ndarray:
-    rows = _TERM_BUCKETS // _COUNTERS_PER_ROW + 1
-    return np.zeros((rows, _COUNTERS_PER_ROW), np.int64)
-
-
-def _sections(counters: np.ndarray) -> list[np.ndarray]:
-    """Documents per term, and the totals of documents and terms."""
-    return np.split(counters.ravel(), np.cumsum([_TERM_BUCKETS, 2]))[:2]
-
-
-def _count(batches: Batches) -> Batches:
-    counters = _new_counters()
-    holders, totals = _sections(counters)
-    for part in small_parts(batches):
-        texts = part.column(0).to_pylist()
-        terms = Terms(texts)
-        np.add.at(holders, terms.postings()[0] % _TERM_BUCKETS, 1)
-        totals += len(texts), len(terms.hashes)
-    blocks = np.flatnonzero(counters.any(axis=1))
-    yield _counter_rows(blocks, list(counters[blocks]))
-
-
-def _add_up(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Batches:
-    total = np.zeros(_COUNTERS_PER_ROW, np.int64)
-    for batch in batches:
-        total += batch["counts"].flatten().to_numpy().reshape(-1, _COUNTERS_PER_ROW).sum(axis=0)
-    yield _counter_rows([key[0].as_py()], [total])
-
-
-def _counter_rows(blocks: Sequence[int], counts: list[np.ndarray]) -> pa.RecordBatch:
-    columns = [pa.array(blocks, pa.int32()), pa.array(counts, pa.list_(pa.int64()))]
-    return pa.RecordBatch.from_arrays(columns, ["block", "counts"])
+def _vocabulary(terms: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct terms in ascending order, and the place of each given term among them."""
+    encoded = pa.array(terms).dictionary_encode()
+    vocabulary, places = np.unique(encoded.dictionary.to_numpy(), return_inverse=True)
+    return vocabulary, places.astype(np.int32)[encoded.indices.to_numpy()]

@@ -3,7 +3,7 @@
 import io
 from collections.abc import Callable, Iterator, Sequence
 from functools import partial
-from itertools import groupby, islice
+from itertools import groupby, islice, pairwise
 from operator import itemgetter
 
 import numpy as np
@@ -17,14 +17,17 @@ from fleetgauge.llm.bm25 import CorpusStatistics, Queries, Scorer, Shard, Terms,
 from fleetgauge.llm.staging import Store, staging
 from fleetgauge.llm.tasks import Batches, map_batches
 from fleetgauge.plans.picks import numbered
+from fleetgauge.plans.skew import shuffle_tasks
 
 # Document numbers and their scores.
 Ranking = tuple[np.ndarray, np.ndarray]
 
-_POSTINGS = ("lengths", "terms", "holders", "slots", "frequencies", "weights")
+_POSTINGS = ("lengths", "terms", "holders", "slots", "frequencies")
 _RANKINGS = "query bigint, documents binary, scores binary"
 # How many shards and queries a task scores against each other at a time.
 _SHARDS_AT_ONCE, _QUERIES_AT_ONCE = 8, 128
+# Terms are counted in spans of their hashes, each with about so many entries from all shards.
+_ENTRIES_PER_SPAN = 2**20
 
 
 def text_digest() -> Column:
@@ -50,13 +53,14 @@ class CorpusIndex:
         keyed = rows.select(F.struct("doc_id", text_digest()).alias("key"), "text")
         key_type = keyed.schema["key"].dataType.simpleString()
         postings = ", ".join(f"{name} binary" for name in _POSTINGS)
-        schema = f"keys array<{key_type}>, sizes array<bigint>, {postings}"
-        statistics = CorpusStatistics.gather(rows.select("text"))
-        shared = self._spark.sparkContext.broadcast(statistics)
-        build = partial(_build, measure=measure, shard_bytes=shard_bytes, statistics=shared)
+        totals = "words bigint, entries bigint"
+        schema = f"keys array<{key_type}>, sizes array<bigint>, {totals}, {postings}"
+        build = partial(_build, measure=measure, shard_bytes=shard_bytes)
         built = map_batches(keyed, build, schema)
         built = store(built.withColumn("shard", F.monotonically_increasing_id()), wide_rows=True)
-        self._mean_length = statistics.mean_length
+        sums = built.agg(F.sum(F.size("sizes")), F.sum("words"), F.sum("entries")).first()
+        count, words, entries = (total or 0 for total in sums)
+        self._corpus = CorpusStatistics(count, words / count if words else 1.0)
 
         members = built.select("shard", F.posexplode(F.arrays_zip("keys", "sizes")))
         members = members.selectExpr("shard", "pos", "col.keys.*", "col.sizes AS size")
@@ -65,7 +69,8 @@ class CorpusIndex:
         self.documents = members.select("number", "doc_id", "digest", "size")
 
         numbers = members.groupBy("shard").agg(_in_order("pos", "number").alias("numbers"))
-        shards = built.hint("merge").join(numbers, "shard")
+        holders = store(_corpus_holders(built, entries), wide_rows=True)
+        shards = built.hint("merge").join(numbers, "shard").join(holders.hint("merge"), "shard")
         shards = store(shards.select(*Shard._fields), wide_rows=True)
         self._shards = shards.coalesce(self._spark.sparkContext.defaultParallelism)
 
@@ -76,7 +81,7 @@ class CorpusIndex:
         """
         queries = Queries(self._terms_of(seeds))
         request = self._spark.sparkContext.broadcast((queries, np.packbits(eligible)))
-        rank = partial(_rank, request=request, mean_length=self._mean_length, depth=depth)
+        rank = partial(_rank, request=request, corpus=self._corpus, depth=depth)
         try:
             parts = map_batches(self._shards, rank, _RANKINGS)
             parts = parts.repartition("query").sortWithinPartitions("query")
@@ -132,7 +137,7 @@ def _rows(batches: Batches) -> Iterator[tuple[pa.Scalar, ...]]:
     return (row for batch in batches for row in zip(*batch.columns))
 
 
-def _build(batches: Batches, measure: Callable, shard_bytes: int, statistics: Broadcast) -> Batches:
+def _build(batches: Batches, measure: Callable, shard_bytes: int) -> Batches:
     for part in limited(((key, text.as_py()) for key, text in _rows(batches)), shard_bytes):
         keys, texts = map(list, zip(*part))
         words = Terms(texts)
@@ -142,16 +147,69 @@ def _build(batches: Batches, measure: Callable, shard_bytes: int, statistics: Br
             {
                 "keys": pa.ListArray.from_arrays([0, len(keys)], pa.array(keys)),
                 "sizes": [measure(texts)],
+                "words": [len(words.hashes)],
+                "entries": [len(starts)],
                 "lengths": [_dump(words.lengths)],
                 "terms": [_dump(terms[starts])],
                 "holders": [_dump(_narrow(np.diff(starts, append=len(terms))))],
                 "slots": [_dump(_narrow(slots))],
                 "frequencies": [_dump(_narrow(frequencies))],
-                "weights": [_dump(statistics.value.weights_of(terms[starts]))],
             }
         )
 
 
+def _corpus_holders(shards: DataFrame, entries: int) -> DataFrame:
+    """For each ``shard``, how many documents of the whole corpus have each of its terms."""
+    tasks = shuffle_tasks(shards)
+    schema = "span bigint, shard bigint, terms binary, holders binary"
+    split = partial(_split_terms, spans=max(tasks, entries // _ENTRIES_PER_SPAN))
+    parts = map_batches(shards.select("shard", "terms", "holders"), split, schema)
+    parts = parts.repartitionById(tasks, F.expr("int(span)")).sortWithinPartitions("span")
+    totals = map_batches(parts, _add_up, "shard bigint, span bigint, holders binary")
+    totals = totals.repartition("shard").sortWithinPartitions("shard", "span")
+    return map_batches(totals, _rejoin, "shard bigint, corpus_holders binary")
+
+
+def _split_terms(batches: Batches, spans: int) -> Batches:
+    edges = np.array([2**64 * span // spans - 2**63 for span in range(1, spans)], np.int64)
+    for shard, terms, holders in _rows(batches):
+        terms, holders = _load(terms), _load(holders).astype(np.int64)
+        cuts = terms.searchsorted(edges)
+        yield pa.record_batch(
+            {
+                "span": np.arange(spans),
+                "shard": pa.repeat(shard, spans),
+                "terms": [part.tobytes() for part in np.split(terms, cuts)],
+                "holders": [part.tobytes() for part in np.split(holders, cuts)],
+            }
+        )
+
+
+def _add_up(batches: Batches) -> Batches:
+    for span, parts in groupby(_rows(batches), itemgetter(0)):
+        _, shards, terms, holders = zip(*parts)
+        _, places = np.unique(_joined(terms), return_inverse=True)
+        totals = np.bincount(places, _joined(holders)).astype(np.int64)[places].tobytes()
+        bounds = np.cumsum([0, *(cell.as_buffer().size for cell in terms)])
+        yield pa.record_batch(
+            {
+                "shard": pa.array(shards),
+                "span": pa.repeat(span, len(shards)),
+                "holders": [totals[first:end] for first, end in pairwise(bounds)],
+            }
+        )
+
+
+def _rejoin(batches: Batches) -> Batches:
+    for shard, parts in groupby(_rows(batches), itemgetter(0)):
+        holders = _narrow(_joined([part[-1] for part in parts]))
+        yield pa.record_batch({"shard": [shard.as_py()], "corpus_holders": [_dump(holders)]})
+
+
+def _joined(cells: Sequence[pa.Scalar]) -> np.ndarray:
+    return np.frombuffer(b"".join(cell.as_py() for cell in cells), np.int64)
+
+
 def _pick_terms(batches: Batches, wanted: np.ndarray) -> Batches:
     for row in _rows(batches):
         numbers, terms, holders, slots = map(_load, row)
@@ -166,12 +224,12 @@ def _pick_terms(batches: Batches, wanted: np.ndarray) -> Batches:
         yield pa.record_batch({"number": numbers[is_wanted], "terms": own})
 
 
-def _rank(batches: Batches, request: Broadcast, mean_length: float, depth: int) -> Batches:
+def _rank(batches: Batches, request: Broadcast, corpus: CorpusStatistics, depth: int) -> Batches:
     queries, flags = request.value
     eligible = np.unpackbits(flags).view(bool)
     shards = (Shard(*map(_load, row)) for row in _rows(batches))
     scorers = (
-        Scorer(shard, eligible[shard.numbers], queries, mean_length)
+        Scorer(shard, eligible[shard.numbers], queries, corpus)
         for shard in shards
         if eligible[shard.numbers].any()
     )

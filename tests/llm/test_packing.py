@@ -90,6 +90,12 @@ def test_a_shard_scores_by_the_statistics_of_the_whole_corpus(spark):
     assert indexed_scores(spark, texts, 22, shard_bytes=4000)[20:] == pytest.approx(expected)
 
 
+def test_rare_terms_keep_their_own_weight_in_a_large_vocabulary(spark):
+    texts = [" ".join(f"w{n}x{word}" for word in range(20_000)) for n in range(10)]
+    expected = [20_000 * math.log(1 + 9.5 / 1.5)] + [0] * 9
+    assert indexed_scores(spark, texts, 0, shard_bytes=4000) == pytest.approx(expected)
+
+
 @pytest.mark.parametrize("options", [{}, {"block_entries": 900}], ids=["one block", "many blocks"])
 def test_each_neighbour_is_the_best_unused_one_of_all_shards(spark, tokenizer_path, options):
     texts = [prose(n % 50, 20 + n % 50) for n in range(60)]
