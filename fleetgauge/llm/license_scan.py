@@ -8,6 +8,10 @@ never depends on the rest of the corpus. A file without a licence of its own inh
 nearest directory above it that has a licence file. Terms that match no template still govern their
 directory, so a vendored proprietary folder never gets the licence of the project around it.
 
+A licence file is also compared with the full texts of long licences. A match there outranks the
+file's title and notices, unless the first of those names a licence whose full text is not known:
+the AGPL, for one, reads almost like the GPL.
+
 A file's licence is the first that it declares. The first recognised licence file of a directory, by
 path, speaks for it. Equal cosines go to the first identifier in the alphabet. A null or blank text
 declares nothing, and texts of any length are searched whole. A file with a null path inherits
@@ -18,14 +22,14 @@ columns are ignored. An empty table gives an empty result.
 import math
 import re
 from collections import Counter
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetgauge.llm.columns import let, places, text_of
-from fleetgauge.llm.license_templates import RESERVED, TEMPLATES
+from fleetgauge.llm.license_templates import RESERVED, TEMPLATES, full_texts
 from fleetgauge.llm.staging import Store, sized, staging
 from fleetgauge.plans.scratch import materialize
 
@@ -50,13 +54,17 @@ def scan_licenses(
     templates: Sequence[tuple[str, str]] = TEMPLATES,
     cues: Sequence[str] = CUES,
     min_cosine: float = MIN_COSINE,
+    bodies: Mapping[str, str] | None = None,
 ) -> DataFrame:
     """``doc_id``, ``path``, ``license``, its ``cosine``, its ``origin`` and ``declared_in``.
 
     The origin is ``own``, ``inherited``, ``none``, or ``unrecognised`` if the nearest licence file
     matches no template; the last two have no licence. ``declared_in`` is the path of the file that
     states the terms. ``templates`` are pairs of a licence's identifier and a wording.
+    ``bodies`` has full texts by identifier, and the default templates bring their own.
     """
+    if bodies is None:
+        bodies = full_texts() if templates is TEMPLATES else {}
     path, text = files[path_column].cast("string"), text_of(files, text_column)
     is_license_file = F.coalesce(path.rlike(_LICENSE_FILE), F.lit(False))
     states_terms = is_license_file & path.rlike(_PLAIN_TEXT_FILE) & text.rlike(r"\S")
@@ -70,10 +78,15 @@ def scan_licenses(
                 is_license_file.alias("is_license_file"),
                 states_terms.alias("states_terms"),
                 _passages(text, is_license_file, cues).alias("passages"),
+                F.when(is_license_file, F.lower(text)).alias("body"),
             )
         )
-        declared = store(_declared(rows, _TemplateVectors(templates), min_cosine, store))
-        rows = rows.drop("passages").join(sized(declared), "row", "left")
+        notices = rows.select("row", F.inline("passages"))
+        whole = rows.dropna(subset="body").selectExpr("row", "0 AS place", "body AS words")
+        by_notice = _declared(notices, _TemplateVectors(templates), min_cosine, store)
+        by_body = _declared(whole, _TemplateVectors(list(bodies.items())), min_cosine, store)
+        declared = store(_prevailing(by_notice, by_body, list(bodies)))
+        rows = rows.drop("passages", "body").join(sized(declared), "row", "left")
         rows = rows.withColumn("own", F.when(F.col("license").isNotNull(), _declaration()))
         found = F.coalesce("own", "inherited")
         origin = (
@@ -158,14 +171,13 @@ def _passages(text: Column, whole: Column, cues: Sequence[str]) -> Column:
 
 
 def _declared(
-    rows: DataFrame, vectors: _TemplateVectors, min_cosine: float, store: Store
+    passages: DataFrame, vectors: _TemplateVectors, min_cosine: float, store: Store
 ) -> DataFrame:
-    """The ``license`` and ``cosine`` of each ``row`` that declares one.
+    """The ``license`` and ``cosine`` of each ``row`` whose passages declare one.
 
     The same notice stands in very many files, so each distinct passage is scored only once. The
     matches are stored, which lets the join back to the files split such a notice over many tasks.
     """
-    passages = rows.select("row", F.inline("passages"))
     passages = passages.withColumn("passage", F.unhex(F.md5("words")))
     terms = (
         passages.select("passage", "words")
@@ -174,7 +186,7 @@ def _declared(
         .select("passage", F.explode(F.regexp_extract_all("words", F.lit(_TERM), 0)).alias("term"))
         .groupBy("passage", "term")
         .count()
-        .join(sized(rows.sparkSession.createDataFrame(vectors.table())), "term", "left")
+        .join(sized(passages.sparkSession.createDataFrame(vectors.table())), "term", "left")
         .withColumn("value", (1 + F.log("count")) * F.coalesce("weight", F.lit(vectors.rarest)))
     )
     norms = terms.groupBy("passage").agg(F.sqrt(F.sum(F.col("value") ** 2)).alias("norm"))
@@ -198,6 +210,18 @@ def _declared(
     )
 
 
+def _prevailing(by_notice: DataFrame, by_body: DataFrame, known: Sequence[str]) -> DataFrame:
+    """One licence per ``row``: its body's, unless it opens with a licence of no ``known`` body."""
+    notice_rank = F.when(F.col("license").isin(RESERVED, *known), 2).otherwise(0)
+    first = F.min_by(F.struct("license", "cosine"), "rank")
+    return (
+        by_notice.withColumn("rank", notice_rank)
+        .unionByName(by_body.withColumn("rank", F.lit(1)))
+        .groupBy("row")
+        .agg(first["license"].alias("license"), first["cosine"].alias("cosine"))
+    )
+
+
 def _directory(path: Column) -> Column:
     """The folders of a path, each followed by a slash; the empty text for the root."""
     folders = F.regexp_replace(F.concat(F.lit("/"), path), r"/(?:\.?/)+", "/")

@@ -1,5 +1,7 @@
 """The wordings by which common licences are declared, under their SPDX identifiers."""
 
+from importlib.resources import files
+
 # A copyright notice that grants nothing. Any licence in the same file takes precedence over it.
 RESERVED = "LicenseRef-All-Rights-Reserved"
 
@@ -105,3 +107,12 @@ TEMPLATES = (
     ),
     *_NOTICES,
 )
+
+
+def full_texts() -> dict[str, str]:
+    """The published text of long licences, by identifier.
+
+    Older versions are among them, since they would otherwise pass for their successors.
+    """
+    found = (files(__package__) / "license_texts").iterdir()
+    return dict(sorted((text.name.removesuffix(".txt"), text.read_text("utf-8")) for text in found))

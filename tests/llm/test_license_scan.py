@@ -7,7 +7,7 @@ import pytest
 
 from fleetgauge.llm import tables
 from fleetgauge.llm.license_scan import scan_licenses
-from fleetgauge.llm.license_templates import RESERVED, TEMPLATES
+from fleetgauge.llm.license_templates import RESERVED, TEMPLATES, full_texts
 from tests.llm.corpus import documents, in_order, odd_rows, prose, stored
 from tests.support import values
 
@@ -66,6 +66,22 @@ def test_files_inherit_from_the_nearest_licence_file(spark, split):
     assert values(result, "path", "license", "declared_in", "origin") == in_order(expected)
 
 
+def test_a_full_licence_text_outranks_its_title(spark):
+    texts = full_texts()
+    cases = [
+        *texts.items(),
+        # Made-up variations of the published texts.
+        ("GPL-2.0", texts["GPL-2.0"].partition("END OF TERMS")[0]),
+        ("LGPL-2.1", "Copyright Example Ltd.\n" + textwrap.fill(texts["LGPL-2.1"], 60)),
+        ("AGPL-3.0", texts["GPL-3.0"].replace("GNU GENERAL", "GNU AFFERO GENERAL")),
+        ("MIT", f"{NOTICES['MIT']}\n\nBundled code:\n{texts['Apache-2.0']}"),
+    ]
+    files = [(f"{n}/COPYING", text) for n, (_, text) in enumerate(cases)]
+    files += [(f"{n}/src/main.c", "int x;") for n in range(len(cases))]
+    found = values(scanned(spark, files), "doc_id", "license")
+    assert [spdx for _, spdx in found] == [spdx for spdx, _ in cases] * 2
+
+
 def test_unrecognised_terms_shield_their_directory_from_the_licence_above(spark):
     files = {
         "LICENSE": NOTICES["MIT"],
