@@ -296,3 +296,12 @@ def test_the_replayed_monitor_refreshes_after_its_twelfth_trigger(spark, tmp_pat
     assert values(summary, "record_count") == [13]
     published = sorted(tmp_path.glob("output/summary/write=*"))
     assert [values(spark.read.parquet(str(p)), "record_count") for p in published] == [[12], [13]]
+
+
+def test_the_default_replay_reaches_the_periodic_refresh(spark, tmp_path):
+    files = [{"file_path": f"{n}", "arrived_at": at(5 * n), "body": record(n)} for n in range(39)]
+    data_dir = write_tables(tmp_path / "data", raw_logs=files)
+    monitor_stream_job(spark, data_dir, str(tmp_path / "output"))
+    published = sorted(tmp_path.glob("output/summary/write=*"))
+    counts = [values(spark.read.parquet(str(p)), "record_count")[0] for p in published]
+    assert len(counts) == 2 and counts[0] < counts[1] == 39
