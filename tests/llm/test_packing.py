@@ -1,14 +1,18 @@
 import math
 import random
 import re
+import tracemalloc
 import zlib
 from collections import Counter, defaultdict
+from types import SimpleNamespace
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
-from fleetgauge.llm import queries, tables
+from fleetgauge.llm import corpus_index, queries, tables
+from fleetgauge.llm.bm25 import CorpusStatistics, Queries, Shard
 from fleetgauge.llm.corpus_index import CorpusIndex
 from fleetgauge.llm.packing import fill_windows, pack
 from fleetgauge.llm.staging import staging
@@ -96,6 +100,32 @@ def test_rare_terms_keep_their_own_weight_in_a_large_vocabulary(spark):
     assert indexed_scores(spark, texts, 0, shard_bytes=4000) == pytest.approx(expected)
 
 
+def test_a_search_task_needs_no_more_memory_for_many_shards_than_for_one():
+    size, terms = 500, np.arange(100)
+
+    def stored_shard(number):
+        holders, slots = np.full(len(terms), size), np.tile(np.arange(size), len(terms))
+        numbers, lengths = np.arange(size) + number * size, np.full(size, len(terms))
+        shard = Shard(numbers, lengths, terms, holders, holders, slots, np.ones_like(slots))
+        return pa.record_batch([[corpus_index._dump(field)] for field in shard], Shard._fields)
+
+    def peak_bytes(count):
+        request = SimpleNamespace(value=(Queries([terms]), np.packbits([True] * count * size)))
+        shards = [stored_shard(number) for number in reversed(range(count))]
+        corpus = CorpusStatistics(count * size, len(terms))
+        tracemalloc.start()
+        try:
+            found = list(corpus_index._rank(iter(shards), request, corpus, depth=3))
+            _, peak = tracemalloc.get_traced_memory()
+        finally:
+            tracemalloc.stop()
+        ((_, (numbers, _)),) = corpus_index._read_rankings(found)
+        assert sorted(numbers) == [0, 1, 2]
+        return peak
+
+    assert 1.5 * peak_bytes(1) > peak_bytes(20)
+
+
 @pytest.mark.parametrize("options", [{}, {"block_entries": 900}], ids=["one block", "many blocks"])
 def test_each_neighbour_is_the_best_unused_one_of_all_shards(spark, tokenizer_path, options):
     texts = [prose(n % 50, 20 + n % 50) for n in range(60)]
