@@ -34,6 +34,14 @@ def test_patterns_match_as_in_a_plain_scan(spark):
     assert list(map(by_pattern, spans_of(spark, texts))) == list(map(plain.pattern_spans, texts))
 
 
+def test_an_assignment_is_reported_from_its_name_and_redacted_from_its_value(spark):
+    texts = ['é Token = "abcdef"', "password: short", f"my_api_key={'0' * 24}"]
+    expected = [[("assign", 2, 17)], [], [("assign", 3, 35), ("hex", 11, 35)]]
+    assert list(map(by_pattern, spans_of(spark, texts))) == expected
+    redacted = values(redact_secrets(documents(spark, enumerate(texts))), "doc_id", "text")
+    assert redacted == [(0, 'é Token = "[SECRET]"'), (1, texts[1]), (2, "my_api_key=[SECRET]")]
+
+
 def test_the_report_counts_and_digests_the_pattern_spans(spark, sample_dir):
     expected = []
     for doc_id, text in stored(sample_dir, "documents", "doc_id", "text"):
