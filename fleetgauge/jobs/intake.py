@@ -1,6 +1,6 @@
 """The ways into the history. Each file counts once, whichever of them it takes."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetgauge import policy
@@ -56,8 +56,8 @@ class Intake:
         with cached(parsed):
             self.history.merge(records.accepted(parsed), delivery, **self._book(parsed, extents))
 
-    def append_trigger(self, files: DataFrame, number: int) -> None:
-        """Append landed files as the one batch of a trigger."""
+    def append_trigger(self, files: DataFrame, number: int | Column) -> None:
+        """Append landed files as the batch of a trigger. A column gives each file's trigger."""
         parsed, extents = self._parse_new(files)
         with cached(parsed):
             rows = batches.numbered_batches(parsed.withColumn("batch_id", F.lit(number)))

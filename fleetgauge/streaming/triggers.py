@@ -4,6 +4,8 @@ No stored row is ever revised, which makes this the ingest with the least delay.
 rows depend on when the triggers fall.
 """
 
+import json
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,7 +13,10 @@ from fleetgauge import policy
 from fleetgauge.jobs.database_sync import ServingDatabase
 from fleetgauge.jobs.intake import TRIGGER
 from fleetgauge.operators import batches, records
+from fleetgauge.plans.picks import numbered
 from fleetgauge.plans.scratch import cached
+from fleetgauge.sources import catalog
+from fleetgauge.sources.files import Location
 from fleetgauge.sources.logs import extents_of, stamped
 from fleetgauge.sources.tables import Delivery
 from fleetgauge.streaming.ingest import FileIngest
@@ -20,8 +25,37 @@ from fleetgauge.streaming.ingest import FileIngest
 class TriggerBatches(FileIngest):
     """Appends the files that each trigger lists to ``history``, under the trigger's number."""
 
+    def __init__(self, spark: SparkSession, output: str) -> None:
+        super().__init__(spark, output)
+        self._files_per_trigger, self._triggers_at_once = policy.FILES_PER_TRIGGER, 1
+
+    def replay_triggers(
+        self, data_dir: str, files_per_trigger: int, micro_batches: int, interval_s: float = 0
+    ) -> DataFrame:
+        """Stream the stored files oldest first, ``files_per_trigger`` to a trigger.
+
+        With an interval, each trigger waits for its turn and is a micro-batch of its own. Without
+        one, all are overdue and share at most ``micro_batches``, because a micro-batch costs
+        seconds however small it is. A trigger has the same files and the same number either way.
+        """
+        if min(files_per_trigger, micro_batches) < 1:
+            raise ValueError("A trigger must take at least one file, in at least one micro-batch")
+        # The numbers follow from this cut, so a restart has to keep that of the first run.
+        record = Location.of(self.spark, f"{self.output}/replay/triggers.json")
+        if not record.exists():
+            overdue = 0 if interval_s else catalog.raw_logs(self.spark, data_dir).count()
+            at_once = max(-(-overdue // (files_per_trigger * micro_batches)), 1)
+            record.create_file(json.dumps([files_per_trigger, at_once]))
+        self._files_per_trigger, self._triggers_at_once = json.loads(record.read_text())
+        files = self._files_per_trigger * self._triggers_at_once
+        return self.replay(data_dir, rows_per_batch=files, interval_s=interval_s)
+
     def write(self, batch: DataFrame, delivery: Delivery) -> None:
-        self.intake.append_trigger(batch, delivery.number)
+        number = F.lit(delivery.number * self._triggers_at_once)
+        if self._triggers_at_once > 1:
+            batch = numbered(batch, ["arrived_at", "file_path"])
+            number += F.expr(f"(position - 1) div {self._files_per_trigger}")
+        self.intake.append_trigger(batch, number)
 
     def result(self) -> DataFrame:
         return batches.as_numbered(self.history.written_by(TRIGGER))

@@ -8,7 +8,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from fleetgauge.queries.ingest import monitor_stream_job
+from fleetgauge.queries.ingest import live_trigger_batches, monitor_stream_job
 from fleetgauge.sources import catalog, landing, schemas
 from fleetgauge.sources.replay import Replay
 from fleetgauge.sources.tables import Table
@@ -253,6 +253,43 @@ def test_each_wall_clock_trigger_takes_a_limited_number_of_files(spark, tmp_path
     assert values(job.result(), "batch_id", "files", "avg_vram_usage") == expected
 
 
+@pytest.fixture
+def overdue_dir(tmp_path):
+    """Eleven files, three to a second, of which the fourth is unusable."""
+    files = [
+        {"file_path": f"{n:02d}", "arrived_at": at(n // 3), "body": "" if n == 3 else record(n)}
+        for n in reversed(range(11))
+    ]
+    return write_tables(tmp_path / "data", raw_logs=files)
+
+
+def test_overdue_triggers_share_micro_batches_and_keep_their_numbers_after_a_crash(
+    spark, overdue_dir, tmp_path, monkeypatch
+):
+    write, delivered, output = TriggerBatches.write, [], str(tmp_path / "output")
+
+    def crashing_once(job, batch, given):
+        write(job, batch, given)
+        delivered.append(given.number)
+        if delivered == [0, 1]:
+            raise OSError("power cut")
+
+    monkeypatch.setattr(TriggerBatches, "write", crashing_once)
+    with pytest.raises(StreamingQueryException, match="power cut"):
+        live_trigger_batches(spark, overdue_dir, output, files_per_trigger=2)
+    result = live_trigger_batches(spark, overdue_dir, output, files_per_trigger=2, interval_s=0.1)
+    expected = [(0, 2, 0.5), (1, 1, 2.0), (2, 2, 4.5), (3, 2, 6.5), (4, 2, 8.5), (5, 1, 10.0)]
+    assert values(result, "batch_id", "files", "avg_vram_usage") == expected
+    assert delivered == [0, 1, 1, 2]
+
+
+def test_paced_triggers_are_appended_one_by_one(spark, overdue_dir, tmp_path):
+    job = TriggerBatches(spark, tmp_path / "output")
+    result = job.replay_triggers(overdue_dir, files_per_trigger=6, micro_batches=1, interval_s=0.1)
+    assert values(result, "batch_id", "files") == [(0, 5), (1, 5)]
+    assert job.history.table.version == 2
+
+
 def test_rows_hours_behind_the_stream_still_count_and_old_periods_are_folded(spark, tmp_path):
     job = SlidingLoad(spark, tmp_path)
     for number, seconds in enumerate([[0], [1, 600], [3 * 3600], [2]]):
