@@ -121,7 +121,7 @@ def _lead_ups(rows: DataFrame, hot: HotKeys, span_s: int) -> DataFrame:
     roles = f"IF({is_onset}, array('reading', 'head', 'tail'), array('reading'))"
     onset = "struct(file_id, instance_id, reading_at AS onset_at, vram_usage_percent)"
     events = (
-        order.previous(rows.distinct(), before="vram_usage_percent")
+        order.previous(hot.spread(rows, "file_id").distinct(), before="vram_usage_percent")
         .withColumn("role", F.explode(F.expr(roles)))
         .selectExpr(
             "instance_id",

@@ -68,7 +68,8 @@ def arrival_lag_micros(telemetry: DataFrame) -> DataFrame:
 
 
 def _lags(rows: DataFrame, hot: HotKeys) -> DataFrame:
-    readings = rows.distinct().withColumn("lag", micros_between("reading_at", "arrived_at"))
+    readings = hot.spread(rows, "file_id").distinct()
+    readings = readings.withColumn("lag", micros_between("reading_at", "arrived_at"))
     readings = materialize(readings) if hot else readings
     by_arrival = SplitOrder.around(hot, readings, ARRIVAL_ORDER)
     by_lag = SplitOrder.around(hot, readings, ["lag", "file_id"])

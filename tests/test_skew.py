@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 from fleetgauge.plans import picks
 from fleetgauge.plans.ordering import SplitOrder
 from fleetgauge.plans.skew import MAX_BROADCAST_BYTES_SETTING, HotKeys, attach, without
-from tests.support import frame, settings, values
+from fleetgauge.queries import quality, series
+from tests.support import assert_matches_sql, frame, settings, values
 
 pytestmark = pytest.mark.usefixtures("split")
 
@@ -59,6 +60,23 @@ def test_no_block_holds_much_more_than_a_task_should(rows, order):
     assert max(sizes) <= ROW_COUNT / 8
 
 
+def test_the_tasks_of_both_parts_follow_the_number_of_rows(spark):
+    many = spark.range(12_000).selectExpr("id", "IF(id < 6000, -1 - id % 10, id % 1500) AS node")
+    with settings(spark, {"spark.fleetgauge.taskRows": "200"}):
+        (ordinary, _), (crowded, hot) = HotKeys.find(many, ["node"]).divide(many)
+        numbered = SplitOrder.around(hot, crowded, ["id"]).number(crowded, "place")
+    assert values(numbered, "id", "place") == [(id_, id_ // 10 + 1) for id_ in range(6000)]
+    for part in (ordinary, numbered):
+        sizes = values(part.groupBy(F.spark_partition_id()).count(), "count")
+        assert sum(sizes) == 6000 and len(sizes) > 20 and max(sizes) < 6000 / 8
+
+
+@pytest.mark.parametrize("query", [series.alert_lead_up, quality.arrival_lag_report])
+def test_smaller_tasks_change_no_result(spark, awkward_dir, query):
+    with settings(spark, {"spark.fleetgauge.taskRows": "40"}):
+        assert_matches_sql(query(spark, awkward_dir), query.__name__, awkward_dir)
+
+
 def test_running_values_equal_those_of_a_plain_window(rows, order):
     split = order.running(rows, {"sum": "value"}, {"max": "value"}, {"total": "value"})
     plain = {
