@@ -1,3 +1,4 @@
+import cProfile
 import math
 import random
 import re
@@ -12,7 +13,7 @@ import pytest
 from tokenizers import Tokenizer
 
 from fleetgauge.llm import corpus_index, queries, tables
-from fleetgauge.llm.bm25 import CorpusStatistics, Queries, Shard
+from fleetgauge.llm.bm25 import CorpusStatistics, Queries, Shard, Terms
 from fleetgauge.llm.corpus_index import CorpusIndex
 from fleetgauge.llm.packing import fill_windows, pack
 from fleetgauge.llm.staging import staging
@@ -68,6 +69,41 @@ def indexed_scores(spark, texts, seed, shard_bytes):
     return list(scores[numbers.argsort()])
 
 
+def search_task(texts, shard_size):
+    """A function that ranks the eligible texts for every text, as one task of a search does."""
+    words, shards = Terms([text.encode() for text in texts]), []
+    terms, numbers, frequencies = words.postings()
+    vocabulary, totals = np.unique(terms, return_counts=True)
+    for own in np.split(np.arange(len(texts)), range(shard_size, len(texts), shard_size)):
+        kept = np.isin(numbers, own)
+        held, holders = np.unique(terms[kept], return_counts=True)
+        postings = holders, numbers[kept] - own[0], frequencies[kept]
+        shard = Shard(own, words.lengths[own], held, totals[np.isin(vocabulary, held)], *postings)
+        fields = [[corpus_index._dump(field)] for field in shard]
+        shards.append(pa.record_batch(fields, Shard._fields))
+    seeds = Queries([terms[numbers == number] for number in range(len(texts))])
+    corpus = CorpusStatistics(len(texts), words.lengths.mean() or 1.0)
+
+    def rank(eligible, depth):
+        request = SimpleNamespace(value=(seeds, np.packbits(eligible)))
+        found = corpus_index._rank(reversed(shards), request, corpus, depth)
+        return dict(corpus_index._read_rankings(found))
+
+    return rank
+
+
+def mixed_languages(count):
+    """Texts in three languages made up for the test, which have only their numerals in common."""
+    draw = random.Random(0)
+    return [
+        " ".join(
+            f"{draw.choice(['', *'abc'[n % 3] * 9])}{int(300 ** draw.random())}"
+            for _ in range(draw.randrange(120))
+        )
+        for n in range(count)
+    ]
+
+
 def test_the_best_unused_neighbour_follows_and_an_overflow_seeds_the_next_window():
     scores = np.array([[9, 1, 5, 5], [1, 9, 0, 0], [5, 0, 9, 0], [0, 2, 7, 9]], float)
     assert list(fill_windows([3, 2, 4, 15], search_in(scores), window=10)) == [
@@ -126,6 +162,36 @@ def test_a_search_task_needs_no_more_memory_for_many_shards_than_for_one():
     assert 1.5 * peak_bytes(1) > peak_bytes(20)
 
 
+def test_a_further_shard_costs_a_search_no_step_per_query():
+    count, shard_size = 1200, 60
+    rank = search_task(mixed_languages(count), shard_size)
+
+    def calls(eligible):
+        with cProfile.Profile() as profile:
+            rank(eligible, depth=3)
+        return sum(entry.callcount for entry in profile.getstats())
+
+    numbers, shards = np.arange(count), count // shard_size
+    rank(numbers < shards, depth=3)
+    in_one_shard, in_all_shards = calls(numbers < shards), calls(numbers % shard_size == 0)
+    assert in_all_shards - in_one_shard < (shards - 1) * count / 2
+
+
+@pytest.mark.parametrize("depth", [1, 40, 2000])
+@pytest.mark.parametrize(
+    "texts", [mixed_languages(700) + ["a1 a2 7"] * 600, [""] * 300], ids=["mixed", "without words"]
+)
+def test_many_queries_rank_as_by_brute_force_with_equals_in_order(texts, depth):
+    eligible = np.arange(len(texts)) % 7 > 0
+    rankings = search_task(texts, shard_size=500)(eligible, depth)
+    scores = plain_scores(texts).round(9) if any(texts) else np.zeros((len(texts), len(texts)))
+    assert len(rankings) == len(texts)
+    for seed, (numbers, own) in enumerate(search_in(scores)(range(len(texts)), eligible, depth)):
+        found, found_scores = rankings[seed]
+        assert np.array_equal(np.sort(found), np.sort(numbers))
+        assert np.allclose(found_scores[found.argsort()], own[numbers.argsort()], rtol=1e-7)
+
+
 @pytest.mark.parametrize("options", [{}, {"block_entries": 900}], ids=["one block", "many blocks"])
 def test_each_neighbour_is_the_best_unused_one_of_all_shards(spark, tokenizer_path, options):
     texts = [prose(n % 50, 20 + n % 50) for n in range(60)]
