@@ -12,7 +12,7 @@ import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
-from fleetgauge.llm import corpus_index, queries, tables
+from fleetgauge.llm import corpus_index, packing, queries, tables
 from fleetgauge.llm.bm25 import CorpusStatistics, Queries, Shard, Terms
 from fleetgauge.llm.corpus_index import CorpusIndex
 from fleetgauge.llm.packing import fill_windows, pack
@@ -92,6 +92,15 @@ def search_task(texts, shard_size):
     return rank
 
 
+def with_peak_bytes(function):
+    """The result of a call, and the most memory that it held in this process."""
+    tracemalloc.start()
+    try:
+        return function(), tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+
+
 def mixed_languages(count):
     """Texts in three languages made up for the test, which have only their numerals in common."""
     draw = random.Random(0)
@@ -162,6 +171,41 @@ def test_a_search_task_needs_no_more_memory_for_many_shards_than_for_one():
     assert 1.5 * peak_bytes(1) > peak_bytes(20)
 
 
+def test_the_caller_of_a_search_holds_less_than_a_hash_for_each_term_of_each_seed(spark):
+    count, words = 400, 10_000
+    text = f"binary(array_join(sequence(id, id + {words - 1}), ' ')) AS text"
+    rows = spark.range(count).selectExpr("id AS doc_id", text)
+    with staging(spark) as store:
+        index = CorpusIndex(rows, lambda part: list(map(len, part)), 2**22, store)
+        found, peak = with_peak_bytes(lambda: index.search(range(count), np.ones(count, bool), 1))
+    assert [numbers.tolist() for numbers, _ in found] == [[seed] for seed in range(count)]
+    assert peak < 8 * count * words
+
+
+def test_the_caller_holds_no_object_for_each_planned_piece(spark):
+    count = 100_000
+    pieces = ((n, n, 300, n / 7 if n % 2 else None) for n in range(count))
+    with staging(spark) as store:
+        plan, peak = with_peak_bytes(lambda: packing._stored(spark, pieces, store))
+        totals = plan.selectExpr("count(*)", "count(score)", "max(position)").first()
+    assert tuple(totals) == (count, count // 2, 300 * (count - 1))
+    assert peak < 100 * count
+
+
+def test_seeds_divided_among_passes_and_tasks_rank_as_by_brute_force(spark, monkeypatch):
+    monkeypatch.setattr(corpus_index, "_TERMS_PER_PASS", 4000)
+    monkeypatch.setattr(corpus_index, "_TERMS_PER_TASK", 700)
+    texts = mixed_languages(200) + [""]
+    seeds, eligible = [*range(len(texts))[::-1], 5], np.arange(len(texts)) % 7 > 0
+    rows = documents(spark, enumerate(texts)).selectExpr("doc_id", "binary(text) AS text")
+    with staging(spark) as store:
+        index = CorpusIndex(rows, lambda part: list(map(len, part)), 20_000, store)
+        found = index.search(seeds, eligible, 20)
+    expected = search_in(plain_scores(texts).round(9))(seeds, eligible, 20)
+    for (numbers, scores), (best, own) in zip(found, expected, strict=True):
+        assert np.array_equal(numbers, best) and np.allclose(scores, own, rtol=1e-7)
+
+
 def test_a_further_shard_costs_a_search_no_step_per_query():
     count, shard_size = 1200, 60
     rank = search_task(mixed_languages(count), shard_size)
