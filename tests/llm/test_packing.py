@@ -16,7 +16,7 @@ from fleetgauge.llm import corpus_index, packing, queries, tables
 from fleetgauge.llm.bm25 import CorpusStatistics, Queries, Shard, Terms
 from fleetgauge.llm.corpus_index import CorpusIndex
 from fleetgauge.llm.packing import fill_windows, pack
-from fleetgauge.llm.staging import staging
+from fleetgauge.llm.staging import collected, staging
 from tests.llm.corpus import documents, odd_rows, prose, stored
 from tests.support import values
 
@@ -192,6 +192,61 @@ def test_the_caller_holds_no_object_for_each_planned_piece(spark):
     assert peak < 100 * count
 
 
+def test_the_terms_of_the_seeds_never_reach_the_caller_of_a_search(spark):
+    count, words = 200, 10_000
+    text = f"binary(array_join(sequence(id * {words}, (id + 1) * {words} - 1), ' ')) AS text"
+    rows = spark.range(count).selectExpr("id AS doc_id", text)
+    with staging(spark) as store:
+        index = CorpusIndex(rows, lambda part: list(map(len, part)), 2**19, store)
+        found, peak = with_peak_bytes(lambda: index.search(range(count), np.ones(count, bool), 1))
+    assert [numbers.tolist() for numbers, _ in found] == [[seed] for seed in range(count)]
+    assert peak < count * words
+
+
+def test_search_tasks_free_what_measuring_the_texts_has_kept(spark):
+    releases = spark.sparkContext.accumulator(0)
+    rows = spark.range(3).selectExpr("id AS doc_id", "binary('word') AS text")
+    with staging(spark) as store:
+        index = CorpusIndex(rows, lambda part: [1] * len(part), 99, store, lambda: releases.add(1))
+        assert releases.value == 0
+        index.search([0], np.ones(3, bool), 1)
+    assert releases.value > 0
+
+
+def test_deep_rankings_reach_the_caller_in_small_results(spark, monkeypatch):
+    count, result_bytes = 1000, Counter()
+
+    def measured(rankings):
+        found = collected(rankings.selectExpr("*", "spark_partition_id() AS task"))
+        for row in found.to_pylist():
+            result_bytes[row["task"]] += len(row["documents"]) + len(row["scores"])
+        return found.drop_columns("task")
+
+    monkeypatch.setattr(corpus_index, "collected", measured)
+    rows = spark.range(count).selectExpr("id AS doc_id", "binary('word') AS text")
+    with staging(spark) as store:
+        index = CorpusIndex(rows, lambda part: list(map(len, part)), 20_000, store)
+        found = index.search(range(count), np.ones(count, bool), count)
+    assert [numbers.tolist() for numbers, _ in found] == [list(range(count))] * count
+    assert max(result_bytes.values()) < 2**19
+
+
+def test_planned_pieces_enter_spark_in_few_rows_and_keep_their_places(spark):
+    count, handed_over = 100_000, []
+    pieces = [(n, n % 5, 1 + n % 300, n / 7 if n % 2 else None) for n in range(count)]
+    with staging(spark) as store:
+
+        def counted(rows):
+            handed_over.append(rows.count())
+            return store(rows)
+
+        plan = packing._stored(spark, iter(pieces), counted).toArrow().sort_by("number")
+    numbers, starts, lengths, positions, scores = plan.to_pydict().values()
+    assert list(zip(numbers, starts, lengths, scores)) == pieces
+    assert positions == np.cumsum([0, *lengths[:-1]]).tolist()
+    assert sum(handed_over) < count / 1000
+
+
 def test_seeds_divided_among_passes_and_tasks_rank_as_by_brute_force(spark, monkeypatch):
     monkeypatch.setattr(corpus_index, "_TERMS_PER_PASS", 4000)
     monkeypatch.setattr(corpus_index, "_TERMS_PER_TASK", 700)
